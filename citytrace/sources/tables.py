@@ -63,8 +63,9 @@ def landing_day(path: Column) -> Column:
 
 def landing_day_int(path: Column) -> Column:
     """Landing day of a path as int yyyyMMdd (day 00 marks a whole month)."""
-    m = F.regexp_extract(path, r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*$", 0)
-    return (F.regexp_replace(m, r"[^0-9]", "")).try_cast("int")
+    pat = r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*$"
+    ymd = F.concat(F.regexp_extract(path, pat, 1), F.regexp_extract(path, pat, 2), F.regexp_extract(path, pat, 3))
+    return ymd.try_cast("int")
 
 
 def landing_month_int(path: Column) -> Column:
