@@ -12,12 +12,23 @@ def fields(line: Column, sep: str = ",", trim: bool = True, drop_trailing_empty:
     """Array of the line's fields.
 
     Trailing empty fields are dropped (a trailing separator does not make a
-    field), and each field is trimmed when `trim` is set.
+    field), and each field is trimmed when `trim` is set. Trimming is done by
+    the split pattern itself, so no per-element lambda is needed and the
+    expression stays in generated code.
     """
     esc = re.escape(sep)
-    body = F.regexp_replace(line, rf"(\s*{esc}\s*)+$", "") if drop_trailing_empty else line
-    arr = F.split(body, esc, -1)
-    return F.transform(arr, lambda x: F.trim(x)) if trim else arr
+    body = F.trim(line) if trim else line
+    if drop_trailing_empty:
+        body = F.regexp_replace(body, rf"(\s*{esc}\s*)+$", "")
+    pattern = rf"\s*{esc}\s*" if trim else esc
+    return F.split(body, pattern, -1)
+
+
+def fence(df):
+    """Materialises computed columns so later filters reference them instead of
+    re-evaluating their expressions (the optimizer inlines column expressions
+    into pushed-down filters). A one-row `inline` per input row is the barrier."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def field(arr: Column, i: int) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytrace.config import AS_OF_EPOCH, CITY_CODE, LAT_MAX, LAT_MIN, LNG_MAX, LNG_MIN, MAX_SPEED, ZONE
-from citytrace.functions.text import blank, blank_or_null_text, field, fields
+from citytrace.functions.text import blank, blank_or_null_text, fence, field, fields
 from citytrace.functions.times import date_time_fields_to_epoch, epoch_to_local, local_date_int
 from citytrace.operators.dedup import keep_least
 from citytrace.sources.tables import landing_day_int
@@ -93,6 +93,8 @@ def parse_positions(
     for i, t in layout.numbers.items():
         v = field(f, i)
         bad_number = bad_number | v.isNull() | (v).try_cast(t).isNull()
+    if layout.bad_if is not None:
+        bad_number = bad_number | layout.bad_if(f, path)
 
     df = df.withColumn("loc_time", date_time_fields_to_epoch(field(f, 0), field(f, 1), zone))
     df = df.withColumn("_speed_raw", (field(f, layout.speed_field)).try_cast("decimal(38,18)"))
@@ -117,13 +119,16 @@ def parse_positions(
     for name, rule in layout.rules.items():
         df = df.withColumn(name, rule(f, path))
 
-    n = F.size(f)
+    df = df.withColumn("_n", F.size(f)).withColumn("_any_blank", any_blank).withColumn("_bad_number", bad_number)
+    df = df.withColumn("_day_ok", local_date_int(F.col("_local")) == landing_day_int(path))
+    df = fence(df.drop("_f"))
+    n = F.col("_n")
+    any_blank = F.col("_any_blank")
+    bad_number = F.col("_bad_number")
     speed_ok = F.col("_speed_raw") < F.lit(MAX_SPEED)
     if layout.speed_mode == "truncate":
         t = _speed_expr("truncate")
         speed_ok = (t >= 0) & (t < F.lit(MAX_SPEED))
-    if layout.bad_if is not None:
-        bad_number = bad_number | layout.bad_if(f, path)
     in_box = (
         F.col("lng").between(LNG_MIN, LNG_MAX) & F.col("lat").between(LAT_MIN, LAT_MAX)
     )
@@ -139,8 +144,8 @@ def parse_positions(
     if layout.check_box:
         reason = reason.when(~in_box, "out_of_box")
     if layout.same_day_as_landing:
-        reason = reason.when(local_date_int(F.col("_local")) != landing_day_int(path), "other_day")
-    return df.withColumn("reason", reason).drop("_local", "_speed_raw")
+        reason = reason.when(~F.col("_day_ok"), "other_day")
+    return df.withColumn("reason", reason).drop("_local", "_speed_raw", "_n", "_any_blank", "_bad_number", "_day_ok")
 
 
 def accepted(parsed: DataFrame, layout: PositionLayout) -> DataFrame:

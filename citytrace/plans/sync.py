@@ -28,7 +28,7 @@ COPY_RULES = [
 
 def rule_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rule-driven copy of the road-speed table; duplicate mapped rows collapse."""
-    return apply_mapping(load(spark, data_dir, "road_speeds"), COPY_RULES)
+    return apply_mapping(load(spark, data_dir, "road_speeds", spread=True), COPY_RULES)
 
 
 def sync_rules(round_col: str = "create_time") -> list[Rule]:
@@ -100,7 +100,7 @@ def replay_syncs(source: DataFrame, period_s: int = 300) -> DataFrame:
 
 def incremental_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road-speed target after repeated five-minute syncs by the (fdate, period) cursor."""
-    return replay_syncs(load(spark, data_dir, "road_speeds"))
+    return replay_syncs(load(spark, data_dir, "road_speeds", spread=True))
 
 
 def reconcile_cursor(target: DataFrame, table: str, saved: tuple[int, int] | None) -> DataFrame:
@@ -126,7 +126,7 @@ def sync_cursor_reconcile(
     spark: SparkSession, data_dir: str, saved: tuple[int, int] = (20240330, 288), target_before: str = "2024-04-01 00:00:00"
 ) -> DataFrame:
     """Drift between a saved sync cursor and the target's high-water mark, with the corrected cursor."""
-    src = load(spark, data_dir, "road_speeds")
+    src = load(spark, data_dir, "road_speeds", spread=True)
     target = src.filter(F.unix_seconds("update_time") < local_epoch(target_before))
     return reconcile_cursor(target, "road_speeds", saved)
 
@@ -139,4 +139,4 @@ def expire_rows(df: DataFrame, date_col: str, as_of: str, keep_days: int) -> Dat
 
 def expire_old_rows(spark: SparkSession, data_dir: str, as_of: str = "2024-04-08", keep_days: int = 7) -> DataFrame:
     """Seven-day retention of the road-speed table."""
-    return expire_rows(load(spark, data_dir, "road_speeds"), "fdate", as_of, keep_days)
+    return expire_rows(load(spark, data_dir, "road_speeds", spread=True), "fdate", as_of, keep_days)
