@@ -25,7 +25,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None, warehouse_dir: str | None = None
+) -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
     b = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -35,6 +37,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if warehouse_dir:
+        b = b.config("spark.sql.warehouse.dir", warehouse_dir)
     for k, v in JOB_CONF.items():
         b = b.config(k, v)
     spark = b.getOrCreate()

@@ -16,7 +16,12 @@ def spark():
     from citytrace.session import local_session
 
     scratch = tempfile.mkdtemp(prefix="citytrace-test-", dir="/tmp")
-    s = local_session(cores=8, shuffle_partitions=8, checkpoint_dir=os.path.join(scratch, "checkpoints"))
+    s = local_session(
+        cores=8,
+        shuffle_partitions=8,
+        checkpoint_dir=os.path.join(scratch, "checkpoints"),
+        warehouse_dir=os.path.join(scratch, "warehouse"),
+    )
     yield s
 
 
