@@ -72,17 +72,30 @@ def zone_cells(zones: DataFrame, cell: float = CELL_DEG) -> DataFrame:
     return z.select("cx", "cy", "zone_id", "vertices")
 
 
+def cell_zone_lists(zones: DataFrame, cell: float = CELL_DEG) -> DataFrame:
+    """(cx, cy, zones): the candidate zones of each grid cell, as one array per cell."""
+    return zone_cells(zones, cell).groupBy("cx", "cy").agg(
+        F.collect_list(F.struct("zone_id", "vertices")).alias("zones")
+    )
+
+
 def match_zones(pings: DataFrame, zones: DataFrame, cell: float = CELL_DEG) -> DataFrame:
     """Pings (vehicle_id, loc_time, lng, lat, ...) with the zone that holds them; the greatest
-    zone_id wins when zones overlap; pings in no zone are dropped."""
-    p = pings.withColumn("_x", F.col("lng").cast("double")).withColumn("_y", F.col("lat").cast("double"))
-    p = p.withColumn("cx", F.floor(F.col("_x") / cell)).withColumn("cy", F.floor(F.col("_y") / cell))
-    cand = p.join(zone_cells(zones, cell), ["cx", "cy"])
-    hits = cand.filter(contains(F.col("vertices"), F.col("_x"), F.col("_y")))
-    keys = ["vehicle_id", "loc_time"]
-    rest = [c for c in pings.columns if c not in keys]
-    best = hits.groupBy(*keys).agg(F.max_by(F.struct(*rest), "zone_id").alias("_p"), F.max("zone_id").alias("zone_id"))
-    return best.select(*keys, *[F.col(f"_p.{c}").alias(c) for c in rest], "zone_id")
+    zone_id wins when zones overlap; pings in no zone are dropped.
+
+    Each ping meets its cell's candidate list once (an equi-join, no shuffle of
+    the pings when the cell table is broadcast) and keeps the greatest zone that
+    contains it, so there is no aggregation afterwards and the same operator
+    works on a stream (a stream-static join).
+    """
+    x = F.col("lng").cast("double")
+    y = F.col("lat").cast("double")
+    p = pings.withColumn("cx", F.floor(x / cell)).withColumn("cy", F.floor(y / cell))
+    cand = p.join(cell_zone_lists(zones, cell), ["cx", "cy"])
+    hits = F.filter("zones", lambda z: contains(z["vertices"], x, y))
+    best = F.array_max(F.transform(hits, lambda z: z["zone_id"]))
+    out = cand.withColumn("zone_id", best).filter(F.col("zone_id").isNotNull())
+    return out.select(*pings.columns, "zone_id")
 
 
 def sessions(matched: DataFrame, gap_s: int = 60, zone: str = ZONE) -> DataFrame:
