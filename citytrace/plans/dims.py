@@ -92,3 +92,44 @@ def merge_flight_snapshots(snapshots: DataFrame) -> DataFrame:
 def flight_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight table after applying flight-board snapshots in order."""
     return merge_flight_snapshots(load(spark, data_dir, "flight_snapshots"))
+
+
+# Reference SQL (DuckDB): the grid-to-city dimension.
+ADMIN_AREA_SQL = r"""
+WITH g AS (SELECT DISTINCT grid_fid, city_name, create_time FROM grid_dim),
+c AS (SELECT DISTINCT city, city_name, adcode, vehicle_id_head FROM city_dim)
+SELECT DISTINCT g.grid_fid, g.create_time AS version, g.city_name, c.city, c.adcode, c.vehicle_id_head
+FROM g LEFT JOIN c ON g.city_name = c.city_name
+"""
+
+# Reference SQL: the flight table after the last snapshot (least row per key within a poll).
+FLIGHT_BOARD_SQL = r"""
+WITH per_poll AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY polled_at, flightno, ftype
+    ORDER BY deptime NULLS FIRST, arrtime NULLS FIRST, fstatus NULLS FIRST, fromcity NULLS FIRST, tocity NULLS FIRST) AS rn
+  FROM flight_snapshots
+), latest AS (
+  SELECT *, row_number() OVER (PARTITION BY flightno, ftype ORDER BY polled_at DESC) AS r2
+  FROM per_poll WHERE rn = 1
+)
+SELECT flightno, ftype, deptime, arrtime, fstatus, fromcity, tocity, substr(flightno, 1, 2) AS companyid,
+       CASE WHEN polled_at = (SELECT max(polled_at) FROM flight_snapshots) THEN 0 ELSE 1 END AS isdelete
+FROM latest WHERE r2 = 1
+"""
+
+# Reference SQL: route display names in both template dialects.
+ROUTE_NAMES_SQL = r"""
+WITH c AS (SELECT DISTINCT code FROM route_codes WHERE kind = 'route'),
+n AS (SELECT code, right(code, 1) AS last, ltrim(left(code, length(code) - 1), '0') AS n FROM c)
+SELECT code,
+  CASE last WHEN '5' THEN '高峰专线' || n || '号' WHEN '6' THEN '高快巴士' || n || '号'
+            WHEN '7' THEN '假日专线' || n || '号' WHEN '8' THEN n || '区间线' WHEN '9' THEN n || '其它'
+            WHEN 'A' THEN '福田保税区' || n || '线' WHEN 'B' THEN '观光' || n || '号线'
+            WHEN 'C' THEN '机场巴士' || n || '号' ELSE n END AS name_a,
+  CASE last WHEN '0' THEN n WHEN '1' THEN n WHEN '2' THEN n WHEN '3' THEN n WHEN '4' THEN n WHEN '5' THEN n
+            WHEN '6' THEN '高快巴士' || n || '号' WHEN '7' THEN '假日' || n || '号线' WHEN '8' THEN '区间线' || n
+            WHEN '9' THEN '其他' || n WHEN 'A' THEN '福田保税区' || n || '线' WHEN 'B' THEN '观光' || n || '号线'
+            WHEN 'C' THEN '机场巴士' || n || '号' ELSE code END AS name_b
+FROM n
+"""

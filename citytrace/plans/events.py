@@ -176,3 +176,16 @@ def rows_as_messages(rows: DataFrame, fmt: str = "object", zone: str = ZONE) ->
 def publish_rows_as_messages(spark: SparkSession, data_dir: str, fmt: str = "object") -> DataFrame:
     """Crowd-saturation rows turned into messages for a topic or files."""
     return rows_as_messages(crowd_saturation_load(spark, data_dir), fmt)
+
+
+# Reference SQL (DuckDB): distinct report ids without a status message.
+INCIDENTS_WITHOUT_STATUS_SQL = r"""
+WITH e AS (
+  SELECT json_extract_string(value, '$.kind') AS kind, json_extract_string(value, '$.eventId') AS event_id
+  FROM feed_messages
+  WHERE topic = 'road_event' AND json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT DISTINCT event_id FROM e
+WHERE kind = 'report' AND event_id IS NOT NULL
+  AND event_id NOT IN (SELECT event_id FROM e WHERE kind = 'status' AND event_id IS NOT NULL)
+"""

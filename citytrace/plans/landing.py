@@ -133,3 +133,52 @@ def compact_landing_files(spark: SparkSession, data_dir: str, prefix: str | None
 def charset_decode(spark: SparkSession, data_dir: str, charset: str | None = None) -> DataFrame:
     """Every landed raw line decoded as text, with the charset used (given, or UTF-8/GBK from the bytes)."""
     return decode_lines(feed_lines(spark, data_dir), charset).select("path", "text", "charset")
+
+
+# Reference SQL (DuckDB): landed position lines per feed, landing day and outcome.
+LANDING_OUTCOMES_SQL = r"""
+WITH l AS (
+  SELECT regexp_extract(path, '^/origin/vehicle/gps/([^/]+)/', 1) AS feed,
+         CAST(strptime(regexp_extract(path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE) AS landing_day,
+         trim(line) AS t,
+         list_transform(string_split(regexp_replace(trim(line), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
+  FROM gps_lines
+), e AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{8}') AND regexp_full_match(f[2], '[0-9]{1,6}')
+              THEN epoch(try_strptime(f[1] || lpad(f[2], 6, '0') || '+0800', '%Y%m%d%H%M%S%z')) END AS ev,
+         CASE feed WHEN 'taxi' THEN 10 WHEN 'taxi_legacy' THEN 10 WHEN 'bus' THEN 10 WHEN 'bus_daily' THEN 13
+                   WHEN 'navigation' THEN 8 WHEN 'ridehail' THEN 17 WHEN 'truck' THEN 16 WHEN 'fleet' THEN 16 END AS need
+  FROM l
+), o AS (
+  SELECT feed, landing_day,
+         CASE WHEN t = '' OR t = '\N' THEN 'blank'
+              WHEN NOT coalesce(regexp_full_match(f[1], '[0-9]+'), false) THEN 'header'
+              WHEN need IS NULL OR len(f) < need THEN 'short'
+              WHEN ev IS NULL THEN 'bad_time'
+              WHEN ev > 1712505600 THEN 'future'
+              WHEN TRY_CAST(f[7] AS DOUBLE) IS NULL OR TRY_CAST(f[7] AS DOUBLE) >= 900 THEN 'bad_speed'
+              ELSE 'ok' END AS outcome
+  FROM e
+)
+SELECT feed, landing_day, outcome, count(*) AS lines FROM o GROUP BY feed, landing_day, outcome
+"""
+
+# Reference SQL: whole MiB per feed, provider and day, -1 where the day's folder is missing.
+LANDING_VOLUME_SQL = r"""
+WITH l AS (
+  SELECT regexp_extract(path, '^/origin/vehicle/gps/([^/]+)/', 1) AS feed,
+         regexp_extract(path, '/[0-9]{6}/([^/]+)/[0-9]{4}/', 1) AS provider,
+         CAST(strptime(regexp_extract(path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE) AS day,
+         strlen(line) + 1 AS bytes
+  FROM gps_lines
+), v AS (SELECT feed, provider, day, sum(bytes) AS bytes FROM l GROUP BY feed, provider, day),
+pairs AS (
+  SELECT DISTINCT feed, provider,
+         generate_series(DATE '2024-03-25', DATE '2024-04-10', INTERVAL 1 DAY) AS days
+  FROM l
+), grid AS (SELECT feed, provider, CAST(unnest(days) AS DATE) AS day FROM pairs)
+SELECT g.feed, g.provider, 440300 AS city, g.day,
+       coalesce(CAST(floor(v.bytes / 1048576) AS BIGINT), -1) AS mib
+FROM grid g LEFT JOIN v ON g.feed = v.feed AND g.provider = v.provider AND g.day = v.day
+"""

@@ -465,3 +465,69 @@ def archive_folder(grain: str = "hour", zone: str = ZONE) -> Column:
 def raw_feed_archive(spark: SparkSession, data_dir: str, grain: str = "hour") -> DataFrame:
     """Every message with the archive folder of its arrival day, hour or five-minute slot."""
     return messages(spark, data_dir).select("topic", "partition", "offset", archive_folder(grain).alias("folder"), "value")
+
+
+# Reference SQL (DuckDB): bus feed messages classified as empty, faulty or usable.
+_BUS_CSV_CLASSES_SQL = r"""
+WITH m AS (
+  SELECT partition, "offset", ts, value,
+         list_transform(string_split(regexp_replace(trim(value), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
+  FROM feed_messages WHERE topic = 'bus_gps_csv'
+), c AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{8}') AND regexp_full_match(f[2], '[0-9]{1,6}')
+              THEN CAST(epoch(try_strptime(f[1] || lpad(f[2], 6, '0') || '+0800', '%Y%m%d%H%M%S%z')) AS BIGINT) END AS ev,
+         CAST(floor(epoch(ts)) AS BIGINT) AS ts_s
+  FROM m
+)
+SELECT *,
+       CASE WHEN value IS NULL OR trim(value) = '' OR trim(value) = 'null' THEN 'empty'
+            WHEN len(f) >= 13 AND ev IS NOT NULL AND TRY_CAST(f[5] AS DOUBLE) IS NOT NULL
+                 AND TRY_CAST(f[6] AS DOUBLE) IS NOT NULL THEN 'usable'
+            ELSE 'faulty' END AS kind
+FROM c
+"""
+
+# Reference SQL: per five-minute arrival window, total, usable, faulty, empty and sent records.
+FEED_QUALITY_SQL = f"""
+WITH k AS ({_BUS_CSV_CLASSES_SQL})
+SELECT to_timestamp(ts_s - (ts_s % 300)) AS window_start,
+       count(*) AS total,
+       count(*) FILTER (WHERE kind = 'usable') AS usable,
+       count(*) FILTER (WHERE kind = 'faulty') AS faulty,
+       count(*) FILTER (WHERE kind = 'empty') AS empty,
+       count(*) FILTER (WHERE kind = 'usable' AND ts_s - ev < 900) AS sent
+FROM k GROUP BY 1
+"""
+
+# Reference SQL: per ten-minute arrival window, the share of rejected records.
+FEED_LOSS_SQL = f"""
+WITH k AS ({_BUS_CSV_CLASSES_SQL}),
+w AS (
+  SELECT to_timestamp(ts_s - (ts_s % 600)) AS window_start, count(*) AS total,
+         count(*) FILTER (WHERE kind <> 'usable' OR ts_s - ev >= 900) AS rejected
+  FROM k GROUP BY 1
+)
+SELECT window_start, total, rejected, CAST(rejected AS DOUBLE) / total AS loss_rate,
+       CAST(rejected AS DOUBLE) / total <= 0.005 AS healthy
+FROM w
+"""
+
+# Reference SQL: bus records younger than 15 minutes at arrival (future times pass).
+STALE_RECORDS_SQL = f"""
+WITH k AS ({_BUS_CSV_CLASSES_SQL})
+SELECT partition, "offset", ev AS event_time, ts_s - ev AS age_s
+FROM k WHERE ev IS NOT NULL AND ts_s - ev < 900
+"""
+
+# Reference SQL: relayed fleet lines routed by the class code in their last field.
+FLEET_RELAY_SQL = r"""
+SELECT partition, "offset",
+       CASE trim(string_split(value, ',')[-1])
+            WHEN '16' THEN 'charterbus' WHEN '1' THEN 'coachbus' WHEN '64' THEN 'danger' WHEN '8' THEN 'driving'
+            WHEN '256' THEN 'dumper' WHEN '4' THEN 'freight' WHEN '128' THEN 'others' END AS destination,
+       value
+FROM feed_messages
+WHERE topic = 'fleet_relay' AND value IS NOT NULL AND trim(value) NOT IN ('', 'null')
+  AND trim(string_split(value, ',')[-1]) IN ('16', '1', '64', '8', '256', '4', '128')
+"""

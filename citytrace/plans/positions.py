@@ -281,3 +281,61 @@ def daily_taxi_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
         F.count(F.lit(1)).cast("bigint").alias("vehicles"),
         (F.sum("hired") / F.sum("n")).cast("double").alias("hired_share"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names): standardised taxi pings
+# computed straight from the landed lines with SQL string functions.
+TAXI_PINGS_SQL = r"""
+WITH split AS (
+  SELECT path,
+         list_transform(string_split(regexp_replace(trim(line), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
+  FROM gps_lines
+  WHERE starts_with(path, '/origin/vehicle/gps/taxi/')
+), typed AS (
+  SELECT f,
+         regexp_extract(path, '/[0-9]{6}/([^/]+)/[0-9]{4}/', 1) AS provider,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{8}') AND regexp_full_match(f[2], '[0-9]{1,6}')
+              THEN CAST(epoch(try_strptime(f[1] || lpad(f[2], 6, '0') || '+0800', '%Y%m%d%H%M%S%z')) AS BIGINT)
+         END AS loc_time,
+         TRY_CAST(f[5] AS DECIMAL(10,6)) AS lng,
+         TRY_CAST(f[6] AS DECIMAL(10,6)) AS lat,
+         TRY_CAST(f[7] AS DECIMAL(38,18)) AS speed_raw
+  FROM split
+), ok AS (
+  SELECT f[4] AS vehicle_id, loc_time, lng, lat,
+         CAST(speed_raw AS DECIMAL(4,1)) AS speed,
+         CAST(f[8] AS INTEGER) AS angle,
+         CAST(f[10] AS INTEGER) AS is_validate,
+         CAST(f[9] AS INTEGER) AS operation_status,
+         CASE WHEN provider = 'hub_north' THEN f[3] ELSE '-99' END AS company_code,
+         -99 AS altitude,
+         440300 AS city,
+         DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) AS d
+  FROM typed
+  WHERE len(f) >= 10
+    AND coalesce(f[4], '') <> ''
+    AND regexp_full_match(f[8], '[+-]?[0-9]+') AND regexp_full_match(f[9], '[+-]?[0-9]+')
+    AND regexp_full_match(f[10], '[+-]?[0-9]+')
+    AND lng IS NOT NULL AND lat IS NOT NULL AND speed_raw IS NOT NULL
+    AND loc_time IS NOT NULL AND loc_time <= 1712505600
+    AND speed_raw < 900
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY vehicle_id, loc_time
+    ORDER BY lng, lat, speed, angle, is_validate, operation_status, company_code) AS rn
+  FROM ok
+)
+SELECT vehicle_id, loc_time, lng, lat, speed, angle, is_validate, operation_status, company_code, altitude, city,
+       year(d) AS year, month(d) AS month, day(d) AS day
+FROM ranked WHERE rn = 1
+"""
+
+# Reference SQL: pings, distinct vehicles and hired share per local day of taxi pings.
+DAILY_TAXI_SUMMARY_SQL = f"""
+WITH pings AS ({TAXI_PINGS_SQL})
+SELECT DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) AS day,
+       count(*) AS pings,
+       count(DISTINCT vehicle_id) AS vehicles,
+       CAST(avg(CASE WHEN operation_status = 1 THEN 1.0 ELSE 0.0 END) AS DOUBLE) AS hired_share
+FROM pings GROUP BY 1
+"""

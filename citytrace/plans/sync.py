@@ -140,3 +140,41 @@ def expire_rows(df: DataFrame, date_col: str, as_of: str, keep_days: int) -> Dat
 def expire_old_rows(spark: SparkSession, data_dir: str, as_of: str = "2024-04-08", keep_days: int = 7) -> DataFrame:
     """Seven-day retention of the road-speed table."""
     return expire_rows(load(spark, data_dir, "road_speeds", spread=True), "fdate", as_of, keep_days)
+
+
+# Reference SQL (DuckDB): seven-day retention as of 2024-04-08.
+EXPIRED_ROWS_SQL = "SELECT * FROM road_speeds WHERE fdate >= 20240401"
+
+# Reference SQL: the full rule-driven copy.
+RULE_COPY_SQL = r"""
+SELECT DISTINCT coalesce(road_id, -99) AS road_id, coalesce(fdate, -99) AS fdate, coalesce(period, -99) AS period,
+       coalesce(speed, -99) AS speed, coalesce(travel_time, -99) AS travel_time,
+       'road_speeds' AS data_source, CAST(NULL AS VARCHAR) AS remark
+FROM road_speeds
+"""
+
+# Reference SQL: saved cursor (20240330, 288) against the high-water mark of the rows
+# updated before 2024-04-01 00:00 +08:00.
+CURSOR_RECONCILE_SQL = r"""
+WITH t AS (SELECT fdate, period FROM road_speeds WHERE epoch(update_time) < 1711900800),
+m AS (SELECT fdate, period FROM t ORDER BY fdate DESC, period DESC LIMIT 1),
+one AS (SELECT 1 AS k),
+j AS (SELECT m.fdate AS mark_fdate, m.period AS mark_period FROM one LEFT JOIN m ON true),
+d AS (SELECT *, NOT (mark_fdate IS NOT DISTINCT FROM 20240330 AND mark_period IS NOT DISTINCT FROM 288) AS drift FROM j)
+SELECT 'road_speeds' AS "table", 20240330 AS saved_fdate, 288 AS saved_period, mark_fdate, mark_period, drift,
+       CASE WHEN drift THEN mark_fdate ELSE 20240330 END AS fixed_fdate,
+       CASE WHEN drift THEN mark_period ELSE 288 END AS fixed_period
+FROM d
+"""
+
+# Reference SQL: the target after five-minute syncs; (fdate, period) is encoded as
+# CAST(fdate AS BIGINT) * 1000 + period, which orders like the tuple since period < 1000.
+INCREMENTAL_SYNC_SQL = r"""
+WITH r AS (SELECT *, CAST(ceil(epoch_us(update_time) / 300000000.0) AS BIGINT) AS rnd FROM road_speeds),
+per AS (SELECT rnd, max(CAST(fdate AS BIGINT) * 1000 + period) AS mx FROM r GROUP BY rnd),
+cum AS (SELECT rnd, max(mx) OVER (ORDER BY rnd ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM per)
+SELECT DISTINCT road_id, fdate, period, coalesce(speed, -99) AS speed, travel_time, sample_count,
+       'road_speeds' AS source, to_timestamp(rnd * 300) AS create_time
+FROM r JOIN cum USING (rnd)
+WHERE before IS NULL OR CAST(fdate AS BIGINT) * 1000 + period > before
+"""
