@@ -27,7 +27,11 @@ def fields(line: Column, sep: str = ",", trim: bool = True, drop_trailing_empty:
 def fence(df):
     """Materialises computed columns so later filters reference them instead of
     re-evaluating their expressions (the optimizer inlines column expressions
-    into pushed-down filters). A one-row `inline` per input row is the barrier."""
+    into pushed-down filters). A one-row `inline` per input row is the barrier.
+
+    Filter fenced rows on one precomputed flag or a simple expression of the
+    materialised columns: a long conjunction of null tests over generated
+    columns makes the optimizer's constraint inference very slow."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 

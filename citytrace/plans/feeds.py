@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citytrace.config import AS_OF, CITY_CODE, FARE_TYPE_BY_LABEL, LOCK_STATUS_BY_LABEL, PLATE_HEAD, PROVINCE_CHAR, ZONE, local_epoch
 from citytrace.functions import pseudonym
 from citytrace.functions.geo import gcj_to_wgs
-from citytrace.functions.text import blank, code_book, field, fields, pad_left_keep
+from citytrace.functions.text import blank, code_book, fence, field, fields, pad_left_keep
 from citytrace.functions.times import epoch_to_local, local_date_int, local_text_to_epoch, with_local_parts
 from citytrace.operators.dedup import keep_least
 from citytrace.sources.charset import decode_lines
@@ -59,14 +59,15 @@ def parse_fare_taps(lines: DataFrame, as_of_epoch: int, zone: str = ZONE, city:
     any_blank = F.lit(False)
     for i in (0, 1, 2, 6, 7, 8):
         any_blank = any_blank | blank(field(F.col("_f"), i))
+    df = fence(df.withColumn("_blank", any_blank).withColumn("_n", F.size("_f")).drop("_f"))
     reason = (
-        F.when(F.size("_f") < 11, "short")
-        .when(any_blank, "blank_field")
+        F.when(F.col("_n") < 11, "short")
+        .when(F.col("_blank"), "blank_field")
         .when(F.col("trans_time").isNull(), "bad_time")
         .when(F.col("trans_time") > F.lit(as_of_epoch), "future")
         .when(F.col("trans_value").isNull(), "bad_number")
     )
-    return df.withColumn("reason", reason).drop("_f")
+    return df.withColumn("reason", reason).drop("_blank", "_n")
 
 
 def fare_tap_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -125,6 +126,7 @@ def parse_bike_locks(lines: DataFrame, as_of_epoch: int, zone: str = ZONE) -> Da
         field(v, 4).alias("order_no"),
         code_book(field(v, 5), LOCK_STATUS_BY_LABEL, -99).alias("lock_status"),
     )
+    df = fence(df)
     reason = (
         F.when(~F.col("_ins"), "not_insert")
         .when(F.col("_n") < 6, "short")
@@ -195,15 +197,18 @@ def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
     bad = bad | rec_time.isNull() | (meas["speed"] < 0) | (meas["occupancy"] >= 100000)
     classes = F.array(*[F.struct(F.lit(k + 1).alias("size"), counts[k].alias("n")) for k in range(5)])
     present = F.filter(classes, lambda s: s["n"] > 0)
-    df = df.filter(~bad).select(
-        "path",
-        "line",
-        field(f, 1).alias("detector_fid"),
-        field(f, 3).alias("lane_fid"),
-        rec_time.alias("record_time"),
-        *[c.alias(k) for k, c in meas.items()],
-        present.alias("_present"),
-    )
+    df = fence(
+        df.select(
+            "path",
+            "line",
+            bad.alias("_bad"),
+            field(f, 1).alias("detector_fid"),
+            field(f, 3).alias("lane_fid"),
+            rec_time.alias("record_time"),
+            *[c.alias(k) for k, c in meas.items()],
+            present.alias("_present"),
+        )
+    ).filter(~F.col("_bad")).drop("_bad")
     several = F.size("_present") >= 2
     sizes = F.when(F.size("_present") == 0, F.array(F.lit(-1))).otherwise(F.transform("_present", lambda s: s["size"]))
     df = df.withColumn("vehicle_size", F.explode(sizes))
@@ -262,15 +267,19 @@ def weather_grid_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF, zon
     ) | ((F.length(date) == 10) & local_text_to_epoch(date, "yyyyMMddHH", zone).isNotNull())
     slot = field(f, 2).try_cast("int")
     vals = [field(f, 3 + i).try_cast("double") for i in range(len(WEATHER_MEASURES))]
-    ok = (F.size(f) == 21) & F.forall(f, lambda x: x != "") & date_ok & slot.between(1, 288)
-    for v in vals:
-        ok = ok & v.isNotNull()
-    df = df.filter(ok).select(
-        field(f, 0).alias("grid_fid"),
-        F.substring(date, 1, 8).cast("int").alias("fdate"),
-        slot.alias("slot"),
-        *[v.alias(n) for v, n in zip(vals, WEATHER_MEASURES)],
+    shape_ok = (F.size(f) == 21) & ~F.array_contains(f, "") & date_ok & slot.between(1, 288)
+    df = fence(
+        df.select(
+            shape_ok.alias("_ok"),
+            field(f, 0).alias("grid_fid"),
+            F.substring(date, 1, 8).try_cast("int").alias("fdate"),
+            slot.alias("slot"),
+            *[v.alias(n) for v, n in zip(vals, WEATHER_MEASURES)],
+        )
     )
+    # Every measure must be numeric: one null test over the array of them.
+    measures_ok = ~F.exists(F.array(*[F.col(n) for n in WEATHER_MEASURES]), lambda x: x.isNull())
+    df = df.filter(F.col("_ok") & measures_ok).drop("_ok")
     start = local_text_to_epoch(F.col("fdate").cast("string"), "yyyyMMdd", zone) + (F.col("slot") - 1) * 300
     df = df.filter(start <= F.lit(local_epoch(as_of, zone)))
     return keep_least(df, ["grid_fid", "fdate", "slot"], WEATHER_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrace.config import AS_OF, CITY_CODE, MAX_SPEED, local_epoch
-from citytrace.functions.text import code_book, field, fields
+from citytrace.functions.text import code_book, fence, field, fields
 from citytrace.functions.times import date_time_fields_to_epoch
 from citytrace.sources.charset import decode_lines
 from citytrace.sources.tables import GPS_ROOT, feed_lines, gps_feed, gps_lines, landing_day, provider
@@ -26,10 +26,8 @@ MIN_FIELDS_BY_FEED = {
 }
 
 
-def line_outcome(line, feed, as_of_epoch: int):
-    """The first failing check of a position line, or `ok`."""
-    trimmed = F.trim(line)
-    f = fields(line)
+def line_outcome(trimmed, f, feed, as_of_epoch: int):
+    """The first failing check of a position line (trimmed text and its fields), or `ok`."""
     f0, f1 = field(f, 0), field(f, 1)
     epoch = date_time_fields_to_epoch(f0, f1)
     speed = field(f, 6).try_cast("double")
@@ -48,10 +46,16 @@ def line_outcome(line, feed, as_of_epoch: int):
 def landing_reject_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Landed position lines per feed and landing day, by outcome (ok or the rejection reason)."""
     lines = gps_lines(spark, data_dir)
-    out = lines.select(
-        gps_feed(F.col("path")).alias("feed"),
-        landing_day(F.col("path")).alias("landing_day"),
-        line_outcome(F.col("line"), gps_feed(F.col("path")), local_epoch(as_of)).alias("outcome"),
+    parsed = fence(
+        lines.select(
+            gps_feed(F.col("path")).alias("feed"),
+            landing_day(F.col("path")).alias("landing_day"),
+            F.trim("line").alias("_t"),
+            fields(F.col("line")).alias("_f"),
+        )
+    )
+    out = parsed.select(
+        "feed", "landing_day", line_outcome(F.col("_t"), F.col("_f"), F.col("feed"), local_epoch(as_of)).alias("outcome")
     )
     return out.groupBy("feed", "landing_day", "outcome").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citytrace.config import AS_OF, CITY_CODE, FLEET_CLASS_BY_KEYWORD, LAT_MAX, LAT_MIN, LNG_MAX, LNG_MIN, MAX_SPEED, ZONE, local_epoch
 from citytrace.functions.jsonparse import parse_array, parse_object, parsed_ok
-from citytrace.functions.text import blank, field, fields
+from citytrace.functions.text import blank, fence, field, fields
 from citytrace.functions.times import date_time_fields_to_epoch, epoch_to_local, instant_to_local, local_date_int, local_text_to_epoch
 from citytrace.operators.dedup import keep_first_seen, keep_least
 from citytrace.operators.lookup import lookup
@@ -254,16 +254,16 @@ def bus_decoded_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> D
 def classify_bus_csv(msgs: DataFrame, zone: str = ZONE) -> DataFrame:
     """Bus CSV messages with `kind` (empty, faulty, usable), `event_time` and `age_s`."""
     v = F.col("value")
-    f = fields(v)
-    df = msgs.withColumn("_f", f)
+    df = msgs.withColumn("_f", fields(v))
     f = F.col("_f")
     ev = date_time_fields_to_epoch(field(f, 0), field(f, 1), zone)
     is_empty = v.isNull() | (F.trim(v) == "") | (F.trim(v) == "null")
     usable = (F.size(f) >= 13) & ev.isNotNull() & field(f, 4).try_cast("double").isNotNull() & field(f, 5).try_cast("double").isNotNull()
+    df = fence(df.withColumn("event_time", ev).withColumn("_empty", is_empty).withColumn("_usable", usable))
     return (
-        df.withColumn("event_time", ev)
-        .withColumn("kind", F.when(is_empty, "empty").when(usable, "usable").otherwise("faulty"))
+        df.withColumn("kind", F.when(F.col("_empty"), "empty").when(F.col("_usable"), "usable").otherwise("faulty"))
         .withColumn("age_s", _ts_epoch() - F.col("event_time"))
+        .drop("_empty", "_usable")
     )
 
 
