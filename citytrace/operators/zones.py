@@ -10,8 +10,8 @@ unchecked broadcast is forced.
 
 Visits are sessions per vehicle and zone with a gap rule. Windows run per
 vehicle, zone and day (at most one ping per second, so a window partition is
-bounded), and the session boundary crossing midnight is carried through a
-small window over per-day summaries.
+bounded); pieces that continue across midnight are joined by a small window
+over the per-day pieces.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from citytrace.config import ZONE
 from citytrace.functions.times import epoch_to_local
-from citytrace.operators.ordered import with_previous
 
 CELL_DEG = 0.01
 
@@ -98,33 +97,41 @@ def match_zones(pings: DataFrame, zones: DataFrame, cell: float = CELL_DEG) -> D
     return out.select(*pings.columns, "zone_id")
 
 
-def sessions(matched: DataFrame, gap_s: int = 60, zone: str = ZONE) -> DataFrame:
-    """Adds `visit_start`: the first loc_time of the visit each matched ping belongs to.
-    Consecutive pings of a vehicle in a zone more than `gap_s` apart start a new visit."""
+def visits(matched: DataFrame, gap_s: int = 60, zone: str = ZONE) -> DataFrame:
+    """One row per visit: first and last time, dwell, pings, top speed and the ordered track.
+
+    Consecutive in-zone pings of a vehicle more than `gap_s` apart start a new
+    visit. The work is one linear flow with no branch (so nothing upstream is
+    computed twice): a window per vehicle, zone and local day numbers the
+    pieces between gaps (at most 86,400 pings per partition); the pieces are
+    aggregated; a window over the pieces of a vehicle and zone (far fewer than
+    pings) joins a day's first piece to the previous day's last when the gap
+    across midnight is small; a final aggregate merges the joined pieces.
+    """
     part = ["vehicle_id", "zone_id"]
     d = matched.withColumn("_day", F.to_date(epoch_to_local(F.col("loc_time"), zone)))
-    d = with_previous(d, part, ["loc_time"], "loc_time", F.col("_day"), out="_prev")
-    d = d.withColumn("_start", F.col("_prev").isNull() | (F.col("loc_time") - F.col("_prev.v") > gap_s))
-    start_t = F.when(F.col("_start"), F.col("loc_time"))
-    w_in = Window.partitionBy(*part, "_day").orderBy("loc_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_within", F.max(start_t).over(w_in))
-    summary = d.groupBy(*part, "_day").agg(F.max(start_t).alias("_bmax"))
-    w_b = Window.partitionBy(*part).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_carried", F.max("_bmax").over(w_b)).select(*part, "_day", "_carried")
-    d = d.join(summary, part + ["_day"], "left")
-    return d.withColumn("visit_start", F.coalesce("_within", "_carried")).drop("_day", "_prev", "_start", "_within", "_carried")
-
-
-def visits(matched: DataFrame, gap_s: int = 60) -> DataFrame:
-    """One row per visit: first and last time, dwell, pings, top speed and the ordered track."""
-    s = sessions(matched, gap_s)
+    w = Window.partitionBy(*part, "_day").orderBy("loc_time")
+    prev = F.lag("loc_time").over(w)
+    d = d.withColumn("_new", F.when(prev.isNull() | (F.col("loc_time") - prev > gap_s), 1).otherwise(0))
+    d = d.withColumn("_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     pt = F.struct(F.col("loc_time"), F.col("lng"), F.col("lat"))
-    g = s.groupBy("vehicle_id", "zone_id", "visit_start").agg(
+    pieces = d.groupBy(*part, "_day", "_piece").agg(
         F.min("loc_time").alias("first_time"),
         F.max("loc_time").alias("last_time"),
-        F.count(F.lit(1)).cast("bigint").alias("pings"),
+        F.count(F.lit(1)).alias("pings"),
         F.max("speed").alias("max_speed"),
-        F.array_sort(F.collect_list(pt)).alias("track"),
+        F.collect_list(pt).alias("track"),
+    )
+    wp = Window.partitionBy(*part).orderBy("first_time")
+    plast = F.lag("last_time").over(wp)
+    pieces = pieces.withColumn("_vnew", F.when(plast.isNull() | (F.col("first_time") - plast > gap_s), 1).otherwise(0))
+    pieces = pieces.withColumn("_visit", F.sum("_vnew").over(wp.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    g = pieces.groupBy(*part, "_visit").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("pings").cast("bigint").alias("pings"),
+        F.max("max_speed").alias("max_speed"),
+        F.array_sort(F.flatten(F.collect_list("track"))).alias("track"),
     )
     return g.select(
         "vehicle_id",
