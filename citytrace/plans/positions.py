@@ -283,18 +283,24 @@ def daily_taxi_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names): standardised taxi pings
-# computed straight from the landed lines with SQL string functions.
-TAXI_PINGS_SQL = r"""
+def _position_sql(feed: str, min_fields: int, required: list[int], ints: list[int], select: list[str], keys: list[str]) -> str:
+    """Reference SQL (DuckDB) of a standard position table: `required` and `ints` are 1-based
+    field numbers; `select` lists the output expressions after the key and ping columns."""
+    blank = " AND ".join(f"coalesce(f[{i}], '') <> ''" for i in required) or "true"
+    nums = " AND ".join(f"regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL" for i in ints)
+    names = [e.rsplit(" AS ", 1)[1] for e in select]
+    order = ", ".join(["lng", "lat", "speed", "angle"] + [n for n in names if n not in keys])
+    out_cols = ", ".join(keys + [c for c in ["loc_time", "lng", "lat", "speed", "angle"] if c not in keys] + [n for n in names if n not in keys])
+    return rf"""
 WITH split AS (
   SELECT path,
          list_transform(string_split(regexp_replace(trim(line), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
   FROM gps_lines
-  WHERE starts_with(path, '/origin/vehicle/gps/taxi/')
+  WHERE starts_with(path, '/origin/vehicle/gps/{feed}/')
 ), typed AS (
   SELECT f,
-         regexp_extract(path, '/[0-9]{6}/([^/]+)/[0-9]{4}/', 1) AS provider,
-         CASE WHEN regexp_full_match(f[1], '[0-9]{8}') AND regexp_full_match(f[2], '[0-9]{1,6}')
+         regexp_extract(path, '/[0-9]{{6}}/([^/]+)/[0-9]{{4}}/', 1) AS provider,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{{8}}') AND regexp_full_match(f[2], '[0-9]{{1,6}}')
               THEN CAST(epoch(try_strptime(f[1] || lpad(f[2], 6, '0') || '+0800', '%Y%m%d%H%M%S%z')) AS BIGINT)
          END AS loc_time,
          TRY_CAST(f[5] AS DECIMAL(10,6)) AS lng,
@@ -302,34 +308,48 @@ WITH split AS (
          TRY_CAST(f[7] AS DECIMAL(38,18)) AS speed_raw
   FROM split
 ), ok AS (
-  SELECT f[4] AS vehicle_id, loc_time, lng, lat,
-         CAST(speed_raw AS DECIMAL(4,1)) AS speed,
-         CAST(f[8] AS INTEGER) AS angle,
-         CAST(f[10] AS INTEGER) AS is_validate,
-         CAST(f[9] AS INTEGER) AS operation_status,
-         CASE WHEN provider = 'hub_north' THEN f[3] ELSE '-99' END AS company_code,
-         -99 AS altitude,
-         440300 AS city,
+  SELECT loc_time, lng, lat, CAST(speed_raw AS DECIMAL(4,1)) AS speed, CAST(f[8] AS INTEGER) AS angle,
+         {", ".join(select)},
          DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) AS d
   FROM typed
-  WHERE len(f) >= 10
-    AND coalesce(f[4], '') <> ''
-    AND regexp_full_match(f[8], '[+-]?[0-9]+') AND regexp_full_match(f[9], '[+-]?[0-9]+')
-    AND regexp_full_match(f[10], '[+-]?[0-9]+')
+  WHERE len(f) >= {min_fields} AND {blank} AND {nums}
     AND lng IS NOT NULL AND lat IS NOT NULL AND speed_raw IS NOT NULL
-    AND loc_time IS NOT NULL AND loc_time <= 1712505600
-    AND speed_raw < 900
+    AND loc_time IS NOT NULL AND loc_time <= 1712505600 AND speed_raw < 900
 ), ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY vehicle_id, loc_time
-    ORDER BY lng, lat, speed, angle, is_validate, operation_status, company_code) AS rn
-  FROM ok
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {order}) AS rn FROM ok
 )
-SELECT vehicle_id, loc_time, lng, lat, speed, angle, is_validate, operation_status, company_code, altitude, city,
-       year(d) AS year, month(d) AS month, day(d) AS day
+SELECT {out_cols}, 440300 AS city, year(d) AS year, month(d) AS month, day(d) AS day
 FROM ranked WHERE rn = 1
 """
 
+
+# Reference SQL (DuckDB, tables as views under their names): standardised taxi pings
+# computed straight from the landed lines with SQL string functions.
+TAXI_PINGS_SQL = _position_sql(
+    "taxi", 10, [4], [8, 9, 10],
+    ["f[4] AS vehicle_id", "CAST(f[10] AS INTEGER) AS is_validate", "CAST(f[9] AS INTEGER) AS operation_status",
+     "CASE WHEN provider = 'hub_north' THEN f[3] ELSE '-99' END AS company_code", "-99 AS altitude"],
+    ["vehicle_id", "loc_time"],
+)
+
+# Reference SQL: standardised bus pings.
+BUS_PINGS_SQL = _position_sql(
+    "bus", 10, [3, 4, 5, 6], [8, 10],
+    ["f[4] AS vehicle_id", "CAST(f[10] AS INTEGER) AS is_validate", "'-99' AS company_code", "f[3] AS busline_name"],
+    ["vehicle_id", "loc_time"],
+)
+
+# Reference SQL: standardised regulated-fleet pings, class from the provider folder keyword.
+FLEET_PINGS_SQL = _position_sql(
+    "fleet", 16, [1, 2, 3], [8, 11, 13, 14],
+    ["f[4] AS vehicle_id", "f[3] AS company_code", "CAST(f[11] AS INTEGER) AS vehicle_color",
+     "CAST(f[13] AS INTEGER) AS total_mileage", "CAST(f[14] AS INTEGER) AS altitude", "f[15] AS vehicle_status",
+     "f[16] AS alarm_status",
+     "CASE provider WHEN 'charterbus' THEN 16 WHEN 'coachbus' THEN 1 WHEN 'danger' THEN 64 WHEN 'driving' THEN 8 "
+     "WHEN 'dumper' THEN 256 WHEN 'freight' THEN 4 WHEN 'others' THEN 128 ELSE -99 END AS vehicle_type"],
+    ["vehicle_id", "loc_time"],
+)
+
 # Reference SQL: pings, distinct vehicles and hired share per local day of taxi pings.
 DAILY_TAXI_SUMMARY_SQL = f"""
 WITH pings AS ({TAXI_PINGS_SQL})
