@@ -189,3 +189,43 @@ SELECT DISTINCT event_id FROM e
 WHERE kind = 'report' AND event_id IS NOT NULL
   AND event_id NOT IN (SELECT event_id FROM e WHERE kind = 'status' AND event_id IS NOT NULL)
 """
+
+
+# Reference SQL: one row per road section and poll of parking snapshots.
+PARKING_SNAPSHOTS_SQL = r"""
+WITH m AS (
+  SELECT json_extract_string(value, '$.pollTime') AS pt, json_extract(value, '$.sections') AS secs
+  FROM feed_messages
+  WHERE topic = 'parking_poll' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), t AS (
+  SELECT pt, try_strptime(pt || ' +0800', '%Y-%m-%d %H:%M:%S %z') AS poll_time, secs FROM m
+  WHERE secs IS NOT NULL AND json_type(secs) = 'ARRAY'
+), e AS (SELECT pt, poll_time, unnest(from_json(secs, '["JSON"]')) AS s FROM t WHERE poll_time IS NOT NULL),
+r AS (
+  SELECT json_extract_string(s, '$.sectionId') AS section_id, poll_time,
+         CAST(replace(substr(pt, 1, 10), '-', '') AS INTEGER) AS poll_date, CAST(substr(pt, 12, 2) AS INTEGER) AS poll_hour,
+         CASE WHEN regexp_full_match(trim(json_extract_string(s, '$.vacantBerths')), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(json_extract_string(s, '$.vacantBerths')) AS INTEGER) END AS vacant_berths,
+         TRY_CAST(json_extract_string(s, '$.loadIndex') AS DOUBLE) AS load_index
+  FROM e
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY section_id, poll_time
+                               ORDER BY vacant_berths NULLS FIRST, load_index NULLS FIRST) AS rn FROM r
+)
+SELECT section_id, poll_time, poll_date, poll_hour, vacant_berths, load_index FROM k WHERE rn = 1
+"""
+
+# Reference SQL: one row per area and element of crowd-saturation snapshots.
+CROWD_SATURATION_SQL = r"""
+WITH m AS (
+  SELECT json_extract_string(value, '$.feed') AS feed, json_extract(value, '$.data') AS d
+  FROM feed_messages
+  WHERE topic = 'crowd_saturation' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), e AS (SELECT feed, unnest(from_json(d, '["JSON"]')) AS s FROM m WHERE d IS NOT NULL AND json_type(d) = 'ARRAY')
+SELECT feed, json_extract_string(s, '$.AREA_ID') AS area_id,
+       try_strptime(json_extract_string(s, '$.TIMESTAMP') || ' +0800', '%b %d, %Y %I:%M:%S %p %z') AS snap_time,
+       TRY_CAST(json_extract_string(s, '$.SATURATION') AS DOUBLE) AS saturation,
+       CASE WHEN regexp_full_match(json_extract_string(s, '$.PEOPLE'), '[+-]?[0-9]+')
+            THEN TRY_CAST(json_extract_string(s, '$.PEOPLE') AS INTEGER) END AS people
+FROM e
+"""

@@ -251,3 +251,52 @@ def route_video_messages(msgs: DataFrame) -> DataFrame:
 def video_message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw video message with its destination."""
     return route_video_messages(messages(spark, data_dir, "video_ai_nested", "video_ai_flat"))
+
+
+def _flat_sql(type_no: int) -> str:
+    """Reference SQL (DuckDB) of one flat video table, from its declared columns."""
+    name = FLAT_VIDEO_TYPE_NAMES[type_no - 1]
+    _, cols = FLAT_TYPES[type_no]
+
+    def col(c: str, kind: str) -> str:
+        v = f"json_extract_string(value, '$.{c}')"
+        blank = f"({v} IS NULL OR trim({v}) = '')"
+        if kind == "s":
+            return f"CASE WHEN {blank} THEN '-99' ELSE {v} END AS {c}"
+        if kind == "d":
+            return f"CASE WHEN {blank} THEN 0.0 ELSE TRY_CAST(trim({v}) AS DOUBLE) END AS {c}"
+        t = "INTEGER" if kind == "i" else "BIGINT"
+        return (
+            f"CASE WHEN {blank} THEN -99 WHEN regexp_full_match(trim({v}), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim({v}) AS {t}) END AS {c}"
+        )
+
+    end = "json_extract_string(value, '$.end_time')"
+    end_int = f"CASE WHEN regexp_full_match(trim({end}), '[+-]?[0-9]+') THEN TRY_CAST(trim({end}) AS BIGINT) END"
+    return f"""
+WITH m AS (
+  SELECT *, trim(json_extract_string(value, '$.type')) AS ty FROM feed_messages
+  WHERE topic = 'video_ai_flat' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), k AS (
+  SELECT *, make_timestamp((coalesce({end_int}, CAST(floor(epoch(ts)) AS BIGINT)) + 28800) * 1000000) AS lt
+  FROM m WHERE ty = '{type_no}' OR ty = '{name}'
+)
+SELECT md5(topic || '/' || partition || '/' || "offset") AS id,
+       {", ".join(col(c, k) for c, k in cols)},
+       440300 AS city, year(lt) AS year, month(lt) AS month, day(lt) AS day
+FROM k
+"""
+
+
+# Reference SQL of the flat video tables, one per type.
+VIDEO_RIDER_FLOW_SQL = _flat_sql(2)
+VIDEO_PEDESTRIAN_FLOW_SQL = _flat_sql(3)
+VIDEO_BICYCLE_COUNT_SQL = _flat_sql(4)
+VIDEO_VEHICLE_FLOW_SQL = _flat_sql(5)
+VIDEO_BUS_STOP_FLOW_SQL = _flat_sql(6)
+VIDEO_BUS_BOARDINGS_SQL = _flat_sql(7)
+VIDEO_METRO_FLOW_SQL = _flat_sql(8)
+VIDEO_ACCIDENTS_SQL = _flat_sql(9)
+VIDEO_ACCIDENT_LANES_SQL = _flat_sql(10)
+VIDEO_PEDESTRIAN_FEATURES_SQL = _flat_sql(11)
+VIDEO_VEHICLE_FEATURES_SQL = _flat_sql(12)
