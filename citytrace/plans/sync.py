@@ -178,3 +178,46 @@ SELECT DISTINCT road_id, fdate, period, coalesce(speed, -99) AS speed, travel_ti
 FROM r JOIN cum USING (rnd)
 WHERE before IS NULL OR CAST(fdate AS BIGINT) * 1000 + period > before
 """
+
+
+def _read_cursor(spark: SparkSession, cursor_path: str, table: str) -> tuple[int, int] | None:
+    try:
+        rows = spark.read.parquet(cursor_path).filter(F.col("table") == table).collect()
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return None
+        raise
+    return (rows[0].fdate, rows[0].period) if rows and rows[0].fdate is not None else None
+
+
+def sync_step(
+    spark: SparkSession, source: DataFrame, target_path: str, cursor_path: str, now: str, table: str = "road_speeds"
+) -> int:
+    """One incremental sync: copy source rows past the cursor into the target, then persist the cursor.
+
+    The cursor is the greater of the saved cursor and the target's own high-water
+    mark, so after a crash between the append and the cursor write the next step
+    trusts the target and copies nothing twice. A step with no new rows adds
+    nothing. Returns the number of rows appended.
+    """
+    saved = _read_cursor(spark, cursor_path, table)
+    try:
+        m = high_water_mark(spark.read.parquet(target_path)).collect()[0]
+        mark = (m.fdate, m.period) if m.fdate is not None else None
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        mark = None
+    cursor = max([c for c in (saved, mark) if c is not None], default=None)
+    rows = sync_round(source, cursor, now).cache()
+    n = rows.count()
+    if n:
+        rows.write.mode("append").parquet(target_path)
+        m = high_water_mark(rows).collect()[0]
+        cursor = (m.fdate, m.period)
+    rows.unpersist()
+    if cursor is not None:
+        spark.createDataFrame([(table, cursor[0], cursor[1], now)], "table string, fdate int, period int, saved_at string").write.mode(
+            "overwrite"
+        ).parquet(cursor_path)
+    return n
