@@ -283,18 +283,31 @@ def daily_taxi_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
     )
 
 
-def _position_sql(feed: str, min_fields: int, required: list[int], ints: list[int], select: list[str], keys: list[str]) -> str:
+def _position_sql(
+    feed: str,
+    min_fields: int,
+    required: list[int],
+    ints: list[int],
+    select: list[str],
+    keys: list[str],
+    line: str = "line",
+    future: bool = True,
+    box: bool = False,
+    speed: str = "CAST(speed_raw AS DECIMAL(4,1))",
+    speed_ok: str = "speed_raw < 900",
+    extra_where: str = "true",
+) -> str:
     """Reference SQL (DuckDB) of a standard position table: `required` and `ints` are 1-based
     field numbers; `select` lists the output expressions after the key and ping columns."""
     blank = " AND ".join(f"coalesce(f[{i}], '') <> ''" for i in required) or "true"
     nums = " AND ".join(f"regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL" for i in ints)
     names = [e.rsplit(" AS ", 1)[1] for e in select]
-    order = ", ".join(["lng", "lat", "speed", "angle"] + [n for n in names if n not in keys])
+    order = ", ".join([c for c in ["lng", "lat", "speed", "angle"] if c not in keys] + [n for n in names if n not in keys])
     out_cols = ", ".join(keys + [c for c in ["loc_time", "lng", "lat", "speed", "angle"] if c not in keys] + [n for n in names if n not in keys])
     return rf"""
 WITH split AS (
   SELECT path,
-         list_transform(string_split(regexp_replace(trim(line), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
+         list_transform(string_split(regexp_replace(trim({line}), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
   FROM gps_lines
   WHERE starts_with(path, '/origin/vehicle/gps/{feed}/')
 ), typed AS (
@@ -308,13 +321,14 @@ WITH split AS (
          TRY_CAST(f[7] AS DECIMAL(38,18)) AS speed_raw
   FROM split
 ), ok AS (
-  SELECT loc_time, lng, lat, CAST(speed_raw AS DECIMAL(4,1)) AS speed, CAST(f[8] AS INTEGER) AS angle,
+  SELECT loc_time, lng, lat, {speed} AS speed, CAST(f[8] AS INTEGER) AS angle,
          {", ".join(select)},
          DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) AS d
   FROM typed
   WHERE len(f) >= {min_fields} AND {blank} AND {nums}
     AND lng IS NOT NULL AND lat IS NOT NULL AND speed_raw IS NOT NULL
-    AND loc_time IS NOT NULL AND loc_time <= 1712505600 AND speed_raw < 900
+    AND loc_time IS NOT NULL AND {"loc_time <= 1712505600" if future else "true"} AND {speed_ok}
+    AND {"lng BETWEEN 73.66 AND 135.05 AND lat BETWEEN 3.86 AND 53.55" if box else "true"} AND {extra_where}
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {order}) AS rn FROM ok
 )
@@ -350,6 +364,44 @@ FLEET_PINGS_SQL = _position_sql(
     ["vehicle_id", "loc_time"],
 )
 
+_TRUCK_SELECT = [
+    "f[4] AS vehicle_id", "f[3] AS company_code", "CAST(f[11] AS INTEGER) AS vehicle_color",
+    "CAST(f[13] AS INTEGER) AS total_mileage", "CAST(f[14] AS INTEGER) AS altitude", "f[15] AS vehicle_status",
+    "f[16] AS alarm_status",
+]
+
+# Reference SQL: standardised freight-truck pings.
+TRUCK_PINGS_SQL = _position_sql("truck", 16, [1, 2, 3], [8, 11, 13, 14], _TRUCK_SELECT, ["vehicle_id", "loc_time"])
+
+# Reference SQL: standardised navigation-app pings (spaces removed first; provider in the key).
+NAVIGATION_PINGS_SQL = "SELECT vehicle_id, loc_time, lng, lat, speed, angle, navigation_status, source_company, city, year, month, day FROM (" + _position_sql(
+    "navigation", 8, [1, 2, 3, 4, 5, 6, 7], [4, 8],
+    ["f[3] AS vehicle_id", "CAST(f[4] AS INTEGER) AS navigation_status", "provider AS source_company"],
+    ["source_company", "vehicle_id", "loc_time"],
+    line="replace(line, ' ', '')",
+) + ")"
+
+# Reference SQL: standardised ride-hail pings (altitude numeric when present).
+RIDEHAIL_PINGS_SQL = _position_sql(
+    "ridehail", 17, [1, 2, 3, 4, 5, 6, 7], [8, 9],
+    ["f[4] AS vehicle_id", "f[3] AS company_code", "CAST(f[9] AS INTEGER) AS operation_status",
+     "CASE WHEN coalesce(f[14], '') = '' OR lower(f[14]) = 'null' THEN -99 ELSE CAST(trunc(CAST(f[14] AS DOUBLE)) AS INTEGER) END AS altitude",
+     "'-99' AS order_id", "-99 AS position_type"],
+    ["vehicle_id", "loc_time"],
+    extra_where="(coalesce(f[14], '') = '' OR lower(f[14]) = 'null' OR TRY_CAST(f[14] AS DOUBLE) IS NOT NULL)",
+)
+
+# Reference SQL: the legacy taxi feed (whole-number speeds, fix box, plates rebuilt, future kept).
+TAXI_LEGACY_PINGS_SQL = _position_sql(
+    "taxi_legacy", 10, [4], [8, 9],
+    ["'粤' || right(f[4], 6) AS vehicle_id", "CAST(f[9] AS INTEGER) AS operation_status"],
+    ["vehicle_id", "loc_time"],
+    future=False,
+    box=True,
+    speed="CAST(trunc(speed_raw) AS DECIMAL(4,1))",
+    speed_ok="trunc(speed_raw) >= 0 AND trunc(speed_raw) < 900",
+)
+
 # Reference SQL: pings, distinct vehicles and hired share per local day of taxi pings.
 DAILY_TAXI_SUMMARY_SQL = f"""
 WITH pings AS ({TAXI_PINGS_SQL})
