@@ -1,38 +1,38 @@
 """One row per key.
 
-`keep_least` is a hash aggregate of `min(struct(rest))` per key: Spark combines
-map-side before the shuffle, so a key repeated many times (re-sent lines,
-a hot vehicle) is collapsed in each task before anything crosses the network,
-and no group is ever materialised as a list.
+Both helpers rank rows within their key by a `row_number` window and keep the
+first. Spark plans `row_number() ... = 1` with a window group limit applied
+before the shuffle as well as after it, so each task forwards only its best
+row per key: re-sent copies of a line collapse map-side, and no group is ever
+materialised as a list. Keys here are fine-grained (entity and second, or a
+message coordinate), so no key is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_least(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the least row, comparing non-key columns in the listed order.
+def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*columns)
+
 
-    Rows are ordered as Spark orders structs (nulls first). With no keys the
-    result is the distinct rows.
-    """
+def keep_least(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the least row, comparing non-key columns in the listed order (nulls
+    first). With no keys the result is the distinct rows."""
     columns = list(columns or df.columns)
-    if not keys:
-        return df.select(*columns).distinct()
     rest = [c for c in columns if c not in keys]
-    if not rest:
+    if not keys or not rest:
         return df.select(*columns).distinct()
-    agg = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_least"))
-    return agg.select(*[F.col(k) for k in keys], *[F.col("_least." + c).alias(c) for c in rest]).select(*columns)
+    return _first_per_key(df, keys, rest, columns)
 
 
 def keep_first_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key: the row with the least `order` tuple (first seen on a stream)."""
-    rest = [c for c in columns if c not in keys]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*rest).alias("_row"))
-    agg = df.groupBy(*keys).agg(F.min(packed).alias("_w"))
-    return agg.select(*[F.col(k) for k in keys], *[F.col("_w._row." + c).alias(c) for c in rest]).select(*columns)
+    """One row per key: the row with the least `order` tuple (first seen on a stream); ties
+    go to the least remaining columns."""
+    rest = [c for c in columns if c not in keys and c not in order]
+    return _first_per_key(df, keys, list(order) + rest, columns)
