@@ -229,3 +229,16 @@ SELECT feed, json_extract_string(s, '$.AREA_ID') AS area_id,
             THEN TRY_CAST(json_extract_string(s, '$.PEOPLE') AS INTEGER) END AS people
 FROM e
 """
+
+# Reference SQL: incident reports with district names ending in 区.
+ROAD_INCIDENTS_SQL = r"""
+WITH r AS (
+  SELECT json_extract_string(value, '$.eventId') AS event_id,
+         try_strptime(json_extract_string(value, '$.reportTime') || ' +0800', '%Y-%m-%d %H:%M:%S %z') AS report_time,
+         json_extract_string(value, '$.district') AS d, json_extract_string(value, '$.desc') AS description
+  FROM feed_messages
+  WHERE topic = 'road_event' AND json_valid(value) AND json_type(value) = 'OBJECT' AND json_extract_string(value, '$.kind') = 'report'
+)
+SELECT event_id, report_time, CASE WHEN d IS NULL OR d = '' OR ends_with(d, '区') THEN d ELSE d || '区' END AS district, description
+FROM r
+"""

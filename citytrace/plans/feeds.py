@@ -398,3 +398,29 @@ def plate_read_bs_std(spark: SparkSession, data_dir: str) -> DataFrame:
         "lane": 34, "speed": 36, "address": 41, "pass": 43, "save": 46, "vehicle_type": 54, "crossing": 69,
     }
     return _plate_reads(df, pick, 69)
+
+
+# Reference SQL (DuckDB): gridded weather, one row per grid, date and slot.
+WEATHER_GRID_SQL = r"""
+WITH l AS (
+  SELECT list_transform(string_split(regexp_replace(trim(try(decode(value))), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
+  FROM feed_lines WHERE starts_with(path, '/origin/weather/grid/')
+), v AS (
+  SELECT f, CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS slot,
+         list_transform(f[4:21], lambda x: TRY_CAST(x AS DOUBLE)) AS m
+  FROM l WHERE f IS NOT NULL
+), ok AS (
+  SELECT f[1] AS grid_fid, CAST(substr(f[2], 1, 8) AS INTEGER) AS fdate, slot, m FROM v
+  WHERE len(f) = 21 AND NOT list_contains(f, '')
+    AND ((length(f[2]) = 8 AND try_strptime(f[2], '%Y%m%d') IS NOT NULL)
+         OR (length(f[2]) = 10 AND try_strptime(f[2], '%Y%m%d%H') IS NOT NULL))
+    AND slot BETWEEN 1 AND 288 AND list_count(m) = 18
+    AND epoch(strptime(substr(f[2], 1, 8) || '+0800', '%Y%m%d%z')) + (slot - 1) * 300 <= 1712505600
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY grid_fid, fdate, slot ORDER BY m) AS rn FROM ok
+)
+SELECT grid_fid, fdate, slot, m[1] AS t, m[2] AS slp, m[3] AS wspd, m[4] AS wdir, m[5] AS rhsfc, m[6] AS rain_1m,
+       m[7] AS rain_6m, m[8] AS rain_12m, m[9] AS rain_30m, m[10] AS rain_1h, m[11] AS rain_2h, m[12] AS rain_3h,
+       m[13] AS rain_6h, m[14] AS rain_12h, m[15] AS rain_24h, m[16] AS rain_48h, m[17] AS rain_72h, m[18] AS visibility
+FROM r WHERE rn = 1
+"""

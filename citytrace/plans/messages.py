@@ -531,3 +531,21 @@ FROM feed_messages
 WHERE topic = 'fleet_relay' AND value IS NOT NULL AND trim(value) NOT IN ('', 'null')
   AND trim(string_split(value, ',')[-1]) IN ('16', '1', '64', '8', '256', '4', '128')
 """
+
+# Reference SQL: the first 11 fields of bus CSV messages, typed.
+BUS_PING_SINK_SQL = r"""
+WITH m AS (
+  SELECT partition, "offset",
+         list_transform(string_split(regexp_replace(trim(value), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
+  FROM feed_messages WHERE topic = 'bus_gps_csv' AND value IS NOT NULL AND trim(value) NOT IN ('', 'null')
+)
+SELECT partition, "offset",
+       CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS fdate, f[2] AS ftime,
+       f[3] AS company, f[4] AS device_id, TRY_CAST(f[5] AS DOUBLE) AS lng, TRY_CAST(f[6] AS DOUBLE) AS lat,
+       TRY_CAST(f[7] AS DOUBLE) AS speed,
+       CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS INTEGER) END AS heading,
+       CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN TRY_CAST(f[9] AS INTEGER) END AS status,
+       CASE WHEN regexp_full_match(f[10], '[+-]?[0-9]+') THEN TRY_CAST(f[10] AS INTEGER) END AS valid,
+       f[11] AS route
+FROM m WHERE len(f) >= 11
+"""

@@ -300,3 +300,64 @@ VIDEO_ACCIDENTS_SQL = _flat_sql(9)
 VIDEO_ACCIDENT_LANES_SQL = _flat_sql(10)
 VIDEO_PEDESTRIAN_FEATURES_SQL = _flat_sql(11)
 VIDEO_VEHICLE_FEATURES_SQL = _flat_sql(12)
+
+
+# Reference SQL: one header row per nested video message with a parsable event_date.
+VIDEO_NESTED_HEADERS_SQL = r"""
+WITH m AS (
+  SELECT value, try_strptime(json_extract_string(value, '$.event_date') || ' +0800', '%Y-%m-%d %H:%M:%S %z') AS ev
+  FROM feed_messages WHERE topic = 'video_ai_nested' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), l AS (SELECT *, make_timestamp(CAST(epoch_us(ev) AS BIGINT) + 28800000000) AS lt FROM m WHERE ev IS NOT NULL)
+SELECT json_extract_string(value, '$.event_refid') AS event_refid, json_extract_string(value, '$.event_cate') AS event_cate,
+       CASE WHEN regexp_full_match(trim(json_extract_string(value, '$.event_type')), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(json_extract_string(value, '$.event_type')) AS INTEGER) END AS event_type,
+       json_extract_string(value, '$.server_id') AS server_id, json_extract_string(value, '$.camera_id') AS camera_id,
+       json_extract_string(value, '$.source_id') AS source_id, json_extract_string(value, '$.version') AS version,
+       year(lt) AS year, month(lt) AS month, day(lt) AS day
+FROM l
+"""
+
+# Reference SQL: one row per vehicle observation in nested video messages.
+VIDEO_NESTED_VEHICLES_SQL = r"""
+WITH m AS (
+  SELECT value, try_strptime(json_extract_string(value, '$.event_date') || ' +0800', '%Y-%m-%d %H:%M:%S %z') AS ev,
+         json_extract(value, '$.traffic_vehicles') AS vs
+  FROM feed_messages WHERE topic = 'video_ai_nested' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), e AS (
+  SELECT json_extract_string(value, '$.event_refid') AS event_refid, ev, unnest(from_json(vs, '["JSON"]')) AS v
+  FROM m WHERE vs IS NOT NULL AND json_type(vs) = 'ARRAY'
+), l AS (SELECT *, make_timestamp(CAST(epoch_us(ev) AS BIGINT) + 28800000000) AS lt FROM e)
+SELECT event_refid,
+       CASE WHEN regexp_full_match(trim(json_extract_string(v, '$.lane')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(v, '$.lane')) AS INTEGER) END AS lane,
+       TRY_CAST(json_extract_string(v, '$.velocity') AS DOUBLE) AS velocity,
+       json_extract_string(v, '$.license_plate') AS license_plate, json_extract_string(v, '$.license_plate_type') AS license_plate_type,
+       json_extract_string(v, '$.vehicle_color') AS vehicle_color, json_extract_string(v, '$.vehicle_type') AS vehicle_type,
+       CASE WHEN regexp_full_match(trim(json_extract_string(v, '$.bayonet_direction')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(v, '$.bayonet_direction')) AS INTEGER) END AS bayonet_direction,
+       CASE WHEN regexp_full_match(trim(json_extract_string(v, '$.drive_direction')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(v, '$.drive_direction')) AS INTEGER) END AS drive_direction,
+       json_extract_string(v, '$.violation_code') AS violation_code,
+       TRY_CAST(json_extract_string(v, '$.violation_score') AS DOUBLE) AS violation_score,
+       year(lt) AS year, month(lt) AS month, day(lt) AS day
+FROM l
+"""
+
+# Reference SQL: each raw video message with its destination.
+VIDEO_MESSAGE_ROUTING_SQL = r"""
+WITH m AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN try(json_type(value)) = 'OBJECT' THEN trim(try(json_extract_string(value, '$.event_type'))) END AS et,
+         CASE WHEN try(json_type(value)) = 'OBJECT' THEN trim(try(json_extract_string(value, '$.type'))) END AS ty
+  FROM feed_messages WHERE topic IN ('video_ai_nested', 'video_ai_flat')
+), n AS (
+  SELECT *, CASE WHEN regexp_full_match(ty, '[+-]?[0-9]+') AND TRY_CAST(ty AS INTEGER) BETWEEN 1 AND 15 THEN TRY_CAST(ty AS INTEGER)
+                 ELSE list_position(['primary', 'flowRider', 'flowPedestrian', 'countBicycle', 'flowVehicle', 'flowBusStop',
+                                     'flowBusVehicle', 'flowMetro', 'accident', 'accidentLane', 'pedestrianFeature',
+                                     'vehicleFeature', 'roadBroken', 'pedestrianTrack', 'vehicleTrack'], ty) END AS tn
+  FROM m
+)
+SELECT topic, partition, "offset",
+       CASE WHEN topic = 'video_ai_nested' THEN
+              CASE et WHEN '0' THEN 'traffic_flow' WHEN '1' THEN 'transit_flow' WHEN '2' THEN 'traffic_accidents'
+                      WHEN '3' THEN 'traffic_pedestrians' WHEN '4' THEN 'traffic_vehicles' ELSE 'fallback' END
+            WHEN tn IS NOT NULL THEN 'type_' || tn ELSE 'others' END AS destination
+FROM n
+"""
