@@ -296,11 +296,13 @@ def _position_sql(
     speed: str = "CAST(speed_raw AS DECIMAL(4,1))",
     speed_ok: str = "speed_raw < 900",
     extra_where: str = "true",
+    angle: str = "CAST(f[8] AS INTEGER)",
+    same_day: bool = False,
 ) -> str:
     """Reference SQL (DuckDB) of a standard position table: `required` and `ints` are 1-based
     field numbers; `select` lists the output expressions after the key and ping columns."""
     blank = " AND ".join(f"coalesce(f[{i}], '') <> ''" for i in required) or "true"
-    nums = " AND ".join(f"regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL" for i in ints)
+    nums = " AND ".join(f"regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL" for i in ints) or "true"
     names = [e.rsplit(" AS ", 1)[1] for e in select]
     order = ", ".join([c for c in ["lng", "lat", "speed", "angle"] if c not in keys] + [n for n in names if n not in keys])
     out_cols = ", ".join(keys + [c for c in ["loc_time", "lng", "lat", "speed", "angle"] if c not in keys] + [n for n in names if n not in keys])
@@ -318,10 +320,11 @@ WITH split AS (
          END AS loc_time,
          TRY_CAST(f[5] AS DECIMAL(10,6)) AS lng,
          TRY_CAST(f[6] AS DECIMAL(10,6)) AS lat,
-         TRY_CAST(f[7] AS DECIMAL(38,18)) AS speed_raw
+         TRY_CAST(f[7] AS DECIMAL(38,18)) AS speed_raw,
+         CAST(strptime(regexp_extract(path, '/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/[^/]*$', 1), '%Y/%m/%d') AS DATE) AS landing_day
   FROM split
 ), ok AS (
-  SELECT loc_time, lng, lat, {speed} AS speed, CAST(f[8] AS INTEGER) AS angle,
+  SELECT loc_time, lng, lat, {speed} AS speed, {angle} AS angle,
          {", ".join(select)},
          DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) AS d
   FROM typed
@@ -329,6 +332,7 @@ WITH split AS (
     AND lng IS NOT NULL AND lat IS NOT NULL AND speed_raw IS NOT NULL
     AND loc_time IS NOT NULL AND {"loc_time <= 1712505600" if future else "true"} AND {speed_ok}
     AND {"lng BETWEEN 73.66 AND 135.05 AND lat BETWEEN 3.86 AND 53.55" if box else "true"} AND {extra_where}
+    AND {"DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) = landing_day" if same_day else "true"}
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {order}) AS rn FROM ok
 )
@@ -402,6 +406,57 @@ TAXI_LEGACY_PINGS_SQL = _position_sql(
     speed_ok="trunc(speed_raw) >= 0 AND trunc(speed_raw) < 900",
 )
 
+_FLEET_CLASS_SQL = (
+    "CASE provider WHEN 'charterbus' THEN 16 WHEN 'coachbus' THEN 1 WHEN 'danger' THEN 64 WHEN 'driving' THEN 8 "
+    "WHEN 'dumper' THEN 256 WHEN 'freight' THEN 4 WHEN 'others' THEN 128 ELSE -99 END"
+)
+
+# Reference SQL: fleet lines of each landing day whose event day is that day.
+FLEET_DAILY_SQL = _position_sql(
+    "fleet", 16, [], [8],
+    ["f[4] AS vehicle_id",
+     f"CASE WHEN regexp_full_match(f[17], '[+-]?[0-9]+') AND TRY_CAST(f[17] AS INTEGER) IS NOT NULL THEN CAST(f[17] AS INTEGER) ELSE {_FLEET_CLASS_SQL} END AS vehicle_type",
+     "f[3] AS company_code"],
+    ["vehicle_id", "loc_time"],
+    extra_where="length(coalesce(f[4], '')) > 2",
+    same_day=True,
+)
+
+
+def _blank_sql(x: str) -> str:
+    return f"(coalesce({x}, '') = '' OR lower({x}) = 'null')"
+
+
+# Reference SQL: ride-hail lines of each landing day with cleaned plates and optional fields.
+RIDEHAIL_DAILY_SQL = _position_sql(
+    "ridehail", 17, [], [],
+    ["CASE WHEN starts_with(f[4], 'B') THEN '粤' || f[4] ELSE f[4] END AS vehicle_id", "f[3] AS company_code",
+     "CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN TRY_CAST(f[9] AS INTEGER) END AS operation_status",
+     f"CASE WHEN {_blank_sql('f[14]')} THEN -99 ELSE CAST(trunc(TRY_CAST(f[14] AS DOUBLE)) AS INTEGER) END AS altitude",
+     f"CASE WHEN {_blank_sql('f[16]')} THEN -99 WHEN regexp_full_match(f[16], '[+-]?[0-9]+') THEN TRY_CAST(f[16] AS INTEGER) END AS position_type",
+     f"CASE WHEN {_blank_sql('f[17]')} THEN '-99' ELSE f[17] END AS order_id"],
+    ["vehicle_id", "loc_time"],
+    extra_where=" AND ".join(f"NOT {_blank_sql(f'f[{i}]')}" for i in range(1, 8)),
+    angle=f"CASE WHEN {_blank_sql('f[8]')} THEN -99 WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS INTEGER) END",
+    same_day=True,
+)
+
+# Reference SQL: 13-field bus lines of each landing day with plate and route name looked up.
+BUS_DAILY_SQL = r"""
+WITH p AS (""" + _position_sql(
+    "bus_daily", 13, [3, 4, 5, 6], [8],
+    ["f[4] AS device_id", "f[11] AS route_code"],
+    ["device_id", "loc_time"],
+    box=True,
+    same_day=True,
+) + r"""),
+dev AS (SELECT device_id AS k, min(plate) AS plate FROM bus_devices WHERE device_id IS NOT NULL GROUP BY device_id),
+rt AS (SELECT code AS k, min(name) AS name FROM route_codes WHERE kind = 'route' AND code IS NOT NULL GROUP BY code)
+SELECT p.device_id, coalesce(dev.plate, '-99') AS vehicle_id, loc_time, lng, lat, speed, angle,
+       coalesce(rt.name, '-99') AS busline_name, city, year, month, day
+FROM p LEFT JOIN dev ON dev.k = p.device_id LEFT JOIN rt ON rt.k = p.route_code
+"""
+
 # Reference SQL: pings, distinct vehicles and hired share per local day of taxi pings.
 DAILY_TAXI_SUMMARY_SQL = f"""
 WITH pings AS ({TAXI_PINGS_SQL})
