@@ -186,3 +186,21 @@ SELECT g.feed, g.provider, 440300 AS city, g.day,
        coalesce(CAST(floor(v.bytes / 1048576) AS BIGINT), -1) AS mib
 FROM grid g LEFT JOIN v ON g.feed = v.feed AND g.provider = v.provider AND g.day = v.day
 """
+
+# Reference SQL: position lines landed in April 2024 with category, provider and folder date.
+LANDING_SCAN_SQL = r"""
+SELECT regexp_extract(path, '^/origin/vehicle/gps/([^/]+)/', 1) AS category,
+       regexp_extract(path, '/[0-9]{6}/([^/]+)/[0-9]{4}/', 1) AS provider,
+       CAST(strptime(regexp_extract(path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE) AS landing_date,
+       line
+FROM gps_lines
+WHERE starts_with(path, '/origin/vehicle/gps/') AND regexp_extract(path, '/([0-9]{4}/[0-9]{2})/[0-9]{2}/[^/]*$', 1) = '2024/04'
+"""
+
+# Reference SQL: distinct position lines per feed and landing day.
+COMPACT_LINES_SQL = r"""
+SELECT DISTINCT regexp_extract(path, '^/origin/vehicle/gps/([^/]+)/', 1) AS feed,
+       CAST(strptime(regexp_extract(path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE) AS landing_day,
+       line
+FROM gps_lines
+"""

@@ -549,3 +549,10 @@ SELECT partition, "offset",
        f[11] AS route
 FROM m WHERE len(f) >= 11
 """
+
+# Reference SQL: every message with its hourly archive folder (local arrival time).
+RAW_ARCHIVE_SQL = r"""
+SELECT topic, partition, "offset",
+       topic || '/' || strftime(make_timestamp(epoch_us(ts) + 28800000000), '%Y/%m/%d/%H') AS folder, value
+FROM feed_messages
+"""

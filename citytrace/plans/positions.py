@@ -350,6 +350,15 @@ TAXI_PINGS_SQL = _position_sql(
     ["vehicle_id", "loc_time"],
 )
 
+_TAXI_SELECT = [
+    "f[4] AS vehicle_id", "CAST(f[10] AS INTEGER) AS is_validate", "CAST(f[9] AS INTEGER) AS operation_status",
+    "CASE WHEN provider = 'hub_north' THEN f[3] ELSE '-99' END AS company_code", "-99 AS altitude",
+]
+
+# Reference SQL: taxi pings standardised separately from lines landed before and from 2024-04-01.
+TAXI_CURRENT_SQL = _position_sql("taxi", 10, [4], [8, 9, 10], _TAXI_SELECT, ["vehicle_id", "loc_time"], extra_where="landing_day < DATE '2024-04-01'")
+TAXI_BATCH_SQL = _position_sql("taxi", 10, [4], [8, 9, 10], _TAXI_SELECT, ["vehicle_id", "loc_time"], extra_where="landing_day >= DATE '2024-04-01'")
+
 # Reference SQL: standardised bus pings.
 BUS_PINGS_SQL = _position_sql(
     "bus", 10, [3, 4, 5, 6], [8, 10],
