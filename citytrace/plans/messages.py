@@ -556,3 +556,101 @@ SELECT topic, partition, "offset",
        topic || '/' || strftime(make_timestamp(epoch_us(ts) + 28800000000), '%Y/%m/%d/%H') AS folder, value
 FROM feed_messages
 """
+
+# Reference SQL: taxi positions from one-element JSON arrays, per arrival day.
+TAXI_JSON_DAILY_SQL = r"""
+WITH m AS (
+  SELECT ts, try(json_extract(value, '$[0]')) AS e FROM feed_messages
+  WHERE topic = 'gps_taxi_json' AND try(json_type(value)) = 'ARRAY' AND try(json_array_length(value)) > 0
+), t AS (
+  SELECT trim(json_extract_string(e, '$.id')) AS vehicle_id,
+         CAST(epoch(try_strptime(json_extract_string(e, '$.locationTime') || ' +0800', '%Y-%m-%d %H:%M:%S %z')) AS BIGINT) AS loc_time,
+         TRY_CAST(json_extract_string(e, '$.longitude') AS DECIMAL(10,6)) AS lng,
+         TRY_CAST(json_extract_string(e, '$.latitude') AS DECIMAL(10,6)) AS lat,
+         TRY_CAST(json_extract_string(e, '$.driveSpeed') AS DECIMAL(38,18)) AS speed_raw,
+         CASE WHEN regexp_full_match(json_extract_string(e, '$.direction'), '[+-]?[0-9]+') THEN TRY_CAST(json_extract_string(e, '$.direction') AS INTEGER) END AS angle,
+         CASE WHEN lower(json_extract_string(e, '$.carState')) = 'true' THEN 1 ELSE 0 END AS operation_status,
+         CAST(floor(TRY_CAST(json_extract_string(e, '$.totalMileage') AS DOUBLE) / 1000) AS INTEGER) AS total_mileage,
+         CAST(floor((epoch(ts) + 28800) / 86400) AS INTEGER) AS landing_dnum
+  FROM m WHERE try(json_type(e)) = 'OBJECT'
+), ok AS (
+  SELECT vehicle_id, loc_time, lng, lat, CAST(speed_raw AS DECIMAL(4,1)) AS speed, angle, operation_status, total_mileage,
+         1 AS is_validate, 440300 AS city, DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) AS d
+  FROM t
+  WHERE coalesce(vehicle_id, '') <> '' AND loc_time IS NOT NULL AND loc_time <= 1712505600
+    AND speed_raw IS NOT NULL AND speed_raw < 900
+    AND lng BETWEEN 73.66 AND 135.05 AND lat BETWEEN 3.86 AND 53.55
+    AND CAST(floor((loc_time + 28800) / 86400) AS INTEGER) = landing_dnum
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id, loc_time
+    ORDER BY lng, lat, speed, angle NULLS FIRST, operation_status, total_mileage NULLS FIRST) AS rn FROM ok
+)
+SELECT vehicle_id, loc_time, lng, lat, speed, angle, operation_status, total_mileage, is_validate, city,
+       year(d) AS year, month(d) AS month, day(d) AS day
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL: decoded bus messages of type 2 as truncated pings with plate and route name.
+BUS_DECODED_SQL = r"""
+WITH m AS (
+  SELECT value FROM feed_messages
+  WHERE topic = 'bus_gps_decoded' AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND trim(json_extract_string(value, '$.msgType')) = '2'
+), t AS (
+  SELECT json_extract_string(value, '$.productId') AS device_id,
+         CASE WHEN regexp_full_match(json_extract_string(value, '$.gpsTime'), '[+-]?[0-9]+')
+              THEN CAST(floor(CAST(json_extract_string(value, '$.gpsTime') AS BIGINT) / 1000) AS BIGINT) END AS loc_time,
+         CAST(trunc(TRY_CAST(json_extract_string(value, '$.longitude') AS DECIMAL(38,18)) * 1000000) / 1000000 AS DECIMAL(10,6)) AS lng,
+         CAST(trunc(TRY_CAST(json_extract_string(value, '$.latitude') AS DECIMAL(38,18)) * 1000000) / 1000000 AS DECIMAL(10,6)) AS lat,
+         CAST(trunc(TRY_CAST(json_extract_string(value, '$.speed') AS DOUBLE)) AS INTEGER) AS speed,
+         CAST(trunc(TRY_CAST(json_extract_string(value, '$.direction') AS DOUBLE)) AS INTEGER) AS angle,
+         json_extract_string(value, '$.routeId') AS route_id
+  FROM m
+), dev AS (SELECT device_id AS k, min(plate) AS plate FROM bus_devices WHERE device_id IS NOT NULL GROUP BY device_id),
+rt AS (SELECT code AS k, min(name) AS name FROM route_codes WHERE kind = 'route' AND code IS NOT NULL GROUP BY code),
+ok AS (
+  SELECT t.device_id, coalesce(dev.plate, '-99') AS vehicle_id, loc_time, lng, lat, speed, angle,
+         coalesce(rt.name, '-99') AS busline_name, 440300 AS city,
+         DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) AS d
+  FROM t LEFT JOIN dev ON dev.k = t.device_id LEFT JOIN rt ON rt.k = t.route_id
+  WHERE loc_time IS NOT NULL AND loc_time <= 1712505600
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, loc_time
+    ORDER BY vehicle_id, lng NULLS FIRST, lat NULLS FIRST, speed NULLS FIRST, angle NULLS FIRST, busline_name) AS rn FROM ok
+)
+SELECT device_id, vehicle_id, loc_time, lng, lat, speed, angle, busline_name, city, year(d) AS year, month(d) AS month, day(d) AS day
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL: usable bus pings, the first seen per device and second.
+POSITION_DEDUP_SQL = f"""
+WITH k AS ({_BUS_CSV_CLASSES_SQL}),
+u AS (
+  SELECT f[4] AS device_id, ev AS loc_time, TRY_CAST(f[5] AS DOUBLE) AS lng, TRY_CAST(f[6] AS DOUBLE) AS lat,
+         TRY_CAST(f[7] AS DOUBLE) AS speed, partition, "offset", ts
+  FROM k WHERE kind = 'usable'
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, loc_time
+    ORDER BY ts, partition, "offset", lng, lat, speed NULLS FIRST) AS rn FROM u
+)
+SELECT device_id, loc_time, lng, lat, speed, partition, "offset" FROM r WHERE rn = 1
+"""
+
+# Reference SQL: fresh bus pings for the partner feed.
+BUS_PARTNER_SQL = f"""
+WITH k AS ({_BUS_CSV_CLASSES_SQL}),
+u AS (SELECT * FROM k WHERE kind = 'usable' AND ts_s - ev < 900),
+dev AS (SELECT device_id AS d, min(plate) AS plate FROM bus_devices WHERE device_id IS NOT NULL GROUP BY device_id),
+rt AS (SELECT code AS c, min(name) AS name FROM route_codes WHERE kind = 'route' AND code IS NOT NULL GROUP BY code),
+sr AS (SELECT code AS c, min(name) AS name FROM route_codes WHERE kind = 'subroute' AND code IS NOT NULL GROUP BY code)
+SELECT "offset" AS topic_offset, partition, md5(dev.plate) AS plate_hash,
+       coalesce(sr.name, rt.name, '') AS line_name,
+       CAST(trunc(TRY_CAST(f[5] AS DECIMAL(38,18)) * 1000000) AS BIGINT) AS lng_micro,
+       CAST(trunc(TRY_CAST(f[6] AS DECIMAL(38,18)) * 1000000) AS BIGINT) AS lat_micro,
+       strftime(make_timestamp((ev + 28800) * 1000000), '%H%M%S') AS gps_time,
+       TRY_CAST(f[7] AS DOUBLE) AS speed,
+       CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS INTEGER) END AS heading
+FROM u LEFT JOIN dev ON dev.d = u.f[4]
+       LEFT JOIN rt ON rt.c = nullif(u.f[11], '')
+       LEFT JOIN sr ON sr.c = nullif(u.f[12], '')
+"""
