@@ -242,3 +242,18 @@ WITH r AS (
 SELECT event_id, report_time, CASE WHEN d IS NULL OR d = '' OR ends_with(d, '区') THEN d ELSE d || '区' END AS district, description
 FROM r
 """
+
+# Reference SQL: crowd snapshots whose first element's time differs from the feed's previous one.
+CHANGED_SNAPSHOTS_SQL = r"""
+WITH m AS (
+  SELECT ts, partition, "offset", json_extract_string(value, '$.feed') AS feed, json_extract(value, '$.data') AS d
+  FROM feed_messages WHERE topic = 'crowd_saturation' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), q AS (
+  SELECT ts, partition, "offset", feed, json_extract_string(d, '$[0].TIMESTAMP') AS snap_text FROM m
+  WHERE d IS NOT NULL AND json_type(d) = 'ARRAY' AND json_array_length(d) > 0
+), l AS (
+  SELECT *, row_number() OVER w AS rn, lag(snap_text) OVER w AS prev
+  FROM q WINDOW w AS (PARTITION BY feed ORDER BY ts, partition, "offset")
+)
+SELECT feed, partition, "offset", snap_text FROM l WHERE rn = 1 OR snap_text IS DISTINCT FROM prev
+"""

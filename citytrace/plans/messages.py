@@ -654,3 +654,78 @@ FROM u LEFT JOIN dev ON dev.d = u.f[4]
        LEFT JOIN rt ON rt.c = nullif(u.f[11], '')
        LEFT JOIN sr ON sr.c = nullif(u.f[12], '')
 """
+
+# Reference SQL: navigation track points thinned to five seconds; earliest message wins per key.
+NAV_TRACK_SQL = r"""
+WITH m AS (
+  SELECT ts, partition, "offset", json_extract_string(value, '$.uid') AS uid, json_extract_string(value, '$.dataType') AS dt,
+         json_extract(value, '$.gpsDatas') AS g
+  FROM feed_messages WHERE topic = 'gps_nav_track' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), q AS (
+  SELECT *, from_json(g, '["JSON"]') AS pts FROM m
+  WHERE uid IS NOT NULL AND dt IS NOT NULL AND g IS NOT NULL AND json_type(g) = 'ARRAY'
+), e AS (
+  SELECT ts, partition, "offset", uid, dt, len(pts) AS n,
+         list_min(list_transform(pts, lambda p: TRY_CAST(json_extract_string(p, '$.timestamp') AS BIGINT))) AS t0,
+         unnest(pts) AS p, generate_subscripts(pts, 1) AS pos
+  FROM q
+), v AS (
+  SELECT ts, partition, "offset", pos, uid AS vehicle_id,
+         CASE WHEN regexp_full_match(trim(dt), '[+-]?[0-9]+') THEN TRY_CAST(trim(dt) AS INTEGER) END AS data_type,
+         TRY_CAST(json_extract_string(p, '$.timestamp') AS BIGINT) AS loc_time, t0, n,
+         TRY_CAST(json_extract_string(p, '$.longitude') AS DECIMAL(10,6)) AS lng,
+         TRY_CAST(json_extract_string(p, '$.latitude') AS DECIMAL(10,6)) AS lat,
+         TRY_CAST(json_extract_string(p, '$.speed') AS DECIMAL(38,18)) AS speed_raw,
+         CASE WHEN regexp_full_match(json_extract_string(p, '$.angle'), '[+-]?[0-9]+') THEN TRY_CAST(json_extract_string(p, '$.angle') AS INTEGER) END AS angle
+  FROM e
+), ok AS (
+  SELECT *, CAST(speed_raw AS DECIMAL(6,2)) AS speed, 440300 AS city,
+         DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) AS d
+  FROM v
+  WHERE (loc_time - t0) % 5 = 0 AND loc_time - t0 < 5 * n AND speed_raw < 900 AND loc_time <= 1712505600
+    AND year(DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER)) >= 2019
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id, loc_time
+    ORDER BY ts, partition, "offset", pos, data_type NULLS FIRST, lng NULLS FIRST, lat NULLS FIRST, speed, angle NULLS FIRST) AS rn FROM ok
+)
+SELECT vehicle_id, data_type, loc_time, lng, lat, speed, angle, city, year(d) AS year, month(d) AS month, day(d) AS day
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL: ride-hail batch elements; earliest message's element wins per key.
+RIDEHAIL_BATCH_SQL = r"""
+WITH m AS (
+  SELECT ts, partition, "offset", json_extract(value, '$.list') AS l
+  FROM feed_messages WHERE topic = 'gps_ridehail_batch' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), q AS (SELECT *, from_json(l, '["JSON"]') AS els FROM m WHERE l IS NOT NULL AND json_type(l) = 'ARRAY'),
+e AS (SELECT ts, partition, "offset", unnest(els) AS x, generate_subscripts(els, 1) AS pos FROM q),
+v AS (
+  SELECT ts, partition, "offset", pos,
+         json_extract_string(x, '$.vehicleNo') AS vehicle_id,
+         CASE WHEN regexp_full_match(json_extract_string(x, '$.positionTime'), '[+-]?[0-9]+') THEN TRY_CAST(json_extract_string(x, '$.positionTime') AS BIGINT) END AS loc_time,
+         TRY_CAST(json_extract_string(x, '$.longitude') AS DECIMAL(38,18)) AS lng_raw,
+         TRY_CAST(json_extract_string(x, '$.latitude') AS DECIMAL(38,18)) AS lat_raw,
+         TRY_CAST(json_extract_string(x, '$.speed') AS DECIMAL(4,1)) AS speed,
+         CASE WHEN regexp_full_match(json_extract_string(x, '$.direction'), '[+-]?[0-9]+') THEN TRY_CAST(json_extract_string(x, '$.direction') AS INTEGER) END AS angle,
+         json_extract_string(x, '$.platformCode') AS company_code,
+         json_extract_string(x, '$.bizStatus') AS biz,
+         CASE WHEN regexp_full_match(json_extract_string(x, '$.elevation'), '[+-]?[0-9]+') THEN TRY_CAST(json_extract_string(x, '$.elevation') AS INTEGER) END AS altitude,
+         CASE WHEN regexp_full_match(json_extract_string(x, '$.positionType'), '[+-]?[0-9]+') THEN TRY_CAST(json_extract_string(x, '$.positionType') AS INTEGER) END AS position_type,
+         coalesce(json_extract_string(x, '$.orderId'), '-99') AS order_id
+  FROM e
+), ok AS (
+  SELECT *, CAST(lng_raw AS DECIMAL(10,6)) AS lng, CAST(lat_raw AS DECIMAL(10,6)) AS lat,
+         CASE WHEN biz IN ('1', '2') THEN 1 WHEN biz IN ('3', '4') THEN 0 ELSE -99 END AS operation_status,
+         440300 AS city, DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER) AS d
+  FROM v
+  WHERE loc_time IS NOT NULL AND year(DATE '1970-01-01' + CAST(floor((loc_time + 28800) / 86400) AS INTEGER)) >= 1972
+    AND lng_raw IS NOT NULL AND lat_raw IS NOT NULL AND lng_raw <> 0 AND lat_raw <> 0
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id, loc_time
+    ORDER BY ts, partition, "offset", pos, lng, lat, speed NULLS FIRST, angle NULLS FIRST, company_code NULLS FIRST,
+             operation_status, altitude NULLS FIRST, position_type NULLS FIRST, order_id) AS rn FROM ok
+)
+SELECT vehicle_id, loc_time, lng, lat, speed, angle, company_code, operation_status, altitude, position_type, order_id,
+       city, year(d) AS year, month(d) AS month, day(d) AS day
+FROM r WHERE rn = 1
+"""
