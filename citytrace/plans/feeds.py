@@ -424,3 +424,46 @@ SELECT grid_fid, fdate, slot, m[1] AS t, m[2] AS slp, m[3] AS wspd, m[4] AS wdir
        m[13] AS rain_6h, m[14] AS rain_12h, m[15] AS rain_24h, m[16] AS rain_48h, m[17] AS rain_72h, m[18] AS visibility
 FROM r WHERE rn = 1
 """
+
+# Reference SQL: detector records exploded to one row per size class present.
+DETECTOR_RECORDS_SQL = r"""
+WITH l AS (
+  SELECT path, try(decode(value)) AS line FROM feed_lines WHERE starts_with(path, '/origin/road/detector/')
+), f AS (
+  SELECT path, line, list_transform(string_split(trim(line), ','), lambda x: trim(x)) AS f FROM l WHERE line IS NOT NULL
+), t AS (
+  SELECT path, line, f[2] AS detector_fid, f[4] AS lane_fid,
+         CAST(epoch(try_strptime(f[1] || ' +0800', '%Y-%m-%d %H:%M:%S %z')) AS BIGINT) AS record_time,
+         list_transform(f[6:10], lambda x: CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN TRY_CAST(x AS INTEGER) END) AS c,
+         TRY_CAST(f[17] AS DOUBLE) AS headway, TRY_CAST(f[20] AS DOUBLE) AS speed, TRY_CAST(f[23] AS DOUBLE) AS occupancy,
+         TRY_CAST(f[26] AS DOUBLE) AS "interval", TRY_CAST(f[29] AS DOUBLE) AS length, len(f) AS n
+  FROM f
+), ok AS (
+  SELECT *, list_filter([1, 2, 3, 4, 5], lambda k: c[k] > 0) AS sizes FROM t
+  WHERE n >= 37 AND list_count(c) = 5 AND headway IS NOT NULL AND speed IS NOT NULL AND occupancy IS NOT NULL
+    AND "interval" IS NOT NULL AND length IS NOT NULL AND record_time IS NOT NULL AND speed >= 0 AND occupancy < 100000
+), e AS (
+  SELECT *, len(sizes) >= 2 AS several, unnest(CASE WHEN len(sizes) = 0 THEN [-1] ELSE sizes END) AS vehicle_size FROM ok
+), lt AS (SELECT *, make_timestamp((record_time + 28800) * 1000000) AS ts FROM e)
+SELECT md5(path || chr(1) || line || chr(1) || CAST(vehicle_size AS VARCHAR)) AS uuid, detector_fid,
+       hour(ts) AS hh, minute(ts) AS mm, lane_fid, vehicle_size,
+       CASE WHEN several THEN 0.0 ELSE headway END AS headway, CASE WHEN several THEN 0.0 ELSE speed END AS speed,
+       CASE WHEN several THEN 0.0 ELSE occupancy END AS occupancy, CASE WHEN several THEN 0.0 ELSE "interval" END AS "interval",
+       CASE WHEN several THEN 0.0 ELSE length END AS length, record_time
+FROM lt
+"""
+
+# Reference SQL: distinct pass-time texts repaired to yyyy-MM-dd HH:mm:ss with their epoch.
+TIMESTAMP_REPAIR_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT trim(string_split(try(decode(value)), ',')[29]) AS raw FROM feed_lines
+  WHERE starts_with(path, '/origin/plate/checkpoint/') AND len(string_split(try(decode(value)), ',')) >= 29
+), p AS (
+  SELECT raw,
+         CASE WHEN length(raw) = 19 AND try_strptime(raw, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN raw
+              WHEN length(raw) > 19 THEN substr(raw, 1, 19)
+              ELSE raw || substr('1971-01-01 00:00:00', length(raw) + 1) END AS repaired
+  FROM r
+)
+SELECT raw, repaired, CAST(epoch(try_strptime(repaired || ' +0800', '%Y-%m-%d %H:%M:%S %z')) AS BIGINT) AS epoch FROM p
+"""

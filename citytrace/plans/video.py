@@ -361,3 +361,56 @@ SELECT topic, partition, "offset",
             WHEN tn IS NOT NULL THEN 'type_' || tn ELSE 'others' END AS destination
 FROM n
 """
+
+# Reference SQL: event headers of flat type 1 with defaults and the message's city.
+VIDEO_EVENT_HEADERS_SQL = r"""
+WITH m AS (
+  SELECT *, trim(json_extract_string(value, '$.type')) AS ty,
+         try_strptime(json_extract_string(value, '$.event_date') || ' +0800', '%Y-%m-%d %H:%M:%S %z') AS ev
+  FROM feed_messages WHERE topic = 'video_ai_flat' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), k AS (
+  SELECT *, make_timestamp(CAST(coalesce(epoch_us(ev), floor(epoch(ts)) * 1000000) AS BIGINT) + 28800000000) AS lt
+  FROM m WHERE ty = '1' OR ty = 'primary'
+)
+SELECT md5(topic || '/' || partition || '/' || "offset") AS id,
+       CASE WHEN coalesce(trim(json_extract_string(value, '$.event_refid')), '') = '' THEN '-99' ELSE json_extract_string(value, '$.event_refid') END AS event_refid,
+       CASE WHEN coalesce(trim(json_extract_string(value, '$.event_cate')), '') = '' THEN '-99' ELSE json_extract_string(value, '$.event_cate') END AS event_cate,
+       CASE WHEN coalesce(trim(json_extract_string(value, '$.event_type')), '') = '' THEN -99
+            WHEN regexp_full_match(trim(json_extract_string(value, '$.event_type')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(value, '$.event_type')) AS INTEGER) END AS event_type,
+       CASE WHEN coalesce(trim(json_extract_string(value, '$.server_id')), '') = '' THEN '-99' ELSE json_extract_string(value, '$.server_id') END AS server_id,
+       CASE WHEN coalesce(trim(json_extract_string(value, '$.camera_id')), '') = '' THEN '-99' ELSE json_extract_string(value, '$.camera_id') END AS camera_id,
+       CASE WHEN coalesce(trim(json_extract_string(value, '$.source_id')), '') = '' THEN '-99' ELSE json_extract_string(value, '$.source_id') END AS source_id,
+       CASE WHEN coalesce(trim(json_extract_string(value, '$.version')), '') = '' THEN '-99' ELSE json_extract_string(value, '$.version') END AS version,
+       coalesce(CASE WHEN regexp_full_match(trim(json_extract_string(value, '$.city')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(value, '$.city')) AS INTEGER) END, 440300) AS city,
+       year(lt) AS year, month(lt) AS month, day(lt) AS day
+FROM k
+"""
+
+# Reference SQL: one row per pedestrian of each group in nested video messages.
+VIDEO_NESTED_PEDESTRIANS_SQL = r"""
+WITH m AS (
+  SELECT json_extract_string(value, '$.event_refid') AS event_refid, json_extract(value, '$.traffic_pedestrians') AS g
+  FROM feed_messages WHERE topic = 'video_ai_nested' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), grp AS (
+  SELECT event_refid, unnest(from_json(g, '["JSON"]')) AS gr FROM m WHERE g IS NOT NULL AND json_type(g) = 'ARRAY'
+), ped AS (
+  SELECT event_refid, gr, unnest(from_json(json_extract(gr, '$.pedestrians'), '["JSON"]')) AS p
+  FROM grp WHERE json_type(json_extract(gr, '$.pedestrians')) = 'ARRAY'
+), l AS (
+  SELECT *, make_timestamp(CAST(epoch_us(try_strptime(json_extract_string(p, '$.start_date') || ' +0800', '%Y-%m-%d %H:%M:%S %z')) AS BIGINT) + 28800000000) AS lt
+  FROM ped
+)
+SELECT event_refid,
+       CASE WHEN regexp_full_match(trim(json_extract_string(gr, '$.bayonet_direction')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(gr, '$.bayonet_direction')) AS INTEGER) END AS bayonet_direction,
+       CASE WHEN regexp_full_match(trim(json_extract_string(gr, '$.drive_direction')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(gr, '$.drive_direction')) AS INTEGER) END AS drive_direction,
+       TRY_CAST(json_extract_string(p, '$.speed') AS DOUBLE) AS speed,
+       json_extract_string(p, '$.sex') AS sex, json_extract_string(p, '$.age_stage') AS age_stage,
+       json_extract_string(p, '$.upbody_color') AS upbody_color, json_extract_string(p, '$.cap') AS cap,
+       json_extract_string(p, '$.violation_code') AS violation_code,
+       CASE WHEN regexp_full_match(trim(json_extract_string(p, '$.rect.top')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(p, '$.rect.top')) AS INTEGER) END AS rect_top,
+       CASE WHEN regexp_full_match(trim(json_extract_string(p, '$.rect.left')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(p, '$.rect.left')) AS INTEGER) END AS rect_left,
+       CASE WHEN regexp_full_match(trim(json_extract_string(p, '$.rect.bottom')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(p, '$.rect.bottom')) AS INTEGER) END AS rect_bottom,
+       CASE WHEN regexp_full_match(trim(json_extract_string(p, '$.rect.right')), '[+-]?[0-9]+') THEN TRY_CAST(trim(json_extract_string(p, '$.rect.right')) AS INTEGER) END AS rect_right,
+       year(lt) AS year, month(lt) AS month, day(lt) AS day
+FROM l
+"""
