@@ -257,3 +257,33 @@ WITH m AS (
 )
 SELECT feed, partition, "offset", snap_text FROM l WHERE rn = 1 OR snap_text IS DISTINCT FROM prev
 """
+
+# Reference SQL: readings of a detector's day not emitted by its previous poll of that day.
+DETECTOR_NEW_READINGS_SQL = r"""
+WITH m AS (
+  SELECT ts, partition, "offset", json_extract_string(value, '$.detectorId') AS detector_id,
+         json_extract_string(value, '$.day') AS day_text, json_extract(value, '$.items') AS it
+  FROM feed_messages WHERE topic = 'geomag_poll' AND json_valid(value) AND json_type(value) = 'OBJECT'
+), q AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(day_text), '[+-]?[0-9]+') THEN TRY_CAST(trim(day_text) AS INTEGER) END AS day,
+         list_sort(list_transform(from_json(it, '["JSON"]'), lambda x: struct_pack(
+             t := json_extract_string(x, '$.time'), v := json_extract_string(x, '$.volume'), s := json_extract_string(x, '$.speed')))) AS items
+  FROM m WHERE it IS NOT NULL AND json_type(it) = 'ARRAY'
+), p AS (
+  SELECT *, coalesce(lag(len(items)) OVER (PARTITION BY detector_id, day ORDER BY ts, partition, "offset"), 0) AS prev_n FROM q
+), e AS (SELECT detector_id, day, ts, prev_n, unnest(items) AS x, generate_subscripts(items, 1) - 1 AS pos FROM p)
+SELECT detector_id, day, CAST(pos AS INTEGER) AS pos, x.t AS item_time,
+       CASE WHEN regexp_full_match(x.v, '[+-]?[0-9]+') THEN TRY_CAST(x.v AS INTEGER) END AS volume,
+       TRY_CAST(x.s AS DOUBLE) AS speed, ts AS poll_ts
+FROM e WHERE pos >= prev_n
+"""
+
+# Reference SQL: crowd rows as JSON-object messages keyed by area.
+PUBLISH_OBJECTS_SQL = f"""
+WITH r AS ({CROWD_SATURATION_SQL})
+SELECT area_id AS key,
+       json_object('feed', feed, 'area_id', area_id,
+                   'snap_time', strftime(make_timestamp(epoch_us(snap_time) + 28800000000), '%Y-%m-%d %H:%M:%S'),
+                   'saturation', saturation, 'people', people) AS value
+FROM r
+"""

@@ -467,3 +467,11 @@ WITH r AS (
 )
 SELECT raw, repaired, CAST(epoch(try_strptime(repaired || ' +0800', '%Y-%m-%d %H:%M:%S %z')) AS BIGINT) AS epoch FROM p
 """
+
+# Reference SQL: detector lane readings in [2024-04-02 08:29:00, 08:30:00) +08:00.
+RECENT_LANE_READINGS_SQL = f"""
+SELECT detector_fid, lane_fid, vehicle_size, record_time, speed, occupancy
+FROM ({DETECTOR_RECORDS_SQL})
+WHERE record_time >= 1712017740 AND record_time < 1712017800
+ORDER BY record_time, detector_fid, lane_fid, vehicle_size
+"""

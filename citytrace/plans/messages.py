@@ -729,3 +729,12 @@ SELECT vehicle_id, loc_time, lng, lat, speed, angle, company_code, operation_sta
        city, year(d) AS year, month(d) AS month, day(d) AS day
 FROM r WHERE rn = 1
 """
+
+# Reference SQL: silences of at least 30 minutes per topic, including the one up to 2024-04-08 +08:00.
+SILENCE_ALERTS_SQL = r"""
+WITH d AS (SELECT DISTINCT topic, ts FROM feed_messages),
+n AS (SELECT topic, ts, lead(ts) OVER (PARTITION BY topic ORDER BY ts) AS nxt FROM d)
+SELECT topic, ts AS silent_from, ts + INTERVAL 30 MINUTE AS alert_at, nxt AS resumed_at
+FROM n
+WHERE epoch_us(coalesce(nxt, TIMESTAMPTZ '2024-04-08 00:00:00+08:00')) - epoch_us(ts) >= 1800000000
+"""
