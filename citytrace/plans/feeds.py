@@ -475,3 +475,41 @@ FROM ({DETECTOR_RECORDS_SQL})
 WHERE record_time >= 1712017740 AND record_time < 1712017800
 ORDER BY record_time, detector_fid, lane_fid, vehicle_size
 """
+
+# Reference SQL: fare-card taps, typed, coded, bus plates completed, one row per tap key.
+FARE_TAPS_SQL = r"""
+WITH l AS (
+  SELECT list_transform(string_split(trim(try(decode(value))), ','), lambda x: trim(x)) AS f
+  FROM feed_lines WHERE starts_with(path, '/origin/card/fare/')
+), t AS (
+  SELECT f[1] AS card_id,
+         CASE f[3] WHEN '地铁入站' THEN 1 WHEN '地铁出站' THEN 2 WHEN '巴士' THEN 3 WHEN '二维码巴士' THEN 4 ELSE -99 END AS trans_type,
+         CAST(epoch(try_strptime(f[2] || '+0800', '%Y%m%d%H%M%S%z')) AS BIGINT) AS trans_time,
+         CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS trans_value,
+         f[6] AS dev_no, f[7] AS company_line, f[8] AS line_station, f[9] AS veh, f
+  FROM l WHERE f IS NOT NULL
+), ok AS (
+  SELECT card_id, trans_type, trans_time, trans_value, dev_no, company_line, line_station,
+         CASE WHEN trans_type IN (3, 4) AND NOT starts_with(veh, '粤') THEN '粤B' || veh ELSE veh END AS vehicle_id,
+         440300 AS city, DATE '1970-01-01' + CAST(floor((trans_time + 28800) / 86400) AS INTEGER) AS d
+  FROM t
+  WHERE len(f) >= 11 AND coalesce(f[1], '') <> '' AND coalesce(f[2], '') <> '' AND coalesce(f[3], '') <> ''
+    AND coalesce(f[7], '') <> '' AND coalesce(f[8], '') <> '' AND coalesce(f[9], '') <> ''
+    AND trans_time IS NOT NULL AND trans_time <= 1712505600 AND trans_value IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY card_id, trans_time, vehicle_id, trans_type
+                               ORDER BY trans_value, dev_no NULLS FIRST, company_line, line_station) AS rn FROM ok
+)
+SELECT card_id, trans_type, trans_time, trans_value, dev_no, company_line, line_station, vehicle_id, city,
+       year(d) AS year, month(d) AS month, day(d) AS day
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL: serving copy of fare taps (card pseudonym, date and time keys, load date, plate prefix).
+FARE_SERVING_SQL = f"""
+WITH t AS ({FARE_TAPS_SQL}), l AS (SELECT *, make_timestamp((trans_time + 28800) * 1000000) AS lt FROM t)
+SELECT card_id, substr(md5(card_id), 9, 16) AS encry_id, trans_type, trans_time,
+       CAST(strftime(lt, '%Y%m%d') AS INTEGER) AS fdate, strftime(lt, '%H%M%S') AS ftime, 20240408 AS load_date,
+       trans_value, vehicle_id, CASE WHEN trans_type IN (3, 4) THEN substr(vehicle_id, 1, 2) ELSE '' END AS license_prefix
+FROM l
+"""
