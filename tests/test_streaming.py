@@ -101,3 +101,45 @@ def test_silence_stream_finds_data_gaps(spark, mid_dir, scratch_dir):
     got = _rows(spark.read.parquet(out), cols)
     batch = silence_alerts(msgs.select("topic", "ts"), 1800, local_epoch("2024-04-08 00:00:00")).filter(F.col("resumed_at").isNotNull())
     assert got == _rows(batch, cols)
+
+
+def test_other_message_streams_equal_batch(spark, mid_dir, scratch_dir):
+    from citytrace.plans.messages import (
+        RIDEHAIL_COLUMNS,
+        fleet_relay_routing,
+        position_stream_dedup,
+        raw_feed_archive,
+        ridehail_batch_stream,
+        stale_record_filter,
+    )
+
+    src = os.path.join(scratch_dir, "src2")
+    topics = ["gps_ridehail_batch", "bus_gps_csv", "fleet_relay"]
+    first, second = _split_source(spark, mid_dir, src, topics)
+    first.write.mode("append").parquet(src)
+    out = {k: os.path.join(scratch_dir, k) for k in ["ride", "stale", "dedup", "fleet", "archive"]}
+    ck = os.path.join(scratch_dir, "ck2")
+
+    def run():
+        msgs = file_messages(spark, src, max_files_per_trigger=2)
+        run_to_end(jobs.ridehail_batches(msgs, out["ride"], os.path.join(ck, "ride")))
+        run_to_end(jobs.stale_filter(msgs, out["stale"], os.path.join(ck, "stale")))
+        run_to_end(jobs.position_dedup(msgs, out["dedup"], os.path.join(ck, "dedup")))
+        run_to_end(jobs.fleet_routing(msgs, out["fleet"], os.path.join(ck, "fleet")))
+        run_to_end(jobs.raw_archive(msgs, out["archive"], os.path.join(ck, "archive"), max_records_per_file=50))
+
+    run()
+    second.write.mode("append").parquet(src)
+    run()
+
+    assert _rows(spark.read.parquet(out["ride"]), RIDEHAIL_COLUMNS) == _rows(ridehail_batch_stream(spark, mid_dir), RIDEHAIL_COLUMNS)
+    cols = ["partition", "offset", "event_time", "age_s"]
+    assert _rows(spark.read.parquet(out["stale"]), cols) == _rows(stale_record_filter(spark, mid_dir), cols)
+    cols = ["device_id", "loc_time", "lng", "lat", "speed", "partition", "offset"]
+    assert _rows(spark.read.parquet(out["dedup"]), cols) == _rows(position_stream_dedup(spark, mid_dir), cols)
+    fleet = spark.read.text(out["fleet"])
+    assert _rows(fleet, ["destination", "value"]) == _rows(fleet_relay_routing(spark, mid_dir), ["destination", "value"])
+    archive = spark.read.text(out["archive"])
+    msgs = load(spark, mid_dir, "feed_messages").filter(F.col("topic").isin(*topics))
+    batch = raw_feed_archive(spark, mid_dir).join(msgs.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_semi")
+    assert _rows(archive, ["folder", "value"]) == _rows(batch.select("folder", F.coalesce("value", F.lit("")).alias("value")), ["folder", "value"])
