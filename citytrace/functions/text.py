@@ -50,16 +50,6 @@ def blank_or_null_text(c: Column) -> Column:
     return blank(c) | (F.lower(F.trim(c)) == "null")
 
 
-def nullif_blank(c: Column) -> Column:
-    """Null for blank text, else the trimmed text."""
-    return F.when(~blank(c), F.trim(c))
-
-
-def parses_as(c: Column, spark_type: str) -> Column:
-    """True when non-blank text casts to the type."""
-    return ~blank(c) & (F.trim(c)).try_cast(spark_type).isNotNull()
-
-
 def code_book(c: Column, book: dict, default=None) -> Column:
     """Looks a label up in a small fixed code book (a map literal)."""
     m = F.create_map(*[x for k, v in book.items() for x in (F.lit(k), F.lit(v))])

@@ -50,11 +50,6 @@ def local_ntz_to_epoch(local: Column, zone: str = ZONE) -> Column:
     return F.timestamp_diff("SECOND", F.to_timestamp_ntz(F.lit(_EPOCH_NTZ)), utc)
 
 
-def epoch_to_instant(epoch: Column) -> Column:
-    """TIMESTAMP instant of epoch seconds."""
-    return F.timestamp_seconds(epoch)
-
-
 def local_date_int(local: Column) -> Column:
     """`yyyyMMdd` as an int from a local timestamp_ntz."""
     return F.year(local) * 10000 + F.month(local) * 100 + F.dayofmonth(local)

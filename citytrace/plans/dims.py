@@ -64,9 +64,6 @@ def route_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_route_names(codes).select("code", "name_a", "name_b")
 
 
-FLIGHT_COLUMNS = ["flightno", "ftype", "deptime", "arrtime", "fstatus", "fromcity", "tocity", "companyid", "isdelete"]
-
-
 def merge_flight_snapshots(snapshots: DataFrame) -> DataFrame:
     """The keyed flight table after applying every snapshot in time order.
 

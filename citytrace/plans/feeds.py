@@ -171,12 +171,6 @@ def bike_position_std(spark: SparkSession, data_dir: str, operator: int = 1) ->
 
 # ---------------------------------------------------------------- road detectors
 
-DETECTOR_COLUMNS = [
-    "uuid", "detector_fid", "hh", "mm", "lane_fid", "vehicle_size", "headway", "speed",
-    "occupancy", "interval", "length", "record_time",
-]
-
-
 def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
     """One row per vehicle size class present in a 37-field detector record.
 

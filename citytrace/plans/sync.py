@@ -31,19 +31,6 @@ def rule_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_mapping(load(spark, data_dir, "road_speeds", spread=True), COPY_RULES)
 
 
-def sync_rules(round_col: str = "create_time") -> list[Rule]:
-    """Rules of the incremental sync (the round instant is stamped separately)."""
-    return [
-        Rule("road_id", "road_id", type="bigint"),
-        Rule("fdate", "fdate", type="int"),
-        Rule("period", "period", type="int"),
-        Rule("speed", "speed", type="double"),
-        Rule("travel_time", "travel_time", type="double"),
-        Rule("sample_count", "sample_count", type="int"),
-        Rule("source", constant="road_speeds"),
-    ]
-
-
 def _map_sync(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("road_id").cast("bigint"),

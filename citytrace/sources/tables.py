@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 GPS_ROOT = "/origin/vehicle/gps/"
 
-# Landing path: /origin/<family>/<kind>/<city>/<provider>/yyyy/MM/dd/<file>
-_LANDING_RE = r"^/origin/([^/]+)/([^/]+)/([^/]+)/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/([^/]*)$"
-
-
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A landed table by name.
 
@@ -58,11 +54,6 @@ def messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return df
 
 
-def path_part(path: Column, group: int) -> Column:
-    """A group of the landing-path pattern: 1 family, 2 kind, 3 city, 4 provider, 5-7 y/m/d, 8 file."""
-    return F.regexp_extract(path, _LANDING_RE, group)
-
-
 def gps_feed(path: Column) -> Column:
     """Feed folder of a position path (the folder after /origin/vehicle/gps/)."""
     return F.regexp_extract(path, r"^/origin/vehicle/gps/([^/]+)/", 1)
@@ -81,11 +72,6 @@ def landing_day_int(path: Column) -> Column:
     return ymd.try_cast("int")
 
 
-def landing_month_int(path: Column) -> Column:
-    """Landing month of a path as int yyyyMM."""
-    return (landing_day_int(path) / 100).cast("int")
-
-
 def provider(path: Column) -> Column:
     """Provider folder (the folder after the city code)."""
     return F.regexp_extract(path, r"/[0-9]{6}/([^/]+)/[0-9]{4}/", 1)

@@ -135,3 +135,13 @@ def test_binary_fields(spark):
     assert r.t == "240405081530" and r.s == "ABC"
     neg = spark.createDataFrame([(bytearray(struct.pack("<f", -2.5e-39)),)], "b binary")
     assert neg.select(float32_le(F.col("b"), 0).alias("f")).collect()[0].f == struct.unpack("<f", struct.pack("<f", -2.5e-39))[0]
+
+
+def test_reproject_any_pair_round_trips(spark):
+    from citytrace.functions.geo import reproject
+
+    df = spark.createDataFrame([(114.05, 22.55)], "lng double, lat double")
+    bd = reproject(df, "lng", "lat", "wgs", "bd", "blng", "blat")
+    back = reproject(bd, "blng", "blat", "bd", "wgs", "wlng", "wlat").collect()[0]
+    assert abs(back.wlng - 114.05) < 1e-5 and abs(back.wlat - 22.55) < 1e-5
+    assert [c for c in back.asDict() if c.startswith("_rp")] == []

@@ -135,3 +135,33 @@ def test_messages_parse_back(spark):
             second = json.loads(out[1].value)
             second = second[0] if fmt == "array" else second
             assert second["snap_time"] is None and second["people"] is None
+
+
+def test_incident_status_and_patrol_tables(spark, mid_dir):
+    import os
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from citytrace.plans.events import road_incident_patrols, road_incident_statuses
+
+    msgs = pq.read_table(os.path.join(mid_dir, "feed_messages.parquet"), columns=["topic", "value"]).to_pylist()
+    parsed = []
+    for m in msgs:
+        if m["topic"] != "road_event":
+            continue
+        try:
+            obj = json.loads(m["value"])
+        except (TypeError, ValueError):
+            continue
+        if isinstance(obj, dict):
+            parsed.append(obj)
+
+    def text(v):
+        return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+    want_status = Counter(text(o.get("eventId")) for o in parsed if o.get("kind") == "status")
+    want_patrol = Counter((text(o.get("eventId")), text(o.get("officer"))) for o in parsed if o.get("kind") == "patrol")
+    assert Counter(r.event_id for r in road_incident_statuses(spark, mid_dir).collect()) == want_status
+    assert Counter((r.event_id, r.officer) for r in road_incident_patrols(spark, mid_dir).collect()) == want_patrol
+    assert sum(want_status.values()) > 0 and sum(want_patrol.values()) > 0

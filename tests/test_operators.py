@@ -18,7 +18,6 @@ UTC = dt.timezone.utc
 
 BOX = [(114.0, 22.0), (114.01, 22.0), (114.01, 22.01), (114.0, 22.01)]
 ZONES_SCHEMA = "zone_id bigint, vertices array<struct<lng:double,lat:double>>"
-PINGS_SCHEMA = "vehicle_id string, loc_time bigint, lng decimal(10,6), lat decimal(10,6), speed decimal(4,1)"
 
 
 def test_point_on_edge_inside_and_greatest_zone_wins(spark):
