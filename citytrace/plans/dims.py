@@ -110,7 +110,8 @@ WITH per_poll AS (
   SELECT *, row_number() OVER (PARTITION BY flightno, ftype ORDER BY polled_at DESC) AS r2
   FROM per_poll WHERE rn = 1
 )
-SELECT flightno, ftype, deptime, arrtime, fstatus, fromcity, tocity, substr(flightno, 1, 2) AS companyid,
+SELECT flightno, ftype, timezone('UTC', deptime) AS deptime, timezone('UTC', arrtime) AS arrtime, fstatus, fromcity, tocity,
+       substr(flightno, 1, 2) AS companyid,
        CASE WHEN polled_at = (SELECT max(polled_at) FROM flight_snapshots) THEN 0 ELSE 1 END AS isdelete
 FROM latest WHERE r2 = 1
 """

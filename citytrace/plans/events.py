@@ -212,7 +212,7 @@ r AS (
   SELECT *, row_number() OVER (PARTITION BY section_id, poll_time
                                ORDER BY vacant_berths NULLS FIRST, load_index NULLS FIRST) AS rn FROM r
 )
-SELECT section_id, poll_time, poll_date, poll_hour, vacant_berths, load_index FROM k WHERE rn = 1
+SELECT section_id, timezone('UTC', poll_time) AS poll_time, poll_date, poll_hour, vacant_berths, load_index FROM k WHERE rn = 1
 """
 
 # Reference SQL: one row per area and element of crowd-saturation snapshots.
@@ -223,7 +223,7 @@ WITH m AS (
   WHERE topic = 'crowd_saturation' AND json_valid(value) AND json_type(value) = 'OBJECT'
 ), e AS (SELECT feed, unnest(from_json(d, '["JSON"]')) AS s FROM m WHERE d IS NOT NULL AND json_type(d) = 'ARRAY')
 SELECT feed, json_extract_string(s, '$.AREA_ID') AS area_id,
-       try_strptime(json_extract_string(s, '$.TIMESTAMP') || ' +0800', '%b %d, %Y %I:%M:%S %p %z') AS snap_time,
+       timezone('UTC', try_strptime(json_extract_string(s, '$.TIMESTAMP') || ' +0800', '%b %d, %Y %I:%M:%S %p %z')) AS snap_time,
        TRY_CAST(json_extract_string(s, '$.SATURATION') AS DOUBLE) AS saturation,
        CASE WHEN regexp_full_match(json_extract_string(s, '$.PEOPLE'), '[+-]?[0-9]+')
             THEN TRY_CAST(json_extract_string(s, '$.PEOPLE') AS INTEGER) END AS people
@@ -239,7 +239,7 @@ WITH r AS (
   FROM feed_messages
   WHERE topic = 'road_event' AND json_valid(value) AND json_type(value) = 'OBJECT' AND json_extract_string(value, '$.kind') = 'report'
 )
-SELECT event_id, report_time, CASE WHEN d IS NULL OR d = '' OR ends_with(d, '区') THEN d ELSE d || '区' END AS district, description
+SELECT event_id, timezone('UTC', report_time) AS report_time, CASE WHEN d IS NULL OR d = '' OR ends_with(d, '区') THEN d ELSE d || '区' END AS district, description
 FROM r
 """
 
@@ -274,7 +274,7 @@ WITH m AS (
 ), e AS (SELECT detector_id, day, ts, prev_n, unnest(items) AS x, generate_subscripts(items, 1) - 1 AS pos FROM p)
 SELECT detector_id, day, CAST(pos AS INTEGER) AS pos, x.t AS item_time,
        CASE WHEN regexp_full_match(x.v, '[+-]?[0-9]+') THEN TRY_CAST(x.v AS INTEGER) END AS volume,
-       TRY_CAST(x.s AS DOUBLE) AS speed, ts AS poll_ts
+       TRY_CAST(x.s AS DOUBLE) AS speed, timezone('UTC', ts) AS poll_ts
 FROM e WHERE pos >= prev_n
 """
 
@@ -283,7 +283,7 @@ PUBLISH_OBJECTS_SQL = f"""
 WITH r AS ({CROWD_SATURATION_SQL})
 SELECT area_id AS key,
        json_object('feed', feed, 'area_id', area_id,
-                   'snap_time', strftime(make_timestamp(epoch_us(snap_time) + 28800000000), '%Y-%m-%d %H:%M:%S'),
+                   'snap_time', strftime(snap_time + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S'),
                    'saturation', saturation, 'people', people) AS value
 FROM r
 """

@@ -491,7 +491,7 @@ FROM c
 # Reference SQL: per five-minute arrival window, total, usable, faulty, empty and sent records.
 FEED_QUALITY_SQL = f"""
 WITH k AS ({_BUS_CSV_CLASSES_SQL})
-SELECT to_timestamp(ts_s - (ts_s % 300)) AS window_start,
+SELECT make_timestamp((ts_s - (ts_s % 300)) * 1000000) AS window_start,
        count(*) AS total,
        count(*) FILTER (WHERE kind = 'usable') AS usable,
        count(*) FILTER (WHERE kind = 'faulty') AS faulty,
@@ -504,7 +504,7 @@ FROM k GROUP BY 1
 FEED_LOSS_SQL = f"""
 WITH k AS ({_BUS_CSV_CLASSES_SQL}),
 w AS (
-  SELECT to_timestamp(ts_s - (ts_s % 600)) AS window_start, count(*) AS total,
+  SELECT make_timestamp((ts_s - (ts_s % 600)) * 1000000) AS window_start, count(*) AS total,
          count(*) FILTER (WHERE kind <> 'usable' OR ts_s - ev >= 900) AS rejected
   FROM k GROUP BY 1
 )
@@ -734,7 +734,7 @@ FROM r WHERE rn = 1
 SILENCE_ALERTS_SQL = r"""
 WITH d AS (SELECT DISTINCT topic, ts FROM feed_messages),
 n AS (SELECT topic, ts, lead(ts) OVER (PARTITION BY topic ORDER BY ts) AS nxt FROM d)
-SELECT topic, ts AS silent_from, ts + INTERVAL 30 MINUTE AS alert_at, nxt AS resumed_at
+SELECT topic, timezone('UTC', ts) AS silent_from, timezone('UTC', ts + INTERVAL 30 MINUTE) AS alert_at, timezone('UTC', nxt) AS resumed_at
 FROM n
 WHERE epoch_us(coalesce(nxt, TIMESTAMPTZ '2024-04-08 00:00:00+08:00')) - epoch_us(ts) >= 1800000000
 """

@@ -130,7 +130,10 @@ def expire_old_rows(spark: SparkSession, data_dir: str, as_of: str = "2024-04-08
 
 
 # Reference SQL (DuckDB): seven-day retention as of 2024-04-08.
-EXPIRED_ROWS_SQL = "SELECT * FROM road_speeds WHERE fdate >= 20240401"
+EXPIRED_ROWS_SQL = (
+    "SELECT id, road_id, fdate, period, speed, travel_time, sample_count, timezone('UTC', update_time) AS update_time "
+    "FROM road_speeds WHERE fdate >= 20240401"
+)
 
 # Reference SQL: the full rule-driven copy.
 RULE_COPY_SQL = r"""
@@ -161,7 +164,7 @@ WITH r AS (SELECT *, CAST(ceil(epoch_us(update_time) / 300000000.0) AS BIGINT) A
 per AS (SELECT rnd, max(CAST(fdate AS BIGINT) * 1000 + period) AS mx FROM r GROUP BY rnd),
 cum AS (SELECT rnd, max(mx) OVER (ORDER BY rnd ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM per)
 SELECT DISTINCT road_id, fdate, period, coalesce(speed, -99) AS speed, travel_time, sample_count,
-       'road_speeds' AS source, to_timestamp(rnd * 300) AS create_time
+       'road_speeds' AS source, make_timestamp(rnd * 300 * 1000000) AS create_time
 FROM r JOIN cum USING (rnd)
 WHERE before IS NULL OR CAST(fdate AS BIGINT) * 1000 + period > before
 """
