@@ -1,5 +1,7 @@
 """Column-expression helpers: times, text, pseudonyms, geometry, binary fields."""
 
+# Plates, cards, devices, coordinates and messages in these tests are made up for them.
+
 from __future__ import annotations
 
 import hashlib

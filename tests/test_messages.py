@@ -1,5 +1,7 @@
 """Message and feed-line parsing on rows built here."""
 
+# Plates, cards, devices, coordinates and messages in these tests are made up for them.
+
 from __future__ import annotations
 
 import json

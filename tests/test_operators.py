@@ -1,5 +1,7 @@
 """Operators checked against brute-force versions on small rows built here."""
 
+# Plates, cards, devices, coordinates and messages in these tests are made up for them.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Position-line standardisation: thresholds, reasons, dedup and clock rules."""
 
+# Plates, cards, devices, coordinates and messages in these tests are made up for them.
+
 from __future__ import annotations
 
 from decimal import Decimal

@@ -1,5 +1,7 @@
 """Incremental sync steps with a persisted cursor, the parking catalog and column conforming."""
 
+# Plates, cards, devices, coordinates and messages in these tests are made up for them.
+
 from __future__ import annotations
 
 import os
