@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from citytrace.config import AS_OF, local_epoch
+from citytrace.functions.times import epoch_to_local
 from citytrace.plans.messages import (
     BUS_SINK_COLUMNS,
     NAV_TRACK_COLUMNS,
@@ -28,6 +29,12 @@ from citytrace.plans.messages import (
 from citytrace.streaming.runners import append_stream, keyed_merge_stream
 
 PARTS = ["city", "year", "month", "day"]
+# Keyed merge tables add the local hour, so a micro-batch rewrites only the hours it touches.
+MERGE_PARTS = PARTS + ["hour"]
+
+
+def _with_hour(df: DataFrame) -> DataFrame:
+    return df.withColumn("hour", F.hour(epoch_to_local(F.col("loc_time"))))
 
 
 def bus_ping_sink(msgs: DataFrame, paths: Sequence[str], checkpoint_root: str, available_now: bool = True) -> list[StreamingQuery]:
@@ -41,17 +48,17 @@ def bus_ping_sink(msgs: DataFrame, paths: Sequence[str], checkpoint_root: str, a
 
 def navigation_tracks(msgs: DataFrame, path: str, checkpoint: str, as_of: str = AS_OF, available_now: bool = True) -> StreamingQuery:
     """Thinned navigation track points; the earliest message's point wins per key."""
-    pts = navigation_track_points(msgs.filter(F.col("topic") == "gps_nav_track"), local_epoch(as_of))
+    pts = _with_hour(navigation_track_points(msgs.filter(F.col("topic") == "gps_nav_track"), local_epoch(as_of)))
     return keyed_merge_stream(
-        pts, ["vehicle_id", "loc_time"], ORDER + ["_pos"], NAV_TRACK_COLUMNS, path, checkpoint, PARTS, available_now
+        pts, ["vehicle_id", "loc_time"], ORDER + ["_pos"], NAV_TRACK_COLUMNS + ["hour"], path, checkpoint, MERGE_PARTS, available_now
     )
 
 
 def ridehail_batches(msgs: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Ride-hail batch elements; the earliest message's element wins per key."""
-    pts = ridehail_batch_points(msgs.filter(F.col("topic") == "gps_ridehail_batch"))
+    pts = _with_hour(ridehail_batch_points(msgs.filter(F.col("topic") == "gps_ridehail_batch")))
     return keyed_merge_stream(
-        pts, ["vehicle_id", "loc_time"], ORDER + ["_pos"], RIDEHAIL_COLUMNS, path, checkpoint, PARTS, available_now
+        pts, ["vehicle_id", "loc_time"], ORDER + ["_pos"], RIDEHAIL_COLUMNS + ["hour"], path, checkpoint, MERGE_PARTS, available_now
     )
 
 
@@ -66,10 +73,10 @@ def position_dedup(msgs: DataFrame, path: str, checkpoint: str, available_now: b
         F.get(f, 4).try_cast("double").alias("lng"),
         F.get(f, 5).try_cast("double").alias("lat"),
         F.get(f, 6).try_cast("double").alias("speed"),
-        F.floor(F.col("event_time") / 86400).alias("epoch_day"),
+        F.floor(F.col("event_time") / 3600).alias("epoch_hour"),
     )
-    cols = ["device_id", "loc_time", "lng", "lat", "speed", "partition", "offset", "epoch_day"]
-    return keyed_merge_stream(df, ["device_id", "loc_time"], ORDER, cols, path, checkpoint, ["epoch_day"], available_now)
+    cols = ["device_id", "loc_time", "lng", "lat", "speed", "partition", "offset", "epoch_hour"]
+    return keyed_merge_stream(df, ["device_id", "loc_time"], ORDER, cols, path, checkpoint, ["epoch_hour"], available_now)
 
 
 def stale_filter(msgs: DataFrame, path: str, checkpoint: str, max_age_s: int = 900, available_now: bool = True) -> StreamingQuery:
