@@ -96,8 +96,10 @@ def document_sets(docs: DataFrame) -> DataFrame:
     )
 
 
-def rarest_shared(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The shingles under which each set is filed: `shingle, set_code, n_shingles`.
+def shared_shingles(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The shared shingles of each set that may be linked: `set_code, n_shingles, shared, places`.
+
+    `shared` is in order of rising frequency. The set is filed under its first `places`.
 
     Of two linked sets with n and m shingles, each lacks at most (100 - percent) % of
     the other's. So they meet within the first of these many plus one shingles of
@@ -107,9 +109,9 @@ def rarest_shared(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     holders = Window.partitionBy("shingle")
     shared = (
         sets.where(F.col("n_shingles") > 0)
-        # A shorter code serves for counting, with one place more for a clash within a set.
+        # Codes of 52 bits are enough, with one place more for a clash within a set.
         .select("set_code", "n_shingles", F.explode("shingles").alias("shingle"))
-        .select("set_code", "n_shingles", F.shiftrightunsigned("shingle", 20).alias("shingle"))
+        .select("set_code", "n_shingles", F.shiftrightunsigned("shingle", 12).alias("shingle"))
         .select(
             "set_code",
             "n_shingles",
@@ -125,8 +127,7 @@ def rarest_shared(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         shared.groupBy("set_code", "n_shingles")
         .agg(F.array_sort(F.collect_set(F.struct("holders", "shingle"))).alias("found"))
         .where(prefix > 0)
-        .select("set_code", "n_shingles", F.explode(F.slice("found", F.lit(1), prefix.cast("int"))).alias("at"))
-        .select("set_code", "n_shingles", F.col("at.shingle").alias("shingle"))
+        .select("set_code", "n_shingles", F.col("found.shingle").alias("shared"), prefix.cast("int").alias("places"))
     )
 
 
@@ -136,7 +137,8 @@ def cluster_links(filed: DataFrame, percent: int = PERCENT) -> DataFrame:
     By rising size, each set is tied to the one before it: as many links as sets.
     """
     by_size = Window.partitionBy("shingle").orderBy("n_shingles", "set_code")
-    before = filed.select(
+    places = filed.select("set_code", "n_shingles", F.explode(F.slice("shared", F.lit(1), F.col("places"))).alias("shingle"))
+    before = places.select(
         F.col("set_code").alias("a"),
         F.col("n_shingles").alias("n"),
         F.lag("set_code").over(by_size).alias("b"),
@@ -146,17 +148,20 @@ def cluster_links(filed: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 class SignatureTree:
-    """Levels of nodes over sets in a given order; level 0 holds the sets themselves."""
+    """Levels of nodes over sets in a given order; level 0 holds the sets themselves.
+
+    `sizes` are the whole sets' sizes; `sets` may leave out shingles that no other set has.
+    """
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        sizes = np.array([len(s) for s in sets], np.int64)
-        width = 1 << int(2 * sizes.max()).bit_length()
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray) -> None:
+        held = np.array([len(s) for s in sets], np.int64)
+        width = 1 << int(2 * held.max()).bit_length()
         width = min(max(width, 64), 1 << 14)
         bits = np.zeros((len(sets), width), bool)
-        bits[np.repeat(np.arange(len(sets)), sizes), (np.concatenate(sets) % np.uint64(width)).astype(np.int64)] = True
+        bits[np.repeat(np.arange(len(sets)), held), (np.concatenate(sets) % np.uint64(width)).astype(np.int64)] = True
         packed = np.packbits(bits, axis=1).view(np.uint64)
         # Tokens that share a bit with others of their set: what a bitmap can hide.
-        hidden = sizes - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
+        hidden = held - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
         self.levels = [(packed, sizes, sizes, hidden)]
         while len(self.levels[-1][0]) > 1:
             bitmaps, least, most, hidden = self.levels[-1]
@@ -179,22 +184,26 @@ class SignatureTree:
         return enough & (100 * most[others] >= percent * least[node]) & (100 * most[node] >= percent * least[others])
 
 
-def linked_groups(sets: list[np.ndarray], percent: int = PERCENT, blocks: np.ndarray | None = None) -> np.ndarray:
+def linked_groups(
+    sets: list[np.ndarray], sizes: np.ndarray, percent: int = PERCENT, blocks: np.ndarray | None = None
+) -> np.ndarray:
     """A group number for each set; sets linked directly or through others share it.
 
+    `sizes` are the sizes of the whole sets, whose unshared shingles may be left out.
+
     With `blocks` (0 or 1 for each set), only sets of different blocks are compared.
     """
     group = np.arange(len(sets))
     if len(sets) < 2:
         return group
-    tree = SignatureTree(sets)
+    tree = SignatureTree(sets, sizes)
     stack = [(len(tree.levels) - 1, 0, 0)]
     while stack:
         level, node, other = stack.pop()
         if level == 0:
             if group[node] != group[other] and (blocks is None or blocks[node] != blocks[other]):
                 both = np.intersect1d(sets[node], sets[other], assume_unique=True).size
-                if 100 * both >= percent * (len(sets[node]) + len(sets[other]) - both):
+                if 100 * both >= percent * (sizes[node] + sizes[other] - both):
                     group[group == group[other]] = group[node]
             continue
         span = LEAF**level
@@ -210,44 +219,38 @@ def linked_groups(sets: list[np.ndarray], percent: int = PERCENT, blocks: np.nda
     return group
 
 
-def similar_sets(docs: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> DataFrame:
+def similar_sets(filed: DataFrame, clusters: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links `a, b` that join the similar sets of each cluster into their components.
 
-    `clusters` has `doc_id, set_code, cluster`, one document for each set. Small
-    clusters share a tree, which keeps them apart by their bitmaps.
+    `clusters` has `node` (a set's code) and `component`. Small clusters share a tree,
+    whose bitmaps keep them apart.
     """
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"))
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("sets"))
     trees = clusters.count() // SETS_PER_TREE + 1
-    half = LARGEST_CLUSTER // 2
-    blocks = F.ceil(F.col("sets") / half).cast("int")
-    own = F.pmod(F.xxhash64("set_code"), blocks).cast("int")
+    blocks = F.ceil(F.col("sets") / (LARGEST_CLUSTER // 2)).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
     alone = F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))
     large = F.col("sets") > LARGEST_CLUSTER
-    placed = clusters.join(sizes, "cluster").select(
-        "doc_id",
-        "set_code",
-        F.when(large, F.xxhash64("cluster")).otherwise(F.pmod("cluster", F.lit(trees))).alias("tree"),
+    placed = clusters.join(sizes, "component").select(
+        F.col("node").alias("set_code"),
+        F.when(large, F.xxhash64("component")).otherwise(F.pmod("component", F.lit(trees))).alias("tree"),
         own.alias("block"),
-        "cluster",
+        F.col("component").alias("cluster"),
         F.explode(F.when(large, pairs).otherwise(alone)).alias("pair"),
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def join(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        i, j = key[1].as_py(), key[2].as_py()
-        table = table.sort_by([("cluster", "ascending"), ("set_code", "ascending")])
-        sets = list(shingle_sets(table["text"]))
-        order = np.lexsort(([len(s) for s in sets], table["cluster"].to_numpy()))
-        codes = table["set_code"].to_numpy()[order]
-        blocks = None if i == j else table["block"].to_numpy()[order]
-        group = linked_groups([sets[k] for k in order], percent, blocks)
+        table = table.sort_by([("cluster", "ascending"), ("n_shingles", "ascending"), ("set_code", "ascending")])
+        sets = [np.sort(x.values.to_numpy().view(np.uint64)) for x in table["shared"]]
+        codes, sizes = table["set_code"].to_numpy(), table["n_shingles"].to_numpy()
+        group = linked_groups(sets, sizes, percent, None if key[1] == key[2] else table["block"].to_numpy())
         found = np.flatnonzero(group != np.arange(len(group)))
         return pa.table({"a": codes[found], "b": codes[group[found]]})
 
     return (
-        placed.join(texts, "doc_id")
-        .select("tree", "pair.i", "pair.j", "set_code", "block", "cluster", "text")
+        placed.join(filed, "set_code")
+        .select("tree", "pair.i", "pair.j", "set_code", "block", "cluster", "n_shingles", "shared")
         .groupBy("tree", "i", "j")
         .applyInArrow(join, "a long, b long")
     )
@@ -262,14 +265,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     sets = document_sets(docs)
     rows = staged(sets.select("doc_id", "n_shingles", "set_code"), "sets")
-    filed = staged(rarest_shared(sets, percent), "filed")
-    clusters = components(cluster_links(filed, percent))
+    filed = staged(shared_shingles(sets, percent), "filed")
+    clusters = staged(components(cluster_links(filed, percent)), "clusters")
+    groups = components(similar_sets(filed, clusters, percent))
     holders = rows.where(F.col("n_shingles") > 0).groupBy("set_code").agg(F.min("doc_id").alias("doc_id"))
-    members = staged(
-        clusters.join(holders, F.col("node") == F.col("set_code")).select("doc_id", "set_code", F.col("component").alias("cluster")),
-        "clusters",
-    )
-    groups = components(similar_sets(docs, members, percent))
     holder = holders.join(groups, F.col("set_code") == F.col("node"), "left")
     group = F.coalesce("component", "set_code")
     lowest = holder.select("set_code", F.min("doc_id").over(Window.partitionBy(group)).alias("component_id"))
