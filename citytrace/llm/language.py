@@ -140,16 +140,17 @@ def train(docs: DataFrame, contexts: int = CONTEXTS) -> ContextTrees:
             .withColumn("rank", F.row_number().over(most_frequent))
             .where(F.col("rank") <= contexts)
             .select("lang", "gram", "n")
-            .toPandas()
+            .toArrow()
         )
-        own = kept["lang"].map(column).to_numpy(np.int64)
-        codes, n = kept["gram"].to_numpy(np.int64).astype(np.uint32), kept["n"].to_numpy(np.float64)
-        for keys, names, tables in (
+        names = kept["lang"].combine_chunks().dictionary_encode()
+        own = np.array([column[x] for x in names.dictionary.to_pylist()], np.int64)[names.indices.to_numpy()]
+        codes, n = kept["gram"].to_numpy().astype(np.uint32), kept["n"].to_numpy().astype(np.float64)
+        for keys, known, tables in (
             (codes, trees.grams, [(trees.counts, n)]),
             (codes >> np.uint32(8), trees.contexts, [(trees.totals, n), (trees.followers, np.ones(len(n)))]),
         ):
             distinct, row = np.unique(keys, return_inverse=True)
-            names.append(distinct)
+            known.append(distinct)
             for table, values in tables:
                 sums = np.zeros((len(distinct), len(langs)))
                 np.add.at(sums, (row, own), values)

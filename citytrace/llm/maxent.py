@@ -96,8 +96,8 @@ class Vocabulary:
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Broadcastable part of the counts; the model's own words are the most frequent."""
     tokens, distinct = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    common = counts.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toPandas()
-    codes, n = common["code"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
+    common = counts.orderBy(F.desc("n"), "code").limit(COMMON_WORDS).toArrow()
+    codes, n = common["code"].to_numpy().astype(np.int64).view(np.uint64), common["n"].to_numpy().astype(np.int64)
     symbols, order = np.minimum(np.arange(len(codes)), TAIL), np.argsort(codes)
     tokens = tokens or 0
     return Vocabulary(
