@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citytrace.config import AS_OF, ZONE
 from citytrace.functions.binary import bcd_digits, byte_at, float32_le, text_at, uint_le
 from citytrace.functions.times import epoch_to_local, local_text_to_epoch
+from citytrace.sources.charset import ensure_charsets
 from citytrace.sources.tables import load
 
 BUS_FRAME_BYTES = 110
@@ -46,7 +47,8 @@ def decode_bus_frames(frames: DataFrame, as_of_year: int, zone: str = ZONE) -> D
 
 def bus_frame_decode(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Binary bus position frames decoded into pings of the current year within the city box."""
-    frames = load(spark, data_dir, "device_frames", spread=True).filter(F.col("source") == "bus_gps").select("frame_id", "payload")
+    ensure_charsets(spark)
+    frames = load(spark, data_dir, "device_frames").filter(F.col("source") == "bus_gps").select("frame_id", "payload")
     return decode_bus_frames(frames, int(as_of[:4]))
 
 
@@ -77,5 +79,5 @@ def decode_lane_records(frames: DataFrame) -> DataFrame:
 
 def detector_frame_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geomagnetic detector payloads cut into typed lane records."""
-    frames = load(spark, data_dir, "device_frames", spread=True).filter(F.col("source") == "geomagnetic").select("frame_id", "payload")
+    frames = load(spark, data_dir, "device_frames").filter(F.col("source") == "geomagnetic").select("frame_id", "payload")
     return decode_lane_records(frames)

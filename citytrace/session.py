@@ -15,6 +15,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # GBK-encoded landed files are decoded with `decode(value, 'GBK')`.
     "spark.sql.legacy.javaCharsets": "true",
+    # Damaged bytes become the replacement character instead of ending the job.
+    "spark.sql.legacy.codingErrorAction": "true",
 }
 
 

@@ -109,11 +109,9 @@ def upsert_partitions(
 def compact(df: DataFrame, path: str, parts: Sequence[str], fmt: str = "parquet", value: str | None = None) -> None:
     """Writes distinct rows as few files per partition (Parquet, or text of one column)."""
     out = _rebalanced(df.distinct(), parts)
-    w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-    if fmt == "text":
-        w.text(path) if value is None else out.select(*parts, value).write.mode("overwrite").partitionBy(*parts).text(path)
-    else:
-        w.parquet(path)
+    if fmt == "text" and value:
+        out = out.select(*parts, value)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).format(fmt).save(path)
 
 
 def drop_expired_partitions(spark: SparkSession, table: str, date_part: str, cutoff: int) -> list[str]:

@@ -2,8 +2,9 @@
 
 Landed files are UTF-8 except some providers' GBK exports. The charset is
 chosen per line from its raw bytes (`is_valid_utf8`), never from text that is
-already decoded. GBK decoding needs `spark.sql.legacy.javaCharsets`, which
-`ensure_charsets` turns on for the session.
+already decoded. GBK decoding needs `spark.sql.legacy.javaCharsets`. Bytes that a
+charset can't read become the replacement character instead of ending the job,
+which needs `spark.sql.legacy.codingErrorAction`. `ensure_charsets` turns on both.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 def ensure_charsets(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
 def guessed_charset(value: Column) -> Column:

@@ -12,27 +12,20 @@ from pyspark.sql import functions as F
 
 GPS_ROOT = "/origin/vehicle/gps/"
 
-def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+
+def load(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """A landed table by name.
 
-    With `spread`, a scan with fewer input splits than the session's default
-    parallelism is round-robin repartitioned to that parallelism, so parsing
-    uses every core even when the input is a few large row groups. Filters and
-    column pruning still reach the scan (they pass through a repartition). On
-    large inputs the scan already has more splits than cores and nothing is
-    added.
+    `partitions` deals the rows out anew, for input in few large row groups. By
+    default each input split is one task, whatever the size of data and cluster.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def gps_lines(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
     """Landed position lines, optionally only one feed folder (pushed to the scan as a prefix)."""
-    df = load(spark, data_dir, "gps_lines", spread=True).select("path", "line")
+    df = load(spark, data_dir, "gps_lines").select("path", "line")
     if feed is not None:
         df = df.filter(F.col("path").startswith(f"{GPS_ROOT}{feed}/"))
     return df
@@ -40,7 +33,7 @@ def gps_lines(spark: SparkSession, data_dir: str, feed: str | None = None) -> Da
 
 def feed_lines(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     """Landed raw-byte lines, optionally under a path prefix."""
-    df = load(spark, data_dir, "feed_lines", spread=True).select("path", "value")
+    df = load(spark, data_dir, "feed_lines").select("path", "value")
     if prefix is not None:
         df = df.filter(F.col("path").startswith(prefix))
     return df
@@ -48,7 +41,7 @@ def feed_lines(spark: SparkSession, data_dir: str, prefix: str | None = None) ->
 
 def messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """Stream messages of the given topics (all topics when none given)."""
-    df = load(spark, data_dir, "feed_messages", spread=True)
+    df = load(spark, data_dir, "feed_messages")
     if topics:
         df = df.filter(F.col("topic").isin(*topics))
     return df

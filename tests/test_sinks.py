@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citytrace.plans.loads import daily_reload, serving_upsert, standard_load
 from citytrace.plans.positions import FLEET_DAILY, TAXI, taxi_gps_std
-from citytrace.sinks.writers import append_partitioned, drop_expired_partitions, replace_partitions
+from citytrace.sinks.writers import append_partitioned, compact, drop_expired_partitions, replace_partitions
 
 
 def _rows(df):
@@ -26,6 +26,14 @@ def test_replace_partitions_rerun_changes_nothing(spark, scratch_dir):
     assert got == [(1, 20240101, "x"), (3, 20240102, "z")]
 
 
+def test_compacting_a_day_keeps_the_others(spark, scratch_dir):
+    for name, options in (("text", {"fmt": "text", "value": "v"}), ("parquet", {})):
+        out = os.path.join(scratch_dir, name)
+        for day in (20240101, 20240102, 20240102):
+            compact(spark.createDataFrame([("x", day), ("x", day)], "v string, d int"), out, ["d"], **options)
+        assert spark.read.format(name).load(out).groupBy("d").count().orderBy("d").collect() == [(20240101, 1), (20240102, 1)]
+
+
 def test_bucketed_append_to_catalog_table(spark, scratch_dir):
     df = spark.createDataFrame([("a", 2, 20240101), ("a", 1, 20240101), ("b", 1, 20240102)], "vehicle_id string, loc_time bigint, day int")
     append_partitioned(df, os.path.join(scratch_dir, "b"), ["day"], ["loc_time"], bucket_by="vehicle_id", buckets=4, table="bucketed_pings")

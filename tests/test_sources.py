@@ -56,3 +56,19 @@ def test_read_landing_skips_missing_folders(spark, scratch_dir):
     _write(os.path.join(root, "2024", "04", "01", "fare_20240401.txt"), b"x\n")
     assert read_landing(spark, [root, os.path.join(scratch_dir, "nothing")], "2024-04-01").count() == 1
     assert read_landing(spark, [root], "2024-05").count() == 0
+
+
+def test_damaged_bytes_do_not_end_the_job(spark):
+    # Made up for the test: a line that is neither UTF-8 nor GBK.
+    from citytrace.sources.charset import decode_lines
+
+    lines = spark.createDataFrame([(bytearray(b"ok"),), (bytearray(b"a\xff\xffb"),)], "value binary")
+    for charset in (None, "UTF-8"):
+        texts = [r.text for r in decode_lines(lines, charset).collect()]
+        assert texts[0] == "ok" and "\ufffd" in texts[1]
+
+
+def test_scans_are_not_dealt_out_anew(spark, small_dir):
+    from citytrace.plans.landing import landing_scan
+
+    assert "RoundRobin" not in landing_scan(spark, small_dir)._jdf.queryExecution().toString()
