@@ -8,18 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fields(line: Column, sep: str = ",", trim: bool = True, drop_trailing_empty: bool = True) -> Column:
-    """Array of the line's fields.
+def fields(line: Column, sep: str = ",", trim: bool = False, drop_trailing_empty: bool = False) -> Column:
+    """Array of the line's fields, as landed by default.
 
-    Trailing empty fields are dropped (a trailing separator does not make a
-    field), and each field is trimmed when `trim` is set. Trimming is done by
-    the split pattern itself, so no per-element lambda is needed and the
-    expression stays in generated code.
+    With `drop_trailing_empty`, empty fields at the end do not count. With `trim`,
+    each field is trimmed by the split pattern itself, so no per-element lambda is
+    needed and the expression stays in generated code.
     """
     esc = re.escape(sep)
     body = F.trim(line) if trim else line
     if drop_trailing_empty:
-        body = F.regexp_replace(body, rf"(\s*{esc}\s*)+$", "")
+        body = F.regexp_replace(body, rf"(\s*{esc}\s*)+$" if trim else rf"({esc})+$", "")
     pattern = rf"\s*{esc}\s*" if trim else esc
     return F.split(body, pattern, -1)
 

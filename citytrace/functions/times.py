@@ -28,6 +28,7 @@ def local_text_to_epoch(text: Column, fmt: str, zone: str = ZONE) -> Column:
 
 def date_time_fields_to_epoch(date_field: Column, time_field: Column, zone: str = ZONE) -> Column:
     """Epoch seconds of a `yyyyMMdd` field plus an `HHmmss` field without leading zeros."""
+    date_field, time_field = F.trim(date_field), F.trim(time_field)
     ok = date_field.rlike(r"^[0-9]{8}$") & time_field.rlike(r"^[0-9]{1,6}$")
     text = F.concat(date_field, F.lpad(time_field, 6, "0"))
     return F.when(ok, local_text_to_epoch(text, "yyyyMMddHHmmss", zone))

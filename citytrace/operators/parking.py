@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def parking_catalog(districts: DataFrame, areas: DataFrame, sections: DataFrame, berths: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per section: its area and district names, its berths in order, and the tariff of
-    its first priced berth (berths ordered by number).
+def parking_catalog(areas: DataFrame, sections: DataFrame, berths: DataFrame) -> DataFrame:
+    """One row per section: its area and district, its berth codes in the register's order
+    (ascending `berth_id`), and the tariff of the first berth that has one.
 
-    Inputs: districts(district_id, district_name), areas(area_id, district_id, area_name),
-    sections(section_id, area_id, section_name), berths(berth_id, section_id, berth_no),
-    prices(berth_id, tariff). Lookups are made unique first, so nothing multiplies; berths
-    are aggregated per section (a section has a bounded number of berths).
+    Berths name their section; sections that share a name share the berths. Repeated
+    rows count once. A section without berths has an empty list and no tariff.
     """
-    d = districts.groupBy("district_id").agg(F.min("district_name").alias("district_name"))
-    a = areas.groupBy("area_id").agg(F.min("district_id").alias("district_id"), F.min("area_name").alias("area_name"))
-    p = prices.groupBy("berth_id").agg(F.min("tariff").alias("tariff"))
-    b = berths.join(p, "berth_id", "left").groupBy("section_id").agg(
-        F.array_sort(F.collect_list("berth_no")).alias("berths"),
-        F.min_by("tariff", F.when(F.col("tariff").isNotNull(), F.col("berth_no"))).alias("tariff"),
-    )
-    s = sections.join(a, "area_id", "left").join(d, "district_id", "left").join(b, "section_id", "left")
-    return s.select(
-        "section_id", "section_name", "area_name", "district_name",
-        F.coalesce("berths", F.array().cast("array<string>")).alias("berths"), "tariff",
+    areas = areas.groupBy("area_id").agg(F.min("area_name").alias("area_name"), F.min("canton_name").alias("district_name"))
+    tariff = F.struct("strategy_name", "work_pricing", "no_work_pricing", "tariff_items")
+    priced = F.when(F.col("strategy_name").isNotNull(), F.col("berth_id"))
+    held = (
+        berths.filter(F.col("section_name").isNotNull())
+        .dropDuplicates(["berth_id"])
+        .groupBy("section_name")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("berth_id", "berth_code"))).alias("_berths"),
+            F.min_by(tariff, priced).alias("tariff"),
+        )
     )
+    out = sections.dropDuplicates(["section_id"]).join(areas, "area_id", "left").join(held, "section_name", "left")
+    codes = F.coalesce(F.col("_berths.berth_code"), F.array().cast("array<string>"))
+    return out.select("section_id", "section_name", "area_name", "district_name", codes.alias("berths"), "tariff")

@@ -80,7 +80,7 @@ def parse_positions(
     line = F.col("line")
     if layout.remove_spaces:
         line = F.regexp_replace(line, " ", "")
-    df = lines.withColumn("_f", fields(line))
+    df = lines.withColumn("_f", fields(line, drop_trailing_empty=True))
     f = F.col("_f")
     path = F.col("path")
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytrace.operators import parking
 from citytrace.sources.tables import load
 
 
@@ -91,6 +92,11 @@ def flight_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_flight_snapshots(load(spark, data_dir, "flight_snapshots"))
 
 
+def parking_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parking sections with their district, berths and tariff."""
+    return parking.parking_catalog(*[load(spark, data_dir, f"parking_{t}") for t in ("areas", "sections", "berths")])
+
+
 # Reference SQL (DuckDB): the grid-to-city dimension.
 ADMIN_AREA_SQL = r"""
 WITH g AS (SELECT DISTINCT grid_fid, city_name, create_time FROM grid_dim),

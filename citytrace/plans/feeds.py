@@ -21,7 +21,8 @@ from citytrace.sources.charset import decode_lines
 from citytrace.sources.tables import feed_lines
 
 
-def _decoded(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
+def landed(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
+    """Decoded lines under a path prefix: `path, line`."""
     return decode_lines(feed_lines(spark, data_dir, prefix)).select("path", F.col("text").alias("line"))
 
 
@@ -35,7 +36,7 @@ FARE_COLUMNS = [
 
 def parse_fare_taps(lines: DataFrame, as_of_epoch: int, zone: str = ZONE, city: int = CITY_CODE) -> DataFrame:
     """Typed fare taps with a `reason` (null when accepted)."""
-    f = fields(F.col("line"), ",", trim=True, drop_trailing_empty=False)
+    f = fields(F.col("line"), trim=True)
     df = lines.withColumn("_f", f)
     f = F.col("_f")
     trans_type = code_book(field(f, 2), FARE_TYPE_BY_LABEL, -99)
@@ -72,7 +73,7 @@ def parse_fare_taps(lines: DataFrame, as_of_epoch: int, zone: str = ZONE, city:
 
 def fare_tap_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Fare-card taps: typed, type-coded, bus plates completed, one row per tap key."""
-    parsed = parse_fare_taps(_decoded(spark, data_dir, "/origin/card/fare/"), local_epoch(as_of))
+    parsed = parse_fare_taps(landed(spark, data_dir, "/origin/card/fare/"), local_epoch(as_of))
     ok = parsed.filter(F.col("reason").isNull()).select(*FARE_COLUMNS)
     return keep_least(ok, ["card_id", "trans_time", "vehicle_id", "trans_type"], FARE_COLUMNS)
 
@@ -138,7 +139,7 @@ def parse_bike_locks(lines: DataFrame, as_of_epoch: int, zone: str = ZONE) -> Da
 
 def bike_lock_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Bike lock and unlock events, one row per (bike_id, loc_time)."""
-    parsed = parse_bike_locks(_decoded(spark, data_dir, "/origin/bike/lock/"), local_epoch(as_of))
+    parsed = parse_bike_locks(landed(spark, data_dir, "/origin/bike/lock/"), local_epoch(as_of))
     ok = parsed.filter(F.col("reason").isNull()).select(*BIKE_LOCK_COLUMNS)
     return keep_least(ok, ["bike_id", "loc_time"], BIKE_LOCK_COLUMNS)
 
@@ -146,16 +147,17 @@ def bike_lock_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Dat
 BIKE_POSITION_COLUMNS = ["bike_id", "operator", "bike_type", "loc_time", "lng", "lat"]
 
 
-def bike_position_std(spark: SparkSession, data_dir: str, operator: int = 1) -> DataFrame:
-    """Bike positions in WGS-84 (converted from GCJ-02), one row per (bike_id, loc_time)."""
-    lines = _decoded(spark, data_dir, "/origin/bike/position/")
-    f = fields(F.col("line"))
+def parse_bike_positions(lines: DataFrame, operator: int = 1) -> DataFrame:
+    """Bike positions in WGS-84 (converted from GCJ-02), with a `reason` (null when accepted)."""
+    f = fields(F.col("line"), trim=True)
     df = lines.withColumn("_f", f)
     f = F.col("_f")
     g_lng = field(f, 6).try_cast("double")
     g_lat = field(f, 7).try_cast("double")
     df = df.select(
-        "_f",
+        "path",
+        "line",
+        F.size("_f").alias("_n"),
         field(f, 3).alias("bike_id"),
         F.lit(operator).alias("operator"),
         field(f, 2).try_cast("int").alias("bike_type"),
@@ -164,9 +166,16 @@ def bike_position_std(spark: SparkSession, data_dir: str, operator: int = 1) ->
         g_lat.alias("_glat"),
     )
     w_lng, w_lat = gcj_to_wgs(F.col("_glng"), F.col("_glat"))
-    df = df.filter((F.size("_f") >= 8) & ~blank(F.col("bike_id")) & F.col("loc_time").isNotNull())
-    df = df.select("bike_id", "operator", "bike_type", "loc_time", w_lng.alias("lng"), w_lat.alias("lat"))
-    return keep_least(df, ["bike_id", "loc_time"], BIKE_POSITION_COLUMNS)
+    reason = F.when(F.col("_n") < 8, "short").when(blank(F.col("bike_id")), "blank_field").when(F.col("loc_time").isNull(), "bad_time")
+    return fence(df).select(
+        "path", "line", "bike_id", "operator", "bike_type", "loc_time", w_lng.alias("lng"), w_lat.alias("lat"), reason.alias("reason")
+    )
+
+
+def bike_position_std(spark: SparkSession, data_dir: str, operator: int = 1) -> DataFrame:
+    """Bike positions in WGS-84, one row per (bike_id, loc_time)."""
+    parsed = parse_bike_positions(landed(spark, data_dir, "/origin/bike/position/"), operator)
+    return keep_least(parsed.filter(F.col("reason").isNull()), ["bike_id", "loc_time"], BIKE_POSITION_COLUMNS)
 
 
 # ---------------------------------------------------------------- road detectors
@@ -177,7 +186,7 @@ def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
     With no class present the record gives one row of size -1; with several,
     the five measures are zero (they cannot be split by class).
     """
-    df = lines.withColumn("_f", fields(F.col("line"), drop_trailing_empty=False))
+    df = lines.withColumn("_f", fields(F.col("line"), trim=True))
     f = F.col("_f")
     counts = [field(f, 5 + k).try_cast("int") for k in range(5)]
     measures = {"headway": 16, "speed": 19, "occupancy": 22, "interval": 25, "length": 28}
@@ -224,7 +233,7 @@ def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
 
 def detector_record_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road detector records exploded to one row per vehicle size class present."""
-    return parse_detector_records(_decoded(spark, data_dir, "/origin/road/detector/"))
+    return parse_detector_records(landed(spark, data_dir, "/origin/road/detector/"))
 
 
 def recent_readings(records: DataFrame, as_of_epoch: int, span: int = 60) -> DataFrame:
@@ -250,10 +259,9 @@ WEATHER_MEASURES = [
 WEATHER_COLUMNS = ["grid_fid", "fdate", "slot"] + WEATHER_MEASURES
 
 
-def weather_grid_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF, zone: str = ZONE) -> DataFrame:
-    """Gridded weather: one row per (grid_fid, fdate, slot) with 18 measures."""
-    lines = _decoded(spark, data_dir, "/origin/weather/grid/")
-    df = lines.withColumn("_f", fields(F.col("line")))
+def parse_weather(lines: DataFrame, as_of_epoch: int, zone: str = ZONE) -> DataFrame:
+    """Gridded weather lines, typed, with a `reason` (null when accepted)."""
+    df = lines.withColumn("_f", fields(F.col("line"), trim=True))
     f = F.col("_f")
     date = field(f, 1)
     date_ok = (
@@ -264,7 +272,9 @@ def weather_grid_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF, zon
     shape_ok = (F.size(f) == 21) & ~F.array_contains(f, "") & date_ok & slot.between(1, 288)
     df = fence(
         df.select(
-            shape_ok.alias("_ok"),
+            "path",
+            "line",
+            F.coalesce(shape_ok, F.lit(False)).alias("_ok"),
             field(f, 0).alias("grid_fid"),
             F.substring(date, 1, 8).try_cast("int").alias("fdate"),
             slot.alias("slot"),
@@ -273,10 +283,20 @@ def weather_grid_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF, zon
     )
     # Every measure must be numeric: one null test over the array of them.
     measures_ok = ~F.exists(F.array(*[F.col(n) for n in WEATHER_MEASURES]), lambda x: x.isNull())
-    df = df.filter(F.col("_ok") & measures_ok).drop("_ok")
     start = local_text_to_epoch(F.col("fdate").cast("string"), "yyyyMMdd", zone) + (F.col("slot") - 1) * 300
-    df = df.filter(start <= F.lit(local_epoch(as_of, zone)))
-    return keep_least(df, ["grid_fid", "fdate", "slot"], WEATHER_COLUMNS)
+    reason = (
+        F.when(~F.col("_ok"), "bad_shape")
+        .when(~measures_ok, "bad_number")
+        .when(start.isNull(), "bad_time")
+        .when(start > F.lit(as_of_epoch), "future")
+    )
+    return df.withColumn("reason", reason).drop("_ok")
+
+
+def weather_grid_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF, zone: str = ZONE) -> DataFrame:
+    """Gridded weather: one row per (grid_fid, fdate, slot) with 18 measures."""
+    parsed = parse_weather(landed(spark, data_dir, "/origin/weather/grid/"), local_epoch(as_of, zone), zone)
+    return keep_least(parsed.filter(F.col("reason").isNull()), ["grid_fid", "fdate", "slot"], WEATHER_COLUMNS)
 
 
 # ---------------------------------------------------------------- camera register
@@ -286,7 +306,7 @@ CAMERA_COLUMNS = ["camera_id", "name", "lng", "lat", "direction", "install_date"
 
 def camera_register_load(spark: SparkSession, data_dir: str, city: int = CITY_CODE) -> DataFrame:
     """The enforcement-camera register as a typed table under a fixed city partition."""
-    lines = _decoded(spark, data_dir, "/origin/register/camera/camera_register.csv")
+    lines = landed(spark, data_dir, "/origin/register/camera/camera_register.csv")
     f = F.split(F.col("line"), ",", -1)
     df = lines.withColumn("_f", f).filter((F.size("_f") >= 6) & (F.trim(field(F.col("_f"), 0)) != "camera_id"))
     f = F.col("_f")
@@ -319,7 +339,7 @@ def repair_time_text(raw: Column, zone: str = ZONE) -> tuple[Column, Column]:
 
 def timestamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct checkpoint pass-time text, repaired to `yyyy-MM-dd HH:mm:ss` with its epoch."""
-    lines = _decoded(spark, data_dir, "/origin/plate/checkpoint/")
+    lines = landed(spark, data_dir, "/origin/plate/checkpoint/")
     f = F.split(F.col("line"), ",", -1)
     raw = lines.withColumn("_f", f).filter(F.size("_f") >= 29).select(F.trim(field(F.col("_f"), 28)).alias("_raw_t")).distinct()
     repaired, epoch = repair_time_text(F.col("_raw_t"))
@@ -337,8 +357,10 @@ def _or_default(c: Column) -> Column:
     return F.when(blank(c), F.lit("-99")).otherwise(F.trim(c))
 
 
-def _plate_reads(df: DataFrame, pick: dict[str, int], crossing: int | None) -> DataFrame:
+def _plate_reads(df: DataFrame, pick: dict[str, int], min_fields: int) -> DataFrame:
+    """Typed plate reads from the fields `_f` (null for foreign lines), with a `reason`."""
     f = F.col("_f")
+    df = df.withColumn("_n", F.coalesce(F.size("_f"), F.lit(0)))
     g = {k: field(f, i) for k, i in pick.items()}
     for k in ("pass", "save"):
         df = df.withColumn(f"_{k}", F.trim(g[k]))
@@ -348,6 +370,9 @@ def _plate_reads(df: DataFrame, pick: dict[str, int], crossing: int | None) -> D
     _, save_epoch = repair_time_text(F.col("_raw_t"))
     plate = F.trim(g["plate"])
     out = df.select(
+        "path",
+        "line",
+        "_n",
         _or_default(g["id"]).alias("id"),
         plate.alias("vehicle_fid"),
         pseudonym.structured(plate).alias("encry_id"),
@@ -362,36 +387,52 @@ def _plate_reads(df: DataFrame, pick: dict[str, int], crossing: int | None) -> D
         F.coalesce(g["confidence"].try_cast("int"), F.lit(-99)).alias("degree_of_confidence"),
         _or_default(g["plate_color"]).alias("plate_color"),
         _or_default(g["direction"]).alias("drive_dir"),
-        (_or_default(g["crossing"]) if crossing is not None else F.lit("-99")).alias("crossing_type"),
+        _or_default(g.get("crossing", F.lit(None))).alias("crossing_type"),
         _or_default(g["address"]).alias("capture_address"),
     )
-    out = out.filter((F.char_length("vehicle_fid") > 5) & F.col("recognition_time").isNotNull())
-    return keep_least(out, ["vehicle_fid", "recognition_time"], PLATE_READ_COLUMNS)
+    out = fence(out)
+    reason = (
+        F.when(F.col("_n") < min_fields, "short")
+        .when(F.coalesce(F.char_length("vehicle_fid"), F.lit(0)) <= 5, "bad_plate")
+        .when(F.col("recognition_time").isNull(), "bad_time")
+    )
+    return out.withColumn("reason", reason).drop("_n")
 
 
-def plate_read_std(spark: SparkSession, data_dir: str) -> DataFrame:
-    """69-field checkpoint plate reads: brace blobs removed, 14 fields picked, times repaired,
-    detectors padded, plates hashed; one row per (plate, pass time)."""
-    lines = _decoded(spark, data_dir, "/origin/plate/checkpoint/")
+def _one_per_pass(parsed: DataFrame) -> DataFrame:
+    return keep_least(parsed.filter(F.col("reason").isNull()), ["vehicle_fid", "recognition_time"], PLATE_READ_COLUMNS)
+
+
+def parse_plate_reads(lines: DataFrame) -> DataFrame:
+    """69-field checkpoint plate reads: brace blobs removed, 14 fields picked, times repaired."""
     clean = F.regexp_replace(F.col("line"), r"\{[^}]*\}", "")
-    df = lines.withColumn("_f", F.split(clean, ",", -1)).filter(F.size("_f") >= 69)
+    df = lines.withColumn("_f", F.split(clean, ",", -1))
     pick = {
         "speed": 8, "lane": 16, "id": 22, "pass": 28, "plate_type": 30, "plate": 33, "save": 34, "status": 38,
         "direction": 51, "plate_color": 53, "detector": 56, "vehicle_type": 58, "address": 61, "confidence": 68,
     }
-    return _plate_reads(df, pick, None)
+    return _plate_reads(df, pick, 69)
 
 
-def plate_read_bs_std(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backspace-separated checkpoint plate reads in the plate-read table layout."""
-    lines = _decoded(spark, data_dir, "/origin/plate/checkpoint_bs/")
-    df = lines.filter(F.col("line").contains("{") & F.col("line").contains("}"))
-    df = df.withColumn("_f", F.split(F.col("line"), "\u0008", -1)).filter(F.size("_f") >= 70)
+def plate_read_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkpoint plate reads with padded detectors and hashed plates, one row per (plate, pass time)."""
+    return _one_per_pass(parse_plate_reads(landed(spark, data_dir, "/origin/plate/checkpoint/")))
+
+
+def parse_plate_reads_bs(lines: DataFrame) -> DataFrame:
+    """Backspace-separated checkpoint plate reads; lines without a brace blob are foreign."""
+    ours = F.col("line").contains("{") & F.col("line").contains("}")
+    df = lines.withColumn("_f", F.when(ours, F.split(F.col("line"), "\u0008", -1)))
     pick = {
         "id": 0, "detector": 1, "plate": 9, "plate_color": 10, "plate_type": 11, "confidence": 12, "direction": 13,
         "lane": 34, "speed": 36, "address": 41, "pass": 43, "save": 46, "vehicle_type": 54, "crossing": 69,
     }
-    return _plate_reads(df, pick, 69)
+    return _plate_reads(df, pick, 70)
+
+
+def plate_read_bs_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backspace-separated checkpoint plate reads in the plate-read table layout."""
+    return _one_per_pass(parse_plate_reads_bs(landed(spark, data_dir, "/origin/plate/checkpoint_bs/")))
 
 
 # Reference SQL (DuckDB): gridded weather, one row per grid, date and slot.

@@ -51,7 +51,7 @@ def landing_reject_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF
             gps_feed(F.col("path")).alias("feed"),
             landing_day(F.col("path")).alias("landing_day"),
             F.trim("line").alias("_t"),
-            fields(F.col("line")).alias("_f"),
+            fields(F.col("line"), trim=True, drop_trailing_empty=True).alias("_f"),
         )
     )
     out = parsed.select(

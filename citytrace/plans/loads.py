@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from citytrace.config import AS_OF, local_epoch
 from citytrace.operators.positions import PositionLayout, accepted, parse_positions, rejected
+from citytrace.plans.positions import BUS_DAILY, with_bus_names
 from citytrace.plans.taxi_views import with_serving_keys
-from citytrace.sinks.writers import append_partitioned, replace_partitions, upsert_partitions, write_quarantine
+from citytrace.sinks.writers import append_partitioned, replace_period, upsert_partitions, write_quarantine
 from citytrace.sources.tables import gps_lines
 
 PARTS = ["city", "year", "month", "day"]
@@ -50,8 +51,12 @@ def daily_reload(spark: SparkSession, data_dir: str, layout: PositionLayout, day
     folder = d.strftime("/%Y/%m/%d/")
     lines = gps_lines(spark, data_dir, layout.feed).filter(F.col("path").contains(folder))
     parsed = parse_positions(lines, layout, local_epoch(as_of))
-    replace_partitions(accepted(parsed, layout), f"{out_root}/{layout.feed}_daily", PARTS, sort_by=["loc_time"])
-    write_quarantine(rejected(parsed), f"{out_root}/{layout.feed}_daily_rejects", int(d.strftime("%Y%m%d")))
+    if layout is BUS_DAILY:
+        parsed = with_bus_names(spark, data_dir, parsed)
+    that_day = (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
+    out = f"{out_root}/{layout.feed.removesuffix('_daily')}_daily"
+    replace_period(accepted(parsed, layout), out, PARTS, that_day, sort_by=["loc_time"])
+    write_quarantine(rejected(parsed), f"{out}_rejects", int(d.strftime("%Y%m%d")))
 
 
 def serving_upsert(spark: SparkSession, pings, out_path: str) -> None:

@@ -70,6 +70,7 @@ def taxi_json_positions(msgs: DataFrame, as_of_epoch: int, zone: str = ZONE, cit
         "ts",
         "partition",
         "offset",
+        "value",
         "_a",
         F.trim(e["id"]).alias("vehicle_id"),
         loc_time.alias("loc_time"),
@@ -428,6 +429,25 @@ def feed_silence_alerts(spark: SparkSession, data_dir: str, threshold_min: int =
     return silence_alerts(messages(spark, data_dir).select("topic", "ts"), threshold_min * 60, local_epoch(as_of))
 
 
+def stepped_silence_alerts(msgs: DataFrame, steps_min: tuple[int, ...], as_of_epoch: int) -> DataFrame:
+    """One alert per silence and step that it lasts at least; a silence that goes on has no `resumed_at`."""
+    silences = silence_alerts(msgs, min(steps_min) * 60, as_of_epoch)
+    lasted = F.unix_micros(F.coalesce("resumed_at", F.timestamp_seconds(F.lit(as_of_epoch)))) - F.unix_micros("silent_from")
+    steps = silences.withColumn("step_min", F.explode(F.array(*map(F.lit, steps_min))))
+    return steps.filter(lasted >= F.col("step_min").cast("bigint") * 60_000_000).select(
+        "topic",
+        "silent_from",
+        "step_min",
+        F.timestamp_micros(F.unix_micros("silent_from") + F.col("step_min").cast("bigint") * 60_000_000).alias("alert_at"),
+        "resumed_at",
+    )
+
+
+def feed_silence_escalation(spark: SparkSession, data_dir: str, steps_min: tuple[int, ...] = (5, 15, 30, 60), as_of: str = AS_OF) -> DataFrame:
+    """Alerts for feeds silent for 5, 15, 30 and 60 minutes, starting over when data returns."""
+    return stepped_silence_alerts(messages(spark, data_dir).select("topic", "ts"), steps_min, local_epoch(as_of))
+
+
 # ---------------------------------------------------------------- routing and archiving
 
 _CLASS_NAME_BY_CODE = {str(v): k for k, v in FLEET_CLASS_BY_KEYWORD.items()}
@@ -471,7 +491,7 @@ def raw_feed_archive(spark: SparkSession, data_dir: str, grain: str = "hour") ->
 _BUS_CSV_CLASSES_SQL = r"""
 WITH m AS (
   SELECT partition, "offset", ts, value,
-         list_transform(string_split(regexp_replace(trim(value), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
+         string_split(value, ',') AS f
   FROM feed_messages WHERE topic = 'bus_gps_csv'
 ), c AS (
   SELECT *,
@@ -536,7 +556,7 @@ WHERE topic = 'fleet_relay' AND value IS NOT NULL AND trim(value) NOT IN ('', 'n
 BUS_PING_SINK_SQL = r"""
 WITH m AS (
   SELECT partition, "offset",
-         list_transform(string_split(regexp_replace(trim(value), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
+         string_split(value, ',') AS f
   FROM feed_messages WHERE topic = 'bus_gps_csv' AND value IS NOT NULL AND trim(value) NOT IN ('', 'null')
 )
 SELECT partition, "offset",

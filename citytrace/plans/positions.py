@@ -14,7 +14,7 @@ from citytrace.config import AS_OF, FLEET_CLASS_BY_KEYWORD, PROVINCE_CHAR, ZONE,
 from citytrace.functions.text import blank_or_null_text, code_book, field
 from citytrace.functions.times import epoch_to_local
 from citytrace.operators.lookup import lookup
-from citytrace.operators.positions import PositionLayout, parse_positions, rejected, standardise
+from citytrace.operators.positions import PositionLayout, accepted, parse_positions, rejected, standardise
 from citytrace.sources.tables import gps_lines, load, provider
 
 _PING = ("vehicle_id", "loc_time", "lng", "lat", "speed", "angle")
@@ -173,7 +173,7 @@ BUS_DAILY = PositionLayout(
     feed="bus_daily",
     min_fields=13,
     required=(2, 3, 4, 5),
-    columns=("device_id", "loc_time", "lng", "lat", "speed", "angle", "route_code") + _PARTS,
+    columns=("device_id", "vehicle_id", "loc_time", "lng", "lat", "speed", "angle", "busline_name") + _PARTS,
     keys=("device_id", "loc_time"),
     rules={"device_id": _text(3), "route_code": _text(10)},
     numbers={7: "int"},
@@ -258,16 +258,18 @@ def ridehail_gps_daily_reload(spark: SparkSession, data_dir: str, as_of: str = A
     return _run(spark, data_dir, RIDEHAIL_DAILY, as_of)
 
 
-def bus_gps_daily_reload(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """13-field bus lines of each landing day; device -> plate and route code -> route name."""
-    pings = _run(spark, data_dir, BUS_DAILY, as_of)
+def with_bus_names(spark: SparkSession, data_dir: str, parsed: DataFrame) -> DataFrame:
+    """Adds the plate of `device_id` and the route name of `route_code`, -99 where unknown."""
     devices = load(spark, data_dir, "bus_devices")
     routes = load(spark, data_dir, "route_codes").filter(F.col("kind") == "route")
-    out = lookup(pings, devices, "device_id", "device_id", "plate", "vehicle_id", "-99")
-    out = lookup(out, routes, "route_code", "code", "name", "busline_name", "-99")
-    return out.select(
-        "device_id", "vehicle_id", "loc_time", "lng", "lat", "speed", "angle", "busline_name", "city", "year", "month", "day"
-    )
+    out = lookup(parsed, devices, "device_id", "device_id", "plate", "vehicle_id", "-99")
+    return lookup(out, routes, "route_code", "code", "name", "busline_name", "-99")
+
+
+def bus_gps_daily_reload(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """13-field bus lines of each landing day; device -> plate and route code -> route name."""
+    parsed = parse_positions(gps_lines(spark, data_dir, BUS_DAILY.feed), BUS_DAILY, local_epoch(as_of))
+    return accepted(with_bus_names(spark, data_dir, parsed), BUS_DAILY)
 
 
 def daily_taxi_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -301,7 +303,7 @@ def _position_sql(
 ) -> str:
     """Reference SQL (DuckDB) of a standard position table: `required` and `ints` are 1-based
     field numbers; `select` lists the output expressions after the key and ping columns."""
-    blank = " AND ".join(f"coalesce(f[{i}], '') <> ''" for i in required) or "true"
+    blank = " AND ".join(f"trim(coalesce(f[{i}], '')) <> ''" for i in required) or "true"
     nums = " AND ".join(f"regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL" for i in ints) or "true"
     names = [e.rsplit(" AS ", 1)[1] for e in select]
     order = ", ".join([c for c in ["lng", "lat", "speed", "angle"] if c not in keys] + [n for n in names if n not in keys])
@@ -309,7 +311,7 @@ def _position_sql(
     return rf"""
 WITH split AS (
   SELECT path,
-         list_transform(string_split(regexp_replace(trim({line}), '(\s*,\s*)+$', ''), ','), lambda x: trim(x)) AS f
+         string_split(regexp_replace({line}, ',+$', ''), ',') AS f
   FROM gps_lines
   WHERE starts_with(path, '/origin/vehicle/gps/{feed}/')
 ), typed AS (

@@ -7,6 +7,8 @@ beyond the default set). `local_session` is for tests and local runs.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 JOB_CONF = {
@@ -51,8 +53,15 @@ def local_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`); fails if none is set."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+
+    A local session without one gets a temporary folder; on a cluster that fails.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="citytrace-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
     return d

@@ -2,27 +2,29 @@
 
 * `append_partitioned` - partitioned Parquet, optionally bucketed by entity and
   sorted by time within files (bucketing needs a catalog table).
-* `replace_partitions` - rerunnable load: dynamic partition overwrite replaces
-  exactly the partitions that receive rows, so a rerun of the same period
-  rewrites the same partitions with the same rows.
-* `upsert_partitions` - keyed merge staged in the checkpoint folder, then swapped
-  in by a dynamic overwrite of only the touched partitions.
+* `replace_partitions` - dynamic partition overwrite: replaces exactly the partitions
+  that receive rows.
+* `replace_period` - rerunnable load of a named period: as above, and what the table
+  held of the period but the new rows lack ends up empty.
+* `swap_partitions` - rewrites partitions from a staged copy. The copy is noted before
+  the first partition changes, so a run that dies midway is finished by the next one.
+* `upsert_partitions` - keyed merge into the touched partitions, swapped in that way.
 * `compact` - distinct rows rebalanced into few files per partition.
 * `drop_expired_partitions` - retention on catalog tables by dropping whole
   partitions older than a cutoff.
 * `write_database` / `publish_messages` - relational and message sinks.
 
-Writers never delete paths themselves; partition replacement is done by
-Spark's own overwrite of the partitions being written.
+Writers delete only the staged copies they made themselves; partitions are replaced
+by Spark's own overwrite.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrace.operators.upsert import upsert_by_key
@@ -74,15 +76,69 @@ def replace_partitions(df: DataFrame, path: str, parts: Sequence[str], sort_by:
     )
 
 
+def replace_period(df: DataFrame, path: str, parts: Sequence[str], period: Column, sort_by: Sequence[str] = ()) -> None:
+    """Makes the table hold exactly the rows of `df` in `period`, a condition on the partition columns.
+
+    Partitions of the period without new rows end up empty; all others stay as they are.
+    """
+    rows = df.where(period)
+    gone = []
+    if _exists(df.sparkSession, path):
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        held = df.sparkSession.read.schema(df.schema).parquet(path).where(period).select(*parts, folder).distinct()
+        gone = held.join(rows.select(*parts).distinct(), list(parts), "left_anti").collect()
+    replace_partitions(rows, path, parts, sort_by)
+    nothing = df.sparkSession.createDataFrame([], df.drop(*parts).schema)
+    for partition in gone:
+        nothing.write.mode("overwrite").parquet(partition["folder"])
+
+
 def write_quarantine(rejected: DataFrame, path: str, run_day: int) -> None:
     """Rejected lines with their reason, replaced per run day so reruns do not duplicate them."""
-    replace_partitions(rejected.withColumn("run_day", F.lit(run_day)), path, ["run_day", "reason"])
+    replace_period(rejected.withColumn("run_day", F.lit(run_day)), path, ["run_day", "reason"], F.col("run_day") == run_day)
+
+
+def _file(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, files = _file(spark, path)
+    return files.exists(p)
+
+
+def _note(spark: SparkSession, path: str, text: str) -> None:
+    p, files = _file(spark, path)
+    out = files.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _swap_note(spark: SparkSession, path: str) -> str:
+    return f"{checkpoint_dir(spark)}/swap-{hashlib.md5(path.rstrip('/').encode()).hexdigest()}"
+
+
+def finish_swap(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
+    """Completes the swap that an interrupted run left behind, if there is one."""
+    note = _swap_note(spark, path)
+    noted = spark.read.text(note).first() if _exists(spark, note) else None
+    if noted and _exists(spark, f"{noted[0]}/_SUCCESS"):
+        replace_partitions(spark.read.parquet(noted[0]), path, parts)
+        _note(spark, note, "")
+
+
+def swap_partitions(merged: DataFrame, path: str, parts: Sequence[str]) -> None:
+    """Rewrites the partitions of `merged`, which may read the table at `path` itself."""
+    spark = merged.sparkSession
+    staging = f"{checkpoint_dir(spark)}/staged-{uuid.uuid4().hex}"
+    merged.write.partitionBy(*parts).parquet(staging)
+    if not spark.read.schema(merged.schema).parquet(staging).isEmpty():
+        _note(spark, _swap_note(spark, path), staging)
+        finish_swap(spark, path, parts)
+    p, files = _file(spark, staging)
+    files.delete(p, True)
 
 
 def upsert_partitions(
@@ -90,20 +146,17 @@ def upsert_partitions(
 ) -> None:
     """Merges `batch` into the partitioned table at `path`; the batch row wins per key.
 
-    Only partitions the batch touches are read, merged and rewritten. The merged
-    rows are staged under the session's checkpoint folder first (a table cannot
-    be overwritten while it is being read), then swapped in with a dynamic
-    partition overwrite. Applying the same batch again changes nothing.
+    Only partitions the batch touches are read, merged and rewritten, by way of a
+    staged copy (see `swap_partitions`). Applying the same batch again changes nothing.
     """
+    finish_swap(spark, path, parts)
     touched = batch.select(*parts).distinct()
     if _exists(spark, path):
         current = spark.read.parquet(path).join(touched, list(parts), "left_semi")
         merged = upsert_by_key(current, batch.select(*current.columns), keys)
     else:
         merged = batch
-    staging = os.path.join(checkpoint_dir(spark), f"staged-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
-    replace_partitions(spark.read.parquet(staging), path, parts)
+    swap_partitions(merged, path, parts)
 
 
 def compact(df: DataFrame, path: str, parts: Sequence[str], fmt: str = "parquet", value: str | None = None) -> None:

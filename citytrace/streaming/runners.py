@@ -30,8 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citytrace.operators.dedup import keep_first_seen
 from citytrace.operators.zones import enrich_alerts, match_zones, visit_alerts
-from citytrace.session import checkpoint_dir
-from citytrace.sinks.writers import replace_partitions
+from citytrace.sinks.writers import finish_swap, swap_partitions
 
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, value string"
 
@@ -98,12 +97,14 @@ def keyed_merge_stream(
 
     The table keeps the order columns next to the row so later batches can be
     compared with it. Each batch only reads and rewrites the partitions it
-    touches; the merge is staged in the checkpoint folder and swapped in.
+    touches. A batch replayed after a crash first completes the interrupted swap,
+    so no earlier row is lost.
     """
     keep = list(columns) + [c for c in order if c not in columns]
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        finish_swap(spark, path, parts)
         best = keep_first_seen(batch, keys, order, keep)
         touched = best.select(*parts).distinct()
         try:
@@ -112,9 +113,7 @@ def keyed_merge_stream(
         except Exception as e:  # first batch: the table does not exist yet
             if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
                 raise
-        staging = os.path.join(checkpoint_dir(spark), f"merge-{os.path.basename(path.rstrip('/'))}-{epoch_id}")
-        best.write.mode("overwrite").partitionBy(*parts).parquet(staging)
-        replace_partitions(spark.read.parquet(staging), path, parts)
+        swap_partitions(best, path, parts)
 
     w = df.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(w, available_now)

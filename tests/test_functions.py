@@ -40,11 +40,14 @@ def test_calendar_keys(spark):
 
 def test_fields_and_padding(spark):
     r = spark.range(1).select(
-        fields(F.lit(" a , b,,c, , ")).alias("f"),
+        fields(F.lit(" a , b,,c, , "), trim=True, drop_trailing_empty=True).alias("f"),
+        fields(F.lit(" a ,b,,"), drop_trailing_empty=True).alias("g"),
+        fields(F.lit(" a ,b,,")).alias("h"),
         pad_left_keep(F.lit("123456789"), 8).alias("p"),
         pad_left_keep(F.lit("12"), 8).alias("q"),
     ).collect()[0]
     assert r.f == ["a", "b", "", "c"]
+    assert (r.g, r.h) == ([" a ", "b"], [" a ", "b", "", ""])
     assert r.p == "123456789" and r.q == "00000012"
 
 

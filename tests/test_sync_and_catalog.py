@@ -29,14 +29,17 @@ def test_sync_steps_copy_each_row_once(spark, scratch_dir):
 
 
 def test_parking_catalog(spark):
-    districts = spark.createDataFrame([("D1", "福田")], "district_id string, district_name string")
-    areas = spark.createDataFrame([("A1", "D1", "华强北")], "area_id string, district_id string, area_name string")
-    sections = spark.createDataFrame([("S1", "A1", "一段"), ("S2", "A9", "二段")], "section_id string, area_id string, section_name string")
-    berths = spark.createDataFrame([("B3", "S1", "003"), ("B1", "S1", "001"), ("B2", "S1", "002")], "berth_id string, section_id string, berth_no string")
-    prices = spark.createDataFrame([("B2", 6.0), ("B3", 5.0)], "berth_id string, tariff double")
-    got = {r.section_id: r for r in parking_catalog(districts, areas, sections, berths, prices).collect()}
-    assert got["S1"].berths == ["001", "002", "003"] and got["S1"].tariff == 6.0 and got["S1"].district_name == "福田"
-    assert got["S2"].berths == [] and got["S2"].tariff is None and got["S2"].district_name is None
+    areas = spark.createDataFrame([(1, "华强北", "福田")], "area_id long, area_name string, canton_name string")
+    sections = spark.createDataFrame([(1, "一段", 1), (2, "二段", 9), (2, "二段", 9), (3, None, None)], "section_id long, section_name string, area_id long")
+    berths = spark.createDataFrame(
+        [(3, "003", "一段", "b", "5元"), (1, "009", "一段", None, None), (2, "002", "一段", "a", "6元"), (4, "004", None, "c", "1元")],
+        "berth_id long, berth_code string, section_name string, strategy_name string, work_pricing string",
+    )
+    berths = berths.selectExpr("*", "'x' AS no_work_pricing", "array() AS tariff_items")
+    got = {r.section_id: r for r in parking_catalog(areas, sections, berths).collect()}
+    assert got[1].berths == ["009", "002", "003"] and got[1].tariff.work_pricing == "6元" and got[1].district_name == "福田"
+    assert got[2].berths == [] and got[2].tariff is None and got[2].district_name is None
+    assert got[3].berths == [] and len(got) == 3
 
 
 def test_conform_columns(spark):
