@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytrace.config import ZONE
+from citytrace.functions.text import fence
 from citytrace.functions.times import epoch_to_local
 
 CELL_DEG = 0.01
@@ -93,8 +94,8 @@ def match_zones(pings: DataFrame, zones: DataFrame, cell: float = CELL_DEG) -> D
     cand = p.join(cell_zone_lists(zones, cell), ["cx", "cy"])
     hits = F.filter("zones", lambda z: contains(z["vertices"], x, y))
     best = F.array_max(F.transform(hits, lambda z: z["zone_id"]))
-    out = cand.withColumn("zone_id", best).filter(F.col("zone_id").isNotNull())
-    return out.select(*pings.columns, "zone_id")
+    # Fenced, or the exact test would run once for the filter and again for the output.
+    return fence(cand.select(*pings.columns, best.alias("zone_id"))).filter(F.col("zone_id").isNotNull())
 
 
 def visits(matched: DataFrame, gap_s: int = 60, zone: str = ZONE) -> DataFrame:
