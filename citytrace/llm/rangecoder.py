@@ -15,15 +15,19 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK = 2048
+BLOCK = 512
 """Ids in a block."""
 
-_CONTEXTS = 1 << 11
-_TOTAL = np.uint64(1 << 32)  # the probabilities of a step add up to this
-_SCALE = 22  # bits of the order-0 frequencies' sum
-_FINAL = np.uint64(1 << 48)
-_LEAST = np.uint64(1 << 40)
-_ONE, _UNIT, _HALF, _LEAD = (np.uint64(x) for x in (1, 16, 32, 48))
+_CONTEXTS = 1 << 9
+_SHARES = 64
+"""Parts into which the probability of a step is divided between the orders."""
+
+_REFRESH = 16
+"""Steps after which the shares follow what has been learned."""
+
+_MOST_BITS = 22
+_SPAN_BITS, _UNIT = np.uint64(28), np.uint64(32)
+_LOW_UNIT = np.uint64((1 << 32) - 1)
 
 
 @dataclass
@@ -40,119 +44,142 @@ class CodedIds:
 
 
 class _Model:
-    """What the blocks have learned so far; a row for each block."""
+    """What the blocks have learned so far; a row for each block.
+
+    A step's probabilities add up to 2**28. Order 0 gets at least one of 64 shares, so
+    that every id can be coded.
+    """
 
-    def __init__(self, blocks: int, sums: np.ndarray) -> None:
-        self.sums = sums
+    def __init__(self, blocks: int, counts: np.ndarray) -> None:
+        self.bits = min(_MOST_BITS, max(12, len(counts).bit_length() + 3))
+        self.sums = _sums(counts, self.bits)
+        self.sizes = np.diff(self.sums)
+        self.scale = np.uint64(_MOST_BITS - self.bits)
         self.after_one = np.full(blocks * _CONTEXTS, -1, np.int32)
         self.after_two = np.full(blocks * _CONTEXTS, -1, np.int32)
-        self.right = np.ones((blocks * 4, 3), np.uint32)
-        self.rows = np.arange(blocks)
+        self.right = np.ones((blocks * 4, 3), np.int64)
+        self.first = np.arange(blocks) * _CONTEXTS
+        self.states = np.arange(blocks) * 4
         self.one = np.zeros(blocks, np.int64)
         self.two = np.zeros(blocks, np.int64)
+        self.steps = 0
+
+    def _share_out(self) -> None:
+        total = self.right.sum(1) + 1
+        by_two = (1 + self.right[:, 0] * (_SHARES - 3) // total).reshape(-1, 4) * [0, 0, 1, 1]
+        by_one = (1 + self.right[:, 1] * (_SHARES - 3) // total).reshape(-1, 4) * [0, 1, 0, 1]
+        self.by_two = by_two.reshape(-1).astype(np.uint64) << np.uint64(_MOST_BITS)
+        self.by_both = (by_two + by_one).reshape(-1).astype(np.uint64) << np.uint64(_MOST_BITS)
+        self.by_none = (_SHARES - by_two - by_one).reshape(-1).astype(np.uint64) << self.scale
 
     def predict(self, n: int) -> None:
         """Predictions and their shares for the next symbol of the first n blocks."""
-        one, two, rows = self.one[:n], self.two[:n], self.rows[:n]
-        self.at_one = rows * _CONTEXTS + (one * 40503 >> 4) % _CONTEXTS
-        self.at_two = rows * _CONTEXTS + (one * 40503 + two * 30011 >> 3) % _CONTEXTS
+        if self.steps % _REFRESH == 0:
+            self._share_out()
+        self.steps += 1
+        one, two, first = self.one[:n], self.two[:n], self.first[:n]
+        self.at_one = first + (one >> 4 & _CONTEXTS - 1)
+        self.at_two = first + (one + two * 3 >> 3 & _CONTEXTS - 1)
         self.guess_one, self.guess_two = self.after_one[self.at_one], self.after_two[self.at_two]
-        has_two = self.guess_two >= 0
         has_one = (self.guess_one >= 0) & (self.guess_one != self.guess_two)
-        self.state = rows * 4 + has_two * 2 + has_one
-        by_two, by_one, by_none = self.right[self.state].T.astype(np.uint64)
-        # Order 0 keeps at least a thirty-third, so that every id can be coded.
-        step = _TOTAL // (by_two + by_one + by_none + (by_two + by_one >> np.uint64(5)) + _ONE)
-        self.share_two = by_two * step * has_two
-        self.guessed = self.share_two + by_one * step * has_one
-        self.rest = _TOTAL - self.guessed
+        self.state = self.states[:n] + (self.guess_two >= 0) * 2 + has_one
+        self.share_two, self.guessed = self.by_two[self.state], self.by_both[self.state]
+        self.rest = self.by_none[self.state]
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each symbol's share of the total."""
-        self.is_two, self.is_one = symbols == self.guess_two, symbols == self.guess_one
-        start = self.rest * self.sums[symbols] >> _SCALE_BITS
-        end = self.rest * self.sums[symbols + 1] >> _SCALE_BITS
-        start = np.where(self.is_two, 0, np.where(self.is_one, self.share_two, start + self.guessed))
-        end = np.where(self.is_two, self.share_two, np.where(self.is_one, self.guessed, end + self.guessed))
-        return start, end - start
-
-    def find(self, value: np.ndarray) -> np.ndarray:
-        """The symbol whose share holds each value."""
+        start = self.guessed + self.rest * self.sums[symbols]
+        size = self.rest * self.sizes[symbols]
+        self.order = np.full(len(symbols), 2)
+        by_one = np.flatnonzero(symbols == self.guess_one)
+        start[by_one] = self.share_two[by_one]
+        size[by_one] = self.guessed[by_one] - self.share_two[by_one]
+        self.order[by_one] = 1
+        by_two = np.flatnonzero(symbols == self.guess_two)
+        start[by_two] = 0
+        size[by_two] = self.share_two[by_two]
+        self.order[by_two] = 0
+        return start, size
+
+    def find(self, value: np.ndarray, symbol_at: np.ndarray) -> np.ndarray:
+        """The symbol whose share holds each value; `symbol_at` lists order 0's by running sum."""
         beyond = np.maximum(value, self.guessed) - self.guessed
-        target = ((beyond + _ONE << _SCALE_BITS) - _ONE) // self.rest
-        symbols = np.searchsorted(self.sums, target, "right") - 1
+        symbols = symbol_at[beyond // self.rest]
         return np.where(value < self.share_two, self.guess_two, np.where(value < self.guessed, self.guess_one, symbols))
 
     def learn(self, symbols: np.ndarray) -> None:
         """Takes in the symbols last given to `interval`."""
-        self.right[self.state, np.where(self.is_two, 0, np.where(self.is_one, 1, 2))] += 1
+        self.right.reshape(-1)[self.state * 3 + self.order] += 1
         self.after_one[self.at_one] = symbols
         self.after_two[self.at_two] = symbols
         n = len(symbols)
         self.two[:n] = self.one[:n]
-        self.one[:n] = symbols + 1
-
+        self.one[:n] = (symbols + 1) * np.int64(40503)
 
-_SCALE_BITS = np.uint64(_SCALE)
 
+def _narrow(low: np.ndarray, span: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Narrows each block's range; gives the blocks whose leading 32 bits are to be moved out.
 
-def _narrow(low: np.ndarray, span: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-    step = span >> _HALF
+    Where those bits are not final yet, the range is cut so that they are.
+    """
+    step = span >> _SPAN_BITS
     low += start * step
-    span[:] = size * step
-
-
-def _final(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """Blocks whose leading bits are final. A span that is too small is cut so that they are."""
-    final = (low ^ (low + span)) < _FINAL
-    small = np.flatnonzero(~final & (span < _LEAST))
-    if len(small):
-        span[small] = (~low[small] + _ONE) & (_LEAST - _ONE)
-        final[small] = True
-    return np.flatnonzero(final)
+    np.multiply(size, step, out=span)
+    small = np.flatnonzero(span <= _LOW_UNIT)
+    room = _LOW_UNIT - (low[small] & _LOW_UNIT)
+    span[small] = np.minimum(span[small], room + np.uint64(1))
+    return small
 
 
-def _sums(counts: np.ndarray) -> np.ndarray:
-    """Running sums of frequencies that are at least 1 and add up to 2**_SCALE."""
-    total = 1 << _SCALE
+def _sums(counts: np.ndarray, bits: int) -> np.ndarray:
+    """Running sums of frequencies that are at least 1 and add up to 2**bits."""
+    total = 1 << bits
     scaled = 1 + counts.astype(np.int64) * (total - len(counts)) // int(counts.sum())
     scaled[scaled.argmax()] += total - scaled.sum()
     return np.concatenate([[0], np.cumsum(scaled)]).astype(np.uint64)
 
 
+def _ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids, each id's place among them, and their counts."""
+    if ids.max() >= 1 << _MOST_BITS:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)  # ids of a vocabulary are small: no need to sort
+    known = np.flatnonzero(counts)
+    return known, (np.cumsum(counts > 0) - 1)[ids], counts[known]
+
+
 def encode_ids(ids: np.ndarray) -> CodedIds:
     """Codes unsigned 32-bit ids, at most two million different ones, in blocks of `BLOCK`."""
     if not len(ids):
         return CodedIds([], [], b"", 0)
-    known, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    if len(known) > 1 << _SCALE - 1:
-        raise ValueError(f"{len(known)} different ids; at most {1 << _SCALE - 1} can be coded together")
+    known, symbols, counts = _ranked(ids)
+    if len(known) > 1 << _MOST_BITS - 1:
+        raise ValueError(f"{len(known)} different ids; at most {1 << _MOST_BITS - 1} can be coded together")
     table = zlib.compress(np.concatenate([np.diff(known, prepend=0), counts]).astype("<u4").tobytes(), 6)
     blocks = -(-len(ids) // BLOCK)
     padded = np.zeros(blocks * BLOCK, np.int64)
     padded[: len(ids)] = symbols
     steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
     last = len(ids) - (blocks - 1) * BLOCK
-    model = _Model(blocks, _sums(counts))
+    model = _Model(blocks, counts)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    out, used = np.zeros((blocks, 3 * BLOCK + 8), np.uint16), np.zeros(blocks, np.int64)
+    out, used = np.zeros((blocks, BLOCK + 2), np.uint32), np.zeros(blocks, np.int64)
     for step in range(min(BLOCK, len(ids))):
         n = blocks if step < last else blocks - 1
         now = steps[step, :n]
         model.predict(n)
-        _narrow(low[:n], span[:n], *model.interval(now))
+        at = _narrow(low[:n], span[:n], *model.interval(now))
         model.learn(now)
-        while len(at := _final(low[:n], span[:n])):
-            out[at, used[at]] = low[at] >> _LEAD
-            used[at] += 1
-            low[at] <<= _UNIT
-            span[at] <<= _UNIT
-    for _ in range(4):
-        out[np.arange(blocks), used] = low >> _LEAD
+        out[at, used[at]] = low[at] >> _UNIT
+        used[at] += 1
+        low[at] <<= _UNIT
+        span[at] <<= _UNIT
+    for _ in range(2):
+        out[np.arange(blocks), used] = low >> _UNIT
         used += 1
         low <<= _UNIT
     raw = ids.astype("<u4").tobytes()
-    data = [out[b, :n].astype("<u2").tobytes() for b, n in enumerate(used.tolist())]
+    data = [out[b, :n].astype("<u4").tobytes() for b, n in enumerate(used.tolist())]
     return CodedIds(data, [zlib.crc32(raw[b : b + 4 * BLOCK]) for b in range(0, len(raw), 4 * BLOCK)], table, len(ids))
 
 
@@ -162,30 +189,30 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
         return np.zeros(0, np.int64)
     gaps, counts = np.frombuffer(zlib.decompress(coded.table), "<u4").astype(np.int64).reshape(2, -1)
     known, blocks = np.cumsum(gaps), len(coded.blocks)
-    sizes = [len(d) // 2 for d in coded.blocks]
-    units = np.zeros((blocks, max(sizes) + 8), np.uint64)
+    sizes = [len(d) // 4 for d in coded.blocks]
+    units = np.zeros((blocks, max(sizes) + 2), np.uint64)
     for b, data in enumerate(coded.blocks):
-        units[b, : sizes[b]] = np.frombuffer(data, "<u2", sizes[b])
+        units[b, : sizes[b]] = np.frombuffer(data, "<u4", sizes[b])
     steps = np.zeros((BLOCK, blocks), np.int64)
     last = coded.n_ids - (blocks - 1) * BLOCK
-    model = _Model(blocks, _sums(counts))
+    model = _Model(blocks, counts)
+    symbol_at = np.repeat(np.arange(len(known), dtype=np.int32), model.sizes.astype(np.int64))
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    code, used, most = np.zeros(blocks, np.uint64), np.full(blocks, 4), units.shape[1] - 1
-    for k in range(4):
+    code, used, most = np.zeros(blocks, np.uint64), np.full(blocks, 2), units.shape[1] - 1
+    for k in range(2):
         code = code << _UNIT | units[:, k]
     for step in range(min(BLOCK, coded.n_ids)):
         n = blocks if step < last else blocks - 1
         model.predict(n)
-        value = np.minimum((code[:n] - low[:n]) // (span[:n] >> _HALF), _TOTAL - _ONE)
-        now = np.minimum(model.find(value), len(known) - 1)
+        value = np.minimum((code[:n] - low[:n]) // (span[:n] >> _SPAN_BITS), np.uint64((1 << 28) - 1))
+        now = model.find(value, symbol_at)
         steps[step, :n] = now
-        _narrow(low[:n], span[:n], *model.interval(now))
+        at = _narrow(low[:n], span[:n], *model.interval(now))
         model.learn(now)
-        while len(at := _final(low[:n], span[:n])):
-            code[at] = code[at] << _UNIT | units[at, np.minimum(used[at], most)]
-            used[at] += 1
-            low[at] <<= _UNIT
-            span[at] <<= _UNIT
+        code[at] = code[at] << _UNIT | units[at, np.minimum(used[at], most)]
+        used[at] += 1
+        low[at] <<= _UNIT
+        span[at] <<= _UNIT
     ids = known[steps.T.reshape(-1)[: coded.n_ids]]
     raw = ids.astype("<u4").tobytes()
     for b, checksum in enumerate(coded.checksums):
