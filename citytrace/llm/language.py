@@ -201,6 +201,11 @@ class Scorer:
         return out
 
 
+def has_letter(text: F.Column) -> F.Column:
+    """False for null."""
+    return F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """For each row: `doc_id, lang_pred, score`.
 
@@ -231,8 +236,7 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                 [batch.column(0), pa.array(names, pa.string()), pa.array(share, pa.float64())], ["doc_id", "lang_pred", "score"]
             )
 
-    lettered = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), lettered.alias("lettered"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), has_letter(F.col("text")).alias("lettered"))
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
@@ -241,16 +245,28 @@ def held_out(doc_id: F.Column) -> F.Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
+def learned_trees(docs: DataFrame) -> ContextTrees:
+    """Learns from the documents outside the held-out third."""
+    return train(docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(True))))
+
+
 def predicted_languages(docs: DataFrame) -> DataFrame:
     """Learns from the documents outside the held-out third, then predicts all: `doc_id, held_out, lang_pred, score`."""
-    trees = train(docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(True))))
+    trees = learned_trees(docs)
     out = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
     return identify(docs, trees).select("doc_id", out.alias("held_out"), "lang_pred", "score")
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """`docs` without the documents that have no recognisable language."""
-    rejected = predicted_languages(docs).where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
+    """`docs` without the documents that have no recognisable language.
+
+    If `docs` teaches no language, as without labels, only texts that are null or have
+    no letter go.
+    """
+    trees = learned_trees(docs)
+    if not trees.langs:
+        return docs.where(has_letter(F.col("text")))
+    rejected = identify(docs, trees).where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti")
 
 

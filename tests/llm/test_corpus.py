@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from citytrace.llm import bpe, chat, contamination, exact_dedup, hosts, language, licenses, maxent, rangecoder, similarity, token_files
 from citytrace.llm.staging import staging_path
@@ -178,6 +179,14 @@ def test_language(spark, docs, empty):
     assert {r.lang_pred for r in language.identify(docs, language.train(empty)).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(docs, empty):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.drop_unidentified(unlabelled)
+    assert kept.columns == unlabelled.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, text in TEXTS if text}
+    assert language.drop_unidentified(empty).count() == 0
+
+
 def test_language_model(spark, docs, empty):
     rows = [(k, " ".join(WORDS[(k + j) % len(WORDS)] for j in range(60))) for k in range(200)]
     got = maxent.scored_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
