@@ -1,7 +1,7 @@
 """Licence recognition by sentences.
 
 A text is cut into sentences, and each normalised sentence is looked up in a table
-of known licence sentences. A licence is an ordered rule over their identifiers: it
+of known licence sentences, which are cut in the same way. A licence is an ordered rule over their identifiers: it
 is recognised where the text's known sentences follow each other in the rule's
 order, whatever stands between them.
 """
@@ -23,7 +23,7 @@ SENTENCES = {
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "apache-short": "Licensed under the Apache License, Version 2.0.",
     "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-copy": "You may obtain a copy of the License at",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
     "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
@@ -76,18 +76,20 @@ def normalised_sentence(sentence: Column) -> Column:
 def sentences(text: Column, known: dict[str, str] = SENTENCES) -> Column:
     """The text's sentences.
 
-    They are cut after `.`, `!`, `?` or `:` with white space, at blank lines, and before
-    a line that starts like a known sentence. Other line breaks, and comment marks at
-    the start of a line, don't cut a sentence.
+    They are cut after `.`, `!`, `?` or `:` with white space, before a web address, at
+    blank lines, and before words that start a known sentence, capitals included. Other
+    line breaks, and comment marks at the start of a line, don't cut a sentence.
     """
     starts = sorted({" ".join(t.split()[:2]) for t in known.values()})
-    return F.split(text, rf"(?<=[.!?:])[\s*#/]+|\n[\s*#/]*\n|\n(?=[\s*#/]*(?:{'|'.join(map(re.escape, starts))})\b)")
+    start = "|".join(map(re.escape, starts))
+    return F.split(text, rf"(?<=[.!?:])\s[\s*#/]*|\s(?=https?://)|\n[\s*#/]*\n|[\s*#/](?=(?:{start})\b)")
 
 
 def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """For each row: `doc_id, sentence_ids, licenses, kinds`.
 
-    `sentence_ids` has the known sentences in text order, repeated ones too; `licenses`
+    `sentence_ids` has the known sentences in text order, repeated ones too; the parts of
+    an entry of `known` that is cut itself are numbered, as in `gpl-grant/2`. `licenses`
     and `kinds` have the recognised licences once each, in the order of the rules. Null
     and empty texts, and texts without known sentences, have empty lists. Works within
     each row, without a shuffle.
@@ -95,7 +97,12 @@ def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: tup
     spark = docs.sparkSession
     names = list(known)
     plain = spark.createDataFrame([(n, known[n]) for n in names], "id string, text string")
-    by_text = {r["t"]: r["id"] for r in plain.select("id", normalised_sentence(F.col("text")).alias("t")).collect()}
+    by_text: dict[str, str] = {}
+    parts: dict[str, list[str]] = {}
+    for row in plain.select("id", F.transform(sentences(F.col("text"), known), normalised_sentence).alias("cut")).collect():
+        cut = [t for t in row["cut"] if t]
+        # Entries may have parts in common, which keep their first name.
+        parts[row["id"]] = [by_text.setdefault(t, row["id"] if len(cut) == 1 else f"{row['id']}/{k}") for k, t in enumerate(cut, 1)]
     table = F.create_map(*(F.lit(x) for pair in by_text.items() for x in pair))
     lengths = [len(t) for t in by_text]
 
@@ -107,7 +114,7 @@ def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: tup
         "doc_id", F.filter(F.transform(sentences(F.coalesce("text", F.lit("")), known), identify), lambda i: i.isNotNull()).alias("sentence_ids")
     )
     steps = F.array(
-        *(F.struct(F.lit("".join(f",{s}," for s in r.sentences)).alias("ids"), F.lit(r.license).alias("license"), F.lit(r.kind).alias("kind")) for r in rules)
+        *(F.struct(F.lit("".join(f",{p}," for s in r.sentences for p in parts[s])).alias("ids"), F.lit(r.license).alias("license"), F.lit(r.kind).alias("kind")) for r in rules)
     )
     nothing = F.array().cast("array<struct<license:string,kind:string>>")
     start = F.struct(F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(",")).alias("left"), nothing.alias("hits"))

@@ -229,6 +229,92 @@ def test_licenses(spark, docs):
     assert all(not r.licenses for r in licenses.scan_licenses(docs).collect())
 
 
+APACHE_HEADER = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+GPL_HEADER = """Copyright (C) 2020 The Authors
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+MIT_HEADER = """MIT License
+
+Copyright (c) 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD2_HEADER = """Copyright (c) 2020, The Authors
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD3_HEADER = f"""{BSD2_HEADER}
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+HEADERS = {
+    "Apache-2.0": APACHE_HEADER,
+    "GPL-3.0-or-later": GPL_HEADER,
+    "MIT": MIT_HEADER,
+    "BSD-2-Clause": BSD2_HEADER,
+    "BSD-3-Clause": BSD3_HEADER,
+}
+
+
+def licenses_of(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licenses for r in licenses.scan_licenses(rows).orderBy("doc_id").collect()]
+
+
+def test_published_license_headers(spark):
+    layouts = [
+        lambda text: text,
+        lambda text: "".join(f"# {line}".rstrip() + "\n" for line in text.splitlines()) + "import os\n",
+        lambda text: "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.splitlines()) + " */\nint x;\n",
+        lambda text: "".join(f"// {line}\r\n" for line in text.splitlines()),
+        lambda text: " ".join(text.split()),
+    ]
+    got = licenses_of(spark, [layout(text) for text in HEADERS.values() for layout in layouts])
+    assert got == [[name] for name in HEADERS for _ in layouts]
+
+
 def test_url_verdicts(spark):
     urls = [
         ("http://A.Example.NET/en/x?q", "example.net/en/", "allow"),
