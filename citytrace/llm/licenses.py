@@ -4,6 +4,9 @@ A text is cut into sentences, and each normalised sentence is looked up in a tab
 of known licence sentences, which are cut in the same way. A licence is an ordered rule over their identifiers: it
 is recognised where the text's known sentences follow each other in the rule's
 order, whatever stands between them.
+
+Notices that only name a licence come in many wordings. What a sentence says after
+words like "licensed under" is searched for the names in a second table.
 """
 
 from __future__ import annotations
@@ -22,13 +25,7 @@ SENTENCES = {
     "persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "apache-short": "Licensed under the Apache License, Version 2.0.",
-    "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
-    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
@@ -36,6 +33,18 @@ SENTENCES = {
     "disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
     "derived from this software without specific prior written permission.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter "
+    "it and redistribute it freely, subject to the following restrictions:",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and "
+    "transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is "
+    "furnished to do so, all subject to the following:",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain.",
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
     "cc-by-short": "Licensed under CC BY 4.0.",
     "cc-by-sa-short": "Licensed under CC BY-SA 4.0.",
@@ -52,44 +61,118 @@ class Rule:
     sentences: tuple[str, ...]
 
 
+STATEMENT = (
+    r"(?<!not )(?<!never )(?<!longer )(?<!formerly )(?<!previously )\b(?:(?:licen[sc]ed|released|distributed|redistributed|published|"
+    r"available|provided|shared|used|covered|governed|modify it|possible) (?:under|by)|subject to|licen[sc]e identifier|^licen[sc]e) "
+    r"(.*?)(?:\b(?:not|unlike|see|except|instead|but)\b.*)?$"
+)
+"""What a normalised sentence names as its licence."""
+
+
+@dataclass(frozen=True)
+class Notice:
+    """A licence, its kind, and a pattern of its names and SPDX identifier in normalised words."""
+
+    id: str
+    license: str
+    kind: str
+    names: str
+
+
+def gnu_notices(short: str, name: str, versions: dict[str, str]) -> list[Notice]:
+    """Notices of a GNU licence, for each version with and without later ones."""
+    later = r" (?:of the licen[sc]e )?or (?:at your option )?(?:any )?(?:later|newer|higher)\b"
+    found = []
+    for version, digits in versions.items():
+        named = (
+            rf"(?:(?:{name}|\b{short})(?: {short})?(?: as published by the free software foundation)?(?: either)?(?: version)? ?v?{digits}"
+            rf"|version {digits} of the (?:gnu )?(?:{name}|{short}))\b"
+        )
+        major = version.removesuffix(".0")
+        found.append(Notice(f"{short}{major}-later", f"{short.upper()}-{version}-or-later", "copyleft", f"{named}(?={later})"))
+        found.append(Notice(f"{short}{major}-short", f"{short.upper()}-{version}-only", "copyleft", f"{named}(?!{later})"))
+    return found
+
+
+def creative_commons_notices() -> list[Notice]:
+    """Notices of the Creative Commons licences with attribution."""
+    words = {"nc": "(?:nc|non ?commercial)", "sa": "(?:sa|share ?alike)", "nd": "(?:nd|no ?deriv(?:ative)?s(?: works)?)"}
+    kinds = {"": "permissive", "sa": "copyleft", "nd": "no derivatives", "nc": "non-commercial", "nc-sa": "non-commercial", "nc-nd": "non-commercial"}
+    found = []
+    for terms, kind in kinds.items():
+        code = f"by-{terms}".strip("-")
+        extra = "".join(f" {words[t]}" for t in terms.split("-") if t)
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            number = version.replace(".", " ")
+            names = rf"\b(?:cc|creative commons)(?: cc)? (?:by|attribution){extra}(?: licen[sc]e)?(?: version)? ?v?{number}\b"
+            own = f"cc-{code}-short" if version == "4.0" else f"cc-{code}-{version}-short"
+            found.append(Notice(own, f"CC-{code.upper()}-{version}", kind, names))
+    return found
+
+
+NOTICES = (
+    Notice("mit-short", "MIT", "permissive", r"(?:^|\b(?:the|an?|or|and|of) )(?:mit|expat)\b(?! (?:0|style|like|university|press)\b)"),
+    Notice("mit-0-short", "MIT-0", "permissive", r"\bmit (?:0|no attribution)\b"),
+    Notice("apache-short", "Apache-2.0", "permissive", r"\b(?:apache|asl)(?: software)?(?: licen[sc]e)?(?: version)? ?v?2(?: 0)?\b"),
+    Notice("bsd3-short", "BSD-3-Clause", "permissive", r"\b(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd)\b"),
+    Notice("bsd2-short", "BSD-2-Clause", "permissive", r"\b(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd licen[sc]e)\b"),
+    Notice("0bsd-short", "0BSD", "permissive", r"\b(?:0bsd|(?:bsd )?zero clause bsd|bsd zero clause)\b"),
+    Notice("isc-short", "ISC", "permissive", r"(?:^|\b(?:the|an?|or|and|of) )isc\b"),
+    Notice("zlib-short", "Zlib", "permissive", r"\bzlib\b"),
+    Notice("boost-short", "BSL-1.0", "permissive", r"\b(?:boost software licen[sc]e|bsl 1 0)\b"),
+    Notice("unlicense-short", "Unlicense", "permissive", r"\bunlicense\b"),
+    Notice("cc0-short", "CC0-1.0", "permissive", r"\b(?:cc0|creative commons zero|waived all copyright and related or neighbou?ring rights)\b"),
+    *gnu_notices("gpl", "(?<!lesser )(?<!library )(?<!affero )general public licen[sc]e", {"2.0": r"2(?: 0)?+(?! 1\b)", "3.0": "3(?: 0)?+"}),
+    *gnu_notices("lgpl", "(?:lesser|library) general public licen[sc]e", {"2.0": r"2(?: 0)?+(?! 1\b)", "2.1": "2 1", "3.0": "3(?: 0)?+"}),
+    *gnu_notices("agpl", "affero general public licen[sc]e", {"3.0": "3(?: 0)?+"}),
+    Notice("mpl2-short", "MPL-2.0", "copyleft", r"\b(?:mozilla public licen[sc]e|mpl)(?: mpl)?(?: version| v)? ?v?2(?: 0)?\b"),
+    Notice("epl1-short", "EPL-1.0", "copyleft", r"\b(?:eclipse public licen[sc]e|epl)(?: epl)?(?: version| v)? ?v?1(?: 0)?\b"),
+    Notice("epl2-short", "EPL-2.0", "copyleft", r"\b(?:eclipse public licen[sc]e|epl)(?: epl)?(?: version| v)? ?v?2(?: 0)?\b"),
+    *creative_commons_notices(),
+)
+
 RULES = (
     Rule("BSD-3-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     Rule("BSD-2-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary")),
     Rule("MIT", "permissive", ("mit-grant", "mit-notice")),
-    Rule("MIT", "permissive", ("mit-short",)),
-    Rule("Apache-2.0", "permissive", ("apache-notice", "apache-copy")),
-    Rule("Apache-2.0", "permissive", ("apache-short",)),
-    Rule("GPL-3.0-or-later", "copyleft", ("gpl-grant", "gpl-warranty")),
-    Rule("GPL-3.0-only", "copyleft", ("gpl3-short",)),
-    Rule("CC-BY-NC-4.0", "non-commercial", ("cc-by-nc-short",)),
-    Rule("CC-BY-SA-4.0", "copyleft", ("cc-by-sa-short",)),
-    Rule("CC-BY-4.0", "permissive", ("cc-by-short",)),
+    Rule("ISC", "permissive", ("isc-grant",)),
+    Rule("ISC", "permissive", ("isc-grant-and",)),
+    Rule("0BSD", "permissive", ("0bsd-grant",)),
+    Rule("Zlib", "permissive", ("zlib-grant",)),
+    Rule("BSL-1.0", "permissive", ("boost-grant",)),
+    Rule("Unlicense", "permissive", ("unlicense-grant",)),
+    *(Rule(n.license, n.kind, (n.id,)) for n in NOTICES),
 )
 """Tried in this order; a rule uses its sentences up, so longer rules come first."""
 
 
 def normalised_sentence(sentence: Column) -> Column:
-    """Lower case, with each run of anything but ASCII letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    """Lower case, with each run of anything but ASCII letters and digits as one space; a plus sign reads "or later"."""
+    return F.trim(F.regexp_replace(F.replace(F.lower(sentence), F.lit("+"), F.lit(" or later ")), "[^a-z0-9]+", " "))
 
 
 def sentences(text: Column, known: dict[str, str] = SENTENCES) -> Column:
     """The text's sentences.
 
-    They are cut after `.`, `!`, `?` or `:` with white space, before a web address, at
+    A line with an SPDX identifier or a `License:` field is one sentence. Others are cut after `.`, `!`, `?` or `:` with white space, before a web address, at
     blank lines, and before words that start a known sentence, capitals included. Other
     line breaks, and comment marks at the start of a line, don't cut a sentence.
     """
     starts = sorted({" ".join(t.split()[:2]) for t in known.values()})
     start = "|".join(map(re.escape, starts))
-    return F.split(text, rf"(?<=[.!?:])\s[\s*#/]*|\s(?=https?://)|\n[\s*#/]*\n|[\s*#/](?=(?:{start})\b)")
+    field = r"(?:License-Identifier|\b[Ll]icense):"
+    after = rf"(?<=[.!?:])(?<! v\.)(?<!License-Identifier:)(?<!\b[Ll]icense:)\s[\s*#/]*|\s(?=SPDX-License)|\n(?<={field}[^\n]{{1,120}}\n)"
+    return F.split(text, rf"{after}|\s(?=https?://)|\n[\s*#/]*\n|[\s*#/](?=(?:{start})\b)")
 
 
-def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, known: dict[str, str] = SENTENCES, rules: tuple[Rule, ...] = RULES, notices: tuple[Notice, ...] = NOTICES
+) -> DataFrame:
     """For each row: `doc_id, sentence_ids, licenses, kinds`.
 
     `sentence_ids` has the known sentences in text order, repeated ones too; the parts of
-    an entry of `known` that is cut itself are numbered, as in `gpl-grant/2`. `licenses`
+    an entry of `known` that is cut itself are numbered, as in `grant/2`. A sentence that
+    names several licences has an identifier for each. `licenses`
     and `kinds` have the recognised licences once each, in the order of the rules. Null
     and empty texts, and texts without known sentences, have empty lists. Works within
     each row, without a shuffle.
@@ -104,17 +187,22 @@ def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: tup
         # Entries may have parts in common, which keep their first name.
         parts[row["id"]] = [by_text.setdefault(t, row["id"] if len(cut) == 1 else f"{row['id']}/{k}") for k, t in enumerate(cut, 1)]
     table = F.create_map(*(F.lit(x) for pair in by_text.items() for x in pair))
-    lengths = [len(t) for t in by_text]
+    unknown = F.array().cast("array<string>")
 
-    def identify(sentence: Column) -> Column:
-        # A sentence shorter than all known ones needs no normalising.
-        return F.when(F.length(sentence) >= min(lengths), F.try_element_at(table, normalised_sentence(sentence)))
+    def named(statement: Column) -> Column:
+        return F.when(statement != "", F.array_compact(F.array(*(F.when(statement.rlike(n.names), F.lit(n.id)) for n in notices)))).otherwise(unknown)
 
-    found = docs.select(
-        "doc_id", F.filter(F.transform(sentences(F.coalesce("text", F.lit("")), known), identify), lambda i: i.isNotNull()).alias("sentence_ids")
-    )
+    def identify(sentence: Column) -> Column:
+        same = F.try_element_at(table, sentence)
+        # The one-element array has the statement worked out once for all names.
+        statement = F.array(F.regexp_extract(sentence, STATEMENT, 1))
+        notice = F.contains(sentence, F.lit("under ")) | F.contains(sentence, F.lit("licen")) | F.contains(sentence, F.lit("subject to "))
+        return F.when(same.isNotNull(), F.array(same)).when(notice, F.flatten(F.transform(statement, named))).otherwise(unknown)
+
+    cut = F.transform(sentences(F.coalesce("text", F.lit("")), known), normalised_sentence)
+    found = docs.select("doc_id", F.flatten(F.transform(cut, identify)).alias("sentence_ids"))
     steps = F.array(
-        *(F.struct(F.lit("".join(f",{p}," for s in r.sentences for p in parts[s])).alias("ids"), F.lit(r.license).alias("license"), F.lit(r.kind).alias("kind")) for r in rules)
+        *(F.struct(F.lit("".join(f",{p}," for s in r.sentences for p in parts.get(s, [s]))).alias("ids"), F.lit(r.license).alias("license"), F.lit(r.kind).alias("kind")) for r in rules)
     )
     nothing = F.array().cast("array<struct<license:string,kind:string>>")
     start = F.struct(F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(",")).alias("left"), nothing.alias("hits"))

@@ -315,6 +315,43 @@ def test_published_license_headers(spark):
     assert got == [[name] for name in HEADERS for _ in layouts]
 
 
+def test_license_notices(spark):
+    gnu = "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\nLicense "
+    fsf = "as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    notices = {
+        "Licensed under the MIT License.": ["MIT"],
+        "# Tool\nThis project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details": ["MIT"],
+        "#!/bin/sh\n# SPDX-License-Identifier: MIT\nset -e": ["MIT"],
+        "// SPDX-License-Identifier: (Apache-2.0 OR MIT)\nuse std;": ["MIT", "Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0+ */": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1-only"],
+        "Released under the GPLv3.": ["GPL-3.0-only"],
+        gnu.format("program", "") + fsf.format("2"): ["GPL-2.0-or-later"],
+        gnu.format("library", "Lesser ") + fsf.format("2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("program", "Affero ") + fsf.format("3"): ["AGPL-3.0-or-later"],
+        gnu.format("program", "") + "version 2 as published by the Free Software Foundation.": ["GPL-2.0-only"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not": ["MPL-2.0"],
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+        "which is available at https://www.eclipse.org/legal/epl-2.0/": ["EPL-2.0"],
+        "To the extent possible under law, the author has waived all copyright\nand related or neighboring rights to this work.": ["CC0-1.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": ["CC-BY-NC-SA-3.0"],
+        "This code is not licensed under the MIT License.": [],
+        "The parcel was released under the old bridge by the MIT University team.": [],
+        "License: see the MIT License for an example of a short text": [],
+    }
+    assert dict(zip(notices, licenses_of(spark, notices), strict=True)) == notices
+
+
+def test_known_license_sentences_in_any_line_breaks(spark):
+    texts, expected = [], []
+    for name, text in licenses.SENTENCES.items():
+        words = text.split()
+        texts += [" ".join(words[:k]) + "\n" + " ".join(words[k:]) for k in range(1, len(words))]
+        expected += [[name]] * (len(words) - 1)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.sentence_ids for r in licenses.scan_licenses(rows).orderBy("doc_id").collect()] == expected
+
+
 def test_url_verdicts(spark):
     urls = [
         ("http://A.Example.NET/en/x?q", "example.net/en/", "allow"),
