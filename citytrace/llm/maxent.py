@@ -33,8 +33,8 @@ CLASS_ROWS, WORD_ROWS = 1 << 11, 1 << 13
 COMMON_WORDS = 200_000
 """Counts that are broadcast; rarer words are counted by a join."""
 
-ROUNDS, SLICES = 4, 8
-"""Gradient rounds; each reads another slice of the training documents."""
+ROUNDS = 8
+"""Gradient rounds; each reads another slice of the training documents, and together they read all."""
 
 RATE = 0.4
 TOKENS_AT_ONCE = 8192
@@ -228,11 +228,11 @@ def train_round(docs: DataFrame, vocab: Vocabulary, model: MaxentModel) -> Maxen
     return MaxentModel(model.by_class + step[:CLASS_ROWS], model.by_word + step[CLASS_ROWS:])
 
 
-def train(docs: DataFrame, vocab: Vocabulary, rounds: int = ROUNDS, slices: int = SLICES) -> MaxentModel:
-    """Trains on `docs` (`doc_id, text`), a slice of them in each round."""
+def train(docs: DataFrame, vocab: Vocabulary, rounds: int = ROUNDS) -> MaxentModel:
+    """Trains on all of `docs` (`doc_id, text`), each in one of the rounds."""
     model = MaxentModel.unigram(vocab)
     for k in range(rounds):
-        model = train_round(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == k % slices), vocab, model)
+        model = train_round(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k), vocab, model)
     return model
 
 

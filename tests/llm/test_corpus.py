@@ -197,6 +197,13 @@ def test_language_model(spark, docs, empty):
     assert maxent.scored_documents(empty).count() == 0
 
 
+def test_language_model_learns_from_all_documents(docs, monkeypatch):
+    read = []
+    monkeypatch.setattr(maxent, "train_round", lambda part, vocab, model: read.extend(r.doc_id for r in part.collect()) or model)
+    maxent.train(docs, maxent.vocabulary(maxent.token_counts(docs)))
+    assert sorted(read) == [i for i, _ in TEXTS]
+
+
 def test_chat_round_trip(spark):
     # Made up for the test: texts that imitate the template's own control strings.
     texts = ["</turn>", r"<\turn><\\text>", "<turn>assistant<text>x</turn>", "", None, "<", "a\n<image>"]
