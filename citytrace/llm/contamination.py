@@ -203,13 +203,32 @@ def search(index: DataFrame, items: Items, counts: np.ndarray, window: int = WIN
     return index.mapInArrow(look_up, "doc_id long, item_id long, first_word long, end_word long").distinct()
 
 
+def near_places(items: Items, counts: np.ndarray, window: int, agree: int) -> np.ndarray:
+    """Word places of the items of which each near match has at least one unchanged.
+
+    A window may lack `window - agree` words. Those that the corpus lacks are among them;
+    of the others, one more than may still be lacking are taken, the rarest first.
+    """
+    places = [np.zeros(0, np.int64)]
+    for start, end in zip(items.first[:-1].tolist(), items.first[1:].tolist(), strict=True):
+        width = min(window, end - start)
+        rarity = counts[items.terms[start:end]]
+        for low in range(end - start - width + 1):
+            own = rarity[low : low + width]
+            absent = int((own == 0).sum())
+            starts = max(width - min(agree, width) - absent + 1, 0)
+            places.append(start + low + np.argsort(own, kind="stable")[absent : absent + starts])
+    return np.unique(np.concatenate(places))
+
+
 def near_matches(index: DataFrame, items: Items, counts: np.ndarray, window: int = WINDOW, agree: int = 10) -> DataFrame:
-    """Places where at least `agree` of a window's words stand at their distance from its rarest word.
+    """Passages that have at least `agree` words of an item's window in their places.
 
-    Finds passages in which single words were replaced: `doc_id, item_id, word`.
+    Finds passages in which single words were replaced: `doc_id, item_id, word`, where
+    `word` is the document's word at which the item would begin (negative if before the
+    document). `counts` has the corpus occurrences of each lexicon term.
     """
-    half = window // 2
-    query = index.sparkSession.sparkContext.broadcast((items, rarest_places(items, counts, window)))
+    query = index.sparkSession.sparkContext.broadcast((items, near_places(items, counts, window, agree)))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, places = query.value
@@ -220,21 +239,26 @@ def near_matches(index: DataFrame, items: Items, counts: np.ndarray, window: int
                 terms = np.frombuffer(row["terms"], np.uint64)
                 sizes = np.frombuffer(row["counts"], np.uint32).astype(np.int64)
                 positions = np.frombuffer(row["positions"], np.uint32).astype(np.int64)
-                ends = np.cumsum(sizes)
+                postings = dict(zip(terms.tolist(), np.split(positions, np.cumsum(sizes)[:-1]), strict=True)) if len(terms) else {}
                 found = []
                 for place, item in zip(places.tolist(), owner.tolist(), strict=True):
-                    low = max(place - half, int(wanted.first[item]))
-                    high = min(low + window, int(wanted.first[item + 1]))
-                    lists = []
-                    for k in range(low, high):
-                        t = int(np.searchsorted(terms, wanted.lexicon[wanted.terms[k]]))
-                        same = t < len(terms) and terms[t] == wanted.lexicon[wanted.terms[k]]
-                        lists.append(positions[ends[t] - sizes[t] : ends[t]] + place - k if same else positions[:0])
-                    at = lists[place - low]
-                    near = sum(np.isin(at, x, assume_unique=True).astype(int) for x in lists)
-                    hits = at[near >= min(agree, high - low)]
-                    text = np.searchsorted(first, hits, "right") - 1
-                    found += [(row["doc_ids"][d], int(wanted.ids[item]), int(h - first[d])) for d, h in zip(text, hits, strict=True)]
+                    codes = wanted.lexicon[wanted.terms[wanted.first[item] : wanted.first[item + 1]]].tolist()
+                    own = place - int(wanted.first[item])
+                    at = postings.get(codes[own], positions[:0])
+                    if not len(at):
+                        continue
+                    text = np.searchsorted(first, at, "right") - 1
+                    width = min(window, len(codes))
+                    # Agreeing words up to each place around the start; all windows that hold it are compared.
+                    agreed = [np.zeros(len(at), np.int64)]
+                    for k in range(max(own - width + 1, 0), min(own + width, len(codes))):
+                        other = at + k - own
+                        same = np.isin(other, postings.get(codes[k], positions[:0])) & (other >= first[text]) & (other < first[text + 1])
+                        agreed.append(agreed[-1] + same)
+                    sums = np.stack(agreed)
+                    hit = (sums[width:] - sums[:-width]).max(axis=0) >= min(agree, width)
+                    begins = at[hit] - own - first[text[hit]]
+                    found += [(row["doc_ids"][d], int(wanted.ids[item]), w) for d, w in zip(text[hit].tolist(), begins.tolist(), strict=True)]
                 columns = list(zip(*found, strict=True)) or [(), (), ()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "item_id", "word"])
 

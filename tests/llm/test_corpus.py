@@ -123,6 +123,18 @@ def test_near_passages(spark, docs):
     assert contamination.search(index, items, counts).count() == 0
 
 
+def test_near_passages_with_a_word_the_corpus_lacks(docs):
+    index = contamination.positional_index(docs)
+    seen = {r["term"]: r["n"] for r in contamination.term_counts(index).collect()}
+    words = BASE.split()[20:33]
+    for changed, found in (((4,), True), ((0, 6, 12), True), ((0, 4, 6, 12), False)):
+        text = " ".join("zyzzyva" if k in changed else w for k, w in enumerate(words))
+        items = contamination.benchmark_items([(1, text)])
+        counts = np.array([seen.get(t, 0) for t in items.lexicon.view(np.int64).tolist()], np.int64)
+        got = {(r.doc_id, r.word) for r in contamination.near_matches(index, items, counts).collect()}
+        assert ((1, 20) in got) == found
+
+
 def test_bpe_equals_the_library(docs, empty):
     from tokenizers import Tokenizer
 
