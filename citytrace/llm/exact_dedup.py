@@ -104,12 +104,16 @@ def exact_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     )
 
 
-def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """`docs` without the rows whose text another row with a smaller `doc_id` has."""
-    dropped = exact_groups(docs, counters).where(~F.col("kept"))
-    same_row = docs["doc_id"].eqNullSafe(dropped["doc_id"])
-    same_text = F.sha2(normalised(docs["text"]).cast("binary"), 256) == dropped["text_sha256"]
-    return docs.join(dropped, same_row & same_text, "left_anti")
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """`docs` with one row of each text, the one with the smallest `doc_id`.
+
+    A null `doc_id` stays only where all rows of the text have none. Of rows that share
+    a text and a `doc_id`, any one stays.
+    """
+    # Each task reduces its own copies first, so a frequent text sends one row a task.
+    digest = F.sha2(normalised(F.col("text")).cast("binary"), 256)
+    first = F.min_by(F.struct("*"), F.struct(F.col("doc_id").isNull(), F.col("doc_id")))
+    return docs.groupBy(digest.alias("digest")).agg(first.alias("row")).select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,12 @@ def test_exact_groups(docs, empty):
     assert exact_dedup.exact_groups(empty).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "a b"), (None, "a b"), (None, "c"), (None, "c"), (3, None), (3, "")]
+    kept = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").replace("  ", " ")) for r in kept) == [(0, "c"), (1, "a b"), (3, "")]
+
+
 def test_misra_gries_keeps_frequent_values():
     values = [b"a"] * 40 + [bytes([k]) for k in range(60)]
     found = exact_dedup.misra_gries((values[k::7] for k in range(7)), 3)
