@@ -3,10 +3,14 @@ and the flight board kept up to date from snapshots."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrace.operators import parking
+from citytrace.session import checkpoint_dir
+from citytrace.sinks.versions import VersionedTable
 from citytrace.sources.tables import load
 
 
@@ -87,9 +91,34 @@ def merge_flight_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def flight_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flight table after applying flight-board snapshots in order."""
-    return merge_flight_snapshots(load(spark, data_dir, "flight_snapshots"))
+def apply_flight_snapshots(snapshots: DataFrame, table: VersionedTable) -> None:
+    """Applies the snapshots that are newer than those the flight table has seen.
+
+    The merged table is written beside the old one and takes its place in one step. The
+    time of the last applied snapshot is kept with the table, so the same snapshots again
+    change nothing.
+    """
+    last = snapshots.agg(F.max(F.unix_micros("polled_at"))).first()[0]
+    seen = table.done("snapshots")
+    if last is None or (seen is not None and last <= seen):
+        return
+    new = snapshots if seen is None else snapshots.where(F.unix_micros("polled_at") > seen)
+
+    def merged(current: DataFrame, board: DataFrame) -> DataFrame:
+        absent = current.join(board, ["flightno", "ftype"], "left_anti").withColumn("isdelete", F.lit(1))
+        return board.unionByName(absent)
+
+    table.merge(merge_flight_snapshots(new), merged, done=("snapshots", last))
+
+
+def flight_snapshot_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The flight table at `path` after applying the flight-board snapshots in order.
+
+    Without `path`, it is a new table beside the checkpoints.
+    """
+    table = VersionedTable(spark, path or f"{checkpoint_dir(spark)}/flights-{uuid.uuid4().hex}")
+    apply_flight_snapshots(load(spark, data_dir, "flight_snapshots"), table)
+    return table.read()
 
 
 def parking_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,15 @@ from citytrace.sources.charset import decode_lines
 from citytrace.sources.tables import feed_lines
 
 
-def landed(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
-    """Decoded lines under a path prefix: `path, line`."""
-    return decode_lines(feed_lines(spark, data_dir, prefix)).select("path", F.col("text").alias("line"))
+def landed(spark: SparkSession, data_dir: str, prefix: str, with_bytes: bool = False) -> DataFrame:
+    """Decoded lines under a path prefix: `path, line`, and the original bytes as `value` if asked for."""
+    lines = decode_lines(feed_lines(spark, data_dir, prefix))
+    return lines.select("path", F.col("text").alias("line"), *(["value"] if with_bytes else []))
+
+
+def _carried(df: DataFrame) -> list[str]:
+    """What parsed rows keep of their landed line."""
+    return [c for c in ("path", "line", "value") if c in df.columns]
 
 
 # ---------------------------------------------------------------- fare taps
@@ -43,8 +49,7 @@ def parse_fare_taps(lines: DataFrame, as_of_epoch: int, zone: str = ZONE, city:
     veh = field(f, 8)
     bus_like = trans_type.isin(3, 4)
     df = df.select(
-        "path",
-        "line",
+        *_carried(df),
         "_f",
         field(f, 0).alias("card_id"),
         trans_type.alias("trans_type"),
@@ -116,8 +121,7 @@ def parse_bike_locks(lines: DataFrame, as_of_epoch: int, zone: str = ZONE) -> Da
     v = F.col("_v")
     loc_time = local_text_to_epoch(field(v, 1), "yyyy-M-d H:m:s", zone)
     df = df.select(
-        "path",
-        "line",
+        *_carried(df),
         is_insert.alias("_ins"),
         F.size("_v").alias("_n"),
         F.trim(field(v, 0)).alias("bike_id"),
@@ -155,8 +159,7 @@ def parse_bike_positions(lines: DataFrame, operator: int = 1) -> DataFrame:
     g_lng = field(f, 6).try_cast("double")
     g_lat = field(f, 7).try_cast("double")
     df = df.select(
-        "path",
-        "line",
+        *_carried(df),
         F.size("_f").alias("_n"),
         field(f, 3).alias("bike_id"),
         F.lit(operator).alias("operator"),
@@ -168,7 +171,7 @@ def parse_bike_positions(lines: DataFrame, operator: int = 1) -> DataFrame:
     w_lng, w_lat = gcj_to_wgs(F.col("_glng"), F.col("_glat"))
     reason = F.when(F.col("_n") < 8, "short").when(blank(F.col("bike_id")), "blank_field").when(F.col("loc_time").isNull(), "bad_time")
     return fence(df).select(
-        "path", "line", "bike_id", "operator", "bike_type", "loc_time", w_lng.alias("lng"), w_lat.alias("lat"), reason.alias("reason")
+        *_carried(df), "bike_id", "operator", "bike_type", "loc_time", w_lng.alias("lng"), w_lat.alias("lat"), reason.alias("reason")
     )
 
 
@@ -202,8 +205,7 @@ def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
     present = F.filter(classes, lambda s: s["n"] > 0)
     df = fence(
         df.select(
-            "path",
-            "line",
+            *_carried(df),
             bad.alias("_bad"),
             field(f, 1).alias("detector_fid"),
             field(f, 3).alias("lane_fid"),
@@ -272,8 +274,7 @@ def parse_weather(lines: DataFrame, as_of_epoch: int, zone: str = ZONE) -> DataF
     shape_ok = (F.size(f) == 21) & ~F.array_contains(f, "") & date_ok & slot.between(1, 288)
     df = fence(
         df.select(
-            "path",
-            "line",
+            *_carried(df),
             F.coalesce(shape_ok, F.lit(False)).alias("_ok"),
             field(f, 0).alias("grid_fid"),
             F.substring(date, 1, 8).try_cast("int").alias("fdate"),
@@ -370,8 +371,7 @@ def _plate_reads(df: DataFrame, pick: dict[str, int], min_fields: int) -> DataFr
     _, save_epoch = repair_time_text(F.col("_raw_t"))
     plate = F.trim(g["plate"])
     out = df.select(
-        "path",
-        "line",
+        *_carried(df),
         "_n",
         _or_default(g["id"]).alias("id"),
         plate.alias("vehicle_fid"),

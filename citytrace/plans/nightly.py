@@ -1,20 +1,22 @@
 """The nightly run: every landed text feed to its standard table, its rejects to quarantine.
 
 A run rewrites whole tables from all landed lines, so running it twice changes nothing.
-Its ledger accounts for each landed line: it is written, repeats a written one, or is
-in quarantine with a reason.
+Its ledger counts each kind of line where it is found: landed ones in the source, rejected
+and written ones in the tables on disk, repeats among the accepted lines. So a line that
+is lost on the way shows up as a difference.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytrace.config import AS_OF, local_epoch
+from citytrace.config import AS_OF, CITY_CODE, local_epoch
 from citytrace.functions.times import with_local_parts
 from citytrace.operators.dedup import keep_least
 from citytrace.operators.positions import PositionLayout, parse_positions
@@ -31,7 +33,7 @@ class StandardLoad:
     """How one feed becomes a table with one row per key, partitioned by date."""
 
     lines: Callable[[SparkSession, str], DataFrame]
-    """Landed rows with `path` and `line`."""
+    """Landed rows with `path` and `line`, and `value` where the line came as bytes."""
     parse: Callable[[DataFrame, int], DataFrame]
     """Typed rows that keep `path` and `line` and give a `reason` to rejected ones."""
     keys: tuple[str, ...]
@@ -43,7 +45,8 @@ class StandardLoad:
     def rows(self, parsed: DataFrame) -> DataFrame:
         """The table's rows, with its partition columns."""
         kept = keep_least(parsed.filter(F.col("reason").isNull()), self.keys, self.columns)
-        return with_local_parts(kept, self.time) if self.time else kept
+        dated = with_local_parts(kept, self.time) if self.time else kept
+        return dated if "city" in dated.columns or "city" not in self.parts else dated.withColumn("city", F.lit(CITY_CODE))
 
 
 def _positions(layout: PositionLayout) -> StandardLoad:
@@ -56,7 +59,7 @@ def _positions(layout: PositionLayout) -> StandardLoad:
 
 
 def _feed(prefix: str, parse: Callable[[DataFrame, int], DataFrame], keys: tuple[str, ...], columns: list[str], **more) -> StandardLoad:
-    return StandardLoad(lambda spark, data_dir: feeds.landed(spark, data_dir, prefix), parse, keys, tuple(columns), **more)
+    return StandardLoad(lambda spark, data_dir: feeds.landed(spark, data_dir, prefix, with_bytes=True), parse, keys, tuple(columns), **more)
 
 
 def _taxi_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,14 @@ LOADS = {
     "fare_tap_std": _feed(
         "/origin/card/fare/", feeds.parse_fare_taps, ("card_id", "trans_time", "vehicle_id", "trans_type"), feeds.FARE_COLUMNS
     ),
-    "bike_lock_std": _feed("/origin/bike/lock/", feeds.parse_bike_locks, ("bike_id", "loc_time"), feeds.BIKE_LOCK_COLUMNS, time="loc_time"),
+    "bike_lock_std": _feed(
+        "/origin/bike/lock/",
+        feeds.parse_bike_locks,
+        ("bike_id", "loc_time"),
+        feeds.BIKE_LOCK_COLUMNS,
+        time="loc_time",
+        parts=("city", *DAY),
+    ),
     "bike_position_std": _feed(
         "/origin/bike/position/",
         lambda lines, as_of: feeds.parse_bike_positions(lines),
@@ -111,35 +121,45 @@ LOADS = {
 }
 
 
-def run_load(spark: SparkSession, data_dir: str, name: str, out_root: str, as_of: str = AS_OF) -> None:
-    """Writes one load's table to `<out_root>/<name>` and its rejects to `<out_root>/rejects/load=<name>`."""
+def run_load(spark: SparkSession, data_dir: str, name: str, out_root: str, as_of: str = AS_OF) -> tuple[str, int, int, int, int]:
+    """Writes one load's table to `<out_root>/<name>` and its rejects to `<out_root>/rejects/load=<name>`.
+
+    Rejects keep the line as text and, in `content`, as the bytes that landed. Returns the
+    load's ledger row: `load, landed, rejected, repeats, written`. Lines are parsed once,
+    into a table beside the checkpoints.
+    """
     load = LOADS[name]
-    parsed = load.parse(load.lines(spark, data_dir), local_epoch(as_of))
-    table = load.rows(parsed).hint("rebalance", *load.parts)
-    table.write.mode("overwrite").partitionBy(*load.parts).parquet(f"{out_root}/{name}")
-    rejects = parsed.filter(F.col("reason").isNotNull()).select("path", "line", "reason")
+    once = f"{checkpoint_dir(spark)}/parsed-{name}-{uuid.uuid4().hex}"
+    lines = load.parse(load.lines(spark, data_dir), local_epoch(as_of))
+    lines.write.parquet(once)
+    parsed = spark.read.schema(lines.schema).parquet(once)
+
+    table = load.rows(parsed)
+    table.hint("rebalance", *load.parts).write.mode("overwrite").partitionBy(*load.parts).parquet(f"{out_root}/{name}")
+    content = F.col("value") if "value" in parsed.columns else F.col("line").cast("binary")
+    rejects = parsed.filter(F.col("reason").isNotNull()).select("path", "line", content.alias("content"), "reason")
     rejects.write.mode("overwrite").parquet(f"{out_root}/rejects/load={name}")
 
+    of_key = parsed.filter(F.col("reason").isNull()).groupBy(*load.keys).agg((F.count(F.lit(1)) - 1).alias("beyond"))
+    counts = (
+        load.lines(spark, data_dir).count(),
+        spark.read.schema(rejects.schema).parquet(f"{out_root}/rejects/load={name}").count(),
+        of_key.agg(F.coalesce(F.sum("beyond"), F.lit(0))).first()[0],
+        spark.read.schema(table.schema).parquet(f"{out_root}/{name}").count(),
+    )
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(once)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return name, *counts
+
+
+def nightly_standard_load(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, as_of: str = AS_OF, at_once: int = 4
+) -> DataFrame:
+    """Runs every load, `at_once` of them at a time, and returns the ledger: `load, landed, rejected, repeats, written`.
 
-def ledger(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """For each load: `load, landed, rejected, repeats, written`, counted in the written tables."""
-    counted = None
-    for name, load in LOADS.items():
-        schema = load.rows(load.parse(load.lines(spark, data_dir), 0)).schema
-        for kind, rows in (
-            ("landed", load.lines(spark, data_dir)),
-            ("rejected", spark.read.parquet(f"{out_root}/rejects/load={name}")),
-            ("written", spark.read.schema(schema).parquet(f"{out_root}/{name}")),
-        ):
-            one = rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("load"), F.lit(kind).alias("kind"), "n")
-            counted = one if counted is None else counted.unionAll(one)
-    wide = counted.groupBy("load").agg(*[F.sum(F.when(F.col("kind") == k, F.col("n"))).alias(k) for k in ("landed", "rejected", "written")])
-    return wide.select("load", "landed", "rejected", (F.col("landed") - F.col("rejected") - F.col("written")).alias("repeats"), "written")
-
-
-def nightly_standard_load(spark: SparkSession, data_dir: str, out_root: str | None = None, as_of: str = AS_OF) -> DataFrame:
-    """Runs every load and returns the ledger. Without `out_root`, a new folder beside the checkpoints is used."""
+    Without `out_root`, a new folder beside the checkpoints is used.
+    """
     out_root = out_root or f"{checkpoint_dir(spark)}/nightly-{uuid.uuid4().hex}"
-    for name in LOADS:
-        run_load(spark, data_dir, name, out_root, as_of)
-    return ledger(spark, data_dir, out_root)
+    with ThreadPoolExecutor(at_once) as pool:
+        rows = list(pool.map(lambda name: run_load(spark, data_dir, name, out_root, as_of), LOADS))
+    return spark.createDataFrame(rows, "load string, landed long, rejected long, repeats long, written long")

@@ -4,12 +4,15 @@ syncs by a two-column cursor, cursor reconciliation and retention."""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytrace.config import local_epoch
 from citytrace.operators.mapping import Rule, apply_mapping
+from citytrace.session import checkpoint_dir
+from citytrace.sinks.versions import VersionedTable
 from citytrace.sources.tables import load
 
 CURSOR = ("fdate", "period")
@@ -109,13 +112,47 @@ def reconcile_cursor(target: DataFrame, table: str, saved: tuple[int, int] | Non
     )
 
 
+def save_cursor(spark: SparkSession, cursor_path: str, table: str, cursor: tuple[int | None, int | None], now: str | None = None) -> None:
+    """Replaces the table's row in the cursor table, in one step."""
+    row = spark.createDataFrame([(table, *cursor, now)], "table string, fdate int, period int, saved_at string")
+    VersionedTable(spark, cursor_path, ["table"]).replace(row)
+
+
+def read_cursor(spark: SparkSession, cursor_path: str, table: str) -> tuple[int, int] | None:
+    """The saved cursor of a table, if there is one."""
+    cursors = VersionedTable(spark, cursor_path, ["table"])
+    row = cursors.read().where(F.col("table") == table).first() if cursors.exists() else None
+    return (row.fdate, row.period) if row and row.fdate is not None else None
+
+
+def correct_cursor(target: DataFrame, cursor_path: str, table: str) -> DataFrame:
+    """Compares the saved cursor with the target and saves the high-water mark where they differ.
+
+    Returns the comparison (see `reconcile_cursor`).
+    """
+    spark = target.sparkSession
+    found = reconcile_cursor(target, table, read_cursor(spark, cursor_path, table))
+    row = found.first()
+    if row.drift:
+        save_cursor(spark, cursor_path, table, (row.fixed_fdate, row.fixed_period))
+    return spark.createDataFrame([row], found.schema)
+
+
 def sync_cursor_reconcile(
-    spark: SparkSession, data_dir: str, saved: tuple[int, int] = (20240330, 288), target_before: str = "2024-04-01 00:00:00"
+    spark: SparkSession,
+    data_dir: str,
+    saved: tuple[int, int] = (20240330, 288),
+    target_before: str = "2024-04-01 00:00:00",
+    cursor_path: str | None = None,
 ) -> DataFrame:
-    """Drift between a saved sync cursor and the target's high-water mark, with the corrected cursor."""
-    src = load(spark, data_dir, "road_speeds")
-    target = src.filter(F.unix_seconds("update_time") < local_epoch(target_before))
-    return reconcile_cursor(target, "road_speeds", saved)
+    """Drift between a saved sync cursor and the target's high-water mark; the corrected cursor is saved.
+
+    Without `cursor_path`, the cursor table is a new folder beside the checkpoints.
+    """
+    cursor_path = cursor_path or f"{checkpoint_dir(spark)}/cursors-{uuid.uuid4().hex}"
+    save_cursor(spark, cursor_path, "road_speeds", saved)
+    target = load(spark, data_dir, "road_speeds").filter(F.unix_seconds("update_time") < local_epoch(target_before))
+    return correct_cursor(target, cursor_path, "road_speeds")
 
 
 def expire_rows(df: DataFrame, date_col: str, as_of: str, keep_days: int) -> DataFrame:
@@ -170,16 +207,6 @@ WHERE before IS NULL OR CAST(fdate AS BIGINT) * 1000 + period > before
 """
 
 
-def _read_cursor(spark: SparkSession, cursor_path: str, table: str) -> tuple[int, int] | None:
-    try:
-        rows = spark.read.parquet(cursor_path).filter(F.col("table") == table).collect()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e):
-            return None
-        raise
-    return (rows[0].fdate, rows[0].period) if rows and rows[0].fdate is not None else None
-
-
 def sync_step(
     spark: SparkSession, source: DataFrame, target_path: str, cursor_path: str, now: str, table: str = "road_speeds"
 ) -> int:
@@ -190,7 +217,7 @@ def sync_step(
     trusts the target and copies nothing twice. A step with no new rows adds
     nothing. Returns the number of rows appended.
     """
-    saved = _read_cursor(spark, cursor_path, table)
+    saved = read_cursor(spark, cursor_path, table)
     try:
         m = high_water_mark(spark.read.parquet(target_path)).collect()[0]
         mark = (m.fdate, m.period) if m.fdate is not None else None
@@ -207,7 +234,5 @@ def sync_step(
         cursor = (m.fdate, m.period)
     rows.unpersist()
     if cursor is not None:
-        spark.createDataFrame([(table, cursor[0], cursor[1], now)], "table string, fdate int, period int, saved_at string").write.mode(
-            "overwrite"
-        ).parquet(cursor_path)
+        save_cursor(spark, cursor_path, table, cursor, now)
     return n

@@ -6,30 +6,22 @@
   that receive rows.
 * `replace_period` - rerunnable load of a named period: as above, and what the table
   held of the period but the new rows lack ends up empty.
-* `swap_partitions` - rewrites partitions from a staged copy. The copy is noted before
-  the first partition changes, so a run that dies midway is finished by the next one.
-* `upsert_partitions` - keyed merge into the touched partitions, swapped in that way.
 * `compact` - distinct rows rebalanced into few files per partition.
 * `drop_expired_partitions` - retention on catalog tables by dropping whole
   partitions older than a cutoff.
 * `write_database` / `publish_messages` - relational and message sinks.
 
-Writers delete only the staged copies they made themselves; partitions are replaced
-by Spark's own overwrite.
+Partitions are replaced by Spark's own overwrite, one after the other. Tables that must
+change in one step, keyed merges among them, are in `citytrace.sinks.versions`.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytrace.operators.upsert import upsert_by_key
-from citytrace.session import checkpoint_dir
-
 
 def _rebalanced(df: DataFrame, parts: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     # Rebalance lets adaptive execution split a large partition value (a busy
@@ -109,56 +101,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return files.exists(p)
 
 
-def _note(spark: SparkSession, path: str, text: str) -> None:
-    p, files = _file(spark, path)
-    out = files.create(p, True)
-    out.write(bytearray(text.encode()))
-    out.close()
-
-
-def _swap_note(spark: SparkSession, path: str) -> str:
-    return f"{checkpoint_dir(spark)}/swap-{hashlib.md5(path.rstrip('/').encode()).hexdigest()}"
-
-
-def finish_swap(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
-    """Completes the swap that an interrupted run left behind, if there is one."""
-    note = _swap_note(spark, path)
-    noted = spark.read.text(note).first() if _exists(spark, note) else None
-    if noted and _exists(spark, f"{noted[0]}/_SUCCESS"):
-        replace_partitions(spark.read.parquet(noted[0]), path, parts)
-        _note(spark, note, "")
-
-
-def swap_partitions(merged: DataFrame, path: str, parts: Sequence[str]) -> None:
-    """Rewrites the partitions of `merged`, which may read the table at `path` itself."""
-    spark = merged.sparkSession
-    staging = f"{checkpoint_dir(spark)}/staged-{uuid.uuid4().hex}"
-    merged.write.partitionBy(*parts).parquet(staging)
-    if not spark.read.schema(merged.schema).parquet(staging).isEmpty():
-        _note(spark, _swap_note(spark, path), staging)
-        finish_swap(spark, path, parts)
-    p, files = _file(spark, staging)
-    files.delete(p, True)
-
-
-def upsert_partitions(
-    spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], parts: Sequence[str]
-) -> None:
-    """Merges `batch` into the partitioned table at `path`; the batch row wins per key.
-
-    Only partitions the batch touches are read, merged and rewritten, by way of a
-    staged copy (see `swap_partitions`). Applying the same batch again changes nothing.
-    """
-    finish_swap(spark, path, parts)
-    touched = batch.select(*parts).distinct()
-    if _exists(spark, path):
-        current = spark.read.parquet(path).join(touched, list(parts), "left_semi")
-        merged = upsert_by_key(current, batch.select(*current.columns), keys)
-    else:
-        merged = batch
-    swap_partitions(merged, path, parts)
-
-
 def compact(df: DataFrame, path: str, parts: Sequence[str], fmt: str = "parquet", value: str | None = None) -> None:
     """Writes distinct rows as few files per partition (Parquet, or text of one column)."""
     out = _rebalanced(df.distinct(), parts)

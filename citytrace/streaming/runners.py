@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citytrace.operators.dedup import keep_first_seen
 from citytrace.operators.zones import enrich_alerts, match_zones, visit_alerts
-from citytrace.sinks.writers import finish_swap, swap_partitions
+from citytrace.sinks.versions import VersionedTable
 
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, value string"
 
@@ -93,27 +93,19 @@ def keyed_merge_stream(
     parts: Sequence[str],
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keeps, per key, the row with the least `order` seen so far, in a partitioned table.
+    """Keeps, per key, the row with the least `order` seen so far, in a versioned table.
 
     The table keeps the order columns next to the row so later batches can be
     compared with it. Each batch only reads and rewrites the partitions it
-    touches. A batch replayed after a crash first completes the interrupted swap,
-    so no earlier row is lost.
+    touches, in one step. A batch replayed after a crash finds the table before it
+    or after it, and gives the same rows.
     """
     keep = list(columns) + [c for c in order if c not in columns]
+    table = VersionedTable(df.sparkSession, path, parts)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        finish_swap(spark, path, parts)
         best = keep_first_seen(batch, keys, order, keep)
-        touched = best.select(*parts).distinct()
-        try:
-            current = spark.read.parquet(path).join(touched, list(parts), "left_semi").select(*keep)
-            best = keep_first_seen(current.unionByName(best), keys, order, keep)
-        except Exception as e:  # first batch: the table does not exist yet
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-        swap_partitions(best, path, parts)
+        table.merge(best, lambda current, new: keep_first_seen(current.unionByName(new), keys, order, keep), done=(checkpoint, epoch_id))
 
     w = df.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(w, available_now)

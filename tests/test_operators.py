@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from citytrace.operators.ordered import with_previous
 from citytrace.operators.upsert import upsert_by_key
 from citytrace.operators.zones import match_zones, visit_alerts, visits
-from citytrace.plans.dims import merge_flight_snapshots, with_route_names
+from citytrace.plans.dims import apply_flight_snapshots, merge_flight_snapshots, with_route_names
 from citytrace.plans.messages import silence_alerts
 from citytrace.plans.sync import reconcile_cursor, replay_syncs, sync_round
+from citytrace.sinks.versions import VersionedTable
 
 UTC = dt.timezone.utc
 
@@ -131,7 +132,7 @@ def test_reconcile_cursor(spark):
     assert r.drift is False and r.mark_fdate is None
 
 
-def test_flight_merge_equals_sequential_application(spark):
+def test_flight_merge_equals_sequential_application(spark, scratch_dir):
     rng = random.Random(11)
     polls = [dt.datetime(2024, 3, 25, tzinfo=UTC) + dt.timedelta(hours=4 * i) for i in range(8)]
     keys = [("CZ1", "D"), ("cz1", "D"), ("MU2", "A"), ("CA3", "D")]
@@ -158,7 +159,14 @@ def test_flight_merge_equals_sequential_application(spark):
             cur = table.setdefault(k, {"companyid": k[0][:2]})
             cur.update(dict(zip(["deptime", "arrtime", "fstatus", "fromcity", "tocity"], v)), isdelete=0)
     got = {(r.flightno, r.ftype): (r.fstatus, r.tocity, r.companyid, r.isdelete) for r in merge_flight_snapshots(df).collect()}
-    assert got == {k: (v["fstatus"], v["tocity"], v["companyid"], v["isdelete"]) for k, v in table.items()}
+    expected = {k: (v["fstatus"], v["tocity"], v["companyid"], v["isdelete"]) for k, v in table.items()}
+    assert got == expected
+
+    board = VersionedTable(spark, f"{scratch_dir}/flights")
+    for last in (polls[2], polls[2], polls[5], polls[7]):
+        apply_flight_snapshots(df.where(F.col("polled_at") <= last), board)
+    assert {(r.flightno, r.ftype): (r.fstatus, r.tocity, r.companyid, r.isdelete) for r in board.read().collect()} == expected
+    assert board.version() == 3
 
 
 def test_silence_alerts_match_brute_force(spark):

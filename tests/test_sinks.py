@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citytrace.plans.loads import daily_reload, serving_upsert, standard_load
 from citytrace.plans.positions import FLEET_DAILY, TAXI, taxi_gps_std
+from citytrace.sinks.versions import VersionedTable
 from citytrace.sinks.writers import append_partitioned, compact, drop_expired_partitions, replace_partitions
 
 
@@ -74,7 +75,7 @@ def test_serving_upsert_is_idempotent(spark, small_dir, scratch_dir):
     pings = taxi_gps_std(spark, small_dir)
     serving_upsert(spark, pings.limit(50), out)
     serving_upsert(spark, pings, out)
-    once = _rows(spark.read.parquet(out).select("vehicle_id", "loc_time", "speed"))
+    once = _rows(VersionedTable(spark, out).read().select("vehicle_id", "loc_time", "speed"))
     serving_upsert(spark, pings, out)
-    assert _rows(spark.read.parquet(out).select("vehicle_id", "loc_time", "speed")) == once
+    assert _rows(VersionedTable(spark, out).read().select("vehicle_id", "loc_time", "speed")) == once
     assert len(once) == pings.count()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from citytrace.plans.messages import bus_ping_stream_sink, navigation_track_stream, NAV_TRACK_COLUMNS
 from citytrace.plans.positions import fleet_gps_std
 from citytrace.plans.zones import restricted_zone_alerts
+from citytrace.sinks.versions import VersionedTable
 from citytrace.sources.tables import load
 from citytrace.streaming import jobs
 from citytrace.streaming.runners import file_messages, run_to_end, zone_alert_stream
@@ -49,7 +50,7 @@ def test_bus_sink_and_navigation_stream_equal_batch(spark, mid_dir, scratch_dir)
     cols = ["partition", "offset", "fdate", "ftime", "device_id", "lng", "speed", "route"]
     for s in sinks:
         assert _rows(spark.read.parquet(s), cols) == _rows(batch, cols)
-    assert _rows(spark.read.parquet(nav), NAV_TRACK_COLUMNS) == _rows(navigation_track_stream(spark, mid_dir), NAV_TRACK_COLUMNS)
+    assert _rows(VersionedTable(spark, nav).read(), NAV_TRACK_COLUMNS) == _rows(navigation_track_stream(spark, mid_dir), NAV_TRACK_COLUMNS)
 
 
 def test_zone_alert_stream_equals_batch(spark, mid_dir, scratch_dir):
@@ -132,11 +133,11 @@ def test_other_message_streams_equal_batch(spark, mid_dir, scratch_dir):
     second.write.mode("append").parquet(src)
     run()
 
-    assert _rows(spark.read.parquet(out["ride"]), RIDEHAIL_COLUMNS) == _rows(ridehail_batch_stream(spark, mid_dir), RIDEHAIL_COLUMNS)
+    assert _rows(VersionedTable(spark, out["ride"]).read(), RIDEHAIL_COLUMNS) == _rows(ridehail_batch_stream(spark, mid_dir), RIDEHAIL_COLUMNS)
     cols = ["partition", "offset", "event_time", "age_s"]
     assert _rows(spark.read.parquet(out["stale"]), cols) == _rows(stale_record_filter(spark, mid_dir), cols)
     cols = ["device_id", "loc_time", "lng", "lat", "speed", "partition", "offset"]
-    assert _rows(spark.read.parquet(out["dedup"]), cols) == _rows(position_stream_dedup(spark, mid_dir), cols)
+    assert _rows(VersionedTable(spark, out["dedup"]).read(), cols) == _rows(position_stream_dedup(spark, mid_dir), cols)
     fleet = spark.read.text(out["fleet"])
     assert _rows(fleet, ["destination", "value"]) == _rows(fleet_relay_routing(spark, mid_dir), ["destination", "value"])
     archive = spark.read.text(out["archive"])

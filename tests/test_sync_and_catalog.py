@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from citytrace.operators.conform import Conform, conform_columns
 from citytrace.operators.parking import parking_catalog
-from citytrace.plans.sync import sync_step
+from citytrace.plans.sync import correct_cursor, read_cursor, save_cursor, sync_step
+from citytrace.sinks.versions import VersionedTable
 
 SRC = "id bigint, road_id bigint, fdate int, period int, speed double, travel_time double, sample_count int"
 
@@ -22,12 +23,24 @@ def test_sync_steps_copy_each_row_once(spark, scratch_dir):
     assert sync_step(spark, first, target, cursor, "2024-01-06 00:05:00") == 0
     more = first.unionByName(spark.createDataFrame([(3, 1, 20240106, 1, 3.0, 1.0, 1), (4, 1, 20240105, 100, 3.0, 1.0, 1)], SRC))
     # Simulated crash: the cursor table is lost after an append; the target's mark is trusted.
-    spark.createDataFrame([("other", 1, 1, "x")], "table string, fdate int, period int, saved_at string").write.mode("overwrite").parquet(cursor)
+    lost = spark.createDataFrame([("other", 1, 1, "x")], "table string, fdate int, period int, saved_at string")
+    VersionedTable(spark, cursor, ["table"]).replace(lost, F.lit(True))
     assert sync_step(spark, more, target, cursor, "2024-01-06 00:10:00") == 1
     rows = spark.read.parquet(target).orderBy("fdate", "period").collect()
     assert [(r.fdate, r.period, r.speed) for r in rows] == [(20240105, 287, -99.0), (20240105, 288, 2.0), (20240106, 1, 3.0)]
 
 
+def test_the_corrected_cursor_is_saved(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "cursors")
+    target = spark.createDataFrame([(20240331, 5), (20240330, 288)], "fdate int, period int")
+    save_cursor(spark, path, "other", (1, 2))
+    assert correct_cursor(target, path, "speeds").first().drift
+    assert not correct_cursor(target, path, "speeds").first().drift
+    assert read_cursor(spark, path, "speeds") == (20240331, 5) and read_cursor(spark, path, "other") == (1, 2)
+    assert correct_cursor(target.where("false"), path, "speeds").first().fixed_fdate is None
+    assert read_cursor(spark, path, "speeds") is None
+
+
 def test_parking_catalog(spark):
     areas = spark.createDataFrame([(1, "华强北", "福田")], "area_id long, area_name string, canton_name string")
     sections = spark.createDataFrame([(1, "一段", 1), (2, "二段", 9), (2, "二段", 9), (3, None, None)], "section_id long, section_name string, area_id long")

@@ -82,23 +82,6 @@ def test_a_reloaded_day_without_rows_ends_up_empty(spark, scratch_dir):
         assert sorted(r.v for r in spark.read.parquet(out).collect()) == ["new1", "new3", "old4"]
 
 
-def test_an_interrupted_swap_is_finished(spark, scratch_dir, monkeypatch):
-    out = os.path.join(scratch_dir, "t")
-    schema = "k int, v string, d int"
-    writers.upsert_partitions(spark, spark.createDataFrame([(1, "a", 1), (2, "b", 1)], schema), out, ["k"], ["d"])
-
-    def dies_midway(df, path, parts, sort_by=()):
-        spark.createDataFrame([(2, "b")], "k int, v string").write.mode("overwrite").parquet(f"{path}/d=1")
-        raise OSError("lost")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(writers, "replace_partitions", dies_midway)
-        with pytest.raises(OSError):
-            writers.upsert_partitions(spark, spark.createDataFrame([(3, "c", 1)], schema), out, ["k"], ["d"])
-    writers.upsert_partitions(spark, spark.createDataFrame([(3, "c", 1)], schema), out, ["k"], ["d"])
-    assert sorted((r.k, r.v) for r in spark.read.parquet(out).collect()) == [(1, "a"), (2, "b"), (3, "c")]
-
-
 def test_nightly_rejects_are_kept_with_their_reason(spark, small_dir, scratch_dir):
     for _ in range(2):
         nightly.run_load(spark, small_dir, "fare_tap_std", scratch_dir)
@@ -108,3 +91,16 @@ def test_nightly_rejects_are_kept_with_their_reason(spark, small_dir, scratch_di
     assert rejects.count() == parsed.filter("reason IS NOT NULL").count() > 0
     assert rejects.filter("line IS NULL OR reason IS NULL").count() == 0
     assert spark.read.parquet(f"{scratch_dir}/fare_tap_std").count() == load.rows(parsed).count()
+
+
+def test_nightly_ledger_counts_each_kind_of_line(spark, scratch_dir):
+    # Made-up lines: one event twice, one without a time, one with damaged bytes.
+    good = "INSERT INTO t VALUES ('b1', '2024-4-1 8:05:01', '22.5', '114.1', 's1', '开锁');".encode("gbk")
+    damaged = b"INSERT INTO t VALUES ('b2', '\xff\xff', '22.5', '114.1', 's1', 'x');"
+    path = "/origin/bike/lock/440300/bike_b/2024/04/01/a.sql"
+    lines = [(path, bytearray(v)) for v in (good, good, good, damaged, b"-- header")]
+    spark.createDataFrame(lines, "path string, value binary").write.parquet(f"{scratch_dir}/in/feed_lines.parquet")
+    assert nightly.run_load(spark, f"{scratch_dir}/in", "bike_lock_std", f"{scratch_dir}/out") == ("bike_lock_std", 5, 2, 2, 1)
+    kept = spark.read.parquet(f"{scratch_dir}/out/rejects").collect()
+    assert sorted(bytes(r.content) for r in kept) == sorted([damaged, b"-- header"])
+    assert spark.read.parquet(f"{scratch_dir}/out/bike_lock_std").select("city", "day").first() == (440300, 1)
