@@ -268,33 +268,35 @@ def classify_bus_csv(msgs: DataFrame, zone: str = ZONE) -> DataFrame:
     )
 
 
-def _window_start(seconds: int) -> Column:
-    e = _ts_epoch()
-    return F.timestamp_seconds(e - F.pmod(e, F.lit(seconds)))
-
-
-def feed_quality_counts(spark: SparkSession, data_dir: str, width_s: int = 300, max_age_s: int = 900) -> DataFrame:
-    """Per arrival window: total, usable, faulty, empty and sent (fresh usable) bus feed records."""
-    df = classify_bus_csv(messages(spark, data_dir, "bus_gps_csv"))
+def quality_windows(msgs: DataFrame, width_s: int = 300, max_age_s: int = 900) -> DataFrame:
+    """Per arrival window of bus CSV messages: total, usable, faulty, empty and sent (fresh usable) ones."""
     k = F.col("kind")
-    return df.groupBy(_window_start(width_s).alias("window_start")).agg(
+    counts = classify_bus_csv(msgs).groupBy(F.window("ts", f"{width_s} seconds")).agg(
         F.count(F.lit(1)).cast("bigint").alias("total"),
         F.count_if(k == "usable").cast("bigint").alias("usable"),
         F.count_if(k == "faulty").cast("bigint").alias("faulty"),
         F.count_if(k == "empty").cast("bigint").alias("empty"),
         F.count_if((k == "usable") & (F.col("age_s") < max_age_s)).cast("bigint").alias("sent"),
     )
+    return counts.select(F.col("window.start").alias("window_start"), "total", "usable", "faulty", "empty", "sent")
+
+
+def feed_quality_counts(spark: SparkSession, data_dir: str, width_s: int = 300, max_age_s: int = 900) -> DataFrame:
+    """Per arrival window: total, usable, faulty, empty and sent (fresh usable) bus feed records."""
+    return quality_windows(messages(spark, data_dir, "bus_gps_csv"), width_s, max_age_s)
+
+
+def loss_windows(msgs: DataFrame, width_s: int = 600, max_age_s: int = 900, limit: float = 0.005) -> DataFrame:
+    """Per arrival window of bus CSV messages: share of rejected ones and whether it is within the limit."""
+    counts = quality_windows(msgs, width_s, max_age_s)
+    rejected = F.col("total") - F.col("sent")
+    rate = (rejected / F.col("total")).cast("double")
+    return counts.select("window_start", "total", rejected.alias("rejected"), rate.alias("loss_rate"), (rate <= limit).alias("healthy"))
 
 
 def feed_loss_rate(spark: SparkSession, data_dir: str, width_s: int = 600, max_age_s: int = 900, limit: float = 0.005) -> DataFrame:
     """Per arrival window: share of rejected bus feed records and whether it is within the limit."""
-    df = classify_bus_csv(messages(spark, data_dir, "bus_gps_csv"))
-    rejected = (F.col("kind") != "usable") | (F.col("age_s") >= max_age_s)
-    out = df.groupBy(_window_start(width_s).alias("window_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("total"), F.count_if(rejected).cast("bigint").alias("rejected")
-    )
-    rate = (F.col("rejected") / F.col("total")).cast("double")
-    return out.withColumn("loss_rate", rate).withColumn("healthy", F.col("loss_rate") <= limit)
+    return loss_windows(messages(spark, data_dir, "bus_gps_csv"), width_s, max_age_s, limit)
 
 
 def fresh_records(df: DataFrame, max_age_s: int = 900) -> DataFrame:
@@ -357,10 +359,9 @@ def bus_ping_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return bus_ping_rows(messages(spark, data_dir, "bus_gps_csv"))
 
 
-def bus_partner_export(spark: SparkSession, data_dir: str, max_age_s: int = 900) -> DataFrame:
+def partner_pings(msgs: DataFrame, devices: DataFrame, routes: DataFrame, max_age_s: int = 900) -> DataFrame:
     """Fresh bus pings for a partner: hashed plates, sub-route or route names, micro-degree coordinates."""
-    df = classify_bus_csv(messages(spark, data_dir, "bus_gps_csv")).filter(F.col("kind") == "usable")
-    df = fresh_records(df, max_age_s)
+    df = fresh_records(classify_bus_csv(msgs).filter(F.col("kind") == "usable"), max_age_s)
     f = F.col("_f")
     df = df.select(
         F.col("offset").alias("topic_offset"),
@@ -374,8 +375,7 @@ def bus_partner_export(spark: SparkSession, data_dir: str, max_age_s: int = 900)
         field(f, 6).try_cast("double").alias("speed"),
         field(f, 7).try_cast("int").alias("heading"),
     )
-    routes = load(spark, data_dir, "route_codes")
-    df = lookup(df, load(spark, data_dir, "bus_devices"), "device_id", "device_id", "plate", "_plate")
+    df = lookup(df, devices, "device_id", "device_id", "plate", "_plate")
     df = lookup(df, routes.filter(F.col("kind") == "subroute"), "subroute_code", "code", "name", "_sub")
     df = lookup(df, routes.filter(F.col("kind") == "route"), "route_code", "code", "name", "_route")
     return df.select(
@@ -391,6 +391,12 @@ def bus_partner_export(spark: SparkSession, data_dir: str, max_age_s: int = 900)
     )
 
 
+def bus_partner_export(spark: SparkSession, data_dir: str, max_age_s: int = 900) -> DataFrame:
+    """Fresh bus pings as a partner gets them."""
+    devices, routes = load(spark, data_dir, "bus_devices"), load(spark, data_dir, "route_codes")
+    return partner_pings(messages(spark, data_dir, "bus_gps_csv"), devices, routes, max_age_s)
+
+
 def _trunc_micro(c: Column) -> Column:
     x = c.try_cast("decimal(38,18)") * 1000000
     return F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast("bigint")

@@ -236,8 +236,11 @@ video_pedestrian_features = _flat_job(11)
 video_vehicle_features = _flat_job(12)
 
 
-def route_video_messages(msgs: DataFrame) -> DataFrame:
-    """Destination per raw video message: nested by event_type, flat by type, else a fallback."""
+def route_video_messages(msgs: DataFrame, *carried: str) -> DataFrame:
+    """Destination per raw video message: nested by event_type, flat by type, else a fallback.
+
+    `carried` names further columns that stay.
+    """
     nested_map = F.create_map(*[x for k, v in NESTED_VIDEO_DESTINATIONS.items() for x in (F.lit(str(k)), F.lit(v))])
     obj = parse_object(F.col("value"), "event_type STRING, type STRING")
     ok = parsed_ok(obj)
@@ -245,7 +248,7 @@ def route_video_messages(msgs: DataFrame) -> DataFrame:
     flat_no = F.when(ok, flat_type_number(obj["type"]))
     flat_dest = F.when(flat_no.isNotNull(), F.concat(F.lit("type_"), flat_no.cast("string"))).otherwise(F.lit("others"))
     dest = F.when(F.col("topic") == "video_ai_nested", nested_dest).otherwise(flat_dest)
-    return msgs.select("topic", "partition", "offset", dest.alias("destination"))
+    return msgs.select("topic", "partition", "offset", *carried, dest.alias("destination"))
 
 
 def video_message_routing(spark: SparkSession, data_dir: str) -> DataFrame:

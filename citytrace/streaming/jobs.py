@@ -5,14 +5,15 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from citytrace.config import AS_OF, local_epoch
 from citytrace.functions.times import epoch_to_local
+from citytrace.operators.dedup import keep_least
+from citytrace.operators.positions import standardise
+from citytrace.operators.zones import enrich_alerts, match_zones, visit_alerts, visits
 from citytrace.plans.messages import (
     BUS_SINK_COLUMNS,
     NAV_TRACK_COLUMNS,
@@ -22,11 +23,20 @@ from citytrace.plans.messages import (
     bus_ping_rows,
     classify_bus_csv,
     fresh_records,
+    loss_windows,
     navigation_track_points,
+    partner_pings,
+    quality_windows,
     ridehail_batch_points,
     route_fleet_relay,
+    stepped_silence_alerts,
 )
-from citytrace.streaming.runners import append_stream, keyed_merge_stream
+from citytrace.plans.positions import FLEET
+from citytrace.plans.video import route_video_messages
+from citytrace.sinks.message_files import write_messages
+from citytrace.sinks.versions import VersionedTable
+from citytrace.sources.tables import GPS_ROOT
+from citytrace.streaming.runners import append_stream, batch_name, keyed_merge_stream, message_file_stream, start, upsert_stream
 
 PARTS = ["city", "year", "month", "day"]
 # Keyed merge tables add the local hour, so a micro-batch rewrites only the hours it touches.
@@ -87,63 +97,145 @@ def stale_filter(msgs: DataFrame, path: str, checkpoint: str, max_age_s: int = 9
 
 def fleet_routing(msgs: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Relayed fleet lines written unchanged under their per-class destination folder."""
-    df = route_fleet_relay(msgs.filter(F.col("topic") == "fleet_relay")).select("destination", "value")
-    return append_stream(df, path, checkpoint, ["destination"], fmt="text", available_now=available_now)
+    df = route_fleet_relay(msgs.filter(F.col("topic") == "fleet_relay"))
+    df = df.select(F.col("destination").alias("folder"), "partition", "offset", "value")
+    return message_file_stream(df, path, checkpoint, ["partition", "offset"], available_now=available_now)
+
+
+def video_routing(msgs: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Raw video messages written unchanged under the destination of their type."""
+    df = route_video_messages(msgs.filter(F.col("topic").isin("video_ai_nested", "video_ai_flat")), "value")
+    df = df.withColumnRenamed("destination", "folder")
+    return message_file_stream(df, path, checkpoint, ["topic", "partition", "offset"], available_now=available_now)
+
+
+def partner_export(
+    msgs: DataFrame, devices: DataFrame, routes: DataFrame, path: str, checkpoint: str, topic: str = "partner_bus", available_now: bool = True
+) -> StreamingQuery:
+    """Fresh bus pings published as JSON messages of the partner's topic, which is a folder of `path`."""
+    pings = partner_pings(msgs.filter(F.col("topic") == "bus_gps_csv"), devices, routes)
+    df = pings.select(F.lit(topic).alias("folder"), "partition", "topic_offset", F.to_json(F.struct(*pings.columns)).alias("value"))
+    return message_file_stream(df, path, checkpoint, ["partition", "topic_offset"], available_now=available_now)
 
 
 def raw_archive(
     msgs: DataFrame, path: str, checkpoint: str, grain: str = "hour", max_records_per_file: int = 200_000, available_now: bool = True
 ) -> StreamingQuery:
     """Raw messages landed as text by arrival folder, rolling files at a record count."""
-    df = msgs.select(archive_folder(grain).alias("folder"), F.coalesce("value", F.lit("")).alias("value"))
-    return append_stream(df, path, checkpoint, ["folder"], fmt="text", max_records_per_file=max_records_per_file, available_now=available_now)
+    df = msgs.select(archive_folder(grain).alias("folder"), *ORDER, "value")
+    return message_file_stream(df, path, checkpoint, ORDER, max_records_per_file, available_now)
+
+
+def feed_quality(msgs: DataFrame, path: str, checkpoint: str, watermark: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+    """Quality counts of the bus feed per arrival window, corrected while messages come at most `watermark` late."""
+    rows = quality_windows(msgs.filter(F.col("topic") == "bus_gps_csv").withWatermark("ts", watermark))
+    return upsert_stream(rows.withColumn("day", F.to_date("window_start")), ["window_start"], path, checkpoint, ["day"], available_now)
 
 
-SILENCE_OUT = "topic string, silent_from timestamp, alert_at timestamp, resumed_at timestamp"
-SILENCE_STATE = "last_us long, alerted boolean"
+def feed_loss(msgs: DataFrame, path: str, checkpoint: str, watermark: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+    """Loss rate of the bus feed per arrival window, corrected as in `feed_quality`."""
+    rows = loss_windows(msgs.filter(F.col("topic") == "bus_gps_csv").withWatermark("ts", watermark))
+    return upsert_stream(rows.withColumn("day", F.to_date("window_start")), ["window_start"], path, checkpoint, ["day"], available_now)
 
 
-def _silence_fn(threshold_s: int, use_timeout: bool):
-    thr_us = threshold_s * 1_000_000
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """The time of day as a stream (`ts`), a row a second."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("ts"))
 
-    def fn(key, pdfs, state: GroupState):
-        topic = key[0]
-        if state.hasTimedOut:
-            last_us, alerted = state.get
-            out = []
-            if not alerted:
-                out.append((topic, pd.Timestamp(last_us, unit="us", tz="UTC"), pd.Timestamp(last_us + thr_us, unit="us", tz="UTC"), None))
-            state.update((last_us, True))
-            if out:
-                yield pd.DataFrame(out, columns=["topic", "silent_from", "alert_at", "resumed_at"])
+
+def silence_alerts_stream(
+    msgs: DataFrame, ticks: DataFrame, root: str, checkpoint: str, steps_min: tuple[int, ...] = (5, 15, 30, 60), available_now: bool = True
+) -> StreamingQuery:
+    """Alerts for topics that have been silent for each of `steps_min` minutes.
+
+    `<root>/alerts` is a versioned table with one row per silence and step; its `resumed_at` is
+    filled when data returns. `<root>/notices` gets each alert once, as a JSON message, when
+    it is raised. `ticks` (`ts`) tell the time, so alerts are raised while no message arrives.
+
+    Of the messages, only each topic's first and last arrival in every slot of the shortest
+    step are kept, in `<root>/arrivals`. So messages that come late, or after a restart,
+    give the alerts of the whole feed.
+    """
+    spark = msgs.sparkSession
+    seen = VersionedTable(spark, f"{root}/arrivals")
+    alerts = VersionedTable(spark, f"{root}/alerts")
+    slot = F.floor(F.unix_seconds("ts") / (min(steps_min) * 60))
+
+    def extremes(arrivals: DataFrame) -> DataFrame:
+        found = arrivals.groupBy("topic", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        return found.select("topic", "slot", "first", "last")
+
+    def raise_alerts(batch: DataFrame, epoch_id: int) -> None:
+        # Ticks have no topic: their latest one is the time.
+        new = extremes(batch.select("topic", slot.alias("slot"), F.col("ts").alias("first"), F.col("ts").alias("last")))
+        new = new.withColumn("slot", F.when(F.col("topic").isNotNull(), F.col("slot")))
+        seen.merge(extremes(new), lambda current, more: extremes(current.unionByName(more)), done=(checkpoint, epoch_id))
+        arrivals = seen.read()
+        now = arrivals.agg(F.max(F.unix_seconds("last"))).first()[0]
+        if now is None:
             return
-        ts = pd.concat([p["ts"] for p in pdfs]).sort_values()
-        us = (ts.astype("int64") // 1000).tolist() if str(ts.dtype).startswith("datetime64[ns") else [int(t.value // 1000) for t in ts]
-        last_us, alerted = state.get if state.exists else (None, False)
-        out = []
-        prev = last_us
-        for u in us:
-            if prev is not None and u - prev >= thr_us and not (alerted and prev == last_us):
-                out.append((topic, pd.Timestamp(prev, unit="us", tz="UTC"), pd.Timestamp(prev + thr_us, unit="us", tz="UTC"), pd.Timestamp(u, unit="us", tz="UTC")))
-            prev = u if prev is None else max(prev, u)
-        state.update((prev, False))
-        if use_timeout:
-            state.setTimeoutDuration(threshold_s * 1000)
-        if out:
-            yield pd.DataFrame(out, columns=["topic", "silent_from", "alert_at", "resumed_at"])
-
-    return fn
-
-
-def silence_alerts_stream(msgs: DataFrame, path: str, checkpoint: str, threshold_s: int = 1800, available_now: bool = True) -> StreamingQuery:
-    """One alert per silence of a topic: from gaps in the data, or from a processing-time
-    timeout when nothing arrives at all; re-armed when data returns.
-
-    Timeouts need a continuously triggered query; an available-now run (a
-    backfill) ends when the data does, so it only reports gaps in the data.
+        ends = arrivals.where("topic is not null").select("topic", F.explode(F.array("first", "last")).alias("ts"))
+        raised = stepped_silence_alerts(ends, steps_min, now)
+        known = alerts.read() if alerts.exists() else raised.where("false")
+        fresh = raised.join(known, ["topic", "silent_from", "step_min"], "left_anti").withColumn("value", F.to_json(F.struct(*raised.columns)))
+        write_messages(fresh.withColumn("folder", F.lit("silence")), f"{root}/notices", batch_name(checkpoint, epoch_id), ["alert_at"])
+        alerts.replace(raised, F.lit(True), done=(checkpoint, epoch_id))
+
+    both = msgs.select("topic", "ts").unionByName(ticks.select(F.lit(None).cast("string").alias("topic"), "ts"))
+    writer = both.writeStream.foreachBatch(raise_alerts).option("checkpointLocation", checkpoint)
+    return start(writer, available_now)
+
+
+def fleet_zone_alerts(
+    lines: DataFrame,
+    zones: DataFrame,
+    registry: DataFrame,
+    root: str,
+    checkpoint: str,
+    delay_s: int = 600,
+    gap_s: int = 60,
+    min_dwell_s: int = 30,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Zone alerts from landed fleet lines (`path, line`), repeated lines and all.
+
+    `<root>/alerts` gets the alert of each visit once, when `gap_s` and `delay_s` have
+    passed since the visit's last ping, by the time of the newest ping. Pings that come
+    more than `delay_s` late are kept in `<root>/late` instead. `<root>/open` holds the pings
+    of the last `delay_s` seconds and of visits that go on: of one vehicle and second the least
+    row counts, as in the standard table, also when its copies land in different batches.
+    All three are versioned tables that a replayed batch does not change.
     """
-    timeout = GroupStateTimeout.NoTimeout if available_now else GroupStateTimeout.ProcessingTimeTimeout
-    alerts = msgs.select("topic", "ts").groupBy("topic").applyInPandasWithState(
-        _silence_fn(threshold_s, not available_now), SILENCE_OUT, SILENCE_STATE, "append", timeout
-    )
-    return append_stream(alerts, path, checkpoint, available_now=available_now)
+    spark = lines.sparkSession
+    alerts, late, held = (VersionedTable(spark, f"{root}/{name}") for name in ("alerts", "late", "open"))
+    keys, columns = list(FLEET.keys), list(FLEET.columns)
+
+    def follow(batch: DataFrame, epoch_id: int) -> None:
+        done = (checkpoint, epoch_id)
+        new = standardise(batch, FLEET).persist()
+        known = held.read() if held.exists() else new.where("false")
+        newest = known.agg(F.max("loc_time")).first()[0]
+        in_time = F.lit(True) if newest is None else F.col("loc_time") >= newest - delay_s
+        missed = new.where(~in_time)
+        if not missed.isEmpty():
+            late.append(missed, done=done)
+
+        pings = keep_least(known.unionByName(new.where(in_time)), keys, columns).persist()
+        newest = pings.agg(F.max("loc_time")).first()[0]
+        if newest is not None:
+            settled = newest - delay_s
+            places = pings.select("vehicle_id", "loc_time", "lng", "lat", "speed")
+            found = visits(match_zones(places, zones.select("zone_id", "vertices")), gap_s).persist()
+            over = F.col("last_time") < settled - gap_s
+            raised = visit_alerts(found.where(over), min_dwell_s)
+            if not raised.isEmpty():
+                alerts.append(enrich_alerts(raised, registry, zones), done=done)
+            of_open = found.where(~over).select("vehicle_id", F.explode("track.loc_time").alias("loc_time"))
+            kept = pings.where(F.col("loc_time") < settled).join(of_open, ["vehicle_id", "loc_time"], "left_semi")
+            held.replace(kept.select(*columns).unionByName(pings.where(F.col("loc_time") >= settled)), F.lit(True), done=done)
+            found.unpersist()
+        pings.unpersist()
+        new.unpersist()
+
+    fleet = lines.where(F.col("path").startswith(f"{GPS_ROOT}{FLEET.feed}/"))
+    return start(fleet.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint), available_now)

@@ -1,7 +1,7 @@
 """Structured Streaming runners for the message jobs.
 
 The transforms are the batch ones from `citytrace.plans` applied to a
-streaming DataFrame. Three sink shapes cover the jobs:
+streaming DataFrame. These sink shapes cover the jobs:
 
 * `append_stream` - stateless transforms appended to partitioned files; the
   file sink with a checkpoint is exactly-once across restarts.
@@ -10,6 +10,8 @@ streaming DataFrame. Three sink shapes cover the jobs:
   order (ts, partition, offset, element). Replaying a batch after a crash gives
   the same table, and late messages still win when they are earlier, so the
   final table equals the batch result.
+* `upsert_stream` - the latest row per key of an aggregated stream.
+* `message_file_stream` - unchanged messages as text files in plain folders.
 * `zone_alert_stream` - event-time session windows with a watermark; a visit is
   emitted once, after it closes, and written per micro-batch id so a replayed
   batch overwrites its own output instead of repeating alerts.
@@ -21,6 +23,7 @@ Sources: `file_messages` (Parquet files landing in a folder) and
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 
@@ -30,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citytrace.operators.dedup import keep_first_seen
 from citytrace.operators.zones import enrich_alerts, match_zones, visit_alerts
+from citytrace.sinks.message_files import RECORDS_PER_FILE, write_messages
 from citytrace.sinks.versions import VersionedTable
 
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, value string"
@@ -60,7 +64,8 @@ def kafka_messages(
     )
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def start(writer, available_now: bool) -> StreamingQuery:
+    """Starts a query that ends with the data there is, or one that goes on."""
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -80,7 +85,7 @@ def append_stream(
         w = w.partitionBy(*parts)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
-    return _start(w, available_now)
+    return start(w, available_now)
 
 
 def keyed_merge_stream(
@@ -108,7 +113,39 @@ def keyed_merge_stream(
         table.merge(best, lambda current, new: keep_first_seen(current.unionByName(new), keys, order, keep), done=(checkpoint, epoch_id))
 
     w = df.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _start(w, available_now)
+    return start(w, available_now)
+
+
+def upsert_stream(
+    df: DataFrame, keys: Sequence[str], path: str, checkpoint: str, parts: Sequence[str] = (), available_now: bool = True
+) -> StreamingQuery:
+    """Keeps the latest row of each key of an aggregated stream in a versioned table.
+
+    Each batch brings the rows that changed, so late messages correct what was written before.
+    """
+    table = VersionedTable(df.sparkSession, path, parts)
+
+    def upsert(batch: DataFrame, epoch_id: int) -> None:
+        table.upsert(batch, keys, done=(checkpoint, epoch_id))
+
+    w = df.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    return start(w, available_now)
+
+
+def batch_name(checkpoint: str, epoch_id: int) -> str:
+    """A name that belongs to one batch of one stream."""
+    return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{epoch_id}"
+
+
+def message_file_stream(
+    df: DataFrame, path: str, checkpoint: str, order: Sequence[str] = (), records_per_file: int = RECORDS_PER_FILE, available_now: bool = True
+) -> StreamingQuery:
+    """Writes the `value` of each row unchanged to text files under its `folder`, once, also after a restart."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_messages(batch, path, batch_name(checkpoint, epoch_id), order, records_per_file)
+
+    return start(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def zone_alert_stream(
@@ -151,7 +188,7 @@ def zone_alert_stream(
         alerts.write.mode("overwrite").parquet(os.path.join(path, f"batch={epoch_id}"))
 
     w = sess.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(w, available_now)
+    return start(w, available_now)
 
 
 def run_to_end(q: StreamingQuery) -> None:

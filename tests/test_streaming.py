@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from citytrace.plans.messages import bus_ping_stream_sink, navigation_track_stream, NAV_TRACK_COLUMNS
+from citytrace.config import local_epoch
+from citytrace.plans.messages import (
+    NAV_TRACK_COLUMNS,
+    bus_partner_export,
+    bus_ping_stream_sink,
+    feed_loss_rate,
+    feed_quality_counts,
+    feed_silence_escalation,
+    navigation_track_stream,
+)
 from citytrace.plans.positions import fleet_gps_std
+from citytrace.plans.video import video_message_routing
 from citytrace.plans.zones import restricted_zone_alerts
+from citytrace.sinks.message_files import read_messages
 from citytrace.sinks.versions import VersionedTable
 from citytrace.sources.tables import load
 from citytrace.streaming import jobs
-from citytrace.streaming.runners import file_messages, run_to_end, zone_alert_stream
+from citytrace.streaming.runners import MESSAGE_SCHEMA, file_messages, run_to_end, zone_alert_stream
 
 
 def _split_source(spark, mid_dir, folder, topics):
@@ -85,23 +97,96 @@ def test_zone_alert_stream_equals_batch(spark, mid_dir, scratch_dir):
     assert len(got) > 0
 
 
-def test_silence_stream_finds_data_gaps(spark, mid_dir, scratch_dir):
-    from citytrace.config import local_epoch
-    from citytrace.plans.messages import silence_alerts
-
-    src = os.path.join(scratch_dir, "msgs")
-    msgs = load(spark, mid_dir, "feed_messages").filter(F.col("topic").isin("bus_gps_csv", "fleet_relay"))
-    cut = F.unix_seconds("ts") < 1_712_000_000
-    msgs.filter(cut).write.parquet(src)
-    out = os.path.join(scratch_dir, "silence")
-    ck = os.path.join(scratch_dir, "ck_silence")
-    run_to_end(jobs.silence_alerts_stream(file_messages(spark, src), out, ck))
-    msgs.filter(~cut).write.mode("append").parquet(src)
-    run_to_end(jobs.silence_alerts_stream(file_messages(spark, src), out, ck))
-    cols = ["topic", "silent_from", "alert_at", "resumed_at"]
-    got = _rows(spark.read.parquet(out), cols)
-    batch = silence_alerts(msgs.select("topic", "ts"), 1800, local_epoch("2024-04-08 00:00:00")).filter(F.col("resumed_at").isNotNull())
-    assert got == _rows(batch, cols)
+def test_zone_alerts_from_raw_lines_equal_batch(spark, mid_dir, scratch_dir):
+    lines = load(spark, mid_dir, "gps_lines").where("path LIKE '/origin/vehicle/gps/fleet/%'").select("path", "line")
+    zones, registry = load(spark, mid_dir, "zones"), load(spark, mid_dir, "vehicle_registry")
+    # Made-up lines: a week later, one ping closes all visits; then one arrives that is far too late.
+    path = "/origin/vehicle/gps/fleet/440300/others/2024/04/07/x.log"
+    last, late = (f"{day},235900,C,B9,114.1,22.5,1,1,1,1,1,1,1,1,1,1" for day in (20240407, 20240401))
+    event_day = F.substring("line", 1, 8)
+    parts = [
+        lines.where(event_day < "20240401"),
+        lines.where(event_day.isin("20240331", "20240401", "20240402", "20240403")),  # one day a second time
+        lines.where(~(event_day < "20240404")),
+        spark.createDataFrame([(path, last)], lines.schema),
+        spark.createDataFrame([(path, late), (path, last)], lines.schema),
+    ]
+    for k, part in enumerate(parts):
+        part.write.mode("append").parquet(f"{scratch_dir}/lines")
+        for _ in range(1 + k % 2):  # with and without new lines, each time from the checkpoint
+            stream = spark.readStream.schema(lines.schema).parquet(f"{scratch_dir}/lines")
+            run_to_end(jobs.fleet_zone_alerts(stream, zones, registry, f"{scratch_dir}/out", f"{scratch_dir}/ck", delay_s=4 * 86400))
+    cols = ["vehicle_id", "zone_id", "alert_time", "last_time", "dwell_s", "max_speed", "track_text", "company_name", "driver_phone", "zone_name"]
+    settled = F.col("last_time") < local_epoch("2024-04-03 23:59:00") - 60
+    expected = _rows(restricted_zone_alerts(spark, mid_dir).where(settled), cols)
+    assert _rows(VersionedTable(spark, f"{scratch_dir}/out/alerts").read(), cols) == expected
+    assert len(expected) > 0
+    assert [r.vehicle_id for r in VersionedTable(spark, f"{scratch_dir}/out/late").read().collect()] == ["B9"]
+
+
+def test_silence_alerts_are_raised_while_nothing_arrives(spark, scratch_dir):
+    # Made-up arrivals, in minutes of one hour; the clock goes on alone from minute 20 to 80.
+    root, steps = f"{scratch_dir}/silence", (5, 15, 30, 60)
+    start = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+
+    def at(minute):
+        return start + dt.timedelta(minutes=minute)
+
+    def run(arrivals, clock):
+        spark.createDataFrame([("t", 0, 0, at(m), "") for m in arrivals], MESSAGE_SCHEMA).write.mode("append").parquet(f"{root}/in")
+        spark.createDataFrame([(at(clock),)], "ts timestamp").write.mode("append").parquet(f"{root}/ticks")
+        for _ in range(2):  # a restart without news repeats nothing
+            ticks = spark.readStream.schema("ts timestamp").parquet(f"{root}/ticks")
+            run_to_end(jobs.silence_alerts_stream(file_messages(spark, f"{root}/in"), ticks, root, f"{root}/ck", steps))
+        alerts = VersionedTable(spark, f"{root}/alerts").read()
+        return sorted((int((r.silent_from.replace(tzinfo=dt.timezone.utc) - start).total_seconds() // 60), r.step_min, r.resumed_at is None) for r in alerts.collect())
+
+    assert run([0, 1, 20], 20) == [(1, 5, False), (1, 15, False)]
+    assert run([], 40) == [(1, 5, False), (1, 15, False), (20, 5, True), (20, 15, True)]
+    assert run([], 80)[2:] == [(20, 5, True), (20, 15, True), (20, 30, True), (20, 60, True)]
+    assert run([81], 82)[2:] == [(20, 5, False), (20, 15, False), (20, 30, False), (20, 60, False)]
+    assert read_messages(spark, f"{root}/notices").count() == 6
+
+
+def test_silence_stream_equals_batch(spark, mid_dir, scratch_dir):
+    src, root = f"{scratch_dir}/msgs", f"{scratch_dir}/silence"
+    msgs = load(spark, mid_dir, "feed_messages")
+    spark.createDataFrame([(local_epoch("2024-04-08 00:00:00"),)], "s long").select(F.timestamp_seconds("s").alias("ts")).write.parquet(f"{root}/ticks")
+    for half in (0, 1):  # the second half fills gaps of the first
+        msgs.where(F.col("offset") % 2 == half).write.mode("append").parquet(src)
+        ticks = spark.readStream.schema("ts timestamp").parquet(f"{root}/ticks")
+        run_to_end(jobs.silence_alerts_stream(file_messages(spark, src), ticks, root, f"{root}/ck"))
+    cols = ["topic", "silent_from", "step_min", "alert_at", "resumed_at"]
+    got = VersionedTable(spark, f"{root}/alerts").read().select(cols)
+    batch = feed_silence_escalation(spark, mid_dir).select(cols)
+    assert got.exceptAll(batch).isEmpty() and got.count() == batch.count() > 0
+
+
+def test_quality_windows_are_corrected_by_late_messages(spark, mid_dir, scratch_dir):
+    src = f"{scratch_dir}/src"
+    for half in _split_source(spark, mid_dir, src, ["bus_gps_csv"]):
+        half.write.mode("append").parquet(src)
+        for name, job in (("quality", jobs.feed_quality), ("loss", jobs.feed_loss)):
+            run_to_end(job(file_messages(spark, src), f"{scratch_dir}/{name}", f"{scratch_dir}/ck_{name}", watermark="30 days"))
+    for name, batch in (("quality", feed_quality_counts(spark, mid_dir)), ("loss", feed_loss_rate(spark, mid_dir))):
+        assert _rows(VersionedTable(spark, f"{scratch_dir}/{name}").read(), batch.columns) == _rows(batch, batch.columns)
+
+
+def test_routed_messages_are_written_unchanged(spark, mid_dir, scratch_dir):
+    src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+    devices, routes = load(spark, mid_dir, "bus_devices"), load(spark, mid_dir, "route_codes")
+    for half in _split_source(spark, mid_dir, src, ["video_ai_nested", "video_ai_flat", "bus_gps_csv"]):
+        half.write.mode("append").parquet(src)
+        msgs = file_messages(spark, src)
+        run_to_end(jobs.video_routing(msgs, out, f"{scratch_dir}/ck_video"))
+        run_to_end(jobs.partner_export(msgs, devices, routes, out, f"{scratch_dir}/ck_partner"))
+    found = read_messages(spark, out).select("folder", F.col("value").cast("string").alias("value"))
+    values = load(spark, mid_dir, "feed_messages").select("topic", "partition", "offset", F.coalesce("value", F.lit("")).alias("value"))
+    routed = video_message_routing(spark, mid_dir).join(values, ["topic", "partition", "offset"])
+    assert _rows(found.where("folder != 'partner_bus'"), ["folder", "value"]) == _rows(routed, ["destination", "value"])
+    export = bus_partner_export(spark, mid_dir)
+    sent = found.where("folder = 'partner_bus'").select(F.from_json("value", export.schema).alias("row")).select("row.*")
+    assert sent.count() == export.count() > 0 and sent.exceptAll(export).isEmpty()
 
 
 def test_other_message_streams_equal_batch(spark, mid_dir, scratch_dir):
@@ -138,9 +223,9 @@ def test_other_message_streams_equal_batch(spark, mid_dir, scratch_dir):
     assert _rows(spark.read.parquet(out["stale"]), cols) == _rows(stale_record_filter(spark, mid_dir), cols)
     cols = ["device_id", "loc_time", "lng", "lat", "speed", "partition", "offset"]
     assert _rows(VersionedTable(spark, out["dedup"]).read(), cols) == _rows(position_stream_dedup(spark, mid_dir), cols)
-    fleet = spark.read.text(out["fleet"])
-    assert _rows(fleet, ["destination", "value"]) == _rows(fleet_relay_routing(spark, mid_dir), ["destination", "value"])
-    archive = spark.read.text(out["archive"])
+    fleet = read_messages(spark, out["fleet"]).select("folder", F.col("value").cast("string").alias("value"))
+    assert _rows(fleet, ["folder", "value"]) == _rows(fleet_relay_routing(spark, mid_dir), ["destination", "value"])
+    archive = read_messages(spark, out["archive"]).select("folder", F.col("value").cast("string").alias("value"))
     msgs = load(spark, mid_dir, "feed_messages").filter(F.col("topic").isin(*topics))
     batch = raw_feed_archive(spark, mid_dir).join(msgs.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_semi")
     assert _rows(archive, ["folder", "value"]) == _rows(batch.select("folder", F.coalesce("value", F.lit("")).alias("value")), ["folder", "value"])
