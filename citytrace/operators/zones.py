@@ -1,9 +1,9 @@
 """Point-in-polygon matching of pings to zones, and visits built from the matches.
 
 Matching is a theta join made into an equi-join: each zone is expanded into
-the grid cells its bounding box covers, each ping is assigned its cell, the
-two meet on the cell, and only those candidates get the exact test (an
-on-edge test, then even-odd ray casting). The zone side is small (cells of a
+the grid cells it covers, on a grid that fits its size, each ping is assigned
+its cell, the two meet on the cell, and only candidates whose border crosses the
+cell get the exact test (an on-edge test, then even-odd ray casting). The zone side is small (cells of a
 bounded zone list); adaptive execution broadcasts it when its measured size
 is under the broadcast threshold and shuffles both sides otherwise, so no
 unchecked broadcast is forced.
@@ -24,6 +24,9 @@ from citytrace.functions.text import fence
 from citytrace.functions.times import epoch_to_local
 
 CELL_DEG = 0.01
+ZONE_SPAN = 16
+# Degrees by which a cell counts as wider, so that rounding never hides a border that runs along it.
+CELL_MARGIN = 1e-9
 
 
 def _edges(vertices: Column) -> Column:
@@ -55,47 +58,68 @@ def contains(vertices: Column, px: Column, py: Column) -> Column:
     return F.exists(edges, on_edge) | F.aggregate(edges, F.lit(False), crosses)
 
 
+def _touches(e: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
+    """True when the edge has a point in the box."""
+    ax, ay, bx, by = e["a"]["lng"], e["a"]["lat"], e["b"]["lng"], e["b"]["lat"]
+    # The box is on both sides of the edge's line, or on it.
+    sides = [(bx - ax) * (y - ay) - (by - ay) * (x - ax) for x in (x0, x1) for y in (y0, y1)]
+    return (
+        (F.least(ax, bx) <= x1) & (F.greatest(ax, bx) >= x0)
+        & (F.least(ay, by) <= y1) & (F.greatest(ay, by) >= y0)
+        & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)
+    )
+
+
 def zone_cells(zones: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """(cx, cy, zone_id, vertices) for every grid cell a zone's bounding box touches."""
+    """(level, cx, cy, zone_id, vertices) for the grid cells that a zone covers or touches.
+
+    Cells of level k are `cell * 4**k` degrees wide, so each nests in one of the next level.
+    A zone is cut at the first level at which it spans at most `ZONE_SPAN` cells each way,
+    so the number of its cells does not depend on its size. `vertices` is null in cells
+    that lie wholly inside the zone: their pings need no further test.
+    """
     v = F.col("vertices")
     lngs = F.transform(v, lambda p: p["lng"])
     lats = F.transform(v, lambda p: p["lat"])
-    z = zones.filter(F.size(v) >= 3).select(
-        "zone_id",
-        "vertices",
-        F.floor(F.array_min(lngs) / cell).alias("x0"),
-        F.floor(F.array_max(lngs) / cell).alias("x1"),
-        F.floor(F.array_min(lats) / cell).alias("y0"),
-        F.floor(F.array_max(lats) / cell).alias("y1"),
-    )
-    z = z.withColumn("cx", F.explode(F.sequence("x0", "x1"))).withColumn("cy", F.explode(F.sequence("y0", "y1")))
-    return z.select("cx", "cy", "zone_id", "vertices")
-
-
-def cell_zone_lists(zones: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """(cx, cy, zones): the candidate zones of each grid cell, as one array per cell."""
-    return zone_cells(zones, cell).groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("zone_id", "vertices")).alias("zones")
-    )
+    bounds = [F.array_min(lngs).alias("w"), F.array_max(lngs).alias("e"), F.array_min(lats).alias("s"), F.array_max(lats).alias("n")]
+    z = zones.filter(F.size(v) >= 3).select("zone_id", "vertices", *bounds)
+    spans = F.greatest(F.col("e") - F.col("w"), F.col("n") - F.col("s")) / (ZONE_SPAN * cell)
+    z = z.withColumn("level", F.ceil(F.log(4.0, F.greatest(spans, F.lit(1.0)))).cast("int"))
+    z = z.withColumn("size", F.lit(cell) * F.pow(F.lit(4.0), "level"))
+    for name, low, high in (("cx", "w", "e"), ("cy", "s", "n")):
+        z = z.withColumn(name, F.explode(F.sequence(F.floor(F.col(low) / F.col("size")), F.floor(F.col(high) / F.col("size")))))
+    x0, y0 = F.col("cx") * F.col("size") - CELL_MARGIN, F.col("cy") * F.col("size") - CELL_MARGIN
+    x1, y1 = x0 + F.col("size") + 2 * CELL_MARGIN, y0 + F.col("size") + 2 * CELL_MARGIN
+    z = fence(z.withColumn("edge", F.exists(_edges(v), lambda e: _touches(e, x0, y0, x1, y1))).withColumn("inner", contains(v, (x0 + x1) / 2, (y0 + y1) / 2)))
+    return z.where("edge or inner").select("level", "cx", "cy", "zone_id", F.when(F.col("edge"), v).alias("vertices"))
 
 
 def match_zones(pings: DataFrame, zones: DataFrame, cell: float = CELL_DEG) -> DataFrame:
     """Pings (vehicle_id, loc_time, lng, lat, ...) with the zone that holds them; the greatest
     zone_id wins when zones overlap; pings in no zone are dropped.
 
-    Each ping meets its cell's candidate list once (an equi-join, no shuffle of
-    the pings when the cell table is broadcast) and keeps the greatest zone that
-    contains it, so there is no aggregation afterwards and the same operator
-    works on a stream (a stream-static join).
+    Each ping meets the candidates of its cell once for each level that zones are cut at,
+    which is one level unless some zones are very large (equi-joins, no shuffle of the
+    pings when a level's cells are broadcast). It keeps the greatest zone that contains it,
+    so there is no aggregation afterwards and the same operator works on a stream (a
+    stream-static join).
     """
     x = F.col("lng").cast("double")
     y = F.col("lat").cast("double")
-    p = pings.withColumn("cx", F.floor(x / cell)).withColumn("cy", F.floor(y / cell))
-    cand = p.join(cell_zone_lists(zones, cell), ["cx", "cy"])
-    hits = F.filter("zones", lambda z: contains(z["vertices"], x, y))
+    cells = zone_cells(zones, cell).groupBy("level", "cx", "cy").agg(F.collect_list(F.struct("zone_id", "vertices")).alias("zones"))
+    levels = [r.level for r in cells.select("level").distinct().orderBy("level").collect()]
+    found, how = pings, "inner" if len(levels) == 1 else "left"
+    for k in levels:
+        here = cells.where(F.col("level") == k).select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("zones").alias(f"_zones{k}"))
+        in_cell = (F.floor(x / (cell * 4**k)) == F.col("_cx")) & (F.floor(y / (cell * 4**k)) == F.col("_cy"))
+        found = found.join(here, in_cell, how).drop("_cx", "_cy")
+    if not levels:
+        return pings.withColumn("zone_id", F.lit(None).cast(zones.schema["zone_id"].dataType)).where("false")
+    candidates = F.concat(*[F.coalesce(f"_zones{k}", F.array()) for k in levels]) if len(levels) > 1 else F.col(f"_zones{levels[0]}")
+    hits = F.filter(candidates, lambda z: z["vertices"].isNull() | contains(z["vertices"], x, y))
     best = F.array_max(F.transform(hits, lambda z: z["zone_id"]))
     # Fenced, or the exact test would run once for the filter and again for the output.
-    return fence(cand.select(*pings.columns, best.alias("zone_id"))).filter(F.col("zone_id").isNotNull())
+    return fence(found.select(*pings.columns, best.alias("zone_id"))).filter(F.col("zone_id").isNotNull())
 
 
 def visits(matched: DataFrame, gap_s: int = 60, zone: str = ZONE) -> DataFrame:

@@ -40,12 +40,17 @@ def append_partitioned(
     table: str | None = None,
 ) -> None:
     """Appends Parquet partitioned by `parts`; with `bucket_by` (and a table name)
-    rows are bucketed by entity and sorted by `sort_by` within each bucket file."""
+    rows are bucketed by entity and sorted by `sort_by` within each bucket file.
+
+    Jobs that group or join such a table by entity read it without a shuffle.
+    """
     if bucket_by:
         if not table:
             raise ValueError("bucketed output needs a catalog table name")
         (
-            df.write.mode("append")
+            # Dealt out by bucket, each bucket is one file a partition.
+            df.repartition(buckets, bucket_by)
+            .write.mode("append")
             .format("parquet")
             .partitionBy(*parts)
             .bucketBy(buckets, bucket_by)

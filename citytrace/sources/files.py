@@ -5,6 +5,7 @@
 * `read_landing` - several roots for one year, month, day or hour, including
   subfolders, exposing each line's folder date, category and provider. The
   period becomes path globs, so only its folders are listed and read.
+* `folder_volumes` - how much landed each day, from file lengths alone.
 * `read_table` - a catalog table, or a database table over JDBC split on a
   numeric column so the extract runs in parallel.
 * `load_csv` - a delimited file with an explicit schema and literal partition
@@ -16,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytrace.sources.charset import decode_auto, ensure_charsets, guessed_charset
@@ -96,6 +97,38 @@ def read_landing(
     )
 
 
+def folder_volumes(spark: SparkSession, roots: Sequence[str], first_day: str, last_day: str) -> DataFrame:
+    """Whole MiB of the files that landed under each root on each day: `root, day, mib`.
+
+    A day's folder is `<root>/yyyy/MM/dd`, subfolders included. -1 stands for a folder that
+    is missing, 0 for one that is empty or small. Only file names and lengths are read.
+    """
+    start, end = _dt.date.fromisoformat(first_day), _dt.date.fromisoformat(last_day)
+    days = [start + _dt.timedelta(days=k) for k in range((end - start).days + 1)]
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    expected = []
+    for root in roots:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/*/*")
+        found = {s.getPath().toString()[-10:]: s.getPath().toString() for s in p.getFileSystem(conf).globStatus(p) or () if s.isDirectory()}
+        expected += [(root, d, found.get(f"{d:%Y/%m/%d}")) for d in days]
+    folders = [folder for _, _, folder in expected if folder]
+    grid = spark.createDataFrame(expected, "root string, day date, folder string")
+    if not folders:
+        return grid.select("root", "day", F.lit(-1).cast("bigint").alias("mib"))
+    # Without its content column, this format only lists files.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+    folder = F.regexp_extract("path", r"^(.*?/[0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
+    sizes = files.groupBy(_plain(folder).alias("at")).agg(F.sum("length").alias("bytes"))
+    out = grid.join(sizes, _plain(F.col("folder")) == F.col("at"), "left")
+    mib = F.when(F.col("folder").isNull(), -1).otherwise(F.floor(F.coalesce("bytes", F.lit(0)) / 1048576))
+    return out.select("root", "day", mib.cast("bigint").alias("mib"))
+
+
+def _plain(path: Column) -> Column:
+    """The path without the slashes that some writings of `file:` have more than others."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
 def read_table(
     spark: SparkSession,
     source: str,

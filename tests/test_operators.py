@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citytrace.operators.ordered import with_previous
 from citytrace.operators.upsert import upsert_by_key
-from citytrace.operators.zones import match_zones, visit_alerts, visits
+from citytrace.operators.zones import contains, match_zones, visit_alerts, visits, zone_cells
 from citytrace.plans.dims import apply_flight_snapshots, merge_flight_snapshots, with_route_names
 from citytrace.plans.messages import silence_alerts
 from citytrace.plans.sync import reconcile_cursor, replay_syncs, sync_round
@@ -132,6 +132,25 @@ def test_reconcile_cursor(spark):
     assert r.drift is False and r.mark_fdate is None
 
 
+def test_zones_of_any_size_match_as_each_ping_tested_alone(spark):
+    rng = random.Random(4)
+    near = [[(114 + rng.randrange(200) / 1000, 22 + rng.randrange(200) / 1000) for _ in range(rng.choice([3, 4, 7]))] for _ in range(12)]
+    far = [BOX[:3] + [(150.0, 60.0)], [(113.0, 21.0), (116.0, 21.0), (116.0, 24.0), (113.0, 24.0)]]
+    zones = spark.createDataFrame(list(enumerate(near + far)), ZONES_SCHEMA)
+    pings = spark.createDataFrame(
+        [("v", i, 114 + rng.randrange(-300, 400) / 1000, 22 + rng.randrange(-300, 400) / 1000, 1.0) for i in range(600)] + [("v", 999, 132.0025, 41.0025, 1.0)],
+        "vehicle_id string, loc_time long, lng double, lat double, speed double",
+    )
+    alone = pings.join(zones, contains(F.col("vertices"), F.col("lng"), F.col("lat"))).groupBy("loc_time").agg(F.max("zone_id").alias("zone_id"))
+    for some in (zones, zones.where("zone_id < 12"), zones.where("zone_id = 12")):
+        expected = alone if some is zones else pings.join(some, contains(F.col("vertices"), F.col("lng"), F.col("lat"))).groupBy("loc_time").agg(F.max("zone_id"))
+        got = match_zones(pings, some).select("loc_time", "zone_id")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) != []
+    cells = zone_cells(zones).groupBy("zone_id").agg(F.count("*").alias("n"), F.count_if(F.col("vertices").isNull()).alias("inner")).collect()
+    assert max(r.n for r in cells) <= 18**2 and sum(r.inner for r in cells) > 100
+    assert match_zones(pings, zones.where("false")).count() == 0
+
+
 def test_flight_merge_equals_sequential_application(spark, scratch_dir):
     rng = random.Random(11)
     polls = [dt.datetime(2024, 3, 25, tzinfo=UTC) + dt.timedelta(hours=4 * i) for i in range(8)]

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from citytrace.plans.loads import daily_reload, serving_upsert, standard_load
 from citytrace.plans.positions import FLEET_DAILY, TAXI, taxi_gps_std
+from citytrace.plans.taxi_views import daily_distance
 from citytrace.sinks.versions import VersionedTable
 from citytrace.sinks.writers import append_partitioned, compact, drop_expired_partitions, replace_partitions
 
@@ -42,6 +46,21 @@ def test_bucketed_append_to_catalog_table(spark, scratch_dir):
     spark.sql("DROP TABLE bucketed_pings")
 
 
+def test_a_bucketed_table_saves_the_shuffle(spark, small_dir, scratch_dir):
+    pings = taxi_gps_std(spark, small_dir)
+    path = os.path.join(scratch_dir, "b")
+    append_partitioned(pings, path, ["year", "month", "day"], ["vehicle_id", "loc_time"], "vehicle_id", 4, "bucketed_taxi_pings")
+    days = spark.read.parquet(path).select("year", "month", "day").distinct().count()
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert len({re.search(r"_(\d{5})\.", f).group(1) for f in files}) == 4 and len(files) <= 4 * days
+    distances = daily_distance(spark.table("bucketed_taxi_pings"))
+    assert _rows(distances) == _rows(daily_distance(pings))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        distances.explain()
+    assert "Bucketed: true" in plan.getvalue() and "Exchange" not in plan.getvalue()
+    spark.sql("DROP TABLE bucketed_taxi_pings")
+
+
 def test_drop_expired_partitions_drops_everything_older(spark, scratch_dir):
     df = spark.createDataFrame([(i, d) for i, d in enumerate([20240329, 20240331, 20240401, 20240405])], "id int, fdate int")
     df.write.partitionBy("fdate").option("path", os.path.join(scratch_dir, "r")).saveAsTable("speeds_retained")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from citytrace.sources.files import load_csv, read_landing, read_lines
+from citytrace.sources.files import folder_volumes, load_csv, read_landing, read_lines, read_table
 
 
 def _write(path: str, data: bytes) -> None:
@@ -72,3 +72,20 @@ def test_scans_are_not_dealt_out_anew(spark, small_dir):
     from citytrace.plans.landing import landing_scan
 
     assert "RoundRobin" not in landing_scan(spark, small_dir)._jdf.queryExecution().toString()
+
+
+def test_folder_volumes_tell_empty_from_missing(spark, scratch_dir):
+    a, b = f"{scratch_dir}/gps/taxi/440300/hub", f"{scratch_dir}/gps/bus/440300/hub"
+    for folder, size in ((f"{a}/2024/04/01", 3 * 1048576), (f"{a}/2024/04/01/sub", 1048576 - 1), (f"{a}/2024/04/02", 10), (f"{b}/2024/04/09", 5 * 1048576)):
+        os.makedirs(folder)
+        with open(f"{folder}/x.log", "wb") as f:
+            f.truncate(size)
+    os.makedirs(f"{b}/2024/04/02")
+    got = {(r.root, r.day.day): r.mib for r in folder_volumes(spark, [a, b, f"{scratch_dir}/none"], "2024-04-01", "2024-04-03").collect()}
+    none = f"{scratch_dir}/none"
+    assert got == {(a, 1): 3, (a, 2): 0, (a, 3): -1, (b, 1): -1, (b, 2): 0, (b, 3): -1, (none, 1): -1, (none, 2): -1, (none, 3): -1}
+
+
+def test_a_catalog_table_is_read(spark):
+    spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string").createOrReplaceTempView("some_dimension")
+    assert read_table(spark, "some_dimension").where("id = 2").first().name == "b"
