@@ -11,7 +11,7 @@ unchecked broadcast is forced.
 Visits are sessions per vehicle and zone with a gap rule. Windows run per
 vehicle, zone and day (at most one ping per second, so a window partition is
 bounded); pieces that continue across midnight are joined by a small window
-over the per-day pieces.
+over the pieces that reach it.
 """
 
 from __future__ import annotations
@@ -122,6 +122,11 @@ def match_zones(pings: DataFrame, zones: DataFrame, cell: float = CELL_DEG) -> D
     return fence(found.select(*pings.columns, best.alias("zone_id"))).filter(F.col("zone_id").isNotNull())
 
 
+def _second_of_day(epoch: Column, zone: str) -> Column:
+    local = epoch_to_local(epoch, zone)
+    return F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local)
+
+
 def visits(matched: DataFrame, gap_s: int = 60, zone: str = ZONE) -> DataFrame:
     """One row per visit: first and last time, dwell, pings, top speed and the ordered track.
 
@@ -129,9 +134,9 @@ def visits(matched: DataFrame, gap_s: int = 60, zone: str = ZONE) -> DataFrame:
     visit. The work is one linear flow with no branch (so nothing upstream is
     computed twice): a window per vehicle, zone and local day numbers the
     pieces between gaps (at most 86,400 pings per partition); the pieces are
-    aggregated; a window over the pieces of a vehicle and zone (far fewer than
-    pings) joins a day's first piece to the previous day's last when the gap
-    across midnight is small; a final aggregate merges the joined pieces.
+    aggregated; a window over those pieces that reach midnight joins a day's first
+    piece to the previous day's last when the gap between them is small; a final
+    aggregate merges the joined pieces.
     """
     part = ["vehicle_id", "zone_id"]
     d = matched.withColumn("_day", F.to_date(epoch_to_local(F.col("loc_time"), zone)))
@@ -147,11 +152,15 @@ def visits(matched: DataFrame, gap_s: int = 60, zone: str = ZONE) -> DataFrame:
         F.max("speed").alias("max_speed"),
         F.collect_list(pt).alias("track"),
     )
-    wp = Window.partitionBy(*part).orderBy("first_time")
+    # Only pieces that reach midnight can go on in another day; each other piece is a group of its own.
+    first, last = (_second_of_day(F.col(c), zone) for c in ("first_time", "last_time"))
+    near_midnight = (first <= gap_s) | (86400 - last <= gap_s)
+    pieces = pieces.withColumn("_own", F.when(~near_midnight, F.col("first_time")))
+    wp = Window.partitionBy(*part, "_own").orderBy("first_time")
     plast = F.lag("last_time").over(wp)
     pieces = pieces.withColumn("_vnew", F.when(plast.isNull() | (F.col("first_time") - plast > gap_s), 1).otherwise(0))
     pieces = pieces.withColumn("_visit", F.sum("_vnew").over(wp.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    g = pieces.groupBy(*part, "_visit").agg(
+    g = pieces.groupBy(*part, "_own", "_visit").agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
         F.sum("pings").cast("bigint").alias("pings"),
