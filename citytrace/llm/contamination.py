@@ -320,9 +320,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, o
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`docs` without the documents that hold benchmark passages."""
-    found = contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    """`docs` without the documents that hold benchmark passages.
+
+    Each text is judged on its own, whatever its row's `doc_id`; null texts stay.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    found = contamination(docs.select(text.alias("doc_id"), "text"), benchmark).where("contaminated")
+    return docs.join(found.select(F.col("doc_id").alias("text_hash")), text == F.col("text_hash"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -257,17 +257,31 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
     return identify(docs, trees).select("doc_id", out.alias("held_out"), "lang_pred", "score")
 
 
-def drop_unidentified(docs: DataFrame) -> DataFrame:
+def drop_unidentified(docs: DataFrame, raw_bits: float = 8.0) -> DataFrame:
     """`docs` without the documents that have no recognisable language.
 
-    If `docs` teaches no language, as without labels, only texts that are null or have
-    no letter go.
+    These are texts that are null or have no letter, and texts for which no learned language
+    gives a shorter code than `raw_bits` a byte, their plain length. Each row is judged by
+    its own text, whatever its `doc_id`. If `docs` teaches no language, as without labels,
+    only texts without a letter go.
     """
     trees = learned_trees(docs)
+    lettered = docs.where(has_letter(F.col("text")))
     if not trees.langs:
-        return docs.where(has_letter(F.col("text")))
-    rejected = identify(docs, trees).where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+        return lettered
+    model = docs.sparkSession.sparkContext.broadcast(trees)
+    scorers: list[Scorer] = []
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not scorers:
+            scorers.append(Scorer(model.value))
+        for batch in batches:
+            data, bounds = flat_bytes(batch.column(text))
+            bits = scorers[0].score(data, bounds).min(axis=1)
+            yield batch.filter(pa.array(bits < raw_bits * np.diff(bounds)))
+
+    return lettered.mapInArrow(keep, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

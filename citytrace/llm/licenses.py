@@ -1,9 +1,10 @@
 """Licence recognition by sentences.
 
 A text is cut into sentences, and each normalised sentence is looked up in a table
-of known licence sentences, which are cut in the same way. A licence is an ordered rule over their identifiers: it
-is recognised where the text's known sentences follow each other in the rule's
-order, whatever stands between them.
+of known licence sentences, which are cut in the same way. A licence is an ordered rule
+over their identifiers: it is recognised where the text's known sentences follow each
+other in the rule's order, whatever stands between them, other known sentences
+included.
 
 Notices that only name a licence come in many wordings. What a sentence says after
 words like "licensed under" is searched for the names in a second table.
@@ -45,12 +46,41 @@ SENTENCES = {
     "transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is "
     "furnished to do so, all subject to the following:",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
+    "mit-notice-next": "The above copyright notice and this permission notice (including the next paragraph) shall be included in all copies "
+    "or substantial portions of the Software.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "gpl1-title": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "gpl3-with-agpl3": "Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a "
+    "work licensed under version 3 of the GNU Affero General Public License into a single combined work, and to convey the resulting work.",
+    "lgpl2-title": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "lgpl2.1-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "agpl3-with-gpl3": "Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a "
+    "work licensed under version 3 of the GNU General Public License into a single combined work, and to convey the resulting work.",
+    "gfdl1.2-title": "GNU Free Documentation License Version 1.2, November 2002",
+    "gfdl1.3-title": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "mpl1.1-title": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "artistic-preamble": "The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright "
+    "Holder maintains some semblance of artistic control over the development of the package, while giving the users of the package the "
+    "right to use and distribute the Package in a more-or-less customary fashion, plus the right to make reasonable modifications.",
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
     "cc-by-short": "Licensed under CC BY 4.0.",
     "cc-by-sa-short": "Licensed under CC BY-SA 4.0.",
 }
 """Licence sentences by identifier, as their publishers word them."""
 
+OPEN_SENTENCES = {
+    "bsd-names": r"^neither the names? of .+ may be used to endorse or promote products derived from this software without specific prior "
+    r"written permission$",
+    "bsd-source": r"^redistributions of source code must retain the (?:above )?copyright notice.* this list of conditions and the following disclaimer$",
+    "bsd-binary": r"^redistributions in binary form must reproduce the (?:above )?copyright notice.* this list of conditions and the following "
+    r"disclaimer in the documentation and or other materials provided with the distribution$",
+}
+"""Patterns of normalised sentences that name a holder or vary otherwise, by identifier."""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -63,7 +93,7 @@ class Rule:
 
 STATEMENT = (
     r"(?<!not )(?<!never )(?<!longer )(?<!formerly )(?<!previously )\b(?:(?:licen[sc]ed|released|distributed|redistributed|published|"
-    r"available|provided|shared|used|covered|governed|modify it|possible) (?:under|by)|subject to|licen[sc]e identifier|^licen[sc]e) "
+    r"available|provided|shared|used|covered|governed|modify (?:it|this document)|possible) (?:under|by)|subject to|licen[sc]e identifier|^licen[sc]e) "
     r"(.*?)(?:\b(?:not|unlike|see|except|instead|but)\b.*)?$"
 )
 """What a normalised sentence names as its licence."""
@@ -122,19 +152,40 @@ NOTICES = (
     Notice("boost-short", "BSL-1.0", "permissive", r"\b(?:boost software licen[sc]e|bsl 1 0)\b"),
     Notice("unlicense-short", "Unlicense", "permissive", r"\bunlicense\b"),
     Notice("cc0-short", "CC0-1.0", "permissive", r"\b(?:cc0|creative commons zero|waived all copyright and related or neighbou?ring rights)\b"),
-    *gnu_notices("gpl", "(?<!lesser )(?<!library )(?<!affero )general public licen[sc]e", {"2.0": r"2(?: 0)?+(?! 1\b)", "3.0": "3(?: 0)?+"}),
+    *gnu_notices("gpl", "(?<!lesser )(?<!library )(?<!affero )general public licen[sc]e", {"1.0": r"1(?: 0)?+", "2.0": r"2(?: 0)?+(?! 1\b)", "3.0": "3(?: 0)?+"}),
     *gnu_notices("lgpl", "(?:lesser|library) general public licen[sc]e", {"2.0": r"2(?: 0)?+(?! 1\b)", "2.1": "2 1", "3.0": "3(?: 0)?+"}),
     *gnu_notices("agpl", "affero general public licen[sc]e", {"3.0": "3(?: 0)?+"}),
+    *gnu_notices("gfdl", "free documentation licen[sc]e", {"1.1": "1 1", "1.2": "1 2", "1.3": "1 3"}),
+    Notice("mpl1.1-short", "MPL-1.1", "copyleft", r"\b(?:mozilla public licen[sc]e|mpl)(?: mpl)?(?: version| v)? ?v?1 1\b"),
     Notice("mpl2-short", "MPL-2.0", "copyleft", r"\b(?:mozilla public licen[sc]e|mpl)(?: mpl)?(?: version| v)? ?v?2(?: 0)?\b"),
     Notice("epl1-short", "EPL-1.0", "copyleft", r"\b(?:eclipse public licen[sc]e|epl)(?: epl)?(?: version| v)? ?v?1(?: 0)?\b"),
     Notice("epl2-short", "EPL-2.0", "copyleft", r"\b(?:eclipse public licen[sc]e|epl)(?: epl)?(?: version| v)? ?v?2(?: 0)?\b"),
     *creative_commons_notices(),
 )
 
+def gnu_texts(license: str, name: str, later: bool = True) -> tuple[Rule, ...]:
+    """Rules of a GNU licence's whole text, which may end with a notice that allows later versions."""
+    alone = Rule(f"{license}-only", "copyleft", (f"{name}-title",))
+    return (Rule(f"{license}-or-later", "copyleft", (f"{name}-title", f"{name}-later")), alone) if later else (alone,)
+
+
 RULES = (
+    *gnu_texts("GPL-1.0", "gpl1"),
+    *gnu_texts("GPL-2.0", "gpl2"),
+    *gnu_texts("GPL-3.0", "gpl3"),
+    *gnu_texts("LGPL-2.0", "lgpl2"),
+    *gnu_texts("LGPL-2.1", "lgpl2.1"),
+    *gnu_texts("LGPL-3.0", "lgpl3", later=False),
+    *gnu_texts("AGPL-3.0", "agpl3"),
+    *gnu_texts("GFDL-1.2", "gfdl1.2"),
+    *gnu_texts("GFDL-1.3", "gfdl1.3"),
+    Rule("MPL-1.1", "copyleft", ("mpl1.1-title",)),
+    Rule("Artistic-1.0", "permissive", ("artistic-preamble",)),
+    Rule("BSD-4-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     Rule("BSD-3-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     Rule("BSD-2-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary")),
     Rule("MIT", "permissive", ("mit-grant", "mit-notice")),
+    Rule("MIT", "permissive", ("mit-grant", "mit-notice-next")),
     Rule("ISC", "permissive", ("isc-grant",)),
     Rule("ISC", "permissive", ("isc-grant-and",)),
     Rule("0BSD", "permissive", ("0bsd-grant",)),
@@ -197,24 +248,31 @@ def scan_licenses(
         # The one-element array has the statement worked out once for all names.
         statement = F.array(F.regexp_extract(sentence, STATEMENT, 1))
         notice = F.contains(sentence, F.lit("under ")) | F.contains(sentence, F.lit("licen")) | F.contains(sentence, F.lit("subject to "))
-        return F.when(same.isNotNull(), F.array(same)).when(notice, F.flatten(F.transform(statement, named))).otherwise(unknown)
+        worded = F.lit(None).cast("string")
+        for name, pattern in OPEN_SENTENCES.items():
+            worded = F.when(sentence.rlike(pattern), F.lit(name)).otherwise(worded)
+        worded = F.when(sentence.startswith("redistributions ") | sentence.startswith("neither the name"), worded)
+        return F.when(same.isNotNull(), F.array(same)).when(worded.isNotNull(), F.array(worded)).when(notice, F.flatten(F.transform(statement, named))).otherwise(unknown)
 
     cut = F.transform(sentences(F.coalesce("text", F.lit("")), known), normalised_sentence)
     found = docs.select("doc_id", F.flatten(F.transform(cut, identify)).alias("sentence_ids"))
-    steps = F.array(
-        *(F.struct(F.lit("".join(f",{p}," for s in r.sentences for p in parts.get(s, [s]))).alias("ids"), F.lit(r.license).alias("license"), F.lit(r.kind).alias("kind")) for r in rules)
-    )
+    steps = []
+    for rule in rules:
+        ids = [f",{p}," for name in rule.sentences for p in parts.get(name, [name])]
+        pattern, between = "(.*?)".join(map(re.escape, ids)), "".join(f"${k}" for k in range(1, len(ids)))
+        values = {"first": ids[0], "pattern": pattern, "between": between, "license": rule.license, "kind": rule.kind}
+        steps.append(F.struct(*(F.lit(v).alias(k) for k, v in values.items())))
     nothing = F.array().cast("array<struct<license:string,kind:string>>")
     start = F.struct(F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(",")).alias("left"), nothing.alias("hits"))
 
     def apply_rule(state: Column, rule: Column) -> Column:
+        """Takes a rule's sentences out, which may have others between them, and notes its licence."""
+        left = F.regexp_replace(state["left"], rule["pattern"], rule["between"])
         hit = F.array(F.struct(rule["license"].alias("license"), rule["kind"].alias("kind")))
-        return F.struct(
-            F.replace(state["left"], rule["ids"], F.lit("|")).alias("left"),
-            F.when(F.contains(state["left"], rule["ids"]), F.concat(state["hits"], hit)).otherwise(state["hits"]).alias("hits"),
-        )
+        applies = F.contains(state["left"], rule["first"]) & F.rlike(state["left"], rule["pattern"])
+        return F.when(applies, F.struct(left.alias("left"), F.concat(state["hits"], hit).alias("hits"))).otherwise(state)
 
-    hits = F.when(F.size("sentence_ids") > 0, F.aggregate(steps, start, apply_rule, lambda s: s["hits"])).otherwise(nothing)
+    hits = F.when(F.size("sentence_ids") > 0, F.aggregate(F.array(*steps), start, apply_rule, lambda s: s["hits"])).otherwise(nothing)
     return found.withColumn("hits", hits).select(
         "doc_id",
         "sentence_ids",

@@ -280,9 +280,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """`docs` with one document of each component, the one with the smallest `doc_id`."""
-    others = near_duplicates(docs, percent).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """`docs` with one text of each component, the one with the smallest `doc_id`.
+
+    Texts are told apart by a hash of their own, so rows without a `doc_id`, or with a shared
+    one, are judged like all others; a missing id comes last. Rows of equal text stay or go
+    together: exact copies are for `drop_exact_copies`. Texts that are null or have no
+    words stay.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    groups = staged(near_duplicates(docs.select(text.alias("doc_id"), "text"), percent).distinct(), "groups")
+    # Only components with several texts have anything to decide.
+    several = groups.where("doc_id != component_id").select("component_id").distinct()
+    members = groups.join(several, "component_id", "left_semi").withColumnRenamed("doc_id", "text_hash")
+    lowest = docs.groupBy(text.alias("text_hash")).agg(F.min("doc_id").alias("lowest"))
+    ranked = staged(members.join(lowest, "text_hash"), "members")
+    first = F.min_by("text_hash", F.struct(F.col("lowest").isNull(), "lowest", "text_hash"))
+    kept = ranked.groupBy("component_id").agg(first.alias("text_hash"))
+    others = ranked.select("text_hash").join(kept, "text_hash", "left_anti")
+    return docs.join(others, text == F.col("text_hash"), "left_anti")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -393,3 +393,47 @@ def test_url_verdicts(spark):
     assert [(r.rule, r.verdict) for r in got] == [u[1:] for u in urls]
     assert (got[0].host, got[0].path, got[5].host) == ("a.example.net", "/en/x", "")
     assert hosts.judge_urls(pages, spark.createDataFrame([], "host string, bad boolean")).count() == len(urls)
+
+
+def test_bsd_texts_of_any_holder(spark):
+    s = licenses.SENTENCES
+    conditions = f"{s['bsd-grant']}\n1. {s['bsd-source']}\n2. {s['bsd-binary']}\n"
+    names = [f"3. {s['bsd-names'].replace('the copyright holder', holder)}" for holder in ("the University", "Foo, Bar & Co", "the copyright holder")]
+    names.append("* Neither the names of its authors nor Foo may be used to endorse or promote products derived from this software without specific prior written permission.")
+    texts = [conditions + n for n in names] + [conditions, f"{conditions}3. {s['bsd-advertising']} by Foo.\n4. {s['bsd-names']}"]
+    assert licenses_of(spark, texts) == [["BSD-3-Clause"]] * 4 + [["BSD-2-Clause"], ["BSD-4-Clause"]]
+
+
+def test_a_licence_with_another_one_inside(spark):
+    s = licenses.SENTENCES
+    text = f"{s['mit-grant']}\n\nSPDX-License-Identifier: Apache-2.0\n\n{s['mit-notice']}"
+    assert licenses_of(spark, [text, f"{s['mit-grant']}\n\n{s['mit-notice-next']}"]) == [["MIT", "Apache-2.0"], ["MIT"]]
+
+
+SYSTEM_TEXTS = "/usr/share/common-licenses"
+PUBLISHED = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-or-later",
+    "GFDL-1.3": "GFDL-1.3-or-later",
+    "GPL-1": "GPL-1.0-or-later",
+    "GPL-2": "GPL-2.0-or-later",
+    "GPL-3": "GPL-3.0-or-later",
+    "LGPL-2": "LGPL-2.0-or-later",
+    "LGPL-2.1": "LGPL-2.1-or-later",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+@pytest.mark.skipif(not os.path.isdir(SYSTEM_TEXTS), reason="no licence texts on this system")
+def test_published_licence_texts(spark):
+    texts = {}
+    for name, license in PUBLISHED.items():
+        if os.path.exists(f"{SYSTEM_TEXTS}/{name}"):
+            with open(f"{SYSTEM_TEXTS}/{name}", encoding="latin-1") as f:
+                texts[f.read()] = [license]
+    assert licenses_of(spark, list(texts)) == list(texts.values())
