@@ -209,7 +209,8 @@ def sentences(text: Column, known: dict[str, str] = SENTENCES) -> Column:
     blank lines, and before words that start a known sentence, capitals included. Other
     line breaks, and comment marks at the start of a line, don't cut a sentence.
     """
-    starts = sorted({" ".join(t.split()[:2]) for t in known.values()})
+    # Titles stand between blank lines; their words also occur within sentences.
+    starts = sorted({" ".join(t.split()[:2]) for name, t in known.items() if not name.endswith("-title")})
     start = "|".join(map(re.escape, starts))
     field = r"(?:License-Identifier|\b[Ll]icense):"
     after = rf"(?<=[.!?:])(?<! v\.)(?<!License-Identifier:)(?<!\b[Ll]icense:)\s[\s*#/]*|\s(?=SPDX-License)|\n(?<={field}[^\n]{{1,120}}\n)"

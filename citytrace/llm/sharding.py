@@ -26,9 +26,10 @@ RECORD_BYTES = 8
 """What a record takes besides its text."""
 
 RANGE_RECORDS = 1_000_000
-"""Records that a range should hold at most; there are at least as many ranges as shuffle partitions."""
+RANGE_BYTES = 1 << 30
+"""What a range should hold at most; there are at least as many ranges as shuffle partitions."""
 
-SAMPLES = 64
+SAMPLES = 32
 """Keys drawn for each range."""
 
 _TIE_BITS = 24
@@ -61,11 +62,10 @@ def _quantiles(records: DataFrame, weight: Column, total: int, ranges: int) -> l
     step = total / (ranges * SAMPLES)
     # A record is drawn once for each full step, and once more with the chance of the rest.
     chance = F.pmod(F.xxhash64("key", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
-    drawn = records.select("key", F.floor(weight / step + chance).alias("times")).where("times > 0").collect()
-    drawn.sort()
-    reached = np.cumsum([r.times for r in drawn])
-    cuts = np.searchsorted(reached, reached[-1] * np.arange(1, ranges) / ranges) if drawn else []
-    return sorted({drawn[i].key for i in cuts})
+    drawn = records.select("key", F.floor(weight / step + chance).alias("times")).where("times > 0").toPandas().sort_values("key")
+    reached = drawn["times"].to_numpy().cumsum()
+    cuts = np.searchsorted(reached, reached[-1] * np.arange(1, ranges) / ranges) if len(drawn) else []
+    return np.unique(drawn["key"].to_numpy()[cuts]).tolist() if len(cuts) else []
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class Ranges:
 def find_ranges(records: DataFrame, least: int) -> Ranges:
     """Ranges of `records` (`key, doc_id, size`), at least `least` where there are as many keys."""
     count, size = records.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    wanted = max(least, -(-count // RANGE_RECORDS))
+    wanted = max(least, -(-count // RANGE_RECORDS), -(-size // RANGE_BYTES))
     boundaries = _quantiles(records, F.col("size"), max(size, 1), wanted)
     while True:
         placed = records.withColumn("range", position(F.col("key"), boundaries))
