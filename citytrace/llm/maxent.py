@@ -38,6 +38,9 @@ ROUNDS = 8
 
 RATE = 0.4
 TOKENS_AT_ONCE = 8192
+FEW = 12
+"""Values of one row up to which they are added side by side with those of other rows."""
+
 WORDS = byte_table("printing")
 END = np.uint64(0x5EED_0E0D)
 """Code of the token that ends each document."""
@@ -138,6 +141,21 @@ def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Adds each value to its row of the target, where many values may share a row."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")  # there are fewer rows than 2**16
+    ordered = rows[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    sizes = np.diff(starts, append=len(rows))
+    place = np.arange(len(rows)) - np.repeat(starts, sizes)
+    place[np.repeat(sizes > FEW, sizes)] = FEW
+    for k in range(min(FEW, int(sizes.max(initial=0)))):  # the k-th values of all rows go to different rows
+        at = order[place == k]
+        target[rows[at]] += values[at]
+    for k in np.flatnonzero(sizes > FEW).tolist():
+        target[ordered[starts[k]]] += values[order[starts[k] : starts[k] + sizes[k]]].sum(axis=0)
+
+
 @dataclass
 class MaxentModel:
     """Weights of both softmaxes."""
@@ -182,10 +200,8 @@ class MaxentModel:
             ):
                 p = _softmax(weights, own)
                 for row in own:
-                    counts += np.bincount(row * SIDE + outcome, minlength=counts.size).reshape(counts.shape).astype(np.float32)
-                    order = np.argsort(row, kind="stable")
-                    starts = np.flatnonzero(np.diff(row[order], prepend=-1))
-                    means[row[order][starts]] += np.add.reduceat(p[order], starts)
+                    np.add.at(counts.reshape(-1), row * SIDE + outcome, np.float32(1))
+                    _add_rows(means, row, p)
 
 
 def _empty() -> MaxentModel:
