@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citytrace.config import ZONE
 from citytrace.functions.jsonparse import parse_object, parsed_ok
-from citytrace.functions.times import epoch_to_local, local_text_to_epoch, parse_local
+from citytrace.functions.times import epoch_to_local, parse_local
 from citytrace.operators.dedup import keep_least
 from citytrace.operators.ordered import with_previous
 from citytrace.sources.tables import messages
