@@ -56,6 +56,11 @@ def local_date_int(local: Column) -> Column:
     return F.year(local) * 10000 + F.month(local) * 100 + F.dayofmonth(local)
 
 
+def five_minute_slot(local: Column) -> Column:
+    """The day's five-minute slot, 1 to 288, of a local timestamp_ntz."""
+    return F.floor((F.hour(local) * 60 + F.minute(local)) / 5).cast("int") + 1
+
+
 def with_local_parts(df, epoch_col: str = "loc_time", zone: str = ZONE, prefix: str = ""):
     """Adds int `year`, `month`, `day` of the local date of an epoch-second column."""
     local = epoch_to_local(F.col(epoch_col), zone)
@@ -86,6 +91,6 @@ def calendar_keys(df, epoch_col: str = "loc_time", zone: str = ZONE, h1: int = 7
             local_ntz_to_epoch(F.timestamp_add("DAY", F.lit(1), day_start_local.cast("timestamp_ntz")), zone),
         )
         .withColumn("in_hours", (F.col("hour") >= h1) & (F.col("hour") < h2))
-        .withColumn("slot", F.floor((F.hour("_local") * 60 + F.minute("_local")) / 5).cast("int") + 1)
+        .withColumn("slot", five_minute_slot(F.col("_local")))
         .drop("_local")
     )

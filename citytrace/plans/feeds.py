@@ -85,7 +85,11 @@ def fare_tap_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Data
 
 def fare_serving_copy(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Serving copy of fare taps: card pseudonym, local date and time keys, load date, bus plate prefix."""
-    taps = fare_tap_std(spark, data_dir, as_of)
+    return with_tap_keys(fare_tap_std(spark, data_dir, as_of), as_of)
+
+
+def with_tap_keys(taps: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Standard fare taps in the layout of their serving copy."""
     local = epoch_to_local(F.col("trans_time"))
     load_date = int(as_of[:10].replace("-", ""))
     return taps.select(
@@ -183,17 +187,18 @@ def bike_position_std(spark: SparkSession, data_dir: str, operator: int = 1) ->
 
 # ---------------------------------------------------------------- road detectors
 
-def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
-    """One row per vehicle size class present in a 37-field detector record.
+DETECTOR_MEASURES = {"headway": 16, "speed": 19, "occupancy": 22, "interval": 25, "length": 28}
 
-    With no class present the record gives one row of size -1; with several,
-    the five measures are zero (they cannot be split by class).
+
+def accepted_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Typed 37-field detector records, without faulty ones.
+
+    `present` lists the size classes with vehicles as `size` (1 to 5) and `n`.
     """
     df = lines.withColumn("_f", fields(F.col("line"), trim=True))
     f = F.col("_f")
     counts = [field(f, 5 + k).try_cast("int") for k in range(5)]
-    measures = {"headway": 16, "speed": 19, "occupancy": 22, "interval": 25, "length": 28}
-    meas = {k: field(f, i).try_cast("double") for k, i in measures.items()}
+    meas = {k: field(f, i).try_cast("double") for k, i in DETECTOR_MEASURES.items()}
     rec_time = local_text_to_epoch(field(f, 0), "yyyy-MM-dd HH:mm:ss", zone)
     bad = F.size(f) < 37
     for c in counts:
@@ -203,7 +208,7 @@ def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
     bad = bad | rec_time.isNull() | (meas["speed"] < 0) | (meas["occupancy"] >= 100000)
     classes = F.array(*[F.struct(F.lit(k + 1).alias("size"), counts[k].alias("n")) for k in range(5)])
     present = F.filter(classes, lambda s: s["n"] > 0)
-    df = fence(
+    return fence(
         df.select(
             *_carried(df),
             bad.alias("_bad"),
@@ -211,13 +216,22 @@ def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
             field(f, 3).alias("lane_fid"),
             rec_time.alias("record_time"),
             *[c.alias(k) for k, c in meas.items()],
-            present.alias("_present"),
+            present.alias("present"),
         )
     ).filter(~F.col("_bad")).drop("_bad")
-    several = F.size("_present") >= 2
-    sizes = F.when(F.size("_present") == 0, F.array(F.lit(-1))).otherwise(F.transform("_present", lambda s: s["size"]))
+
+
+def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
+    """One row per vehicle size class present in a 37-field detector record.
+
+    With no class present the record gives one row of size -1; with several,
+    the five measures are zero (they cannot be split by class).
+    """
+    df = accepted_detector_records(lines, zone)
+    several = F.size("present") >= 2
+    sizes = F.when(F.size("present") == 0, F.array(F.lit(-1))).otherwise(F.transform("present", lambda s: s["size"]))
     df = df.withColumn("vehicle_size", F.explode(sizes))
-    for k in measures:
+    for k in DETECTOR_MEASURES:
         df = df.withColumn(k, F.when(several, F.lit(0.0)).otherwise(F.col(k)))
     local = epoch_to_local(F.col("record_time"), zone)
     uuid = F.md5(F.concat_ws("\u0001", F.col("path"), F.col("line"), F.col("vehicle_size").cast("string")))
@@ -228,7 +242,7 @@ def parse_detector_records(lines: DataFrame, zone: str = ZONE) -> DataFrame:
         F.minute(local).alias("mm"),
         "lane_fid",
         "vehicle_size",
-        *measures.keys(),
+        *DETECTOR_MEASURES,
         "record_time",
     )
 
