@@ -225,8 +225,15 @@ BUS_DECODED_COLUMNS = [
 
 
 def bus_decoded_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Decoded bus messages of type 2 as truncated pings with plate and route name."""
-    msgs = messages(spark, data_dir, "bus_gps_decoded")
+    """Decoded bus messages of type 2 as truncated pings with plate and route name, one row per (device_id, loc_time)."""
+    pings = bus_decoded_pings(
+        messages(spark, data_dir, "bus_gps_decoded"), load(spark, data_dir, "bus_devices"), load(spark, data_dir, "route_codes"), as_of
+    )
+    return keep_least(pings, ["device_id", "loc_time"], BUS_DECODED_COLUMNS)
+
+
+def bus_decoded_pings(msgs: DataFrame, devices: DataFrame, routes: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """A ping for each decoded bus message of type 2, repeats included."""
     obj = parse_object(
         F.col("value"),
         "msgType STRING, productId STRING, routeId STRING, subRouteId STRING, longitude STRING, latitude STRING, "
@@ -246,10 +253,9 @@ def bus_decoded_std(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> D
     )
     df = df.filter(F.col("loc_time") <= local_epoch(as_of))
     df = _local_parts(df, "loc_time")
-    df = lookup(df, load(spark, data_dir, "bus_devices"), "device_id", "device_id", "plate", "vehicle_id", "-99")
-    routes = load(spark, data_dir, "route_codes").filter(F.col("kind") == "route")
-    df = lookup(df, routes, "route_id", "code", "name", "busline_name", "-99")
-    return keep_least(df.select(*BUS_DECODED_COLUMNS), ["device_id", "loc_time"], BUS_DECODED_COLUMNS)
+    df = lookup(df, devices, "device_id", "device_id", "plate", "vehicle_id", "-99")
+    df = lookup(df, routes.filter(F.col("kind") == "route"), "route_id", "code", "name", "busline_name", "-99")
+    return df.select(*BUS_DECODED_COLUMNS)
 
 
 def classify_bus_csv(msgs: DataFrame, zone: str = ZONE) -> DataFrame:
