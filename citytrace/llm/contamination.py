@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,12 @@ WINDOW = 13
 BLOCK = 4 << 20
 """Bytes of text in an index row; a longer document has a row of its own."""
 
+PAIRS = 1 << 20
+"""Pairs of item and text words that a task compares at a time, about."""
+
+AGREE = 10
+"""Words of a window that a near passage has in their places."""
+
 ITEM_BYTES = 32 << 20
 """Bytes of benchmark text that one search broadcasts; a larger benchmark takes several."""
 
@@ -137,44 +144,85 @@ def _agreeing(doc: np.ndarray, item: np.ndarray, at: np.ndarray, place: np.ndarr
     return agreed
 
 
-def find_passages(
+@dataclass
+class Aligned:
+    """A block's text and the items as arrays of term numbers, and places of the items beside equal words of the text.
+
+    Gaps between texts and between items match nothing, so that no match leaves its document or item.
+    """
+
+    doc: np.ndarray
+    item: np.ndarray
+    at: np.ndarray  # word of the text
+    place: np.ndarray  # word of the items
+    of: np.ndarray  # number of the item
+    text: np.ndarray  # number of the document
+    shift: np.ndarray  # how far each pair's text was moved by the gaps
+
+
+def align(
     items: Items, places: np.ndarray, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray, first: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Item number, first word and end of each stretch of a block that item windows cover."""
+) -> Iterator[Aligned]:
+    """Each of the places with each posting of its term, some millions of pairs at a time."""
     pad = window
-    # Term numbers by position; gaps between texts keep a match within one document and one item.
-    size = int(first[-1]) + pad * len(first)
-    doc = np.full(size + pad, -1, np.int64)
+    doc = np.full(int(first[-1]) + pad * (len(first) + 1), -1, np.int32)
     shift = pad * np.arange(1, len(first))  # document d is moved by pad * (d + 1)
     moved = positions + shift[np.searchsorted(first, positions, "right") - 1]
     numbers = np.searchsorted(items.lexicon, terms)
     doc[moved] = np.repeat(numbers, counts)
     owner = np.repeat(np.arange(len(items.ids)), np.diff(items.first))
-    item = np.full(len(items.terms) + pad * (len(items.ids) + 1), -2, np.int64)
+    item = np.full(len(items.terms) + pad * (len(items.ids) + 1), -2, np.int32)
     item_place = np.arange(len(items.terms)) + pad * (owner + 1)
     item[item_place] = items.terms
 
-    # Each place with each posting of its term.
     begins = np.zeros(len(items.lexicon) + 1, np.int64)
     begins[numbers + 1] = counts
     sizes, begins = begins[1:], np.cumsum(begins)
     wanted = sizes[items.terms[places]]
-    which = np.repeat(np.arange(len(places)), wanted)
-    rank = np.arange(len(which)) - np.repeat(np.cumsum(wanted) - wanted, wanted)
-    at = moved[begins[items.terms[places]][which] + rank]
-    place, of = item_place[places][which], owner[places][which]
-
-    before = _agreeing(doc, item, at, place, -1, window - 1)
-    needed = np.minimum(window, np.diff(items.first)[of])
-    likely = before + window >= needed
-    at, place, of, before, needed = at[likely], place[likely], of[likely], before[likely], needed[likely]
-    after = _agreeing(doc, item, at, place, 1, window - 1)
-    hit = before + after + 1 >= needed
-    at, of = at[hit], of[hit]
-    starts, ends = at - before[hit], at + after[hit] + 1
-    # Back to the block's own word numbers.
-    text = np.searchsorted(first[:-1] + shift, at, "right") - 1
-    return of, starts - shift[text], ends - shift[text]
+    portion = np.cumsum(wanted) // PAIRS
+    for own in np.split(places, np.flatnonzero(np.diff(portion)) + 1):
+        wanted = sizes[items.terms[own]]
+        which = np.repeat(np.arange(len(own)), wanted)
+        rank = np.arange(len(which)) - np.repeat(np.cumsum(wanted) - wanted, wanted)
+        at = moved[begins[items.terms[own]][which] + rank]
+        text = np.searchsorted(first[:-1] + shift, at, "right") - 1
+        yield Aligned(doc, item, at, item_place[own][which], owner[own][which], text, shift[text])
+
+
+def find_passages(pairs: Aligned, items: Items, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item number, first word and end of each stretch of a block that item windows cover."""
+    before = _agreeing(pairs.doc, pairs.item, pairs.at, pairs.place, -1, window - 1)
+    needed = np.minimum(window, np.diff(items.first)[pairs.of])
+    likely = np.flatnonzero(before + window >= needed)
+    after = _agreeing(pairs.doc, pairs.item, pairs.at[likely], pairs.place[likely], 1, window - 1)
+    long = before[likely] + after + 1 >= needed[likely]
+    hit = likely[long]
+    at = pairs.at[hit] - pairs.shift[hit]
+    return pairs.of[hit], at - before[hit], at + after[long] + 1
+
+
+def find_near(pairs: Aligned, items: Items, window: int, agree: int) -> np.ndarray:
+    """Pairs around which at least `agree` words of a window (all words of a shorter item) are in their places."""
+    # The agreeing words of every window that holds the pair, as differences of running sums.
+    sums = np.zeros((2 * window, len(pairs.at)), np.int8)
+    for k in range(1 - window, window):
+        sums[k + window] = sums[k + window - 1] + (pairs.doc[pairs.at + k] == pairs.item[pairs.place + k])
+    most = (sums[window:] - sums[:-window]).max(axis=0)
+    return np.flatnonzero(most >= np.minimum(agree, np.diff(items.first)[pairs.of]))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], items: Items, places: np.ndarray, window: int) -> Iterator[tuple[pa.Array, np.ndarray, Aligned]]:
+    """The ids and word bounds of each index row's documents, with pairs of item places and postings."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            first = np.cumsum([0, *row["n_words"]])
+            terms = np.frombuffer(row["terms"], np.uint64)
+            sizes = np.frombuffer(row["counts"], np.uint32).astype(np.int64)
+            positions = np.frombuffer(row["positions"], np.uint32).astype(np.int64)
+            known = np.isin(terms, items.lexicon)
+            positions, terms, sizes = positions[np.repeat(known, sizes)], terms[known], sizes[known]
+            for pairs in align(items, places, terms, sizes, positions, first, window):
+                yield pa.array(row["doc_ids"], pa.int64()), first, pairs
 
 
 def search(index: DataFrame, items: Items, counts: np.ndarray, window: int = WINDOW) -> DataFrame:
@@ -186,19 +234,11 @@ def search(index: DataFrame, items: Items, counts: np.ndarray, window: int = WIN
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, places = query.value
-        for batch in batches:
-            for row in batch.to_pylist():
-                first = np.cumsum([0, *row["n_words"]])
-                terms = np.frombuffer(row["terms"], np.uint64)
-                sizes = np.frombuffer(row["counts"], np.uint32).astype(np.int64)
-                positions = np.frombuffer(row["positions"], np.uint32).astype(np.int64)
-                known = np.isin(terms, wanted.lexicon)
-                positions, terms, sizes = positions[np.repeat(known, sizes)], terms[known], sizes[known]
-                of, starts, ends = find_passages(wanted, places, terms, sizes, positions, first, window)
-                text = np.searchsorted(first, starts, "right") - 1
-                ids = pa.array(row["doc_ids"], pa.int64())
-                found = [ids.take(pa.array(text)), *(pa.array(x) for x in (wanted.ids[of], starts - first[text], ends - first[text]))]
-                yield pa.RecordBatch.from_arrays(found, ["doc_id", "item_id", "first_word", "end_word"])
+        for ids, first, pairs in _blocks(batches, wanted, places, window):
+            of, starts, ends = find_passages(pairs, wanted, window)
+            text = np.searchsorted(first, starts, "right") - 1
+            found = [ids.take(pa.array(text)), *(pa.array(x) for x in (wanted.ids[of], starts - first[text], ends - first[text]))]
+            yield pa.RecordBatch.from_arrays(found, ["doc_id", "item_id", "first_word", "end_word"])
 
     return index.mapInArrow(look_up, "doc_id long, item_id long, first_word long, end_word long").distinct()
 
@@ -221,46 +261,25 @@ def near_places(items: Items, counts: np.ndarray, window: int, agree: int) -> np
     return np.unique(np.concatenate(places))
 
 
-def near_matches(index: DataFrame, items: Items, counts: np.ndarray, window: int = WINDOW, agree: int = 10) -> DataFrame:
+def near_matches(index: DataFrame, items: Items, counts: np.ndarray, window: int = WINDOW, agree: int = AGREE) -> DataFrame:
     """Passages that have at least `agree` words of an item's window in their places.
 
     Finds passages in which single words were replaced: `doc_id, item_id, word`, where
     `word` is the document's word at which the item would begin (negative if before the
-    document). `counts` has the corpus occurrences of each lexicon term.
+    document). Of an item shorter than `agree` words, all must be there. `counts` has
+    the corpus occurrences of each lexicon term.
     """
     query = index.sparkSession.sparkContext.broadcast((items, near_places(items, counts, window, agree)))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, places = query.value
-        owner = np.searchsorted(wanted.first, places, "right") - 1
-        for batch in batches:
-            for row in batch.to_pylist():
-                first = np.cumsum([0, *row["n_words"]])
-                terms = np.frombuffer(row["terms"], np.uint64)
-                sizes = np.frombuffer(row["counts"], np.uint32).astype(np.int64)
-                positions = np.frombuffer(row["positions"], np.uint32).astype(np.int64)
-                postings = dict(zip(terms.tolist(), np.split(positions, np.cumsum(sizes)[:-1]), strict=True)) if len(terms) else {}
-                found = []
-                for place, item in zip(places.tolist(), owner.tolist(), strict=True):
-                    codes = wanted.lexicon[wanted.terms[wanted.first[item] : wanted.first[item + 1]]].tolist()
-                    own = place - int(wanted.first[item])
-                    at = postings.get(codes[own], positions[:0])
-                    if not len(at):
-                        continue
-                    text = np.searchsorted(first, at, "right") - 1
-                    width = min(window, len(codes))
-                    # Agreeing words up to each place around the start; all windows that hold it are compared.
-                    agreed = [np.zeros(len(at), np.int64)]
-                    for k in range(max(own - width + 1, 0), min(own + width, len(codes))):
-                        other = at + k - own
-                        same = np.isin(other, postings.get(codes[k], positions[:0])) & (other >= first[text]) & (other < first[text + 1])
-                        agreed.append(agreed[-1] + same)
-                    sums = np.stack(agreed)
-                    hit = (sums[width:] - sums[:-width]).max(axis=0) >= min(agree, width)
-                    begins = at[hit] - own - first[text[hit]]
-                    found += [(row["doc_ids"][d], int(wanted.ids[item]), w) for d, w in zip(text[hit].tolist(), begins.tolist(), strict=True)]
-                columns = list(zip(*found, strict=True)) or [(), (), ()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "item_id", "word"])
+        for ids, first, pairs in _blocks(batches, wanted, places, window):
+            hit = find_near(pairs, wanted, window, agree)
+            of, text = pairs.of[hit], pairs.text[hit]
+            own = pairs.place[hit] - window * (of + 1) - wanted.first[of]
+            found = np.unique(np.stack([text, of, pairs.at[hit] - pairs.shift[hit] - first[text] - own]), axis=1)
+            columns = [ids.take(pa.array(found[0])), pa.array(wanted.ids[found[1]]), pa.array(found[2])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "word"])
 
     return index.mapInArrow(look_up, "doc_id long, item_id long, word long").distinct()
 
@@ -275,25 +294,28 @@ def _portions(benchmark: DataFrame) -> Iterator[Items]:
         yield benchmark_items([(r[0], r[1]) for r in rows if r[0] is not None])
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in: int = 20) -> DataFrame:
-    """For each document: `doc_id, n_words, n_hit, n_items, items_sha256, contaminated`.
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in: int = 20, agree: int | None = AGREE) -> DataFrame:
+    """For each document: `doc_id, n_words, n_hit, n_items, items_sha256, contaminated, n_near_items`.
 
     A document word is hit when it lies in an occurrence of `window` consecutive
     words of an item (or of a whole shorter item). A document is contaminated
     when at least one in `one_in` of its words is hit. Null and empty texts have no
     words and are clean; items without id or words match nothing; an empty
     benchmark hits nothing. Documents that share a `doc_id` are judged together.
+    `n_near_items` counts the items of which a passage occurs with few words replaced,
+    or with none (see `near_matches`); it doesn't decide whether a document is contaminated.
+    Without `agree` such passages aren't looked for, and the column is missing.
     """
-    hits = []
+    hits, near = [], []
     for items in _portions(benchmark):
         index = staged(positional_index(docs, items.lexicon), "postings")
         seen = {r["term"]: r["n"] for r in term_counts(index).collect()}
         counts = np.array([seen.get(t, 0) for t in items.lexicon.view(np.int64).tolist()], np.int64)
         hits.append(search(index, items, counts, window))
+        if agree:
+            near.append(near_matches(index, items, counts, window, agree).select("doc_id", "item_id"))
         counted = index.select(F.inline(F.arrays_zip("doc_ids", "n_words"))).toDF("doc_id", "n_words")
-    found = hits[0]
-    for more in hits[1:]:
-        found = found.unionAll(more)
+    found = reduce(DataFrame.unionAll, hits)
     # Words that several stretches cover count once: a stretch adds what lies beyond the earlier ones' ends.
     earlier = Window.partitionBy("doc_id").orderBy("first_word", "end_word", "item_id").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.greatest(F.coalesce(F.max("end_word").over(earlier), F.lit(0)), F.col("first_word"))
@@ -304,7 +326,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, o
     )
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     items = F.coalesce("items", F.array().cast("array<string>"))
-    return (
+    judged = (
         counted.groupBy("doc_id")
         .agg(F.max("n_words").alias("n_words"))
         .join(per_doc, "doc_id", "left")
@@ -317,6 +339,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, o
             ((n_hit > 0) & (n_hit * one_in >= F.col("n_words"))).alias("contaminated"),
         )
     )
+    if not agree:
+        return judged
+    alike = reduce(DataFrame.unionAll, near).groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_near"))
+    n_near = F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near_items")
+    return judged.join(alike, "doc_id", "left").select(*judged.columns, n_near)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -325,7 +352,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Each text is judged on its own, whatever its row's `doc_id`; null texts stay.
     """
     text = F.xxhash64(F.coalesce("text", F.lit("")))
-    found = contamination(docs.select(text.alias("doc_id"), "text"), benchmark).where("contaminated")
+    found = contamination(docs.select(text.alias("doc_id"), "text"), benchmark, agree=None).where("contaminated")
     return docs.join(found.select(F.col("doc_id").alias("text_hash")), text == F.col("text_hash"), "left_anti")
 
 

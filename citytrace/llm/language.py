@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from citytrace.llm.staging import staged
 from citytrace.llm.textbytes import flat_bytes, stretches
 
 ORDER = 3
 CONTEXTS = 150_000
-"""Entries kept of each language and order, the most frequent first: the bound of the model's size."""
+"""Grams kept of each language and order, the most frequent first ..."""
 
-LANGUAGES = 200
-"""Most languages that one model tells apart, the most frequent first."""
+ENTRIES = 6_000_000
+"""... and of all languages together: the bound of the model's size. More languages keep fewer grams each."""
+
+CELLS = 1 << 22
+"""Code lengths, of grams times languages, that a task holds at a time."""
 
 UNKNOWN = "und"
 
@@ -76,21 +80,48 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+@dataclass
+class Counts:
+    """Numbers by gram and language, of which most are 0 and not stored."""
+
+    keys: np.ndarray  # distinct grams, ascending
+    first: np.ndarray  # key i has entries first[i] to first[i + 1]
+    langs: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, langs: np.ndarray, values: np.ndarray) -> Counts:
+        """From one entry for each key and language that occur together."""
+        order = np.argsort(keys, kind="stable")
+        distinct, sizes = np.unique(keys, return_counts=True)
+        return cls(distinct, np.concatenate([[0], np.cumsum(sizes)]), langs[order].astype(np.int32), values[order].astype(np.float64))
+
+    def rows(self, wanted: np.ndarray, width: int) -> np.ndarray:
+        """The numbers of the wanted keys, a column for each of `width` languages."""
+        out = np.zeros((len(wanted), width))
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            found = np.flatnonzero(self.keys[at] == wanted)
+            starts = self.first[at[found]]
+            sizes = self.first[at[found] + 1] - starts
+            entry = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            out[np.repeat(found, sizes), self.langs[entry]] = self.values[entry]
+        return out
+
+
 @dataclass
 class ContextTrees:
     """Frozen statistics of all languages.
 
-    For each order k (0 to 3): the known grams of k + 1 bytes with their counts, and
-    the known contexts of k bytes with their totals and numbers of distinct followers;
-    counts have a column for each language.
+    For each order k (0 to 3): how often each gram of k + 1 bytes occurs, and how often
+    each context of k bytes, with its number of distinct followers. Rare grams are left
+    out, but count in the statistics of their contexts.
     """
 
     langs: list[str]
-    grams: list[np.ndarray]
-    counts: list[np.ndarray]
-    contexts: list[np.ndarray]
-    totals: list[np.ndarray]
-    followers: list[np.ndarray]
+    counts: list[Counts]
+    totals: list[Counts]
+    followers: list[Counts]
 
     def code_lengths(self, wanted: np.ndarray) -> np.ndarray:
         """Bits that each language's tree spends on each gram's last byte, after the others.
@@ -99,13 +130,14 @@ class ContextTrees:
         escape (as often expected as the context has distinct followers) and a shorter
         context. Below all, every byte value is equally likely.
         """
-        bits = np.zeros((len(wanted), len(self.langs)))
+        width = len(self.langs)
+        bits = np.zeros((len(wanted), width))
         open_ = np.ones(bits.shape, bool)
         for k in range(ORDER, -1, -1):
             known = wanted & np.uint32((1 << 8 * (k + 1)) - 1)
-            count = _rows(self.grams[k], self.counts[k], known)
-            total = _rows(self.contexts[k], self.totals[k], known >> np.uint32(8))
-            follow = _rows(self.contexts[k], self.followers[k], known >> np.uint32(8))
+            count = self.counts[k].rows(known, width)
+            total = self.totals[k].rows(known >> np.uint32(8), width)
+            follow = self.followers[k].rows(known >> np.uint32(8), width)
             seen = open_ & (count > 0)
             escaped = open_ & (count == 0) & (total > 0)
             bits[seen] += np.log2((total + follow)[seen]) - np.log2(count[seen])
@@ -115,47 +147,42 @@ class ContextTrees:
         return bits
 
 
-def _rows(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of the wanted keys; 0 where a key is unknown."""
-    if not len(keys):
-        return np.zeros((len(wanted), values.shape[1]))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted)[:, None], values[at], 0)
+def _least_counts(grams_: DataFrame, most: int) -> DataFrame:
+    """For each language the count from which on at most `most` of its grams remain: `lang, least`.
+
+    Found on the number of grams by count, which is short, so no language is sorted in one task.
+    """
+    more = Window.partitionBy("lang").orderBy(F.desc("n"))
+    by_count = grams_.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("grams")).withColumn("kept", F.sum("grams").over(more))
+    return by_count.groupBy("lang").agg(F.coalesce(F.min(F.when(F.col("kept") <= most, F.col("n"))), F.max("n") + 1).alias("least"))
 
 
-def train(docs: DataFrame, contexts: int = CONTEXTS) -> ContextTrees:
+def train(docs: DataFrame, contexts: int = CONTEXTS, entries: int = ENTRIES) -> ContextTrees:
     """Context trees of every language in `docs` (columns `lang`, `text`)."""
-    all_grams = gram_counts(docs).persist()
-    langs = [r["lang"] for r in all_grams.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()]
-    langs.sort()
+    all_grams = staged(gram_counts(docs), "grams")
+    langs = sorted(r["lang"] for r in all_grams.select("lang").distinct().collect())
     column = {lang: i for i, lang in enumerate(langs)}
-    trees = ContextTrees(langs, [], [], [], [], [])
-    most_frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    most = min(contexts, entries // max(len(langs), 1))
+    trees = ContextTrees(langs, [], [], [])
+
+    def fetched(rows: DataFrame, *values: str) -> Iterator[Counts]:
+        table = rows.toArrow()
+        names = table["lang"].combine_chunks().dictionary_encode()
+        own = np.array([column[x] for x in names.dictionary.to_pylist()], np.int64)[names.indices.to_numpy()]
+        for value in values:
+            yield Counts.of(table["gram"].to_numpy().astype(np.uint32), own, table[value].to_numpy())
+
     for k in range(ORDER + 1):
         cut = F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1)
-        kept = (
-            all_grams.where(F.col("lang").isin(langs))
-            .groupBy("lang", cut.alias("gram"))
-            .agg(F.sum("n").alias("n"))
-            .withColumn("rank", F.row_number().over(most_frequent))
-            .where(F.col("rank") <= contexts)
-            .select("lang", "gram", "n")
-            .toArrow()
+        of_order = all_grams.groupBy("lang", cut.alias("gram")).agg(F.sum("n").alias("n"))
+        judged = of_order.join(F.broadcast(_least_counts(of_order, most)), "lang")
+        trees.counts += fetched(judged.where("n >= least"), "n")
+        by_context = judged.groupBy("lang", F.shiftright("gram", 8).alias("gram")).agg(
+            F.sum("n").alias("total"), F.count(F.lit(1)).alias("followers"), F.max(F.col("n") >= F.col("least")).alias("used")
         )
-        names = kept["lang"].combine_chunks().dictionary_encode()
-        own = np.array([column[x] for x in names.dictionary.to_pylist()], np.int64)[names.indices.to_numpy()]
-        codes, n = kept["gram"].to_numpy().astype(np.uint32), kept["n"].to_numpy().astype(np.float64)
-        for keys, known, tables in (
-            (codes, trees.grams, [(trees.counts, n)]),
-            (codes >> np.uint32(8), trees.contexts, [(trees.totals, n), (trees.followers, np.ones(len(n)))]),
-        ):
-            distinct, row = np.unique(keys, return_inverse=True)
-            known.append(distinct)
-            for table, values in tables:
-                sums = np.zeros((len(distinct), len(langs)))
-                np.add.at(sums, (row, own), values)
-                table.append(sums)
-    all_grams.unpersist()
+        totals, followers = fetched(by_context.where("used"), "total", "followers")
+        trees.totals.append(totals)
+        trees.followers.append(followers)
     return trees
 
 
@@ -166,18 +193,27 @@ class Scorer:
 
     def __init__(self, trees: ContextTrees) -> None:
         self.trees = trees
-        known = trees.grams[ORDER]
-        known = known[np.argsort(trees.counts[ORDER].sum(axis=1), kind="stable")]  # the most frequent take a slot last
-        self.slot_gram = np.zeros(self.SLOTS, np.uint32)
+        # Fewer grams are remembered if each has the code lengths of many languages.
+        self.places = max(min(self.SLOTS, 4 * CELLS // max(len(trees.langs), 1)).bit_length() - 1, 8)
+        top = trees.counts[ORDER]
+        often = np.add.reduceat(top.values, top.first[:-1]) if len(top.keys) else top.values
+        known = top.keys[np.argsort(often, kind="stable")]  # the most frequent take a slot last
+        self.slot_gram = np.zeros(1 << self.places, np.uint32)
         self.slot_gram[self._slots(known)] = known
         used = np.flatnonzero(self.slot_gram)
-        self.slot_row = np.zeros(self.SLOTS, np.int32)
+        self.slot_row = np.zeros(1 << self.places, np.int32)
         self.slot_row[used] = np.arange(len(used))
-        self.bits = trees.code_lengths(self.slot_gram[used]).astype(np.float32)
+        self.bits = np.zeros((len(used), len(trees.langs)), np.float32)
+        for part in self._parts(len(used)):
+            self.bits[part] = trees.code_lengths(self.slot_gram[used[part]])
 
-    @classmethod
-    def _slots(cls, wanted: np.ndarray) -> np.ndarray:
-        return (wanted * np.uint32(2654435761)) >> np.uint32(12)
+    def _slots(self, wanted: np.ndarray) -> np.ndarray:
+        return (wanted * np.uint32(2654435761)) >> np.uint32(32 - self.places)
+
+    def _parts(self, n: int) -> Iterator[slice]:
+        """Stretches of `n` grams whose code lengths fit in memory."""
+        step = max(CELLS // max(len(self.trees.langs), 1), 1)
+        return (slice(a, a + step) for a in range(0, n, step))
 
     def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Bits of each text under each language."""
@@ -189,15 +225,18 @@ class Scorer:
             edges = bounds[i : j + 1] - bounds[i]
             slots = self._slots(wanted)
             known = (self.slot_gram[slots] == wanted) & (wanted != _EMPTY)
-            row = self.slot_row[slots]
+            if known.any():
+                row = self.slot_row[slots]
+                for lang in range(out.shape[1]):
+                    total = np.concatenate([[0.0], np.cumsum(np.where(known, self.bits[:, lang][row], 0), dtype=np.float64)])
+                    out[i:j, lang] = total[edges[1:]] - total[edges[:-1]]
+            # The others are coded once for each text that they occur in.
             others = np.flatnonzero(~known)
-            distinct, which = np.unique(wanted[others], return_inverse=True)
-            other_bits = self.trees.code_lengths(distinct)[which]
-            for lang in range(out.shape[1]):
-                bits = self.bits[:, lang][row] if len(self.bits) else np.zeros(len(wanted), np.float32)
-                bits[others] = other_bits[:, lang]
-                total = np.concatenate([[0.0], np.cumsum(bits, dtype=np.float64)])
-                out[i:j, lang] = total[edges[1:]] - total[edges[:-1]]
+            text = np.searchsorted(edges, others, "right") - 1
+            pairs, times = np.unique(text << 32 | wanted[others], return_counts=True)
+            for part in self._parts(len(pairs)):
+                bits = self.trees.code_lengths((pairs[part] & 0xFFFFFFFF).astype(np.uint32)) * times[part, None]
+                np.add.at(out, i + (pairs[part] >> 32), bits)
         return out
 
 
