@@ -73,6 +73,17 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     )
 
 
+def text_digest() -> F.Column:
+    """The SHA-256 of the normalised `text`."""
+    return F.unhex(F.sha2(normalised(F.col("text")).cast("binary"), 256))
+
+
+def staged_digests(docs: DataFrame, counters: int = COUNTERS) -> tuple[DataFrame, DataFrame]:
+    """`doc_id, digest` of each row, and the few `frequent_digests` among them."""
+    digests = staged(docs.select("doc_id", text_digest().alias("digest")), "digests")
+    return digests, staged(frequent_digests(digests, counters), "frequent")
+
+
 def exact_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """For each row: `doc_id, keep_id, group_size, kept, text_sha256`.
 
@@ -82,10 +93,7 @@ def exact_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     whole group has none. An empty table gives an empty result. Other columns of
     `docs` are ignored.
     """
-    digests = staged(
-        docs.select("doc_id", F.unhex(F.sha2(normalised(F.col("text")).cast("binary"), 256)).alias("digest")), "digests"
-    )
-    frequent = staged(frequent_digests(digests, counters), "frequent")
+    digests, frequent = staged_digests(docs, counters)
     marked = digests.join(F.broadcast(frequent), "digest", "left")
     same = Window.partitionBy("digest")
     rare = marked.where(F.col("group_size").isNull()).select(
@@ -104,16 +112,27 @@ def exact_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     )
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
+def without_frequent_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
+    """`digest, row` of each row of `docs`, less the copies of frequent texts.
+
+    Those are dropped where they are read. Of a frequent text, only rows with its
+    smallest `doc_id` are left; of other texts, all rows.
+    """
+    _, frequent = staged_digests(docs, counters)
+    rows = docs.select(text_digest().alias("digest"), F.struct("*").alias("row"))
+    stays = F.col("group_size").isNull() | F.col("row.doc_id").eqNullSafe(F.col("keep_id"))
+    return rows.join(F.broadcast(frequent), "digest", "left").where(stays).select("digest", "row")
+
+
+def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """`docs` with one row of each text, the one with the smallest `doc_id`.
 
     A null `doc_id` stays only where all rows of the text have none. Of rows that share
     a text and a `doc_id`, any one stays.
     """
-    # Each task reduces its own copies first, so a frequent text sends one row a task.
-    digest = F.sha2(normalised(F.col("text")).cast("binary"), 256)
-    first = F.min_by(F.struct("*"), F.struct(F.col("doc_id").isNull(), F.col("doc_id")))
-    return docs.groupBy(digest.alias("digest")).agg(first.alias("row")).select("row.*")
+    # Each task reduces its own rows first, so a frequent text whose rows share an id sends one a task.
+    first = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id")))
+    return without_frequent_copies(docs, counters).groupBy("digest").agg(first.alias("row")).select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

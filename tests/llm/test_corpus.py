@@ -66,6 +66,15 @@ def test_one_row_of_each_text_stays(spark):
     assert sorted((r.doc_id or 0, (r.text or "").replace("  ", " ")) for r in kept) == [(0, "c"), (1, "a b"), (3, "")]
 
 
+def test_copies_of_frequent_texts_are_dropped_where_they_are_read(spark):
+    rows = [(k, "a  b" if k % 2 else "a b") for k in range(5, 55)] + [(None, "a b"), (5, "a b")] + [(k, f"text {k // 2}") for k in range(100, 120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    left = exact_dedup.without_frequent_copies(table, counters=2).select("row.*").collect()
+    assert sorted(r.doc_id for r in left) == [5, 5, *range(100, 120)]
+    kept = exact_dedup.drop_exact_copies(table, counters=2).collect()
+    assert sorted(r.doc_id for r in kept) == [5, *range(100, 120, 2)]
+
+
 def test_misra_gries_keeps_frequent_values():
     values = [b"a"] * 40 + [bytes([k]) for k in range(60)]
     found = exact_dedup.misra_gries((values[k::7] for k in range(7)), 3)
