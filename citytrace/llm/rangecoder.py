@@ -55,9 +55,10 @@ class _Model:
         self.sums = _sums(counts, self.bits)
         self.sizes = np.diff(self.sums)
         self.scale = np.uint64(_MOST_BITS - self.bits)
-        self.after_one = np.full(blocks * _CONTEXTS, -1, np.int32)
-        self.after_two = np.full(blocks * _CONTEXTS, -1, np.int32)
-        self.right = np.ones((blocks * 4, 3), np.int64)
+        small = np.int16 if len(counts) < 1 << 15 else np.int32  # the less memory, the faster the look-ups
+        self.after_one = np.full(blocks * _CONTEXTS, -1, small)
+        self.after_two = np.full(blocks * _CONTEXTS, -1, small)
+        self.right = np.ones((blocks * 4, 3), np.int32)
         self.first = np.arange(blocks) * _CONTEXTS
         self.states = np.arange(blocks) * 4
         self.one = np.zeros(blocks, np.int64)
@@ -104,14 +105,15 @@ class _Model:
     def find(self, value: np.ndarray, symbol_at: np.ndarray) -> np.ndarray:
         """The symbol whose share holds each value; `symbol_at` lists order 0's by running sum."""
         beyond = np.maximum(value, self.guessed) - self.guessed
-        symbols = symbol_at[beyond // self.rest]
+        symbols = symbol_at[beyond.astype(np.uint32) // self.rest.astype(np.uint32)]
         return np.where(value < self.share_two, self.guess_two, np.where(value < self.guessed, self.guess_one, symbols))
 
     def learn(self, symbols: np.ndarray) -> None:
         """Takes in the symbols last given to `interval`."""
         self.right.reshape(-1)[self.state * 3 + self.order] += 1
-        self.after_one[self.at_one] = symbols
-        self.after_two[self.at_two] = symbols
+        following = symbols.astype(self.after_one.dtype)
+        self.after_one[self.at_one] = following
+        self.after_two[self.at_two] = following
         n = len(symbols)
         self.two[:n] = self.one[:n]
         self.one[:n] = (symbols + 1) * np.int64(40503)
@@ -157,7 +159,7 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
         raise ValueError(f"{len(known)} different ids; at most {1 << _MOST_BITS - 1} can be coded together")
     table = zlib.compress(np.concatenate([np.diff(known, prepend=0), counts]).astype("<u4").tobytes(), 6)
     blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros(blocks * BLOCK, np.int64)
+    padded = np.zeros(blocks * BLOCK, np.int32)
     padded[: len(ids)] = symbols
     steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
     last = len(ids) - (blocks - 1) * BLOCK
@@ -193,7 +195,7 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
     units = np.zeros((blocks, max(sizes) + 2), np.uint64)
     for b, data in enumerate(coded.blocks):
         units[b, : sizes[b]] = np.frombuffer(data, "<u4", sizes[b])
-    steps = np.zeros((BLOCK, blocks), np.int64)
+    steps = np.zeros((BLOCK, blocks), np.int32)
     last = coded.n_ids - (blocks - 1) * BLOCK
     model = _Model(blocks, counts)
     symbol_at = np.repeat(np.arange(len(known), dtype=np.int32), model.sizes.astype(np.int64))

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from citytrace.llm.bpe import text_groups
-from citytrace.llm.pretokens import pieces
+from citytrace.llm.bpe import LONG_WORD, byte_characters, text_groups
+from citytrace.llm.pretokens import piece_starts
 from citytrace.llm.rangecoder import CodedIds, decode_ids, encode_ids
 from citytrace.llm.staging import staging_path
 
@@ -30,7 +32,10 @@ END_ID = 2
 RUN_IDS = 2_000_000
 """Tokens after which a file row ends; a longer document has a row of its own."""
 
-CACHED_PIECES = 400_000
+BYTES_AT_ONCE = 2_000_000
+"""Size of the texts that are encoded together, about."""
+
+CACHED_PIECES = 1_000_000
 
 RUN_SCHEMA = """part long, before long, doc_ids array<long>, n_tokens array<long>,
     blocks array<binary>, checksums array<long>, table binary"""
@@ -48,7 +53,7 @@ RUN_ARROW = pa.schema(
 
 
 class CachedTokenizer:
-    """The tokenizers library behind a memory of frequent pieces.
+    """The tokenizers library behind a memory of pieces.
 
     Byte-level BPE never merges across the pieces of its split pattern, so each piece
     is encoded once. A text that spells out a special token is encoded whole.
@@ -61,24 +66,58 @@ class CachedTokenizer:
         self.library = Tokenizer.from_str(source)
         self.library.no_truncation()
         self.library.no_padding()
+        self.model = self.library.model
+        self.characters = {byte: char for char, byte in byte_characters().items()}
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self.known: dict[bytes, bytes] = {}
+
+    def _merge(self, piece: bytes) -> bytes:
+        tokens = self.model.tokenize(piece.decode("latin-1").translate(self.characters))
+        return array("I", [t.id for t in tokens]).tobytes()
+
+    def _encode_whole(self, text: bytes) -> bytes:
+        return array("I", self.library.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and each text's number of ids."""
+        raw = [t.encode() for t in texts]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        bounds = np.cumsum([0, *map(len, raw)])
+        starts = piece_starts(data, bounds[:-1])
+        whole = [i for i, t in enumerate(texts) if t and (self.library.normalizer or any(s in t for s in self.special))]
+        if whole:
+            inside = np.repeat(np.isin(np.arange(len(texts)), whole), np.diff(bounds))
+            inside[bounds[whole]] = False
+            starts = starts[~inside[starts]]
+        offsets = np.append(starts, len(data)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        coded = words.dictionary_encode()
+        order = coded.indices.to_numpy()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        split = [None if any(s in t for s in self.special) else pieces(t) for t in texts]
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        new = list(set().union(*filter(None, split)).difference(self.known))
-        self.known.update(zip(new, self._encode(new), strict=True))
-        return [
-            self._encode([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
-            for text, words in zip(texts, split, strict=True)
-        ]
+        found = [*map(self.known.get, different)]
+        apart = {raw[i] for i in whole}
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            piece = different[i]
+            found[i] = self._encode_whole(piece) if piece in apart else self._merge(piece)
+            if piece not in apart and len(piece) <= LONG_WORD:
+                self.known[piece] = found[i]
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), np.uint32))
+        before = np.concatenate([[0], np.cumsum(sizes[order])])
+        return lists.take(coded.indices).flatten().to_numpy(), np.diff(before[np.searchsorted(starts, bounds)])
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(source: str) -> CachedTokenizer:
+    """A tokenizer that later tasks of the same Python process find with all it has learned."""
+    return CachedTokenizer(source)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = END_ID) -> None:
@@ -89,16 +128,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         source = docs.sparkSession.sparkContext.broadcast(f.read())
-    tokenizers: list[CachedTokenizer] = []
-    end = end_id.to_bytes(4, "little")
 
-    def run(part: int, before: int, doc_ids: list[int], tokens: list[bytes]) -> pa.RecordBatch:
-        coded = encode_ids(np.frombuffer(b"".join(tokens), "<u4").astype(np.int64))
+    def run(part: int, before: int, doc_ids: list[int], n_tokens: list[int], tokens: list[np.ndarray]) -> pa.RecordBatch:
+        coded = encode_ids(np.concatenate(tokens).astype(np.int64))
         row = {
             "part": part,
             "before": before,
             "doc_ids": doc_ids,
-            "n_tokens": [len(t) // 4 for t in tokens],
+            "n_tokens": n_tokens,
             "blocks": coded.blocks,
             "checksums": coded.checksums,
             "table": coded.table,
@@ -106,23 +143,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         return pa.RecordBatch.from_pylist([row], RUN_ARROW)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not tokenizers:
-            tokenizers.append(CachedTokenizer(source.value))
-        part, before, size = TaskContext.get().partitionId(), 0, 0
+        tokenizer = shared_tokenizer(source.value)
+        part, before = TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
-        tokens: list[bytes] = []
+        n_tokens: list[int] = []
+        tokens: list[np.ndarray] = []
         for batch in batches:
-            start = 0
-            for texts in text_groups(batch.column(1)):
+            start, size = 0, 1 + len(batch) * BYTES_AT_ONCE // (1 + batch.column(1).nbytes)
+            for texts in text_groups(batch.column(1), size):
+                ids, sizes = tokenizer.encode(texts)
                 doc_ids += batch.column(0).slice(start, len(texts)).to_pylist()
-                tokens += [ids + end for ids in tokenizers[0].encode(texts)]
+                n_tokens += (sizes + 1).tolist()
+                tokens.append(np.insert(ids, np.cumsum(sizes), end_id))
                 start += len(texts)
-                size = sum(map(len, tokens)) // 4
-                if size >= RUN_IDS:
-                    yield run(part, before, doc_ids, tokens)
-                    before, doc_ids, tokens = before + size, [], []
+                n_ids = sum(map(len, tokens))
+                if n_ids >= RUN_IDS:
+                    yield run(part, before, doc_ids, n_tokens, tokens)
+                    before, doc_ids, n_tokens, tokens = before + n_ids, [], [], []
         if doc_ids:
-            yield run(part, before, doc_ids, tokens)
+            yield run(part, before, doc_ids, n_tokens, tokens)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, RUN_SCHEMA).write.parquet(path)

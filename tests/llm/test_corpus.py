@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citytrace.llm import bpe, chat, contamination, exact_dedup, hosts, language, licenses, maxent, rangecoder, similarity, token_files
+from citytrace.llm import bpe, chat, contamination, exact_dedup, hosts, language, licenses, maxent, pretokens, rangecoder, similarity, token_files
 from citytrace.llm.staging import staging_path
 
 WORDS = "the quick brown fox jumps over a lazy dog while seven small birds sing in old green trees near our house today".split()
@@ -178,6 +178,34 @@ def test_token_files(spark, docs, empty):
     assert token_files.token_index(spark, path).count() == 0
 
 
+def test_pieces_of_many_texts():
+    signs = ["'", "s", "t", "re", "ll", " ", "  ", "\n", "\xa0", "\u3000", "a", "é", "字", "1", "²", "!", "_", "😀", "\0", "\x85"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(signs, random.integers(0, 12))) for _ in range(5000)]
+    raw = [t.encode() for t in texts]
+    data = b"".join(raw)
+    starts = pretokens.piece_starts(np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, raw)])[:-1]).tolist()
+    got = [data[a:b].decode() for a, b in zip(starts, [*starts[1:], len(data)], strict=True)]
+    assert got == [p for t in texts for p in pretokens.pieces(t)]
+
+
+def test_tokenizer_learns_each_piece_once_for_all_tasks():
+    source = bpe.read_tokenizer()
+    tokenizer = token_files.shared_tokenizer(source)
+    texts = [t or "" for _, t in TEXTS]
+    wanted = [e.ids for e in tokenizer.library.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):
+        ids, sizes = tokenizer.encode(texts)
+        assert sizes.tolist() == [len(w) for w in wanted]
+        assert ids.tolist() == [i for w in wanted for i in w]
+    later = token_files.shared_tokenizer(bpe.read_tokenizer())
+    later.model = None  # known pieces do not need it
+    try:
+        assert later.encode([BASE])[0].tolist() == wanted[0]
+    finally:
+        later.model = later.library.model
+
+
 @pytest.mark.parametrize("n", [0, 1, 2047, 2048, 2049, 9000])
 def test_range_coder_round_trip(n):
     ids = np.random.default_rng(n).geometric(0.01, n) % 500 * 8_000_000
