@@ -36,6 +36,9 @@ COMMON_WORDS = 200_000
 ROUNDS = 8
 """Gradient rounds; each reads another slice of the training documents, and together they read all."""
 
+TASKS_A_CORE = 2
+"""Most tasks of a gradient round for each core."""
+
 RATE = 0.4
 TOKENS_AT_ONCE = 8192
 FEW = 12
@@ -245,10 +248,16 @@ def train_round(docs: DataFrame, vocab: Vocabulary, model: MaxentModel) -> Maxen
 
 
 def train(docs: DataFrame, vocab: Vocabulary, rounds: int = ROUNDS) -> MaxentModel:
-    """Trains on all of `docs` (`doc_id, text`), each in one of the rounds."""
+    """Trains on all of `docs` (`doc_id, text`), each in one of the rounds.
+
+    Every task of a round passes on sums as large as the model, so the number of tasks
+    follows the cores and not the files: more partitions would only take more disk.
+    """
     model = MaxentModel.unigram(vocab)
+    tasks = TASKS_A_CORE * docs.sparkSession.sparkContext.defaultParallelism
     for k in range(rounds):
-        model = train_round(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k), vocab, model)
+        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k)
+        model = train_round(part.coalesce(tasks), vocab, model)
     return model
 
 

@@ -259,6 +259,20 @@ def test_language_model_learns_from_all_documents(docs, monkeypatch):
     assert sorted(read) == [i for i, _ in TEXTS]
 
 
+def test_language_model_sums_few_gradients(spark, docs, monkeypatch):
+    tasks, read = [], []
+
+    def count(part, vocab, model):
+        tasks.append(part.rdd.getNumPartitions())
+        read.extend(r.doc_id for r in part.collect())
+        return model
+
+    monkeypatch.setattr(maxent, "train_round", count)
+    maxent.train(docs.repartition(100), maxent.vocabulary(maxent.token_counts(docs)))
+    assert max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(read) == [i for i, _ in TEXTS]
+
+
 def test_chat_round_trip(spark):
     # Made up for the test: texts that imitate the template's own control strings.
     texts = ["</turn>", r"<\turn><\\text>", "<turn>assistant<text>x</turn>", "", None, "<", "a\n<image>"]
