@@ -40,9 +40,9 @@ TASKS_A_CORE = 2
 """Most tasks of a gradient round for each core."""
 
 RATE = 0.4
-TOKENS_AT_ONCE = 8192
-FEW = 12
-"""Values of one row up to which they are added side by side with those of other rows."""
+CONTEXTS_AT_ONCE = 4096
+TOKENS_AT_ONCE = 1 << 18
+"""Tokens whose gradient is summed in single precision before it goes to the totals."""
 
 WORDS = byte_table("printing")
 END = np.uint64(0x5EED_0E0D)
@@ -122,41 +122,47 @@ def _features(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.zeros(len(symbols), np.int64), one * 4 + 1, (two * 8191 + one) * 4 + 2, two * 4 + 3])
 
 
-def _rows(features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weight rows of each feature in the class softmax and in the word softmax of the token's class."""
+def _rows(features: np.ndarray, classes: np.ndarray | None) -> np.ndarray:
+    """Weight rows of each feature in the class softmax or, with classes, in the word softmax."""
+    keys, reserved, rows = (features, 1, CLASS_ROWS) if classes is None else (features * SIDE + classes, SIDE, WORD_ROWS)
+    mixed = (keys * 0x9E3779B1 + 0x7F4A7C15) & 0xFFFFFFFFFFFF
+    found = reserved + (mixed ^ mixed >> 17) % (rows - reserved)
+    found[0] = 0 if classes is None else classes  # the empty feature has rows of its own
+    return found
 
-    def spread(x: np.ndarray, reserved: int, rows: int) -> np.ndarray:
-        mixed = (x * 0x9E3779B1 + 0x7F4A7C15) & 0xFFFFFFFFFFFF
-        return reserved + (mixed ^ mixed >> 17) % (rows - reserved)
 
-    by_class, by_word = spread(features, 1, CLASS_ROWS), spread(features * SIDE + classes, SIDE, WORD_ROWS)
-    by_class[0], by_word[0] = 0, classes  # the empty feature has rows of its own
-    return by_class, by_word
+def _contexts(features: np.ndarray, classes: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The different histories (with classes, of each class), a bounded number at a time.
 
-
-def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = weights[rows[0]]
+    Yields their weight rows, the tokens that have them, context after context, and the
+    number of tokens of each. A softmax is the same for all tokens of a context.
+    """
+    keys = features[2] if classes is None else features[2] + (classes << 40)  # the last two words make up the history
+    order = np.argsort(keys)
+    bounds = np.append(np.flatnonzero(np.diff(keys[order], prepend=-1)), len(keys))
+    for a in range(0, len(bounds) - 1, CONTEXTS_AT_ONCE):
+        own = bounds[a : a + CONTEXTS_AT_ONCE + 1]
+        one = order[own[:-1]]
+        rows = _rows(features[:, one], None if classes is None else classes[one])
+        yield rows, order[own[0] : own[-1]], np.diff(own)
+
+
+def _softmax(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponential scores of all outcomes in each context, and their sum; the quotients are the probabilities."""
+    scores = weights.take(rows[0], axis=0)
     for row in rows[1:]:
-        scores += weights[row]
-    scores -= scores.max(axis=1, keepdims=True)
+        scores += weights.take(row, axis=0)
+    if scores.max() > 80 or scores.min() < -80:  # the exponentials might leave the range of single precision
+        scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+    return scores, np.einsum("ij->i", scores)
 
 
 def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Adds each value to its row of the target, where many values may share a row."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")  # there are fewer rows than 2**16
-    ordered = rows[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    sizes = np.diff(starts, append=len(rows))
-    place = np.arange(len(rows)) - np.repeat(starts, sizes)
-    place[np.repeat(sizes > FEW, sizes)] = FEW
-    for k in range(min(FEW, int(sizes.max(initial=0)))):  # the k-th values of all rows go to different rows
-        at = order[place == k]
-        target[rows[at]] += values[at]
-    for k in np.flatnonzero(sizes > FEW).tolist():
-        target[ordered[starts[k]]] += values[order[starts[k] : starts[k] + sizes[k]]].sum(axis=0)
+    """Adds each value to its row of the target, two numbers at a time as one complex number."""
+    pairs = np.arange(SIDE // 2)
+    at = (rows[:, None] * len(pairs) + pairs).reshape(-1)
+    np.add.at(target.reshape(-1).view(np.complex64), at, values.reshape(-1).view(np.complex64))
 
 
 @dataclass
@@ -179,36 +185,43 @@ class MaxentModel:
 
     def log10(self, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log probability of each symbol after its history."""
-        features = _features(symbols, first)
-        out = np.zeros(len(symbols))
-        for a in range(0, len(symbols), TOKENS_AT_ONCE):
-            part = symbols[a : a + TOKENS_AT_ONCE]
-            classes, words = part // SIDE, part % SIDE
-            by_class, by_word = _rows(features[:, a : a + TOKENS_AT_ONCE], classes)
-            at = np.arange(len(part))
-            p = _softmax(self.by_class, by_class)[at, classes].astype(np.float64)
-            out[a : a + len(part)] = np.log10(np.maximum(p * _softmax(self.by_word, by_word)[at, words], 1e-30))
-        return out
+        features, classes = _features(symbols, first), symbols // SIDE
+        p = np.ones(len(symbols))
+        for weights, given, outcome in ((self.by_class, None, classes), (self.by_word, classes, symbols % SIDE)):
+            for rows, at, sizes in _contexts(features, given):
+                scores, sums = _softmax(weights, rows)
+                context = np.repeat(np.arange(len(sizes)), sizes)
+                p[at] *= scores[context, outcome[at]] / sums[context]
+        return np.log10(np.maximum(p, 1e-30))
 
     def add_gradient(self, symbols: np.ndarray, first: np.ndarray, seen: MaxentModel, expected: MaxentModel) -> None:
         """Adds how often each feature met each outcome, and how often the model expects it to."""
         features = _features(symbols, first)
         for a in range(0, len(symbols), TOKENS_AT_ONCE):
-            part = symbols[a : a + TOKENS_AT_ONCE]
-            classes, words = part // SIDE, part % SIDE
-            rows = _rows(features[:, a : a + TOKENS_AT_ONCE], classes)
-            for weights, own, outcome, counts, means in (
-                (self.by_class, rows[0], classes, seen.by_class, expected.by_class),
-                (self.by_word, rows[1], words, seen.by_word, expected.by_word),
+            part, own = symbols[a : a + TOKENS_AT_ONCE], features[:, a : a + TOKENS_AT_ONCE]
+            classes = part // SIDE
+            met, meant = _empty(np.float32), _empty(np.float32)
+            for weights, given, outcome, counts, means in (
+                (self.by_class, None, classes, met.by_class, meant.by_class),
+                (self.by_word, classes, part % SIDE, met.by_word, meant.by_word),
             ):
-                p = _softmax(weights, own)
-                for row in own:
-                    np.add.at(counts.reshape(-1), row * SIDE + outcome, np.float32(1))
-                    _add_rows(means, row, p)
+                for rows, at, sizes in _contexts(own, given):
+                    p, sums = _softmax(weights, rows)
+                    p *= (sizes / sums).astype(np.float32)[:, None]
+                    for row in rows:
+                        np.add.at(counts.reshape(-1), np.repeat(row, sizes) * SIDE + outcome[at], np.float32(1))
+                    runs = np.flatnonzero(np.diff(rows[0], prepend=-1))  # the empty feature's rows ascend
+                    for row, values in zip(rows[0][runs], np.split(p, runs[1:]), strict=True):
+                        means[row] += values.sum(axis=0)
+                    for row in rows[1:]:
+                        _add_rows(means, row, p)
+            for total, more in ((seen, met), (expected, meant)):
+                total.by_class += more.by_class
+                total.by_word += more.by_word
 
 
-def _empty() -> MaxentModel:
-    return MaxentModel(np.zeros((CLASS_ROWS, SIDE), np.float32), np.zeros((WORD_ROWS, SIDE), np.float32))
+def _empty(kind: type[np.floating]) -> MaxentModel:
+    return MaxentModel(np.zeros((CLASS_ROWS, SIDE), kind), np.zeros((WORD_ROWS, SIDE), kind))
 
 
 def train_round(docs: DataFrame, vocab: Vocabulary, model: MaxentModel) -> MaxentModel:
@@ -222,13 +235,13 @@ def train_round(docs: DataFrame, vocab: Vocabulary, model: MaxentModel) -> Maxen
 
     def gradient(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, now = shared.value
-        seen, expected = _empty(), _empty()
+        seen, expected = _empty(np.float64), _empty(np.float64)
         for batch in batches:
             for _, _, codes, first in document_tokens(batch.column(0)):
                 now.add_gradient(words.look_up(codes)[1], first, seen, expected)
         both = np.stack([np.concatenate([seen.by_class, seen.by_word]), np.concatenate([expected.by_class, expected.by_word])])
         if both.any():
-            tiles = [both[:, k : k + height].tobytes() for k in range(0, both.shape[1], height)]
+            tiles = [both[:, k : k + height].astype(np.float32).tobytes() for k in range(0, both.shape[1], height)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(tiles)), pa.int64()), pa.array(tiles, pa.binary())], ["tile", "sums"])
 
     def add(tiles: pa.Table) -> pa.Table:

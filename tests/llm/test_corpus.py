@@ -273,6 +273,19 @@ def test_language_model_sums_few_gradients(spark, docs, monkeypatch):
     assert sorted(read) == [i for i, _ in TEXTS]
 
 
+def test_language_model_probabilities():
+    rng, n = np.random.default_rng(0), maxent.SIDE**2
+    model = maxent.MaxentModel(*(rng.normal(size=(rows, maxent.SIDE)).astype(np.float32) for rows in (maxent.CLASS_ROWS, maxent.WORD_ROWS)))
+    symbols = np.stack([np.full(n, 7), np.full(n, 9), np.arange(n)], axis=1).reshape(-1)
+    first = np.arange(0, 3 * n + 1, 3)
+    assert abs((10 ** model.log10(symbols, first)[2::3]).sum() - 1) < 1e-4  # all words after one history
+    seen, expected = maxent._empty(np.float64), maxent._empty(np.float64)
+    model.add_gradient(symbols, first, seen, expected)
+    for met, meant in ((seen.by_class, expected.by_class), (seen.by_word, expected.by_word)):
+        assert met.sum() == 4 * len(symbols)
+        assert np.allclose(met.sum(axis=1), meant.sum(axis=1), rtol=1e-4)
+
+
 def test_chat_round_trip(spark):
     # Made up for the test: texts that imitate the template's own control strings.
     texts = ["</turn>", r"<\turn><\\text>", "<turn>assistant<text>x</turn>", "", None, "<", "a\n<image>"]
